@@ -104,7 +104,7 @@ def shipment(number: int, shipped: str | datetime = DAY, hours: float | None = 1
 def record(record_id: int, number: str | None, shipped: str | datetime = DAY, hours: float | None = 10, **values) -> dict:
     """A valid landed version of a parcel. With equal arguments it has the content of :func:`shipment`."""
     codes = {"carrier_code": "C1", "origin_code": "F1", "dest_code": "F2", "service_code": "S1", "customer_code": "M1"}
-    landing = {"record_id": record_id, "landed_at": at("2025-12-15"), "changed_at": at("2025-12-14")}
+    landing = {"record_id": record_id, "landed_at": at("2025-12-15"), "changed_at": at("2025-12-14"), "remark": None}
     return {**landing, "tracking_number": number, **codes, **_parcel(shipped, hours), **values}
 
 

@@ -7,7 +7,12 @@ from waybill.journeys.parcels import bouncing_parcels, parcel_journeys, stuck_pa
 from waybill.journeys.steps import journey_dwell
 from waybill.journeys.waiting import breach_attribution, facility_dwell_percentiles, scan_transitions
 from waybill.learning.anomalies import unusual_journeys
-from waybill.learning.delivery import predict_remaining_hours, predict_sla_breach, predict_transit_hours
+from waybill.learning.delivery import (
+    predict_remaining_hours,
+    predict_sla_breach,
+    predict_transit_hours,
+    score_open_parcels,
+)
 from waybill.learning.merchants import assign_merchant_clusters, cluster_merchants
 from waybill.learning.volume import forecast_facility_volume
 from waybill.loading.bulk import load_scans_monthly, load_shipments_monthly
@@ -194,6 +199,7 @@ TOPICS = {
         predict_transit_hours,
         predict_sla_breach,
         predict_remaining_hours,
+        score_open_parcels,
         forecast_facility_volume,
         cluster_merchants,
         assign_merchant_clusters,

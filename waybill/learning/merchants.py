@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.sizing import NO_HOT_KEYS
-from waybill.session import materialize
+from waybill.session import materialize, small_table
 from waybill.sources.tables import SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -41,18 +40,16 @@ def _scaled(mean: list[float], scale: list[float]) -> list[Column]:
     return [(F.col(name) - shift) / spread for name, shift, spread in zip(FEATURES, mean, scale)]
 
 
-def _fit_clusters(features: DataFrame, clusters: int, seed: int) -> DataFrame:
-    merchants, mean, deviation = features.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
-    ).first()
+def _fit_clusters(features: DataFrame, clusters: int, seed: int) -> list[tuple]:
+    """The rows of MERCHANT_CLUSTERS. Merchants that are too few or too alike each become a centre themselves."""
+    mean, deviation = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
     scale = [spread or 1.0 for spread in deviation]
-    centres = []
-    if merchants:
-        points = features.select(array_to_vector(F.array(*_scaled(mean, scale))).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
-    found = len(centres)
-    rows = pa.table([range(found), centres, [mean] * found, [scale] * found], names=MERCHANT_CLUSTERS.columns)
-    return features.sparkSession.createDataFrame(rows, MERCHANT_CLUSTERS.schema)
+    points = features.select(F.array(*_scaled(mean, scale)).alias("point"))
+    centres = sorted(row.point for row in points.distinct().limit(clusters + 1).collect())
+    if len(centres) > clusters:
+        vectors = points.select(array_to_vector("point").alias("features"))
+        centres = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(vectors).clusterCenters()
+    return [(number, list(centre), mean, scale) for number, centre in enumerate(centres)]
 
 
 def _nearest_cluster(features: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -70,8 +67,8 @@ def cluster_merchants(
     """Group merchants by k-means on their scaled shipping habits, and store the scaling and the centres."""
     warehouse = Warehouse.for_job(spark, source, target)
     features = materialize(merchant_features(warehouse))
-    stored = warehouse.stored(MERCHANT_CLUSTERS).replace(_fit_clusters(features, clusters, seed))
-    return _nearest_cluster(features, stored.read())
+    centres = small_table(spark, _fit_clusters(features, clusters, seed), MERCHANT_CLUSTERS.schema)
+    return _nearest_cluster(features, warehouse.stored(MERCHANT_CLUSTERS).replace(centres).read())
 
 
 def assign_merchant_clusters(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.times import Period, month_start, parse_instant
 from waybill.operators.stacking import stack
 from waybill.rollup.incremental import refresh_touched_days
+from waybill.session import small_table
 from waybill.sources.stored import MONTH_KEY, StoredTable, month_of_row
 from waybill.sources.tables import FACTS, SCANS, Table
 from waybill.sources.warehouse import Warehouse
@@ -96,4 +97,4 @@ def retired_folders(spark: SparkSession, source: str, *, keep_versions: int = 2)
     warehouse = Warehouse(spark, source)
     tables = (warehouse.stored(Table(name)) for name in warehouse.folder.names("*"))
     retired = [(stored.table.name, folder) for stored in tables for folder in stored.retired_folders(keep_versions)]
-    return spark.createDataFrame(retired, "table_name string, folder string")
+    return small_table(spark, retired, "table_name string, folder string")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from waybill.functions.draws import Dice
 from waybill.functions.text import padded_code
 from waybill.planning.calendar import calendar_days
 from waybill.quality.rules import FACILITY_TYPES
+from waybill.session import small_table
 from waybill.sources.tables import CARRIERS, SERVICES, Table
 
 # Each carrier's means of transport, in key order. The last carrier has retired.
@@ -47,8 +47,7 @@ SEGMENT_DIVISORS = {"enterprise": 100, "mid_market": 20, "marketplace": 3, "sme"
 
 
 def _listed(spark: SparkSession, table: Table, rows: Sequence[tuple]) -> DataFrame:
-    keyed = [dict(zip(table.columns, (key, *row))) for key, row in enumerate(rows, start=1)]
-    return spark.createDataFrame(pa.Table.from_pylist(keyed), table.schema)
+    return small_table(spark, [(key, *row) for key, row in enumerate(rows, start=1)], table.schema)
 
 
 def _cycled(values: Sequence[str]) -> Column:
