@@ -19,7 +19,7 @@ def sql_beside(job: Callable, name: str | None = None) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
+def duckdb_query(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL with the folder's plain tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -31,7 +31,7 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by all exact values, nulls first. Doubles are left out, as their last digits can differ."""
-    return sorted(rows, key=lambda row: [(0,) if value is None or type(value) is float else (1, value) for value in row])
+    return sorted(rows, key=lambda row: [() if isinstance(value, float | None) else (value,) for value in row])
 
 
 def listed(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -61,7 +61,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql_file: Path) -> None:
     """Compare column names, types and rows with those of the SQL."""
-    actual, expected = result.toArrow(), run_sql(folder, sql_file.read_text())
+    actual, expected = result.toArrow(), duckdb_query(folder, sql_file.read_text())
     got, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert got == wanted, f"\n   got {got}\nwanted {wanted}"
     assert_same_rows(listed(actual), listed(expected))

@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.messy import AS_IF_LARGE
 from tests.rows import write_tables
-from waybill.operators.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING
 from waybill.session import build_session
 
 
@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, off the hour and with summer time, so that any use of the session's zone shows.
@@ -59,8 +61,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Make small tables take the plans of large ones: nothing is broadcast for its size, and 20 rows are hot."""
-    configure({SMALL_INPUT_SETTING: 0, HOT_KEY_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Make small tables take the plans of large, skewed ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -9,8 +9,12 @@ from datetime import date, datetime, timedelta, timezone
 from random import Random
 
 from tests import rows
+from waybill.operators.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING
 from waybill.quality.rules import SCAN_TYPES, SEGMENTS, STATUSES
 
+# Session settings under which nothing is broadcast for its size, and this data's frequent keys count as hot.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: 0, HOT_KEY_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 # Instants at which some job's period, month or horizon begins or ends.
 _BOUNDARIES = (
     "2023-01-01",
@@ -81,7 +85,8 @@ class MessyData:
 
     def _facility(self, key: int) -> dict:
         region = self._one_of("North", "Ärland", "south")
-        return rows.facility(key, facility_name=f"Site {key % 3}", region=region, capacity_per_day=self._one_of(1, 2, 32))
+        capacity = self._one_of(1, 2, 32)
+        return rows.facility(key, facility_name=f"Site {key % 3}", region=region, capacity_per_day=capacity)
 
     def _customer(self, key: int) -> dict:
         onboarded = self._one_of(date(2022, 12, 31), date(2024, 1, 1), date(2025, 6, 30))
@@ -124,7 +129,8 @@ class MessyData:
                 sequence = self._mostly(step % 40, 0, step - 1, step + 1, share=0.1)
                 kind = self._mostly(self._one_of(*SCAN_TYPES, "arrived"), "ARRIVED", " departed")
                 when = self._mostly(moment, "1969-12-31T23:59:59.5", "2026-04-01", share=0.01)
-                scans.append(rows.scan(0, parcel, sequence, when, kind, self._mostly(self._one_of(1, 1, 2, 3, 4, 5), 99)))
+                place = self._mostly(self._one_of(1, 1, 2, 3, 4, 5), 99)
+                scans.append(rows.scan(0, parcel, sequence, when, kind, place))
         scans += self._random.sample(scans, 60) + [scans[0]] * 30
         ids = self._random.sample(range(_BEYOND_32_BITS, _BEYOND_32_BITS + 3 * len(scans)), len(scans))
         return [{**row, "scan_id": scan_id} for row, scan_id in zip(scans, ids)]
@@ -169,10 +175,12 @@ class MessyData:
 
     def _sla_change(self, change_id: int) -> dict:
         code = self._mostly("S1", "s1", None, share=0.2)
-        return rows.sla_change(change_id, code, self._one_of(None, *_BOUNDARIES[1:7]), self._one_of(10, 10, 72, 0, None))
+        effective = self._one_of(None, *_BOUNDARIES[1:7])
+        return rows.sla_change(change_id, code, effective, self._one_of(10, 10, 72, 0, None))
 
     def _request(self, request_id: int) -> dict:
         number = self._number()
-        typed = self._mostly(number, None, "", f"  {number.lower()} ", f"{number}\t", f"\N{NO-BREAK SPACE}{number}", share=0.3)
+        slips = (None, "", f"  {number.lower()} ", f"{number}\t", f"\N{NO-BREAK SPACE}{number}")
+        typed = self._mostly(number, *slips, share=0.3)
         shipped = self._shipped.get(int(number[1:])) if number.startswith("T") else self._moment()
         return rows.request(request_id, typed, self._near(shipped, -5, 0, 1, 24, 500, 3000))

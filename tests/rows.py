@@ -13,8 +13,7 @@ import pyarrow.parquet as pq
 from waybill.sources import tables
 from waybill.sources.tables import Table
 
-FEEDS = (tables.LANDED_SHIPMENTS, tables.LANDED_SCANS, tables.LANDED_CUSTOMERS, tables.SLA_CHANGES)
-INPUT_TABLES = (*tables.DIMENSIONS, *tables.FACTS, *FEEDS, tables.TRACKING_REQUESTS)
+INPUT_TABLES = (*tables.DIMENSIONS, *tables.FACTS, *tables.FEEDS)
 
 _ARROW_TYPES = {
     "smallint": pa.int16(),
@@ -30,8 +29,10 @@ _ARROW_TYPES = {
 
 DAY = "2025-03-10"
 
+Moment = str | datetime
 
-def at(moment: str | datetime, **later: float) -> datetime:
+
+def at(moment: Moment, **later: float) -> datetime:
     """A UTC instant from ISO text, moved by ``timedelta`` arguments."""
     start = datetime.fromisoformat(moment).replace(tzinfo=UTC) if isinstance(moment, str) else moment
     return start + timedelta(**later)
@@ -82,7 +83,7 @@ def customer(key: int, **values) -> dict:
     return {"customer_key": key, **usual, "onboarded_date": date(2022, 1, 1), **values}
 
 
-def _parcel(shipped: str | datetime, hours: float | None) -> dict:
+def _parcel(shipped: Moment, hours: float | None) -> dict:
     return {
         "shipped_at": at(shipped),
         "delivered_at": None if hours is None else at(shipped, hours=hours),
@@ -94,26 +95,26 @@ def _parcel(shipped: str | datetime, hours: float | None) -> dict:
     }
 
 
-def shipment(number: int, shipped: str | datetime = DAY, hours: float | None = 10, **values) -> dict:
+def shipment(number: int, shipped: Moment = DAY, hours: float | None = 10, **values) -> dict:
     """A valid shipment with the tracking number ``T<number>``, delivered after ``hours`` or else in transit."""
     keys = {"carrier_key": 1, "origin_facility_key": 1, "dest_facility_key": 2, "service_key": 1, "customer_key": 1}
     identity = {"shipment_id": number, "tracking_number": f"T{number}", "date_key": int(f"{at(shipped):%Y%m%d}")}
     return {**identity, **keys, **_parcel(shipped, hours), **values}
 
 
-def record(record_id: int, number: str | None, shipped: str | datetime = DAY, hours: float | None = 10, **values) -> dict:
+def record(record_id: int, number: str | None, shipped: Moment = DAY, hours: float | None = 10, **values) -> dict:
     """A valid landed version of a parcel. With equal arguments it has the content of :func:`shipment`."""
     codes = {"carrier_code": "C1", "origin_code": "F1", "dest_code": "F2", "service_code": "S1", "customer_code": "M1"}
     landing = {"record_id": record_id, "landed_at": at("2025-12-15"), "changed_at": at("2025-12-14"), "remark": None}
     return {**landing, "tracking_number": number, **codes, **_parcel(shipped, hours), **values}
 
 
-def scan(scan_id: int, parcel: int, sequence: int, when: str | datetime = DAY, kind: str = "arrived", place: int = 1) -> dict:
+def scan(scan_id: int, parcel: int, sequence: int, when: Moment = DAY, kind: str = "arrived", place: int = 1) -> dict:
     where = {"scanned_at": at(when), "facility_key": place, "scan_type": kind}
     return {"scan_id": scan_id, "shipment_id": parcel, "scan_sequence": sequence, **where}
 
 
-def journey(parcel: int, places: list[int], start: str | datetime = DAY, hours_apart: float = 1) -> list[dict]:
+def journey(parcel: int, places: list[int], start: Moment = DAY, hours_apart: float = 1) -> list[dict]:
     """The scans of a parcel that is accepted at the first of ``places`` and delivered at the last."""
     kinds = ["accepted", *["arrived"] * (len(places) - 2), "delivered"]
     return [
@@ -127,21 +128,22 @@ def payload(**members) -> str:
     return json.dumps({**usual, "scan_sequence": 1, **members})
 
 
-def message(message_id: int, text: str | None, received: str | datetime = f"{DAY}T13:00") -> dict:
+def message(message_id: int, text: str | None, received: Moment = f"{DAY}T13:00") -> dict:
     return {"message_id": message_id, "received_at": at(received), "payload": text}
 
 
-def change(change_id: int, merchant: int, changed: str | datetime = DAY, **values) -> dict:
+def change(change_id: int, merchant: int, changed: Moment = DAY, **values) -> dict:
     """A valid landed change. Without ``values`` it restates the merchant's row from :func:`customer`."""
     landing = {"change_id": change_id, "changed_at": at(changed)}
     return {**customer(merchant, onboarded_date="2022-01-01"), **landing, **values}
 
 
 def sla_change(change_id: int, code: str | None, effective: str | None, hours: int | None) -> dict:
-    return {"change_id": change_id, "service_code": code, "effective_at": effective and at(effective), "sla_hours": hours}
+    effective_at = effective and at(effective)
+    return {"change_id": change_id, "service_code": code, "effective_at": effective_at, "sla_hours": hours}
 
 
-def request(request_id: int, typed: str | None, when: str | datetime = DAY) -> dict:
+def request(request_id: int, typed: str | None, when: Moment = DAY) -> dict:
     return {"request_id": request_id, "requested_at": at(when), "typed_number": typed, "channel": "web"}
 
 

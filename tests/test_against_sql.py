@@ -1,44 +1,62 @@
-"""Every job that has a SQL file of its name beside it must return what DuckDB makes of that SQL."""
+"""Every job that has a SQL file of its name beside it must return what DuckDB makes of that SQL.
+
+Each is run on the sample warehouse, on messy data, on messy data with the plans for large skewed tables, and on a
+warehouse without any facts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, run_sql, sql_beside, values
-from tests.messy import MessyData
+from tests.compare import assert_matches_sql, duckdb_query, sql_beside, values
+from tests.messy import AS_IF_LARGE, MessyData
 from tests.rows import write_tables
 from waybill.jobs import JOBS
 from waybill.loading.customers import overwrite_customers
 from waybill.loading.shipments import upsert_shipments
 
+CASES = ("sample", "messy", "large", "empty")
 STATED_IN_SQL = [name for name, job in JOBS.items() if sql_beside(job).exists()]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def cases(spark: SparkSession, data_dir: Path, tmp_path_factory) -> dict[str, tuple[SparkSession, str]]:
+    """The session and the folder of each case."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
     return {
-        "sample": str(data_dir / "sf0.01"),
-        "messy": write_tables(tmp_path_factory.mktemp("messy"), **MessyData(seed=1).tables()),
-        "large": write_tables(tmp_path_factory.mktemp("large"), **MessyData(seed=2).tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+        "sample": (spark, str(data_dir / "sf0.01")),
+        "messy": (spark, write_tables(tmp_path_factory.mktemp("messy"), **MessyData(seed=1).tables())),
+        "large": (as_if_large, write_tables(tmp_path_factory.mktemp("large"), **MessyData(seed=2).tables())),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
     }
 
 
-@pytest.fixture(params=["sample", "messy", "large", "empty"])
-def source(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
-    """The sample warehouse, messy data, messy data on the plans for large skewed tables, and no facts at all."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-    return folders[request.param]
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, cases) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run several at a time, because on small tables a job mostly waits for Spark."""
+
+    def compare(case: str, name: str) -> None:
+        session, source = cases[case]
+        assert_matches_sql(JOBS[name](session, source), source, sql_beside(JOBS[name]))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(chosen["case"], chosen["name"]): pool.submit(compare, **chosen) for chosen in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, source, name):
-    assert_matches_sql(JOBS[name](spark, source), source, sql_beside(JOBS[name]))
+def test_job_matches_its_sql(comparisons, case, name):
+    comparisons[case, name].result()
 
 
 def _split_off_new_keys(result: DataFrame, key: str) -> tuple[DataFrame, list[int]]:
@@ -48,18 +66,22 @@ def _split_off_new_keys(result: DataFrame, key: str) -> tuple[DataFrame, list[in
 
 
 def _keys_after(source: str, highest_sql: str, count: int) -> list[int]:
-    [(highest,)] = values(run_sql(source, highest_sql))
+    [(highest,)] = values(duckdb_query(source, highest_sql))
     return [(highest or 0) + number for number in range(1, count + 1)]
 
 
-def test_upsert_matches_its_sql_and_gives_out_ids_that_neither_fact_uses(spark, source):
-    merged, new_ids = _split_off_new_keys(upsert_shipments(spark, source), "shipment_id")
+@pytest.mark.parametrize("case", CASES)
+def test_upsert_matches_its_sql_and_gives_out_ids_that_neither_fact_uses(cases, case):
+    session, source = cases[case]
+    merged, new_ids = _split_off_new_keys(upsert_shipments(session, source), "shipment_id")
     assert_matches_sql(merged, source, sql_beside(upsert_shipments, "shipments_after_upsert"))
     highest = "SELECT max(shipment_id) FROM fact_shipment FULL JOIN fact_scan_event USING (shipment_id)"
     assert new_ids == _keys_after(source, highest, len(new_ids))
 
 
-def test_overwrite_matches_its_sql_and_gives_out_the_next_keys(spark, source):
-    merged, new_keys = _split_off_new_keys(overwrite_customers(spark, source), "customer_key")
+@pytest.mark.parametrize("case", CASES)
+def test_overwrite_matches_its_sql_and_gives_out_the_next_keys(cases, case):
+    session, source = cases[case]
+    merged, new_keys = _split_off_new_keys(overwrite_customers(session, source), "customer_key")
     assert_matches_sql(merged, source, sql_beside(overwrite_customers, "customers_after_overwrite"))
     assert new_keys == _keys_after(source, "SELECT max(customer_key) FROM dim_customer", len(new_keys))

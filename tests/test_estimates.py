@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tests.compare import listed, run_sql, values
+from tests.compare import duckdb_query, values
 from tests.messy import MessyData
 from tests.rows import write_tables
 from waybill.journeys.facilities import approx_parcels_handled
@@ -23,7 +23,7 @@ def source(request, data_dir, tmp_path_factory) -> str:
 
 
 def test_parcel_counts_are_within_five_percent(spark, source):
-    exact = run_sql(
+    exact = duckdb_query(
         source,
         """
         SELECT if(region IS NULL, 'facility', 'region'), coalesce(facility_code, region), coalesce(month, year, 'all'),
@@ -39,7 +39,7 @@ def test_parcel_counts_are_within_five_percent(spark, source):
 
 
 def test_transit_percentiles_are_within_two_thousandths_of_their_rank(spark, source):
-    exact = run_sql(
+    exact = duckdb_query(
         source,
         """
         SELECT carrier_code, service_code, list_sort(list((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9))
@@ -48,7 +48,8 @@ def test_transit_percentiles_are_within_two_thousandths_of_their_rank(spark, sou
         GROUP BY ALL
         """,
     )
-    for estimated, (*group, hours) in zip(values(approx_transit_percentiles(spark, source)), values(exact), strict=True):
+    sketched = approx_transit_percentiles(spark, source)
+    for estimated, (*group, hours) in zip(values(sketched), values(exact), strict=True):
         count = len(hours)
         assert estimated[:3] == (*group, count)
         for fraction, estimate in zip((0.5, 0.95, 0.99), estimated[3:]):
@@ -57,7 +58,7 @@ def test_transit_percentiles_are_within_two_thousandths_of_their_rank(spark, sou
 
 
 def test_no_heavy_flow_is_missed_and_each_is_counted_exactly(spark, source):
-    exact = run_sql(
+    exact = duckdb_query(
         source,
         """
         SELECT customer_key, origin_facility_key, dest_facility_key, count(*) FROM fact_shipment

@@ -32,12 +32,13 @@ def test_rounded_ratio_equals_exact_rounding(spark):
 
 
 def test_rounded_ratio_is_null_without_a_denominator(spark):
-    nothing = F.lit(None).cast("int")
-    assert evaluate(spark, rounded_ratio(F.lit(1), F.lit(0), 5, 2), rounded_ratio(F.lit(1), nothing, 5, 2)) == (None, None)
+    ratios = (rounded_ratio(F.lit(1), F.lit(denominator).cast("int"), 5, 2) for denominator in (0, None))
+    assert evaluate(spark, *ratios) == (None, None)
 
 
 def test_floor_div_rounds_negative_values_down(spark):
-    assert evaluate(spark, *(floor_div(F.lit(value), 10) for value in (-11, -10, -1, 0, 9, 10))) == (-2, -1, -1, 0, 0, 1)
+    quotients = (floor_div(F.lit(value), 10) for value in (-11, -10, -1, 0, 9, 10))
+    assert evaluate(spark, *quotients) == (-2, -1, -1, 0, 0, 1)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
@@ -84,8 +85,8 @@ def test_weighted_choice_takes_the_next_value_at_a_cutoff(spark):
 
 
 def test_dice_are_independent_between_purposes_and_seeds(spark):
-    first, other_purpose, other_seed = Dice(1, "id").uniform("a"), Dice(1, "id").uniform("b"), Dice(2, "id").uniform("a")
-    figures = spark.range(50_000).agg(F.avg(first) - 0.5, F.corr(first, other_purpose), F.corr(first, other_seed)).first()
+    first, *others = (Dice(seed, "id").uniform(purpose) for seed, purpose in ((1, "a"), (1, "b"), (2, "a")))
+    figures = spark.range(50_000).agg(F.avg(first) - 0.5, *(F.corr(first, other) for other in others)).first()
     assert figures == pytest.approx((0, 0, 0), abs=0.02)
 
 

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.compare import listed, run_sql, values
+from tests.compare import duckdb_query, listed, values
 from tests.messy import MessyData
 from tests.rows import DAY, at, journey, shipment
 from waybill.learning.anomalies import unusual_journeys
@@ -37,7 +37,7 @@ def stored_figures(spark, target: str, model_name: str):
 
 def baseline_error(source: str, rows: str, since: str, group: str) -> float:
     [(error,)] = listed(
-        run_sql(
+        duckdb_query(
             source,
             f"""
             WITH timed AS (
@@ -80,7 +80,7 @@ def test_breach_risk_ranks_well_and_is_calibrated(spark, sample, target):
 
 def test_the_forecast_beats_each_facilitys_mean(spark, data_dir, target):
     source = str(data_dir / "sf0.1")
-    means = run_sql(
+    means = duckdb_query(
         source,
         """
         SELECT facility_code, count(shipment_id) / (DATE '2025-10-01' - DATE '2023-01-01') AS usual FROM dim_facility
@@ -126,7 +126,7 @@ def test_every_messy_row_is_scored_without_a_look_at_its_outcome(spark, tables,
     blinded = [{**row, **unknown} if row["shipped_at"].year >= 2025 else row for row in rows["fact_shipment"]]
     source = tables(**rows)
     seen, unseen = (values(job(spark, folder)) for folder in (source, tables(**{**rows, "fact_shipment": blinded})))
-    assert [row[:1] for row in seen] == values(run_sql(source, expected_ids))
+    assert [row[:1] for row in seen] == values(duckdb_query(source, expected_ids))
     assert all(0 <= row[-1] < math.inf for row in seen)
     assert [row[-1] for row in seen] == pytest.approx([row[-1] for row in unseen], rel=1e-6)
 

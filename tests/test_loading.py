@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import values
 from tests.faults import published_versions, stopped_before_publishing
 from tests.messy import MessyData
-from tests.rows import DAY, at, change, journey, message, payload, record, scan, shipment
+from tests.rows import DAY, at, carrier, change, journey, message, payload, record, scan, shipment
 from waybill.loading.bulk import load_scans_monthly, load_shipments_monthly
 from waybill.loading.customers import overwrite_customers
+from waybill.loading.dimensions import overwrite_dimension
 from waybill.loading.repair import remove_double_loads
-from waybill.loading.scans import STAGED_SCANS, append_landed_scans, parse_scan_messages
+from waybill.loading.scans import STAGED_SCANS, append_landed_scans, parse_scan_messages, retry_quarantined_scans
 from waybill.loading.shipments import LOADABLE_SHIPMENTS, upsert_shipments, validate_landed_shipments
 from waybill.loading.staging import STAGED_FILES, UNFIT_LINES, stage_shipment_files
 from waybill.loading.versioned import CUSTOMER_HISTORY, customer_history
 from waybill.quality.rules import DataQualityError
 from waybill.sources.csv_drops import CSV_FORMAT
-from waybill.sources.tables import CUSTOMERS, LANDED_CUSTOMERS, LANDED_SCANS, LANDED_SHIPMENTS, SCANS, SHIPMENTS
+from waybill.sources.tables import (
+    CARRIERS,
+    CUSTOMERS,
+    FACILITIES,
+    LANDED_CUSTOMERS,
+    LANDED_SCANS,
+    LANDED_SHIPMENTS,
+    SCANS,
+    SHIPMENTS,
+)
 from waybill.sources.warehouse import Warehouse
 
 
@@ -43,8 +55,16 @@ def test_bulk_load_quarantines_with_all_reasons_and_a_rerun_does_nothing(spark,
     ]
 
 
+def test_a_valid_row_is_stored_even_if_a_refused_one_has_its_id(spark, tables, target, warehouse):
+    source = tables(fact_shipment=[shipment(1), shipment(1, weight_grams=0), shipment(2, shipment_id=None)])
+    load_shipments_monthly(spark, source, target)
+    assert values(warehouse.read(SHIPMENTS), "shipment_id", "weight_grams") == [(1, 1000)]
+    assert values(warehouse.read(SHIPMENTS.quarantine), "reasons") == [("values_present",), ("weight_positive",)]
+
+
 def test_declared_months_are_parameters_and_scans_get_three_more(spark, tables):
-    source = tables(fact_shipment=[shipment(1), shipment(2, "2025-04-01")], fact_scan_event=[scan(1, 1, 1, "2025-04-01")])
+    april = "2025-04-01"
+    source = tables(fact_shipment=[shipment(1), shipment(2, april)], fact_scan_event=[scan(1, 1, 1, april)])
     declared = {"first_month": "2025-02-20", "month_count": 2}
     assert values(load_shipments_monthly(spark, source, **declared), "partition_name", "month_end", "shipments") == [
         ("fact_shipment_2025_02", date(2025, 3, 1), 0),
@@ -56,7 +76,8 @@ def test_declared_months_are_parameters_and_scans_get_three_more(spark, tables):
 
 @pytest.mark.parametrize("load", [load_shipments_monthly, load_scans_monthly])
 def test_strict_load_stores_nothing_unless_every_row_is_valid(spark, tables, target, load):
-    dirty = tables(fact_shipment=[shipment(1), shipment(2, status="Lost")], fact_scan_event=[scan(1, 1, 1), scan(2, 9, 1)])
+    shipments, scans = [shipment(1), shipment(2, status="Lost")], [scan(1, 1, 1), scan(2, 9, 1)]
+    dirty = tables(fact_shipment=shipments, fact_scan_event=scans)
     with pytest.raises(DataQualityError, match="row 2 breaks"):
         load(spark, dirty, target, strict=True)
     assert not Path(target).exists()
@@ -67,7 +88,8 @@ def test_strict_load_stores_nothing_unless_every_row_is_valid(spark, tables, tar
 def test_validation_splits_records_into_loadable_and_quarantined(spark, tables, target, warehouse):
     bad = record(2, "B", hours=-1, carrier_code="c1", remark="kept whole")
     validate_landed_shipments(spark, tables(landed_shipments=[record(1, "A", dest_code="F5"), bad, bad]), target)
-    assert values(warehouse.read(LOADABLE_SHIPMENTS), "record_id", "dest_facility_key", "date_key") == [(1, 5, 20250310)]
+    loadable = values(warehouse.read(LOADABLE_SHIPMENTS), "record_id", "dest_facility_key", "date_key")
+    assert loadable == [(1, 5, 20250310)]
     quarantined = values(warehouse.read(LANDED_SHIPMENTS.quarantine), "carrier_code", "remark", "reasons")
     assert quarantined == [("c1", "kept whole", "unknown_code,negative_transit")]
 
@@ -175,8 +197,20 @@ def test_scans_are_appended_once_even_after_a_stop(spark, tables, target, wareho
     assert values(warehouse.read(LANDED_SCANS.quarantine), "message_id") == [(4,), (5,), (6,)]
 
 
+def test_a_scan_leaves_the_quarantine_once_its_parcel_is_loaded(spark, tables, target, warehouse):
+    early = [message(1, payload()), message(2, payload(tracking_number="T2")), message(3, None)]
+    append_landed_scans(spark, tables(landed_scans=early), target)
+    next_night = tables(landed_shipments=[record(1, "T1")])
+    upsert_shipments(spark, next_night, target)
+    Warehouse.arranged(spark, next_night, target, FACILITIES)
+    assert values(retry_quarantined_scans(spark, target)) == [(1, "appended"), (2, "unknown_parcel")]
+    assert values(warehouse.read(LANDED_SCANS.quarantine), "message_id") == [(2,), (3,)]
+    assert values(warehouse.read(SCANS), "shipment_id") == [(1,)]
+
+
 def test_overwriting_merchants_again_changes_no_key_or_value(spark, tables, target, warehouse):
-    source = tables(landed_customers=[change(1, 1, segment="enterprise"), change(2, 77), change(3, 2, country_code="X")])
+    changes = [change(1, 1, segment="enterprise"), change(2, 77), change(3, 2, country_code="X")]
+    source = tables(landed_customers=changes)
     first = overwrite_customers(spark, source, target)
     assert values(first.where("action != 'kept'"), "customer_key", "action") == [(1, "updated"), (21, "inserted")]
     assert values(overwrite_customers(spark, source, target).drop("action")) == values(first.drop("action"))
@@ -184,6 +218,25 @@ def test_overwriting_merchants_again_changes_no_key_or_value(spark, tables, targ
     assert values(warehouse.read(LANDED_CUSTOMERS.quarantine), "change_id", "reasons") == [(3, "country_code:bad_type")]
 
 
+def test_any_dimension_is_overwritten_by_code_but_only_with_valid_rows(spark, tables, target):
+    Warehouse.arranged(spark, tables(), target, CARRIERS)
+
+    def overwrite_carriers(*carriers: dict) -> DataFrame:
+        return overwrite_dimension(spark, tables(dim_carrier=list(carriers)), target, name="dim_carrier")
+
+    with pytest.raises(DataQualityError, match="transport_mode_known"):
+        overwrite_carriers(carrier(1, transport_mode="pigeon"))
+    with pytest.raises(DataQualityError, match="unique by carrier_code"):
+        overwrite_carriers(carrier(1), carrier(2, carrier_code="C1"))
+    merged = overwrite_carriers(carrier(70, carrier_code="C2", is_active=False), carrier(80, is_active=None))
+    assert values(merged, "carrier_key", "carrier_code", "is_active", "action") == [
+        (1, "C1", True, "kept"),
+        (2, "C2", False, "updated"),
+        (3, "C3", True, "kept"),
+        (4, "C80", True, "inserted"),
+    ]
+
+
 def test_a_late_change_renumbers_versions_but_keeps_their_keys(spark, tables, target, warehouse):
     def keys_after(*changes: dict) -> dict:
         customer_history(spark, tables(landed_customers=list(changes)), target)
@@ -203,12 +256,17 @@ def test_repair_survives_a_stop_between_the_facts_and_then_finds_nothing(spark,
         remove_double_loads(spark, source, target)
     remove_double_loads(spark, source, target)
     assert values(warehouse.read(SHIPMENTS), "shipment_id") == [(1,), (3,)]
-    assert values(warehouse.read(SCANS), "scan_id", "shipment_id") == [(90, 9), (91, 9), (1000, 1), (1001, 1), (2001, 1)]
+    owners = values(warehouse.read(SCANS), "scan_id", "shipment_id")
+    assert owners == [(90, 9), (91, 9), (1000, 1), (1001, 1), (2001, 1)]
     assert remove_double_loads(spark, source, target).isEmpty()
 
 
 def test_records_survive_the_trip_through_csv_exactly(spark, tables, tmp_path):
-    records = Warehouse(spark, tables(**MessyData(seed=3).tables())).read(LANDED_SHIPMENTS)
+    troublemakers = ['"', "\\", ",", "\n", "\r", " ", "\t", "\0", "#", "N", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    remarks = ["".join(text) for length in range(4) for text in product(troublemakers, repeat=length)] + ["x" * 20_000]
+    landed = [record(1000 + number, remark, remark=remark) for number, remark in enumerate(remarks)]
+    source = tables(landed_shipments=landed + MessyData(seed=3).tables()["landed_shipments"])
+    records = Warehouse(spark, source).read(LANDED_SHIPMENTS)
     records.repartition(3).write.options(**CSV_FORMAT).csv(str(tmp_path / "drops"))
     assert values(stage_shipment_files(spark, str(tmp_path / "drops"), files_per_batch=2)) == values(records.distinct())
 

@@ -10,7 +10,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, listed, run_sql
+from tests.compare import assert_same_rows, duckdb_query, listed
 from tests.messy import MessyData
 from tests.rows import facility, journey, shipment, write_tables
 from waybill.network.moves import facility_rank, fastest_routes, network_components
@@ -20,11 +20,11 @@ from waybill.operators.graphs import solve_flow
 
 def _long_chain() -> dict[str, list[dict]]:
     """Fourteen sites in a row with a slow shortcut, a separate pair, and an idle site."""
-    routes = [(list(range(14, 0, -1)), 1), ([14, 1], 50), ([15, 16, 15], 2)]
+    scans = journey(0, list(range(14, 0, -1))) + journey(1, [14, 1], hours_apart=50) + journey(2, [15, 16, 15])
     return {
         "dim_facility": [facility(key) for key in range(1, 18)],
         "fact_shipment": [shipment(parcel, carrier_key=1 + parcel % 2) for parcel in range(3)],
-        "fact_scan_event": [row for n, (places, hours) in enumerate(routes) for row in journey(n, places, hours_apart=hours)],
+        "fact_scan_event": scans,
     }
 
 
@@ -37,7 +37,7 @@ def source(request, data_dir, tmp_path_factory) -> str:
 
 
 def journeys(source: str) -> list[list[dict]]:
-    scans = run_sql(
+    scans = duckdb_query(
         source,
         """
         SELECT s.*, facility_code, carrier_code FROM fact_scan_event s
@@ -52,16 +52,18 @@ def journeys(source: str) -> list[list[dict]]:
 
 def moves(source: str) -> list[tuple[str, str, float, str | None]]:
     """Each move's two facility codes, hours and carrier."""
-    return [
-        (a["facility_code"], b["facility_code"], (b["scanned_at"] - a["scanned_at"]).total_seconds() / 3600, a["carrier_code"])
-        for steps in journeys(source)
-        for a, b in pairwise(steps)
-        if a["facility_code"] and b["facility_code"] and a["facility_code"] != b["facility_code"]
-    ]
+    found = []
+    for steps in journeys(source):
+        for first, second in pairwise(steps):
+            start, end = first["facility_code"], second["facility_code"]
+            if start and end and start != end:
+                hours = (second["scanned_at"] - first["scanned_at"]).total_seconds() / 3600
+                found.append((start, end, hours, first["carrier_code"]))
+    return found
 
 
 def facility_codes(source: str) -> list[str]:
-    return run_sql(source, "SELECT facility_code FROM dim_facility")["facility_code"].to_pylist()
+    return duckdb_query(source, "SELECT facility_code FROM dim_facility")["facility_code"].to_pylist()
 
 
 def test_facility_rank_equals_power_iteration(spark, source):
@@ -112,7 +114,8 @@ def test_delivery_odds_equal_value_iteration(spark, source):
             outcomes[state][following] += 1
 
     def ahead(value: dict, state: tuple) -> float:
-        return sum(count * value.get(following, 0) for following, count in outcomes[state].items()) / outcomes[state].total()
+        seen = outcomes[state]
+        return sum(count * value.get(following, 0) for following, count in seen.items()) / seen.total()
 
     odds, length = {}, {}
     for _ in range(1000):
@@ -123,7 +126,8 @@ def test_delivery_odds_equal_value_iteration(spark, source):
 
 
 def test_a_system_too_large_to_solve_directly_converges_to_the_same_flows(spark):
-    inflows = spark.createDataFrame([("a", 1, 0), ("b", 1, 2), ("c", 1, 0), ("alone", 5, 0)], "node string, x int, y int")
+    nodes = [("a", 1, 0), ("b", 1, 2), ("c", 1, 0), ("alone", 5, 0)]
+    inflows = spark.createDataFrame(nodes, "node string, x int, y int")
     links = [("a", "b", 0.2), ("b", "a", 0.1), ("b", "c", 0.9), ("c", "c", 0.1)]
     edges = spark.createDataFrame(links, "source string, target string, weight double")
     assert_same_rows(listed(solve_flow(inflows, edges, direct_limit=3)), listed(solve_flow(inflows, edges)))

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, listed, values
 from waybill.operators.history import as_of_join, versions
 from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.numbering import assign_keys, running_totals
-from waybill.operators.ordered import SLICE, LastKnown, Next, Previous, RunningSum, along, along_slices
+from waybill.operators.ordered import SLICE, LastKnown, Next, Previous, RunningSum, along, along_in_parts
 from waybill.operators.percentiles import exact_percentiles
 from waybill.operators.picking import latest
 from waybill.operators.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING, hot_keys, is_small, source_bytes
@@ -57,12 +57,14 @@ def test_sliced_windows_equal_plain_windows(skewed, as_if_large):
         F.last("sparse", ignorenulls=True).over(group).alias("known"),
         F.sum("step").over(group).alias("total"),
     )
-    measures = {"next": Next("id"), "previous": Previous("id"), "known": LastKnown("sparse"), "total": RunningSum("step")}
-    assert values(along(skewed, "key", ["step", "id"], **measures)) == values(expected)
+    neighbours = {"next": Next("id"), "previous": Previous("id")}
+    so_far = {"known": LastKnown("sparse"), "total": RunningSum("step")}
+    assert values(along(skewed, "key", ["step", "id"], **neighbours, **so_far)) == values(expected)
 
 
 def test_no_slice_holds_much_of_a_hot_group(skewed, as_if_large):
-    slices = along_slices(skewed, "key", ["step", "id"], next=Next("id")).where(F.col("key") == HOT).groupBy(SLICE)
+    _, hot = along_in_parts(skewed, "key", ["step", "id"], next=Next("id"))
+    slices = hot.where(F.col("key") == HOT).groupBy(SLICE)
     assert max(size for (size,) in values(slices.count(), "count")) < 300
 
 
@@ -87,7 +89,8 @@ def test_prefilter_keeps_every_row_that_can_match(spark, skewed, configure):
 
 
 def test_latest_keeps_the_winning_row_whole(spark):
-    rows = spark.createDataFrame([("old", 1, 1, 9), (None, 1, 2, 2), ("tied", 1, 2, 1)], "note string, k int, t int, n int")
+    rivals = [("old", 1, 1, 9), (None, 1, 2, 2), ("tied", 1, 2, 1)]
+    rows = spark.createDataFrame(rivals, "note string, k int, t int, n int")
     assert values(latest(rows, ["k"], ["t", "n"])) == [(None, 1, 2, 2)]
 
 

@@ -7,7 +7,7 @@ import pytest
 from tests.compare import values
 from tests.faults import published_versions, stopped_before_publishing
 from tests.messy import MessyData
-from tests.rows import carrier, change, journey, message, payload, record, scan, shipment, write_tables
+from tests.rows import at, carrier, change, journey, message, payload, record, scan, shipment, write_tables
 from waybill.planning.calendar import extend_calendar
 from waybill.plans.build import build_warehouse
 from waybill.plans.housekeeping import expire_months
@@ -85,10 +85,10 @@ def test_each_step_of_a_night_sees_the_one_before_and_reuses_no_id(spark, tables
         fact_shipment=[shipment(1, customer_key=500)],
         fact_scan_event=[scan(30, parcel=70, sequence=1)],
         landed_customers=[change(1, 99)],
-        landed_shipments=[record(1, "NEW", customer_code="M99")],
+        landed_shipments=[record(1, "NEW", customer_code="M99"), record(2, "OLD", landed_at=at("2025-11-30"))],
         landed_scans=[message(1, payload(tracking_number="NEW"))],
     )
-    assert set(values(nightly_load(spark, source, target), "landed_rejected")) == {(0,)}
+    assert set(values(nightly_load(spark, source, target, landed_since="2025-12-01"), "landed_rejected")) == {(0,)}
     warehouse = Warehouse(spark, target)
     assert values(warehouse.read(SHIPMENTS), "shipment_id", "customer_key") == [(1, 500), (71, 501)]
     assert values(warehouse.read(SCANS), "scan_id", "shipment_id") == [(30, 70), (31, 71)]
@@ -113,9 +113,10 @@ def test_expiry_survives_stops_and_rewrites_only_the_month_with_trailing_scans(s
     expire_months(spark, source, target)
 
     assert values(warehouse.read(SCANS).select("shipment_id").distinct()) == [(2,), (3,), (9,)]
-    assert warehouse.stored(THROUGHPUT).months == warehouse.stored(SHIPMENTS).months == [202401, 202402]
-    rewritten = [folder[-6:] for fact in before for folder in set(warehouse.stored(fact).version.folders) - before[fact]]
-    assert rewritten == ["202401"]
+    assert warehouse.stored(SHIPMENTS).months == [202401, 202402]
+    assert values(warehouse.read(THROUGHPUT), "year", "month") == [(2024, 1), (2024, 2)]
+    after = {fact: set(warehouse.stored(fact).version.folders) for fact in before}
+    assert [folder[-6:] for fact in before for folder in after[fact] - before[fact]] == ["202401"]
     versions = published_versions(target)
     assert set(values(expire_months(spark, source, target), "rows_dropped")) == {(0,)}
     assert published_versions(target) == versions
@@ -130,7 +131,8 @@ def test_one_report_with_its_own_period_replaces_the_earlier_run(spark, tables,
     source = tables(fact_shipment=[shipment(1, "2023-05-01"), shipment(2, "2025-01-01"), shipment(3, "2025-02-01")])
     name = "carrier_monthly_trend"
     assert values(run_report_library(spark, source, target, report=name)) == [(name, 2)]
-    assert values(run_report_library(spark, source, target, report=name, start="2023-01-01", end="2024-01-01")) == [(name, 1)]
+    rerun = run_report_library(spark, source, target, report=name, start="2023-01-01", end="2024-01-01")
+    assert values(rerun) == [(name, 1)]
     assert published_versions(target) == {name: 2}
     with pytest.raises(ValueError, match="no report 'sales'"):
         run_report_library(spark, source, target, report="sales")
@@ -144,7 +146,7 @@ def test_the_report_library_stops_at_the_first_failure(spark, tables, target):
 
 def test_extending_the_calendar_twice_stores_each_day_once(spark, tables, target):
     source = tables()
-    added = [extend_calendar(spark, source, target, last_day=day).count() for day in ("2026-01-31", "2026-01-10", "2026-02-01")]
-    assert added == [31, 0, 1]
+    for last_day, added in (("2026-01-31", 31), ("2026-01-10", 0), ("2026-02-01", 1)):
+        assert extend_calendar(spark, source, target, last_day=last_day).count() == added
     calendar = Warehouse(spark, target).read(DATES)
     assert calendar.count() == calendar.select("full_date").distinct().count() == 1096 + 32

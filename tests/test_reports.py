@@ -33,9 +33,8 @@ HOUR = 3_600_000_000
 def test_a_breach_is_strictly_late_and_delayed_parcels_count_only_in_the_breach_counts(spark, tables):
     july = "2025-07-01"
     just_late = shipment(2, july, delivered_at=at(july, hours=24, microseconds=1))
-    source = tables(
-        fact_shipment=[shipment(1, july, 24), just_late, shipment(3, july, 60, status="delayed"), shipment(4, july, None)]
-    )
+    delayed = shipment(3, july, 60, status="delayed")
+    source = tables(fact_shipment=[shipment(1, july, 24), just_late, delayed, shipment(4, july, None)])
     assert listed(carrier_sla(spark, source)) == [(2025, 3, "C1", 2, 1, 50, 24, False)]
     assert listed(sla_breach_counts(spark, source)) == [("C1", 2)]
 
@@ -50,7 +49,8 @@ def test_the_published_report_needs_more_than_the_minimum_and_puts_the_worst_fir
 def test_the_trend_skips_an_empty_month(spark, tables):
     days = ["2023-12-05"] + ["2024-01-05"] * 10 + ["2024-02-05"] * 15 + ["2024-04-05"] * 12
     trend = carrier_monthly_trend(spark, tables(fact_shipment=[shipment(n, day) for n, day in enumerate(days)]))
-    assert listed(trend, "prev_month", "pct_change", "rolling_3mo_avg") == [(None, None, 10), (10, 50, 13), (15, -20, 12)]
+    figures = listed(trend, "prev_month", "pct_change", "rolling_3mo_avg")
+    assert figures == [(None, None, 10), (10, 50, 13), (15, -20, 12)]
 
 
 def test_merchants_tied_at_the_cut_are_all_listed(spark, tables):
@@ -112,7 +112,8 @@ def test_a_stay_that_ends_as_another_begins_does_not_overlap_it(spark, tables):
 
 
 def test_any_parcel_is_looked_up_in_a_store_that_is_written_once(spark, tables, target):
-    source = tables(fact_scan_event=[scan(9, 5, 2, "2025-01-31", "departed"), scan(3, 5, 7, "2024-12-01"), scan(1, 6, 1)])
+    scans = [scan(9, 5, 2, "2025-01-31", "departed"), scan(3, 5, 7, "2024-12-01"), scan(1, 6, 1)]
+    source = tables(fact_scan_event=scans)
     history = scan_history(spark, source, target, shipment_id=5)
     assert listed(history, "position", "scan_type") == [(1, "departed"), (2, "arrived")]
     assert scan_history(spark, source, target, shipment_id=404).isEmpty()
@@ -121,7 +122,8 @@ def test_any_parcel_is_looked_up_in_a_store_that_is_written_once(spark, tables,
 
 def test_one_merchants_recent_shipments_in_a_period(spark, tables):
     shipments = [shipment(n, at(DAY, days=n // 2)) for n in range(8)] + [shipment(9, customer_key=2)]
-    recent = customer_recent_shipments(spark, tables(fact_shipment=shipments), limit=3, customer_key=1, end="2025-03-13")
+    source = tables(fact_shipment=shipments)
+    recent = customer_recent_shipments(spark, source, limit=3, customer_key=1, end="2025-03-13")
     assert values(recent, "position", "shipment_id") == [(1, 4), (2, 5), (3, 2)]
 
 
@@ -141,6 +143,7 @@ def test_one_typed_number_finds_the_first_of_its_shipments(spark, tables):
 
 
 def test_a_sample_stores_whole_parcels_of_both_facts(spark, tables, target):
-    source = tables(fact_shipment=[shipment(n) for n in range(1, 7)], fact_scan_event=journey(3, [1, 2]) + journey(4, [1, 2]))
+    scans = journey(3, [1, 2]) + journey(4, [1, 2])
+    source = tables(fact_shipment=[shipment(n) for n in range(1, 7)], fact_scan_event=scans)
     assert values(whole_parcel_sample(spark, source, target, divisor=3), "tracking_number") == [("T3",), ("T3",)]
     assert values(Warehouse(spark, target).read(SAMPLED_SHIPMENTS), "shipment_id") == [(3,), (6,)]

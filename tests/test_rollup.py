@@ -30,8 +30,8 @@ from waybill.sources.warehouse import Warehouse
 
 @pytest.fixture
 def warehouse(spark, tables, target) -> Warehouse:
-    """A refreshed warehouse with one shipment in each of four months."""
-    source = tables(fact_shipment=[shipment(month, f"2025-{month:02d}-10") for month in (1, 2, 3, 4)])
+    """A refreshed warehouse with one shipment in each of three months of 2025, and one in 2023."""
+    source = tables(fact_shipment=[*(shipment(n, f"2025-{n:02d}-10") for n in (1, 2, 3)), shipment(4, "2023-04-10")])
     Warehouse.arranged(spark, source, target, SHIPMENTS, *DIMENSIONS)
     warehouse = Warehouse(spark, target)
     refresh(warehouse)
@@ -44,7 +44,8 @@ def assert_fresh(warehouse: Warehouse) -> None:
 
 def test_one_parcel_of_each_status(spark, tables):
     shipments = [shipment(number, status=status, weight_grams=1001) for number, status in enumerate(STATUSES)]
-    rollup = daily_facility_throughput(spark, tables(fact_shipment=shipments, dim_facility=[facility(1, capacity_per_day=32)]))
+    source = tables(fact_shipment=shipments, dim_facility=[facility(1, capacity_per_day=32)])
+    rollup = daily_facility_throughput(spark, source)
     measures = values(rollup, *OUTCOMES, "total_weight_kg", "capacity_utilisation")
     assert measures == [(5, 1, 1, 2, 50, Decimal("5.005"), Decimal("0.1563"))]
 
@@ -66,13 +67,13 @@ def test_a_snapshot_with_a_broken_grain_is_not_published(spark, tables, target):
     assert not Warehouse(spark, target).has(THROUGHPUT)
 
 
-def test_incremental_refresh_covers_several_loads_and_leaves_other_months_alone(spark, tables, target, warehouse):
+def test_incremental_refresh_covers_several_loads_and_leaves_other_years_alone(spark, tables, target, warehouse):
     before = set(warehouse.stored(THROUGHPUT).version.folders)
     upsert_shipments(spark, tables(landed_shipments=[record(1, "T2", "2025-06-10")]), target)
-    upsert_shipments(spark, tables(landed_shipments=[record(2, "NEW", "2025-03-11")]), target)
+    upsert_shipments(spark, tables(landed_shipments=[record(2, "NEW", "2024-03-11")]), target)
     rollup = refresh_touched_days(warehouse)
     assert_fresh(warehouse)
-    assert sorted(folder[-6:] for folder in before & set(rollup.version.folders)) == ["202501", "202504"]
+    assert sorted(folder[-6:] for folder in before & set(rollup.version.folders)) == ["202301"]
     assert refresh_touched_days(warehouse).version == rollup.version
 
 

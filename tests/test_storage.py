@@ -15,6 +15,7 @@ from tests.rows import at, scan, shipment, write_rows
 from waybill.functions.times import Period
 from waybill.lookups.facts import read_scan_range
 from waybill.plans.housekeeping import compact_facts, partition_health, retired_folders
+from waybill.reports.ad_hoc import run_sql
 from waybill.reports.carriers import sla_breach_counts
 from waybill.session import materialize, run_together, scratch_folder, scratch_scope
 from waybill.sources.tables import DIMENSIONS, SCANS, SHIPMENTS, Table
@@ -95,6 +96,13 @@ def test_a_quarter_report_opens_three_months(spark, warehouse, target):
     assert months_opened(sla_breach_counts(spark, target)) == ["202507", "202508", "202509"]
 
 
+def test_sql_sees_plain_and_stored_tables(spark, warehouse, target):
+    joined = "SELECT count(*) FROM fact_shipment JOIN dim_carrier USING (carrier_key)"
+    assert values(run_sql(spark, warehouse.source.folder.path, query=joined)) == [(12,)]
+    one_month = "SELECT scan_id FROM fact_scan_event WHERE month_key = 202506"
+    assert values(run_sql(spark, target, query=one_month)) == [(6,)]
+
+
 def test_times_before_the_epoch_and_far_ahead_are_stored(spark, tables, target):
     odd = [scan(1, 1, 1, "1969-12-31T23:59:59.999999"), scan(2, 1, 2, "9999-12-31"), scan(3, 1, 3, "0001-01-02")]
     warehouse = Warehouse.arranged(spark, tables(fact_scan_event=odd), target, SCANS)

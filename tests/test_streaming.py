@@ -98,7 +98,8 @@ def test_a_scan_waits_only_until_its_shipment_arrives(spark, tables, target):
 def test_streams_quarantine_what_they_cannot_use(spark, tables, target):
     # The payload is cut off on purpose for the test.
     source = tables(landed_scans=[message(1, '{"tracking')] * 2, landed_shipments=[record(2, None)] * 2)
-    assert stream_ingest_scans(spark, source, target).isEmpty() and stream_upsert_shipments(spark, source, target).isEmpty()
+    assert stream_ingest_scans(spark, source, target).isEmpty()
+    assert stream_upsert_shipments(spark, source, target).isEmpty()
     warehouse = Warehouse(spark, target)
     assert values(warehouse.read(INGESTED_SCANS.quarantine), "payload") == [('{"tracking',)]
     assert values(warehouse.read(CURRENT_SHIPMENTS.quarantine), "reasons") == [("missing_value",)]

@@ -3,5 +3,3 @@
 Every job is a function of a Spark session and a folder of tables, and returns a DataFrame. Jobs that store something
 also take a target folder. ``python -m waybill --help`` lists them.
 """
-
-__version__ = "0.1.0"

@@ -17,8 +17,9 @@ from waybill.learning.merchants import assign_merchant_clusters, cluster_merchan
 from waybill.learning.volume import forecast_facility_volume
 from waybill.loading.bulk import load_scans_monthly, load_shipments_monthly
 from waybill.loading.customers import overwrite_customers, validate_landed_customers
+from waybill.loading.dimensions import overwrite_dimension
 from waybill.loading.repair import remove_double_loads
-from waybill.loading.scans import append_landed_scans, parse_scan_messages
+from waybill.loading.scans import append_landed_scans, parse_scan_messages, retry_quarantined_scans
 from waybill.loading.shipments import refresh_throughput_incremental, upsert_shipments, validate_landed_shipments
 from waybill.loading.staging import stage_shipment_files
 from waybill.loading.versioned import customer_history, service_level_history
@@ -52,6 +53,7 @@ from waybill.quality.constraints import (
     unroutable_rows,
 )
 from waybill.quality.profile import profile_facts, table_sizes
+from waybill.reports.ad_hoc import run_sql
 from waybill.reports.carriers import (
     approx_transit_percentiles,
     carrier_monthly_trend,
@@ -106,8 +108,10 @@ TOPICS = {
         upsert_shipments,
         parse_scan_messages,
         append_landed_scans,
+        retry_quarantined_scans,
         validate_landed_customers,
         overwrite_customers,
+        overwrite_dimension,
         customer_history,
         service_level_history,
         remove_double_loads,
@@ -158,6 +162,7 @@ TOPICS = {
         weekly_volume,
         lane_performance,
         approx_heavy_flows,
+        run_sql,
     ),
     "Lookups and extracts": (
         track_parcel,

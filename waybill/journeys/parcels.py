@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from waybill.functions.parcels import still_open
 from waybill.functions.times import MICROS_PER_HOUR, Period, instant, micros_between
-from waybill.journeys.steps import SCAN_ORDER
+from waybill.journeys.steps import SCAN_ORDER, with_previous_scan
 from waybill.operators.joins import join_lookup
-from waybill.operators.ordered import SLICE, Previous, RunningSum, along, along_slices
+from waybill.operators.ordered import SLICE, RunningSum
 from waybill.operators.picking import latest
-from waybill.operators.sizing import hot_keys, reusable
+from waybill.operators.sizing import reusable
+from waybill.operators.stacking import stack
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -21,28 +22,17 @@ ROUTE_SEPARATOR = ">"
 UNKNOWN_FACILITY = "?"
 
 
-def starts_visit() -> Column:
-    """Whether a scan is at another facility than ``previous_facility``, or is the parcel's first."""
-    return ~F.col("facility_key").eqNullSafe(F.col("previous_facility"))
-
-
 def _joined_in_order(order: Sequence[str], text: str) -> Column:
     """An aggregate that joins a column's non-null texts into a route; null if there are none."""
     pieces = F.sort_array(F.collect_list(F.when(F.col(text).isNotNull(), F.struct(*order, text))))
     return F.when(F.count(text) > 0, F.array_join(pieces[text], ROUTE_SEPARATOR))
 
 
-def parcel_journeys(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise each parcel's journey in one row: its route, duration, longest gap, exceptions and last step."""
-    warehouse = Warehouse(spark, source)
-    scans = warehouse.read(SCANS)
-    hot = hot_keys(scans, "shipment_id")
-    previous = {"previous_facility": Previous("facility_key"), "previous_at": Previous("scanned_at")}
-    journeys = (
-        along_slices(scans, "shipment_id", SCAN_ORDER, hot, **previous)
-        .transform(warehouse.join, "facility_key", "facility_code", how="left")
-        .withColumn("stop", F.when(starts_visit(), F.coalesce("facility_code", F.lit(UNKNOWN_FACILITY))))
-        .groupBy("shipment_id", SLICE)
+def _summarise(steps: DataFrame, warehouse: Warehouse, *keys: str) -> DataFrame:
+    return (
+        warehouse.join(steps, "facility_key", "facility_code", how="left")
+        .withColumn("stop", F.when(F.col("starts_visit"), F.coalesce("facility_code", F.lit(UNKNOWN_FACILITY))))
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("scans"),
             F.collect_set("facility_key").alias("facilities"),
@@ -50,50 +40,56 @@ def parcel_journeys(spark: SparkSession, source: str) -> DataFrame:
             F.min("scanned_at").alias("first_scan_at"),
             F.max("scanned_at").alias("last_scan_at"),
             F.max_by("scan_type", F.struct(*SCAN_ORDER)).alias("last_scan_type"),
-            F.max(micros_between("previous_at", "scanned_at")).alias("longest_gap_micros"),
+            F.max("gap_micros").alias("longest_gap_micros"),
             _joined_in_order(SCAN_ORDER, "stop").alias("route"),
         )
     )
-    if hot:
-        journeys = journeys.groupBy("shipment_id").agg(
-            F.sum("scans").alias("scans"),
-            F.array_distinct(F.flatten(F.collect_list("facilities"))).alias("facilities"),
-            F.sum("exceptions").alias("exceptions"),
-            F.min("first_scan_at").alias("first_scan_at"),
-            F.max("last_scan_at").alias("last_scan_at"),
-            F.max_by("last_scan_type", SLICE).alias("last_scan_type"),
-            F.max("longest_gap_micros").alias("longest_gap_micros"),
-            _joined_in_order([SLICE], "route").alias("route"),
-        )
-    return journeys.drop(SLICE).withColumn("facilities", F.size("facilities").cast("bigint"))
 
 
-def bouncing_parcels(spark: SparkSession, source: str, *, min_visits: int = 3) -> DataFrame:
-    """Find parcels that keep coming back to a facility they have left. Scans in a row at one place are one visit."""
-    scans = Warehouse(spark, source).read(SCANS).drop("scan_type")
-    per_facility = (
-        along(scans, "shipment_id", SCAN_ORDER, previous_facility=Previous("facility_key"), step=RunningSum(F.lit(1)))
-        .groupBy("shipment_id", "facility_key")
-        .agg(
-            F.count_if(starts_visit()).alias("visits"),
-            F.min("step").alias("first_step"),
-            micros_between(F.min("scanned_at"), F.max("scanned_at")).alias("micros"),
-        )
+def _join_slices(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("shipment_id").agg(
+        F.sum("scans").alias("scans"),
+        F.array_distinct(F.flatten(F.collect_list("facilities"))).alias("facilities"),
+        F.sum("exceptions").alias("exceptions"),
+        F.min("first_scan_at").alias("first_scan_at"),
+        F.max("last_scan_at").alias("last_scan_at"),
+        F.max_by("last_scan_type", SLICE).alias("last_scan_type"),
+        F.max("longest_gap_micros").alias("longest_gap_micros"),
+        _joined_in_order([SLICE], "route").alias("route"),
+    )
+
+
+def parcel_journeys(spark: SparkSession, source: str) -> DataFrame:
+    """Summarise each parcel's journey in one row: its route, duration, longest gap, exceptions and last step."""
+    warehouse = Warehouse(spark, source)
+    ordinary, *hot = with_previous_scan(warehouse.read(SCANS))
+    long_journeys = (_join_slices(_summarise(part, warehouse, "shipment_id", SLICE)) for part in hot)
+    journeys = stack([_summarise(ordinary, warehouse, "shipment_id"), *long_journeys])
+    return journeys.withColumn("facilities", F.size("facilities").cast("bigint"))
+
+
+def _most_visited(steps: DataFrame) -> DataFrame:
+    per_facility = steps.groupBy("shipment_id", "facility_key").agg(
+        F.count_if("starts_visit").alias("visits"),
+        F.min("step").alias("first_step"),
+        micros_between(F.min("scanned_at"), F.max("scanned_at")).alias("micros"),
     )
     loop = F.max(F.struct("visits", -F.col("first_step"), "facility_key", "micros"))
-    return (
-        per_facility.groupBy("shipment_id")
-        .agg(
-            F.sum("visits").alias("visits"),
-            F.count("*").alias("facilities"),
-            loop["facility_key"].alias("loop_facility_key"),
-            loop["visits"].alias("loop_visits"),
-            loop["micros"].alias("loop_micros"),
-        )
-        .where(F.col("loop_visits") >= min_visits)
+    return per_facility.groupBy("shipment_id").agg(
+        F.sum("visits").alias("visits"),
+        F.count("*").alias("facilities"),
+        loop["facility_key"].alias("loop_facility_key"),
+        loop["visits"].alias("loop_visits"),
+        loop["micros"].alias("loop_micros"),
     )
 
 
+def bouncing_parcels(spark: SparkSession, source: str, *, min_visits: int = 3) -> DataFrame:
+    """Find parcels that keep coming back to a facility they have left. Scans in a row at one place are one visit."""
+    parts = with_previous_scan(Warehouse(spark, source).read(SCANS).drop("scan_type"), step=RunningSum(F.lit(1)))
+    return stack(map(_most_visited, parts)).where(F.col("loop_visits") >= min_visits)
+
+
 def stuck_parcels(spark: SparkSession, source: str, *, as_of: str = "2026-01-01", idle_hours: int = 48) -> DataFrame:
     """List the open parcels that had gone unscanned for more than ``idle_hours``, and where they were last seen."""
     warehouse = Warehouse(spark, source)

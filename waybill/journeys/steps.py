@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Period, micros_between
-from waybill.operators.ordered import Next, along
+from waybill.operators.ordered import Measure, Next, Previous, along, along_in_parts
 from waybill.sources.tables import SCANS
 from waybill.sources.warehouse import Warehouse
 
@@ -21,6 +21,19 @@ def with_next_scan(scans: DataFrame, *columns: str, hot: Sequence | None = None)
     return along(scans, "shipment_id", SCAN_ORDER, hot, **{f"next_{name}": Next(name) for name in columns})
 
 
+def with_previous_scan(scans: DataFrame, **more: Measure) -> list[DataFrame]:
+    """Add ``gap_micros`` since the parcel's previous scan, and whether the scan ``starts_visit`` to a facility.
+
+    Ordinary and hot parcels are returned apart, ready to be aggregated by parcel.
+    """
+    previous = {"previous_facility": Previous("facility_key"), "previous_at": Previous("scanned_at")}
+    compared = {
+        "gap_micros": micros_between("previous_at", "scanned_at"),
+        "starts_visit": ~F.col("facility_key").eqNullSafe(F.col("previous_facility")),
+    }
+    return [part.withColumns(compared) for part in along_in_parts(scans, "shipment_id", SCAN_ORDER, **previous, **more)]
+
+
 def dwell_micros() -> Column:
     """The time from a scan to the next one, negative if the clock ran backwards."""
     return micros_between("scanned_at", "next_scanned_at")

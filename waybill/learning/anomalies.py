@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import or_zero
-from waybill.functions.times import hours_between
-from waybill.journeys.parcels import starts_visit
-from waybill.journeys.steps import SCAN_ORDER
+from waybill.functions.times import MICROS_PER_HOUR, hours_between
+from waybill.journeys.steps import with_previous_scan
 from waybill.operators.joins import join_lookup
-from waybill.operators.ordered import Previous, RunningSum, along
+from waybill.operators.ordered import RunningSum, along
 from waybill.operators.sizing import NO_HOT_KEYS
+from waybill.operators.stacking import stack
 from waybill.session import materialize
 from waybill.sources.tables import SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
@@ -38,20 +38,19 @@ def _pulled(total: Column, count: Column, wider_mean: Column) -> Column:
     return (total + _PRIOR_JOURNEYS * wider_mean) / (count + _PRIOR_JOURNEYS)
 
 
+def _travel(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("shipment_id").agg(
+        F.bool_or(F.col("scan_type") == "delivered").alias("delivered"),
+        F.count_if("starts_visit").alias("visits"),
+        F.collect_set("facility_key").alias("facilities"),
+        hours_between(F.min("scanned_at"), F.max("scanned_at")).alias("journey_hours"),
+        (F.greatest(F.max("gap_micros"), F.lit(0)) / MICROS_PER_HOUR).alias("longest_wait_hours"),
+    )
+
+
 def _journeys(warehouse: Warehouse) -> DataFrame:
     """One row per scanned shipment with a known lane and product."""
-    previous = {"previous_facility": Previous("facility_key"), "previous_at": Previous("scanned_at")}
-    travelled = (
-        along(warehouse.read(SCANS), "shipment_id", SCAN_ORDER, **previous)
-        .groupBy("shipment_id")
-        .agg(
-            F.bool_or(F.col("scan_type") == "delivered").alias("delivered"),
-            F.count_if(starts_visit()).alias("visits"),
-            F.collect_set("facility_key").alias("facilities"),
-            hours_between(F.min("scanned_at"), F.max("scanned_at")).alias("journey_hours"),
-            F.greatest(F.max(hours_between("previous_at", "scanned_at")), F.lit(0.0)).alias("longest_wait_hours"),
-        )
-    )
+    travelled = stack(map(_travel, with_previous_scan(warehouse.read(SCANS))))
     booked = warehouse.read(SHIPMENTS).select("shipment_id", "origin_facility_key", "dest_facility_key", "service_key")
     return (
         join_lookup(travelled, booked, "shipment_id", hot=NO_HOT_KEYS)
@@ -80,7 +79,8 @@ def _with_detour(journeys: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("waypoint", "share"))).alias("shares"))
     )
     rarest = F.array_min(F.transform("waypoints", lambda facility: F.col("shares")[facility]))
-    return join_lookup(journeys, lanes, _LANE, "left").select(*journeys.columns, or_zero(-F.log(rarest)).alias("detour"))
+    detour = or_zero(-F.log(rarest)).alias("detour")
+    return join_lookup(journeys, lanes, _LANE, "left").select(*journeys.columns, detour)
 
 
 def _norms(traits: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.exact import money_sum
+from waybill.functions.exact import money_sum, or_zero
 from waybill.functions.times import month_key, utc_day
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, mark_matched
 from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.quality.constraints import with_reference_rules
 from waybill.quality.rules import DataQualityError, Rules, is_complete, reasons, scan_rules, shipment_rules
@@ -40,17 +40,22 @@ def _load(
         raise DataQualityError(f"{fact.name} was not loaded: row {offender[fact.row_id]} breaks {offender.reasons}.")
     refused = warehouse.build(fact.quarantine, stamp, lambda: find_invalid(rows)).read()
 
-    # The few refused ids tell the valid rows apart, so the joins that validation needs run only once.
-    identified = rows.where(F.col(fact.row_id).isNotNull())
-    valid = join_lookup(identified, refused.select(fact.row_id), fact.row_id, "left_anti", NO_HOT_KEYS)
+    # The few refused rows tell the valid ones apart, so the joins that validation needs run only once.
+    identity = {"_id": or_zero(fact.row_id), "_content": F.xxhash64(*fact.columns)}
+    refused_rows = refused.withColumns(identity).select(*identity)
+    valid = join_lookup(rows.withColumns(identity), refused_rows, list(identity), "left_anti", NO_HOT_KEYS)
     return warehouse.build(fact, stamp, lambda: valid)
 
 
 def load_shipments(warehouse: Warehouse, months: DeclaredMonths, strict: bool = False) -> StoredTable:
-    """Store the valid shipments of the warehouse's source. If ``strict``, one invalid row raises and nothing is stored."""
+    """Store the valid shipments of the warehouse's source. If ``strict``, an invalid row raises before any write."""
     source = warehouse.source
+
+    def find_invalid(shipments: DataFrame) -> DataFrame:
+        return _invalid_rows(shipments, months, shipment_rules(), source)
+
     stamp = f"{source.stamp(SHIPMENTS, *DIMENSIONS)} {months.first}+{months.count}"
-    return _load(warehouse, SHIPMENTS, stamp, lambda rows: _invalid_rows(rows, months, shipment_rules(), source), strict)
+    return _load(warehouse, SHIPMENTS, stamp, find_invalid, strict)
 
 
 def load_scans(warehouse: Warehouse, months: DeclaredMonths, strict: bool = False) -> StoredTable:
@@ -58,9 +63,8 @@ def load_scans(warehouse: Warehouse, months: DeclaredMonths, strict: bool = Fals
     source = warehouse.source
 
     def find_invalid(scans: DataFrame) -> DataFrame:
-        shipped = warehouse.read(SHIPMENTS).select("shipment_id", F.lit(True).alias("_shipped"))
-        rules = {**scan_rules(), "shipment_exists": F.col("_shipped").isNotNull()}
-        return _invalid_rows(join_lookup(scans, shipped, "shipment_id", "left"), months, rules, source)
+        marked = mark_matched(scans, warehouse.read(SHIPMENTS), "shipment_id", "_shipped")
+        return _invalid_rows(marked, months, {**scan_rules(), "shipment_exists": F.col("_shipped")}, source)
 
     stamp = f"{source.stamp(SCANS, FACILITIES)} {warehouse.stamp(SHIPMENTS)} {months.first}+{months.count}"
     return _load(warehouse, SCANS, stamp, find_invalid, strict)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.numbering import assign_keys, highest_key
+from waybill.loading.dimensions import overwrite
 from waybill.operators.picking import latest
 from waybill.quality.rules import SEGMENTS, is_country_code
-from waybill.session import materialize, run_together
+from waybill.session import run_together
 from waybill.sources.tables import CUSTOMERS, LANDED_CUSTOMERS
 from waybill.sources.warehouse import Warehouse
 
-_ATTRIBUTES = ("customer_name", "segment", "country_code", "onboarded_date")
 _DAY_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -45,39 +44,31 @@ def refused_changes(landed: DataFrame) -> DataFrame:
 
 
 def apply_landed_customers(warehouse: Warehouse, *other_key_holders: DataFrame) -> DataFrame:
-    """Overwrite or insert the newest valid state of every changed merchant. Returns the refused changes.
+    """Overwrite or insert the newest valid state of every changed merchant, and quarantine invalid changes.
 
     New merchants get the keys after the highest ``customer_key`` in the dimension and in ``other_key_holders``.
+    Returns the dimension with each row's ``action``.
     """
-    landed, stored = warehouse.read(LANDED_CUSTOMERS), warehouse.read(CUSTOMERS)
-    refused = refused_changes(landed)
-
-    def merge() -> None:
-        newest = latest(valid_changes(landed), ["customer_code"], ["changed_at", "change_id"])
-        before = stored.select("customer_code", "customer_key", F.struct(*_ATTRIBUTES).alias("before"))
-        differs = ~F.col("before").eqNullSafe(F.struct(*_ATTRIBUTES))
-        changes = materialize(newest.join(before, "customer_code", "left").where(differs).select(*CUSTOMERS.columns))
-        is_new = F.col("customer_key").isNull()
-        highest = highest_key("customer_key", stored, *other_key_holders)
-        inserted = assign_keys(changes.where(is_new), "customer_key", ["customer_code"], highest)
-        updated = changes.where(~is_new)
-        warehouse.merge(CUSTOMERS, removing=updated.select("customer_key"), adding=updated.unionByName(inserted))
-
-    def quarantine() -> None:
-        warehouse.append_missing(LANDED_CUSTOMERS.quarantine, refused, "change_id")
-
-    run_together(warehouse.spark, merge, quarantine)
-    return refused
+    landed = warehouse.read(LANDED_CUSTOMERS)
+    newest = latest(valid_changes(landed), ["customer_code"], ["changed_at", "change_id"])
+    merged, _ = run_together(
+        warehouse.spark,
+        lambda: overwrite(warehouse, CUSTOMERS, newest, *other_key_holders),
+        lambda: warehouse.append_missing(LANDED_CUSTOMERS.quarantine, refused_changes(landed), "change_id"),
+    )
+    return merged
 
 
 def validate_landed_customers(spark: SparkSession, source: str) -> DataFrame:
     """List the values of landed merchant changes that are missing, or do not fit their type or domain."""
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), F.col(name).cast("string").alias("raw_value"))
-        for name, problem in _problems().items()
-    ]
+
+    def finding(column: str, problem: Column) -> Column:
+        raw_value = F.col(column).cast("string")
+        return F.struct(F.lit(column).alias("column_name"), problem.alias("problem"), raw_value.alias("raw_value"))
+
+    findings = F.array(*(finding(column, problem) for column, problem in _problems().items()))
     landed = Warehouse(spark, source).read(LANDED_CUSTOMERS)
-    return landed.select("change_id", F.inline(F.array(*findings))).where(F.col("problem").isNotNull()).distinct()
+    return landed.select("change_id", F.inline(findings)).where(F.col("problem").isNotNull()).distinct()
 
 
 def overwrite_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -85,10 +76,4 @@ def overwrite_customers(spark: SparkSession, source: str, target: str | None = N
 
     Returns the dimension afterwards. ``action`` says whether each merchant was inserted, updated or kept.
     """
-    warehouse = Warehouse.for_job(spark, source, target)
-    before = warehouse.read(CUSTOMERS).select("customer_key", F.struct(*_ATTRIBUTES).alias("before"))
-    apply_landed_customers(warehouse)
-    was = F.col("before")
-    action = F.when(was.isNull(), "inserted").when(was != F.struct(*_ATTRIBUTES), "updated").otherwise("kept")
-    compared = warehouse.read(CUSTOMERS).join(before, "customer_key", "left")
-    return compared.select("customer_code", "customer_key", *_ATTRIBUTES, action.alias("action"))
+    return apply_landed_customers(Warehouse.for_job(spark, source, target))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum, or_zero
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS, hot_keys, reusable
 from waybill.quality.checks import repeated_numbers
 from waybill.rollup.incremental import merge_shipments
@@ -19,7 +19,8 @@ _EVENT = ["kept_shipment_id", "scanned_at", "facility_key", "scan_type", "scan_s
 
 def _surplus_shipments(shipments: DataFrame) -> DataFrame:
     """Every shipment that repeats the tracking number of a lower id, which is its ``kept_shipment_id``."""
-    keepers = repeated_numbers(shipments).select("tracking_number", F.col("first_shipment_id").alias("kept_shipment_id"))
+    keeper = F.col("first_shipment_id").alias("kept_shipment_id")
+    keepers = repeated_numbers(shipments).select("tracking_number", keeper)
     narrow = shipments.select("shipment_id", "tracking_number", "date_key", "shipping_cost")
     copies = join_lookup(narrow, reusable(keepers), "tracking_number")
     return copies.where(F.col("shipment_id") != F.col("kept_shipment_id"))
@@ -38,7 +39,7 @@ def _scan_changes(scans: DataFrame, shipments: DataFrame, hot: list) -> DataFram
 def _describe_repair(shipments: DataFrame, scans: DataFrame, surplus: DataFrame, changes: DataFrame) -> DataFrame:
     lost_shipments = surplus.select("kept_shipment_id", "shipment_id", "shipping_cost")
     lost_scans = changes.where("dropped").select("kept_shipment_id", "scan_id")
-    losses = (
+    losses = reusable(
         lost_shipments.unionByName(lost_scans, allowMissingColumns=True)
         .groupBy("kept_shipment_id")
         .agg(
@@ -48,7 +49,8 @@ def _describe_repair(shipments: DataFrame, scans: DataFrame, surplus: DataFrame,
         )
     )
     numbers = shipments.select("tracking_number", F.col("shipment_id").alias("kept_shipment_id"))
-    scan_counts = scans.groupBy("kept_shipment_id").agg(F.count("*").alias("scans"))
+    affected_scans = prefilter(scans, losses, "kept_shipment_id")
+    scan_counts = affected_scans.groupBy("kept_shipment_id").agg(F.count("*").alias("scans"))
     return (
         join_lookup(numbers, losses, "kept_shipment_id", hot=NO_HOT_KEYS)
         .join(scan_counts, "kept_shipment_id", "left")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.logic import all_of
 from waybill.lookups.tracking import with_shipment_id
 from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.numbering import assign_keys, highest_key
-from waybill.quality.rules import all_of, scan_rules
+from waybill.quality.rules import scan_rules
 from waybill.session import materialize, run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months
 from waybill.sources.scan_messages import parse_messages
@@ -57,12 +58,12 @@ def _decide(resolved: DataFrame, stored_scans: DataFrame) -> DataFrame:
     return decided.select("message_id", F.coalesce("refusal", outcome).alias("outcome"), *_CONTENT)
 
 
-def apply_landed_scans(warehouse: Warehouse, months: DeclaredMonths) -> DataFrame:
+def apply_landed_scans(warehouse: Warehouse, messages: DataFrame, months: DeclaredMonths) -> DataFrame:
     """Append the new scans among the landed messages and quarantine the refused ones. Returns each one's outcome."""
     stored = warehouse.read(SCANS)
     parsed, highest_id = run_together(
         warehouse.spark,
-        lambda: materialize(parse_messages(warehouse.read(LANDED_SCANS).distinct())),
+        lambda: materialize(parse_messages(messages.distinct())),
         lambda: highest_key("scan_id", stored),
     )
     resolved = materialize(_resolve(parsed, warehouse, months))
@@ -101,6 +102,22 @@ def append_landed_scans(
 
     Returns each message's outcome, and the stored scan of those that were appended.
     """
-    outcomes = apply_landed_scans(Warehouse.for_job(spark, source, target), scan_months(first_month, month_count))
+    warehouse = Warehouse.for_job(spark, source, target)
+    outcomes = apply_landed_scans(warehouse, warehouse.read(LANDED_SCANS), scan_months(first_month, month_count))
     appended = F.col("outcome") == "appended"
     return outcomes.select("message_id", "outcome", *(F.when(appended, F.col(name)).alias(name) for name in _CONTENT))
+
+
+def retry_quarantined_scans(
+    spark: SparkSession, target: str, *, first_month: str = FIRST_MONTH, month_count: int = SHIPMENT_MONTH_COUNT
+) -> DataFrame:
+    """Append the quarantined scans whose parcel has been loaded since, and release their messages from quarantine.
+
+    Returns the new outcome of every message that was waiting for its parcel.
+    """
+    warehouse = Warehouse(spark, target)
+    waiting = warehouse.read(LANDED_SCANS.quarantine).where(F.col("reasons") == "unknown_parcel").drop("reasons")
+    outcomes = apply_landed_scans(warehouse, waiting, scan_months(first_month, month_count))
+    released = outcomes.where(~F.col("outcome").isin(*REFUSALS))
+    warehouse.merge(LANDED_SCANS.quarantine, removing=released.select("message_id"))
+    return outcomes.select("message_id", "outcome")

@@ -9,7 +9,8 @@ openings AS (
     QUALIFY sla_hours IS DISTINCT FROM lag(sla_hours) OVER (PARTITION BY service_code ORDER BY effective_at)
 )
 SELECT service_code, (row_number() OVER life)::INT AS version, service_key,
-    coalesce(o.sla_hours, s.sla_hours) AS sla_hours, effective_at AS valid_from, lead(effective_at) OVER life AS valid_to
+    coalesce(o.sla_hours, s.sla_hours) AS sla_hours, effective_at AS valid_from,
+    lead(effective_at) OVER life AS valid_to
 FROM dim_service_level s
 LEFT JOIN openings o USING (service_code)
 WINDOW life AS (PARTITION BY service_code ORDER BY effective_at)

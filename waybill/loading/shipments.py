@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.logic import all_of
+from waybill.functions.times import ALL_TIME, Period
 from waybill.operators.joins import join_lookup
 from waybill.operators.numbering import assign_keys, highest_key
 from waybill.operators.picking import latest
 from waybill.quality.checks import expected_date_key
-from waybill.quality.rules import all_of, is_complete, reasons, shipment_rules
+from waybill.quality.rules import is_complete, reasons, shipment_rules
 from waybill.rollup.incremental import merge_shipments, refresh_touched_days
 from waybill.rollup.throughput import GRAIN, OUTCOMES
 from waybill.session import materialize, run_together
@@ -33,7 +35,7 @@ _CONTENT = [name for name in SHIPMENTS.columns if name != SHIPMENTS.row_id]
 
 
 def judge_records(records: DataFrame, warehouse: Warehouse, months: DeclaredMonths) -> DataFrame:
-    """Add to landed records the dimension keys that their codes name, ``date_key``, and the ``reasons`` against them."""
+    """Add to landed records the keys that their codes name, ``date_key``, and the ``reasons`` against them."""
     for code, dimension_code, key in _CODES:
         dimension = DIMENSION_OF[key]
         lookup = warehouse.read(dimension).select(F.col(dimension_code).alias(code), F.col(dimension.row_id).alias(key))
@@ -62,6 +64,14 @@ def newest_versions(judged: DataFrame) -> DataFrame:
     return latest(valid, ["tracking_number"], ["changed_at", "record_id"])
 
 
+def _stored_matches(winners: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each stored shipment that has a winner's number: its id and day, the ``new`` content, and if that ``differs``."""
+    content = F.struct(*_CONTENT)
+    stored = warehouse.read_near(SHIPMENTS, winners.select("tracking_number"))
+    matched = join_lookup(stored, winners.select("tracking_number", content.alias("new")), "tracking_number")
+    return matched.select("shipment_id", "date_key", "new", (content != F.col("new")).alias("differs"))
+
+
 @dataclass(frozen=True)
 class ShipmentLoad:
     """What a merge did: the records it applied and refused, and the highest shipment id before it."""
@@ -71,7 +81,7 @@ class ShipmentLoad:
     previous_highest_id: int
 
 
-def apply_landed_shipments(warehouse: Warehouse, months: DeclaredMonths) -> ShipmentLoad:
+def apply_landed_shipments(warehouse: Warehouse, months: DeclaredMonths, landed: Period = ALL_TIME) -> ShipmentLoad:
     """Overwrite or insert the newest valid version of every landed parcel, and quarantine invalid records.
 
     A version that equals the stored row changes nothing, so a second run rewrites no month.
@@ -81,7 +91,7 @@ def apply_landed_shipments(warehouse: Warehouse, months: DeclaredMonths) -> Ship
     id_holders = [stored, warehouse.read(SCANS)] if warehouse.has(SCANS) else [stored]
     judged, highest_id = run_together(
         warehouse.spark,
-        lambda: materialize(judge_records(warehouse.read(LANDED_SHIPMENTS), warehouse, months)),
+        lambda: materialize(judge_records(warehouse.read(LANDED_SHIPMENTS, landed), warehouse, months)),
         lambda: highest_key("shipment_id", *id_holders),
     )
     refused = refused_records(judged)
@@ -91,12 +101,7 @@ def apply_landed_shipments(warehouse: Warehouse, months: DeclaredMonths) -> Ship
         lambda: warehouse.append_missing(LANDED_SHIPMENTS.quarantine, refused, "record_id"),
     )
 
-    incoming = winners.select("tracking_number", F.struct(*_CONTENT).alias("new"))
-    matches = materialize(
-        join_lookup(stored, incoming, "tracking_number").select(
-            "shipment_id", "date_key", "new", (F.struct(*_CONTENT) != F.col("new")).alias("differs")
-        )
-    )
+    matches = materialize(_stored_matches(winners, warehouse))
     changed = matches.where("differs")
     unmatched = winners.join(matches.select("new.tracking_number").distinct(), "tracking_number", "left_anti")
     inserted = assign_keys(unmatched, "shipment_id", ["tracking_number"], highest_id)

@@ -35,11 +35,11 @@ def customer_versions(warehouse: Warehouse) -> DataFrame:
 def service_versions(warehouse: Warehouse) -> DataFrame:
     """Each product's promised transit times from the change log; one without usable entries has today's, unbounded."""
     services = warehouse.read(SERVICES).select("service_code", "service_key", "sla_hours")
-    entries = warehouse.read(SLA_CHANGES).withColumnRenamed("effective_at", "valid_from")
-    usable = entries.where(F.col("valid_from").isNotNull() & (F.col("sla_hours") > 0))
-    logged = latest(usable, ["service_code", "valid_from"], ["change_id"]).withColumnRenamed("sla_hours", "logged_hours")
-    states = services.join(logged, "service_code", "left").select(
-        "service_code", "service_key", "valid_from", F.coalesce("logged_hours", "sla_hours").alias("sla_hours")
+    entries = warehouse.read(SLA_CHANGES).withColumnsRenamed({"effective_at": "valid_from", "sla_hours": "logged"})
+    usable = entries.where(F.col("valid_from").isNotNull() & (F.col("logged") > 0))
+    per_instant = latest(usable, ["service_code", "valid_from"], ["change_id"])
+    states = services.join(per_instant, "service_code", "left").select(
+        "service_code", "service_key", "valid_from", F.coalesce("logged", "sla_hours").alias("sla_hours")
     )
     history = versions(states, "service_code", ["sla_hours"])
     return history.select("service_code", "version", "service_key", "sla_hours", "valid_from", "valid_to")
@@ -67,10 +67,12 @@ def store_versions(warehouse: Warehouse, table: Table, history: DataFrame, code:
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every version of every merchant with its period of validity, from changes that land in any order."""
     warehouse = Warehouse.for_job(spark, source, target)
-    return store_versions(warehouse, CUSTOMER_HISTORY, customer_versions(warehouse), "customer_code").drop("version_key")
+    history = store_versions(warehouse, CUSTOMER_HISTORY, customer_versions(warehouse), "customer_code")
+    return history.drop("version_key")
 
 
 def service_level_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every transit time that each product has promised, with its period of validity."""
     warehouse = Warehouse.for_job(spark, source, target)
-    return store_versions(warehouse, SERVICE_HISTORY, service_versions(warehouse), "service_code").drop("version_key")
+    history = store_versions(warehouse, SERVICE_HISTORY, service_versions(warehouse), "service_code")
+    return history.drop("version_key")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.sizing import hot_keys, is_among, is_small, shuffle_width
+from waybill.session import materialize
 
 _SALT = "_salt"
 
@@ -36,6 +37,19 @@ def join_lookup(
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def mark_matched(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the column ``flag``: whether ``lookup`` has the row's key. Meant for references that nearly all hold.
+
+    Against a large lookup only the distinct keys are shuffled. The few that are missing then go to the rows.
+    """
+    if is_small(lookup):
+        marked = join_lookup(rows, lookup.select(key, F.lit(True).alias(flag)), key, "left")
+        return marked.withColumn(flag, F.col(flag).isNotNull())
+    missing = materialize(rows.select(key).distinct().join(lookup, key, "left_anti"))
+    marked = join_lookup(rows, missing.withColumn(flag, F.lit(False)), key, "left")
+    return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join with ``wanted``, drop rows that cannot match, as far as that takes no shuffle.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.operators.sizing import hot_keys, is_among, shuffle_width
+from waybill.operators.stacking import stack
 from waybill.session import materialize
 
 SLICE = "_slice"
@@ -96,28 +97,32 @@ class RunningSum(Measure):
         return within + carry
 
 
-def along(rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None, **measures: Measure) -> DataFrame:
+def along(
+    rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None, **measures: Measure
+) -> DataFrame:
     """Add one column per measure, computed over the rows of each ``key`` in ascending ``order``, nulls first.
 
     ``order`` must tell the rows of a group apart. ``hot`` gives the hot keys, where the caller knows them already.
     """
-    return along_slices(rows, key, order, hot, **measures).drop(SLICE)
+    return stack(part.drop(SLICE) for part in along_in_parts(rows, key, order, hot, **measures))
 
 
-def along_slices(
+def along_in_parts(
     rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None, **measures: Measure
-) -> DataFrame:
-    """Like :func:`along`, with a column ``SLICE`` that rises along each group, for aggregating slice by slice."""
+) -> list[DataFrame]:
+    """The rows of :func:`along` for the ordinary keys and then, if there are any, for the hot ones.
+
+    On its own the first part is still partitioned by key, so aggregating it by key takes no second shuffle. The hot
+    part has a column ``SLICE`` that rises along each group.
+    """
     if hot is None:
         hot = hot_keys(rows, key)
     whole_group = Window.partitionBy(key).orderBy(*order)
-    ordinary = rows.where(~is_among(key, hot)) if hot else rows
-    direct = ordinary.withColumns(
-        {SLICE: F.lit(0), **{name: measure.within(whole_group) for name, measure in measures.items()}}
-    )
+    results = {name: measure.within(whole_group) for name, measure in measures.items()}
     if not hot:
-        return direct
-    return direct.unionByName(_slice_by_slice(rows.where(is_among(key, hot)), key, order, measures))
+        return [rows.withColumns(results)]
+    is_hot = is_among(key, hot)
+    return [rows.where(~is_hot).withColumns(results), _slice_by_slice(rows.where(is_hot), key, order, measures)]
 
 
 def _slice_by_slice(rows: DataFrame, key: str, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:

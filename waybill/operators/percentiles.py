@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import floor_div
+from waybill.functions.logic import any_of
+from waybill.operators.joins import join_lookup
+from waybill.operators.sizing import reusable
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int, **fractions: float) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, bin_width: int, **fractions: float
+) -> DataFrame:
     """Per group: ``observations``, ``mean``, ``maximum`` and one column per named fraction, of a whole-number value.
 
     Percentile ``p`` interpolates linearly at the zero-based position ``p * (n - 1)``. Null values are ignored; keys
@@ -19,16 +24,13 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, bin_widt
     """
     binned = rows.where(F.col(value).isNotNull()).select(*keys, value, floor_div(F.col(value), bin_width).alias("_bin"))
     positions = {name: (F.col("observations") - 1) * fraction for name, fraction in fractions.items()}
-
-    holds_a_position = F.lit(False)
-    for position in positions.values():
-        holds_a_position |= _covers(F.floor(position)) | _covers(F.ceil(position))
-    wanted_bins = _histogram(binned, keys, value).where(holds_a_position).drop("_count")
+    holds_a_position = any_of(_covers(side(position)) for position in positions.values() for side in (F.floor, F.ceil))
+    wanted_bins = reusable(_histogram(binned, keys, value).where(holds_a_position).drop("_count"))
 
     group = [*keys, "observations", "mean", "maximum"]
     up_to_value = Window.partitionBy(*keys, "_bin").orderBy(value)
     placed = (
-        binned.join(wanted_bins, [*keys, "_bin"])
+        join_lookup(binned, wanted_bins, [*keys, "_bin"])
         .groupBy(*group, "_bin", "_first", value)
         .agg(F.count("*").alias("_count"))
         .withColumn("_first", F.col("_first") + F.sum("_count").over(up_to_value) - F.col("_count"))

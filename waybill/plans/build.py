@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.loading.bulk import load_scans, load_shipments
 from waybill.operators.stacking import stack
+from waybill.quality.constraints import require_unique
+from waybill.quality.rules import with_defaults
 from waybill.rollup.incremental import refresh_touched_days
 from waybill.rollup.throughput import THROUGHPUT, refresh
 from waybill.session import run_together
@@ -30,10 +32,13 @@ from waybill.synthetic import dimensions, facts
 
 
 def _store_dimension(warehouse: Warehouse, dimension: Table) -> None:
-    rows = warehouse.source.read(dimension)
-    if dimension == CARRIERS:
-        rows = rows.fillna({"is_active": True})
-    warehouse.build(dimension, warehouse.source.stamp(dimension), lambda: rows)
+    def checked_rows() -> DataFrame:
+        rows = with_defaults(warehouse.source.read(dimension))
+        # A repeated key would multiply fact rows in every join.
+        require_unique(rows, [dimension.row_id])
+        return rows
+
+    warehouse.build(dimension, warehouse.source.stamp(dimension), checked_rows)
 
 
 def _inventory(warehouse: Warehouse) -> DataFrame:
@@ -66,9 +71,12 @@ def build_warehouse(
     does only the steps that are left. Returns each table's stored and rejected rows.
     """
     warehouse = Warehouse.for_job(spark, source, target)
-    run_together(spark, *(partial(_store_dimension, warehouse, dimension) for dimension in DIMENSIONS))
-    load_shipments(warehouse, shipment_months(first_month, month_count))
-    load_scans(warehouse, scan_months(first_month, month_count))
+
+    def load_facts() -> None:
+        load_shipments(warehouse, shipment_months(first_month, month_count))
+        load_scans(warehouse, scan_months(first_month, month_count))
+
+    run_together(spark, load_facts, *(partial(_store_dimension, warehouse, dimension) for dimension in DIMENSIONS))
     refresh_touched_days(warehouse)
     return _inventory(warehouse)
 

@@ -9,7 +9,7 @@ from waybill.functions.times import Period, month_start, parse_instant
 from waybill.operators.stacking import stack
 from waybill.rollup.incremental import refresh_touched_days
 from waybill.session import small_table
-from waybill.sources.stored import MONTH_KEY, StoredTable, month_of_row
+from waybill.sources.stored import MONTH_KEY, month_of_row
 from waybill.sources.tables import FACTS, SCANS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -40,17 +40,15 @@ def expire_months(
     if first_kept != first_kept.replace(day=1, hour=0, minute=0, second=0, microsecond=0):
         raise ValueError(f"The cut-off must be the start of a UTC month, not {cutoff}.")
 
-    def expired(fact: StoredTable) -> list[int]:
-        return [month for month in fact.months if Period(end=cutoff).touches(month)]
-
+    expired = Period(end=cutoff)
     warehouse = Warehouse.for_job(spark, source, target)
     shipments, scans = warehouse.adopt(*FACTS)
     before = {fact.table: fact.read_with_month() for fact in (shipments, scans)}
 
     # Shipments go last: after a stop they must still be there to say which of the later scans are theirs.
-    scans.publish(dropping=expired(scans))
-    warehouse.merge(SCANS, removing=shipments.read(expired(shipments)).select("shipment_id"))
-    shipments.publish(dropping=expired(shipments))
+    scans.publish(dropping=scans.months_in(expired))
+    warehouse.merge(SCANS, removing=shipments.read(shipments.months_in(expired)).select("shipment_id"))
+    shipments.publish(dropping=shipments.months_in(expired))
     refresh_touched_days(warehouse)
     return stack(_labelled(_rows_lost(before[fact], warehouse.stored(fact).read_with_month()), fact) for fact in FACTS)
 
@@ -94,7 +92,6 @@ def retired_folders(spark: SparkSession, source: str, *, keep_versions: int = 2)
     """
     if keep_versions < 1:
         raise ValueError("At least the current version must be kept.")
-    warehouse = Warehouse(spark, source)
-    tables = (warehouse.stored(Table(name)) for name in warehouse.folder.names("*"))
+    tables = Warehouse(spark, source).stored_tables()
     retired = [(stored.table.name, folder) for stored in tables for folder in stored.retired_folders(keep_versions)]
     return small_table(spark, retired, "table_name string, folder string")

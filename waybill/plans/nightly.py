@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum
-from waybill.loading.customers import apply_landed_customers
+from waybill.functions.times import Period
+from waybill.loading.customers import apply_landed_customers, refused_changes
 from waybill.loading.scans import REFUSALS, apply_landed_scans
 from waybill.loading.shipments import apply_landed_shipments
 from waybill.operators.stacking import stack
@@ -19,7 +20,18 @@ from waybill.rollup.incremental import refresh_touched_days
 from waybill.rollup.throughput import THROUGHPUT, read_throughput
 from waybill.session import run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, scan_months, shipment_months
-from waybill.sources.tables import CARRIERS, CUSTOMERS, DATES, FACILITIES, SCANS, SERVICES, SHIPMENTS, Table
+from waybill.sources.tables import (
+    CARRIERS,
+    CUSTOMERS,
+    DATES,
+    FACILITIES,
+    LANDED_CUSTOMERS,
+    LANDED_SCANS,
+    SCANS,
+    SERVICES,
+    SHIPMENTS,
+    Table,
+)
 from waybill.sources.warehouse import Warehouse
 
 _REVENUE_COLUMN = {SHIPMENTS: "shipping_cost", THROUGHPUT: "revenue"}
@@ -48,30 +60,37 @@ def nightly_load(
     *,
     first_month: str = FIRST_MONTH,
     month_count: int = SHIPMENT_MONTH_COUNT,
+    landed_since: str | None = None,
 ) -> DataFrame:
     """Apply the landed merchants, shipments and scans in ``source`` to the warehouse, refresh its rollup and audit it.
 
     Tables that the warehouse lacks start from those in ``source``. The audit's report is stored, and does not stop
     the load. Returns how each table changed.
+
+    ``landed_since`` leaves out the older shipment records of a staging table that is never emptied. It must reach
+    further back than an outdated version can land late, or that version would win.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     before = {table: warehouse.read(table) for table in (CUSTOMERS, SHIPMENTS, SCANS)}
     before[THROUGHPUT] = read_throughput(warehouse)
 
-    refused_changes, _ = run_together(
+    run_together(
         spark,
         # A new merchant must not inherit the shipments of one that the dimension lacks.
         lambda: apply_landed_customers(warehouse, before[SHIPMENTS]),
         lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES),
     )
-    refused_records = apply_landed_shipments(warehouse, shipment_months(first_month, month_count)).refused
+    records = apply_landed_shipments(warehouse, shipment_months(first_month, month_count), Period(landed_since))
     messages, _ = run_together(
         spark,
-        lambda: apply_landed_scans(warehouse, scan_months(first_month, month_count)),
+        lambda: apply_landed_scans(warehouse, warehouse.read(LANDED_SCANS), scan_months(first_month, month_count)),
         lambda: refresh_touched_days(warehouse),
     )
     store_report(warehouse)
 
-    refused_messages = messages.where(F.col("outcome").isin(*REFUSALS))
-    refused = {CUSTOMERS: refused_changes, SHIPMENTS: refused_records, SCANS: refused_messages}
+    refused = {
+        CUSTOMERS: refused_changes(warehouse.read(LANDED_CUSTOMERS)),
+        SHIPMENTS: records.refused,
+        SCANS: messages.where(F.col("outcome").isin(*REFUSALS)),
+    }
     return stack(_describe_change(table, before[table], warehouse.read(table), refused.get(table)) for table in before)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum, or_zero, truncated_div
 from waybill.functions.times import date_key, utc_day
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, mark_matched
 from waybill.operators.sizing import reusable
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
@@ -43,8 +43,8 @@ def sequence_is_off() -> Column:
 def orphan_scans(spark: SparkSession, source: str) -> DataFrame:
     """List the scans whose shipment is missing."""
     warehouse = Warehouse(spark, source)
-    shipment_ids = warehouse.read(SHIPMENTS).select("shipment_id")
-    return join_lookup(warehouse.read(SCANS), shipment_ids, "shipment_id", "left_anti").select(*SCANS.columns)
+    marked = mark_matched(warehouse.read(SCANS), warehouse.read(SHIPMENTS), "shipment_id", "shipped")
+    return marked.where(~F.col("shipped")).select(*SCANS.columns)
 
 
 def status_mismatch(spark: SparkSession, source: str) -> DataFrame:
@@ -101,12 +101,21 @@ def sequence_gaps(spark: SparkSession, source: str) -> DataFrame:
 
     The basic check compares the extremes with the count. A numbering such as 1, 2, 2, 4 passes it and is listed too.
     """
+    # Each block of 64 numbers is a bitmap, so a parcel is shuffled as one row and not as one row per distinct number.
+    block = F.shiftright("scan_sequence", 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), "scan_sequence")
     return (
         Warehouse(spark, source)
         .read(SCANS)
+        .groupBy("shipment_id", block)
+        .agg(*sequence_extent(), F.bit_count(F.bit_or(bit)).alias("distinct_numbers"))
         .groupBy("shipment_id")
-        # Sequence numbers have 16 bits, which bounds the set and saves the second shuffle of a distinct count.
-        .agg(*sequence_extent(), F.size(F.collect_set("scan_sequence")).cast("bigint").alias("distinct_numbers"))
+        .agg(
+            F.sum("scans").alias("scans"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.sum("distinct_numbers").alias("distinct_numbers"),
+        )
         .withColumn("fails_basic_check", sequence_is_off())
         .where(F.col("fails_basic_check") | (F.col("distinct_numbers") < F.col("scans")))
     )

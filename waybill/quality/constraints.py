@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import or_zero
+from waybill.functions.logic import all_of
 from waybill.functions.times import utc_day
+from waybill.operators.joins import mark_matched
 from waybill.operators.stacking import stack
 from waybill.quality.rules import (
     UNIQUE_KEYS,
     DataQualityError,
     Rules,
-    all_of,
     dimension_rules,
     reasons,
     required_columns,
@@ -22,15 +23,17 @@ from waybill.quality.rules import (
     shipment_rules,
 )
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months, shipment_months
-from waybill.sources.tables import FACTS, LANDED_SHIPMENTS, SCANS, SHIPMENTS, Table, foreign_keys
+from waybill.sources.tables import DIMENSION_OF, FACTS, LANDED_SHIPMENTS, SCANS, SHIPMENTS, Table, foreign_keys
 from waybill.sources.warehouse import Warehouse
 
 
 def with_reference_rules(rows: DataFrame, fact: Table, warehouse: Warehouse) -> tuple[DataFrame, Rules]:
     """Look up every dimension key of a fact's rows. Returns the joined rows and, per key, whether it was found."""
     for key in foreign_keys(fact):
-        rows = warehouse.join(rows, key, how="left", **{f"_has_{key}": F.lit(True)})
-    return rows, {key: F.col(f"_has_{key}").isNotNull() for key in foreign_keys(fact)}
+        dimension = DIMENSION_OF[key]
+        known_keys = warehouse.read(dimension).select(F.col(dimension.row_id).alias(key))
+        rows = mark_matched(rows, known_keys, key, f"_has_{key}")
+    return rows, {key: F.col(f"_has_{key}") for key in foreign_keys(fact)}
 
 
 def one_row_per_broken_rule(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -38,6 +41,13 @@ def one_row_per_broken_rule(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(~all_of(rules.values())).withColumn("rule", F.explode(F.split(reasons(rules), ",")))
 
 
+def require_valid(rows: DataFrame, rules: Rules) -> None:
+    """Raise ``DataQualityError`` if a row breaks one of the rules."""
+    offender = one_row_per_broken_rule(rows, rules).first()
+    if offender:
+        raise DataQualityError(f"A row breaks the rule {offender.rule}: {offender.asDict()}.")
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``DataQualityError`` if two rows share their ``keys``."""
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()

@@ -45,8 +45,8 @@ def profile(rows: DataFrame) -> DataFrame:
 def profile_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store post-load statistics for every column of both facts: rows, nulls, distinct values and extremes."""
     warehouse = Warehouse.for_job(spark, source, target)
-    statistics = stack(profile(warehouse.read(fact)).select(F.lit(fact.name).alias("table_name"), "*") for fact in FACTS)
-    return warehouse.stored(COLUMN_STATISTICS).replace(statistics).read()
+    profiles = (profile(warehouse.read(fact)).select(F.lit(fact.name).alias("table_name"), "*") for fact in FACTS)
+    return warehouse.stored(COLUMN_STATISTICS).replace(stack(profiles)).read()
 
 
 def table_sizes(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,12 @@ A set of rules maps each name to the condition that a valid row meets. As in SQL
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.logic import all_of
 from waybill.sources.tables import CARRIERS, CUSTOMERS, DATES, FACILITIES, SCANS, SERVICES, SHIPMENTS, Table
 
 # The values that each enumerated column may hold.
@@ -33,6 +32,7 @@ UNIQUE_KEYS = {
 }
 
 OPTIONAL_COLUMNS = ("delivered_at", "remark")
+COLUMN_DEFAULTS = {"is_active": True}
 
 Rules = Mapping[str, Column]
 
@@ -41,16 +41,16 @@ class DataQualityError(Exception):
     """Rows broke a rule that the caller asked to have enforced."""
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Whether every condition holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def reasons(rules: Rules) -> Column:
     """The names of the broken rules in order, joined by commas; empty text for a valid row."""
     return F.concat_ws(",", *(F.when(~holds, name) for name, holds in rules.items()))
 
 
+def with_defaults(rows: DataFrame) -> DataFrame:
+    """Fill the nulls of the columns that have a default."""
+    return rows.fillna({name: value for name, value in COLUMN_DEFAULTS.items() if name in rows.columns})
+
+
 def required_columns(table: Table) -> list[str]:
     """The columns that must not be null."""
     return [name for name in table.columns if name not in OPTIONAL_COLUMNS]

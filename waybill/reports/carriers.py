@@ -25,9 +25,8 @@ def carrier_sla(
     """
     warehouse = Warehouse(spark, source)
     shipments, breaches = F.count("*"), F.count_if(breached())
-    mean_hours = rounded_ratio(
-        F.sum(transit_micros().cast("decimal(19,0)")), F.count("delivered_at").cast(WIDE_DECIMAL) * MICROS_PER_HOUR, 12, 1
-    )
+    total_transit = F.sum(transit_micros().cast("decimal(18,0)"))
+    mean_hours = rounded_ratio(total_transit, F.count("delivered_at").cast(WIDE_DECIMAL) * MICROS_PER_HOUR, 12, 1)
     return (
         warehouse.read(SHIPMENTS, Period(start, end))
         .where(F.col("status") == "delivered")

@@ -111,8 +111,9 @@ def weekly_volume(spark: SparkSession, source: str) -> DataFrame:
         .select("region", "week_start", "is_weekend", "is_express", F.lit(True).alias("is_shipment"))
     )
     regions = warehouse.read(FACILITIES).select("region").distinct()
+    every_week = for_each_day(regions, warehouse.read(DATES), monday, "week_start")
     weekly = (
-        shipped.unionByName(for_each_day(regions, warehouse.read(DATES), monday, "week_start"), allowMissingColumns=True)
+        shipped.unionByName(every_week, allowMissingColumns=True)
         .groupBy("region", "week_start")
         .agg(
             F.count_if("is_shipment").alias("shipments"),

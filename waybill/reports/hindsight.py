@@ -12,7 +12,7 @@ from waybill.loading.customers import valid_changes
 from waybill.loading.versioned import service_versions
 from waybill.operators.history import as_of_join
 from waybill.operators.joins import join_lookup
-from waybill.operators.sizing import NO_HOT_KEYS, hot_keys, is_small, reusable
+from waybill.operators.sizing import NO_HOT_KEYS, is_small, reusable
 from waybill.sources.tables import CUSTOMERS, LANDED_CUSTOMERS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -49,21 +49,20 @@ def versioned_sla_breaches(spark: SparkSession, source: str) -> DataFrame:
 def spend_by_historic_segment(spark: SparkSession, source: str) -> DataFrame:
     """Attribute monthly spend to the segment that each merchant was in at shipping time, beside its stored segment."""
     warehouse = Warehouse(spark, source)
-    changes = valid_changes(warehouse.read(LANDED_CUSTOMERS)).select("customer_code", "changed_at", "change_id", "segment")
+    changes = valid_changes(warehouse.read(LANDED_CUSTOMERS))
+    segments = changes.select("customer_code", "changed_at", "change_id", "segment").distinct()
     keys = warehouse.read(CUSTOMERS).select("customer_code", "customer_key")
-    keyed_changes = reusable(join_lookup(changes.distinct(), keys, "customer_code").drop("customer_code"))
-    # A merchant can hand over any number of parcels at one instant. They share a segment, so they travel as one row.
-    shipments = warehouse.read(SHIPMENTS)
-    handovers = shipments.groupBy("customer_key", "shipped_at").agg(
-        F.count("*").alias("shipments"), money_sum("shipping_cost").alias("spend")
-    )
-    hot = hot_keys(shipments.select("customer_key").union(keyed_changes.select("customer_key")), "customer_key")
-    sums = [F.sum("shipments").alias("shipments"), money_sum("spend").alias("spend")]
+    switches = reusable(join_lookup(segments, keys, "customer_code").drop("customer_code"))
+    shipments = warehouse.read(SHIPMENTS).select("customer_key", "shipped_at", "shipment_id", "shipping_cost")
     return (
-        as_of_join(handovers, keyed_changes, "customer_key", ["shipped_at"], ["changed_at", "change_id"], hot)
+        as_of_join(shipments, switches, "customer_key", ["shipped_at", "shipment_id"], ["changed_at", "change_id"])
         .groupBy("customer_key", utc_month("shipped_at").alias("month"), F.col("event.segment").alias("changed_to"))
-        .agg(*sums)
+        .agg(F.count("*").alias("shipments"), money_sum("shipping_cost").alias("spend"))
         .transform(warehouse.join, "customer_key", stored_segment="segment", hot=NO_HOT_KEYS)
         .groupBy("month", "stored_segment", F.coalesce("changed_to", "stored_segment").alias("segment_then"))
-        .agg(sums[0], F.count_distinct("customer_key").alias("merchants"), sums[1])
+        .agg(
+            F.sum("shipments").alias("shipments"),
+            F.count_distinct("customer_key").alias("merchants"),
+            money_sum("spend").alias("spend"),
+        )
     )

@@ -63,13 +63,12 @@ def customer_spend_concentration(spark: SparkSession, source: str) -> DataFrame:
     )
     spend, merchants = F.col("total_spend"), F.col("merchants")
     levels = totals.groupBy("total_spend").agg(F.count("*").alias("merchants"), money_sum(spend).alias("level_spend"))
-    from_the_top = running_totals(
-        levels, -F.floor(spend / _SPEND_BAND), [spend.desc()], merchants_so_far=merchants, spend_so_far=F.col("level_spend")
-    )
-    ranks = from_the_top.select("total_spend", (F.col("merchants_so_far") - merchants + 1).alias("spend_rank"), "spend_so_far")
+    band = -F.floor(spend / _SPEND_BAND)
+    cumulated = running_totals(levels, band, [spend.desc()], place=merchants, spend_so_far=F.col("level_spend"))
+    ranks = cumulated.select("total_spend", (F.col("place") - merchants + 1).alias("spend_rank"), "spend_so_far")
     revenue = totals.agg(F.sum(spend).cast("double")).scalar()
-    share = F.try_divide(F.col("spend_so_far").cast("double"), revenue)
-    return join_lookup(totals, ranks, "total_spend").select(*totals.columns, "spend_rank", share.alias("cumulative_share"))
+    share = F.try_divide(F.col("spend_so_far").cast("double"), revenue).alias("cumulative_share")
+    return join_lookup(totals, ranks, "total_spend").select(*totals.columns, "spend_rank", share)
 
 
 def customer_cohorts(spark: SparkSession, source: str) -> DataFrame:
@@ -90,7 +89,11 @@ def customer_cohorts(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("age_quarters", (F.months_between("quarter", "cohort_quarter") / 3).cast("int"))
         .where(F.col("age_quarters") >= 0)
         .groupBy(*cohort, "age_quarters")
-        .agg(F.count("*").alias("active_merchants"), F.sum("shipments").alias("shipments"), money_sum("spend").alias("spend"))
+        .agg(
+            F.count("*").alias("active_merchants"),
+            F.sum("shipments").alias("shipments"),
+            money_sum("spend").alias("spend"),
+        )
     )
     retention = (F.col("active_merchants") / F.col("cohort_size")).alias("retention")
     return activity.join(sizes, cohort).select(
@@ -121,6 +124,8 @@ def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
         .transform(warehouse.join, "service_key", "service_code")
         .groupBy("customer_key", *shared)
         .agg(*_volume_and_spend("revenue"))
+        # With each merchant's rows in one task, the distinct count shuffles none of the repeated rows.
+        .repartition("customer_key")
         .transform(warehouse.join, "customer_key", "segment", hot=NO_HOT_KEYS)
     )
     cells = (

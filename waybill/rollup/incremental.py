@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.times import month_key
 from waybill.rollup.throughput import (
     DIMENSION_MARKER,
     LOAD_MARKER,
@@ -22,7 +21,7 @@ from waybill.rollup.throughput import (
     describe_totals,
     refresh,
 )
-from waybill.sources.stored import StoredTable
+from waybill.sources.stored import StoredTable, month_of_row
 from waybill.sources.tables import SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -72,7 +71,8 @@ def refresh_touched_days(warehouse: Warehouse) -> StoredTable:
 
     # The calendar bounds this list. As literals, the days reach the Parquet reader and skip all other files.
     touched = warehouse.read(TOUCHED_DAYS).where(F.col("load_marker").isin(loads)).select("date_key").distinct()
-    days = warehouse.join(touched, "date_key", "full_date", month=month_key("full_date")).collect()
+    dated = warehouse.join(touched, "date_key", "full_date")
+    days = dated.withColumn("month", month_of_row(THROUGHPUT, dated)).collect()
     months = {day.month for day in days}
     shipments = warehouse.read(SHIPMENTS).where(F.col("date_key").isin([day.date_key for day in days]))
     carried_over = rollup.read(months).where(~F.col("full_date").isin([day.full_date for day in days]))

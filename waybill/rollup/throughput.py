@@ -34,6 +34,7 @@ THROUGHPUT = Table(
         "capacity_utilisation decimal(14,4)",
     ),
     month_of="full_date",
+    by_year=True,
     sort_by=("region", "facility_key", "full_date"),
 )
 GRAIN = ("facility_key", "full_date")

@@ -36,7 +36,16 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 
 def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    if _is_local(spark):
+        # One machine lists the folders of a table faster than it starts a job to list them.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -44,7 +53,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
     return context.getCheckpointDir()

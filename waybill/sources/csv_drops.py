@@ -26,6 +26,8 @@ _READING = {
     "columnNameOfCorruptRecord": "unfit_line",
     # Spark also reads quoted text that equals the null marker as null. So the marker is a Unicode noncharacter.
     "nullValue": chr(0xFDD0),
+    # The default is the NUL character, which would then be dropped from beside a quote.
+    "charToEscapeQuoteEscaping": '"',
 }
 
 

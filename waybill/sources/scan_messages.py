@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.logic import all_of
+
 # Members are read as variants, because a declared string would silently accept a number, an array or an object.
 _MESSAGE_SCHEMA = (
     "struct<tracking_number variant, scanned_at variant, facility_code variant, scan_type variant,"
@@ -12,6 +14,7 @@ _MESSAGE_SCHEMA = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+_TEXT_MEMBERS = ("tracking_number", "scanned_at", "facility_code", "scan_type", "remark")
 _REQUIRED = ("tracking_number", "scanned_at", "facility_code", "scan_type", "scan_sequence")
 
 
@@ -29,25 +32,21 @@ def parse_messages(landed: DataFrame) -> DataFrame:
     # two array elements, a payload parses only if it is exactly one complete value.
     enclosed = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
     elements = F.from_json(enclosed, f"array<{_MESSAGE_SCHEMA}>", _STRICT_JSON)
-    message = F.when(F.size("_elements") == 2, F.get("_elements", 0))
-    written_time = _if_typed(message["scanned_at"], "STRING")
-    sequence = _if_typed(message["scan_sequence"], "BIGINT")
-    members = {
-        "tracking_number": _if_typed(message["tracking_number"], "STRING"),
-        "scanned_at": F.when(written_time.rlike(_INSTANT_PATTERN), written_time.try_cast("timestamp")),
-        "facility_code": _if_typed(message["facility_code"], "STRING"),
-        "scan_type": _if_typed(message["scan_type"], "STRING"),
-        "scan_sequence": F.when(sequence > 0, sequence.try_cast("smallint")),
+    # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.
+    read = landed.withColumn("_elements", F.explode(F.array(elements)))
+
+    message = F.get("_elements", 0)
+    of_right_type = {
+        **{name: _if_typed(message[name], "STRING") for name in _TEXT_MEMBERS},
+        "scan_sequence": _if_typed(message["scan_sequence"], "BIGINT"),
         "device_unit": _if_typed(F.try_variant_get(message["device"], "$.unit", "variant"), "STRING"),
-        "remark": _if_typed(message["remark"], "STRING"),
     }
-    well_formed = F.lit(True)
-    for name in _REQUIRED:
-        well_formed &= F.col(name).isNotNull()
-    return (
-        # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.
-        landed.withColumn("_elements", F.explode(F.array(elements)))
-        .withColumns(members)
-        .withColumn("well_formed", well_formed)
-        .select(*landed.columns, "well_formed", *(F.when(F.col("well_formed"), F.col(name)).alias(name) for name in members))
-    )
+    time, sequence = F.col("scanned_at"), F.col("scan_sequence")
+    in_range = {
+        "scanned_at": F.when(time.rlike(_INSTANT_PATTERN), time.try_cast("timestamp")),
+        "scan_sequence": F.when(sequence > 0, sequence.try_cast("smallint")),
+    }
+    well_formed = all_of([*(F.col(name).isNotNull() for name in _REQUIRED), F.size("_elements") == 2])
+    members = (F.when(F.col("well_formed"), F.col(name)).alias(name) for name in (*_REQUIRED, "device_unit", "remark"))
+    judged = read.withColumns(of_right_type).withColumns(in_range).withColumn("well_formed", well_formed)
+    return judged.select(*landed.columns, "well_formed", *members)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from waybill.functions.times import month_key, utc_day, utc_midnight
+from waybill.functions.times import Period, month_key, utc_day, utc_midnight
 from waybill.operators.sizing import is_small
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table
@@ -59,7 +59,8 @@ def time_of_row(table: Table, rows: DataFrame) -> Column:
 
 def month_of_row(table: Table, rows: DataFrame) -> Column:
     """The month, as YYYYMM, in which a monthly table files each of ``rows``."""
-    return F.coalesce(month_key(utc_day(time_of_row(table, rows))), F.lit(_NO_MONTH))
+    day = utc_day(time_of_row(table, rows))
+    return F.coalesce(month_key(F.trunc(day, "year") if table.by_year else day), F.lit(_NO_MONTH))
 
 
 class StoredTable:
@@ -88,6 +89,16 @@ class StoredTable:
         """The months that hold rows, as YYYYMM."""
         return sorted({month_of_folder(folder) for folder in self.version.folders})
 
+    def months_in(self, period: Period) -> list[int]:
+        """Those of :attr:`months` that can hold rows of ``period``."""
+        span = range(12 if self.table.by_year else 1)
+        return [month for month in self.months if any(period.touches(month + later) for later in span)]
+
+    @property
+    def stamp(self) -> str:
+        """Text that changes whenever the rows do, and not when the warehouse is moved."""
+        return f"{self.table.name}@{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(self.version.folders)).hex}"
+
     def note(self, name: str, default: Any = None) -> Any:
         """The latest value that a job published under ``name``."""
         return self.version.notes.get(name, default)
@@ -113,7 +124,7 @@ class StoredTable:
         if folders:
             reader.option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*columns.names)
-        return rows if self.table.month_of else rows.withColumn(MONTH_KEY, F.lit(_NO_MONTH))
+        return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(_NO_MONTH))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""

@@ -10,13 +10,15 @@ class Table:
     """A table's name, its columns as ``"name type"`` and its stored layout.
 
     A table without declared columns takes them from the rows that are written to it. ``month_of`` names the time
-    column by whose UTC month it is stored. ``sort_by`` orders the rows in each file, so that lookups skip row groups
-    and pages; a leading minus means descending. ``bloom_on`` names a column for lookups against that order.
+    column by whose UTC month it is stored; a small table is ``by_year`` and files all months under their January.
+    ``sort_by`` orders the rows in each file, so that lookups skip row groups and pages; a leading minus means
+    descending. ``bloom_on`` names a column for lookups against that order.
     """
 
     name: str
     fields: tuple[str, ...] = ()
     month_of: str | None = None
+    by_year: bool = False
     sort_by: tuple[str, ...] = ()
     bloom_on: str | None = None
 
@@ -164,13 +166,16 @@ LANDED_CUSTOMERS = Table(
         "onboarded_date string",
     ),
 )
-SLA_CHANGES = Table("sla_changes", ("change_id bigint", "service_code string", "effective_at timestamp", "sla_hours int"))
+SLA_CHANGES = Table(
+    "sla_changes", ("change_id bigint", "service_code string", "effective_at timestamp", "sla_hours int")
+)
 TRACKING_REQUESTS = Table(
     "tracking_requests", ("request_id bigint", "requested_at timestamp", "typed_number string", "channel string")
 )
 
 DIMENSIONS = (DATES, CARRIERS, FACILITIES, SERVICES, CUSTOMERS)
 FACTS = (SHIPMENTS, SCANS)
+FEEDS = (LANDED_SHIPMENTS, LANDED_SCANS, LANDED_CUSTOMERS, SLA_CHANGES, TRACKING_REQUESTS)
 
 # The dimension that each key column of a fact points at.
 DIMENSION_OF = {

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.source = source
+        self._listed: dict[tuple[str, Period], DataFrame] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> Warehouse:
@@ -50,6 +51,10 @@ class Warehouse:
         """The current version of ``table`` in this folder, which need not exist yet."""
         return StoredTable(self.spark, self.folder, table)
 
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table that has been published in this folder, for reading."""
+        return [stored for name in self.folder.names("*") if (stored := self.stored(Table(name))).exists]
+
     def _defers(self, table: Table) -> bool:
         return self.source is not None and not self.folder.has(f"{table.name}.parquet")
 
@@ -63,13 +68,21 @@ class Warehouse:
         """The rows of ``table`` whose time lies in ``period``. Of a stored table, only those months are opened."""
         stored = self.stored(table)
         if stored.exists:
-            rows = stored.read([month for month in stored.months if period.touches(month)])
+            # Published files never change, so a job lists them once however often it reads them.
+            if (stored.stamp, period) not in self._listed:
+                self._listed[stored.stamp, period] = stored.read(stored.months_in(period))
+            rows = self._listed[stored.stamp, period]
         elif self._defers(table):
             return self.source.read(table, period)
         else:
             rows = self.spark.read.schema(table.schema).parquet(f"{self.folder.path}/{table.name}.parquet")
         return rows if period == ALL_TIME else rows.where(period.contains(time_of_row(table, rows)))
 
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Rows of ``table`` that include all those with one of ``keys``, found without reading its other columns."""
+        stored = self.stored(table)
+        return stored.read(_months_holding(stored, keys)) if stored.exists else self.read(table)
+
     def stamp(self, *tables: Table) -> str:
         """Text that changes whenever one of the tables does."""
         return " ".join(self._stamp(table) for table in tables)
@@ -77,7 +90,7 @@ class Warehouse:
     def _stamp(self, table: Table) -> str:
         stored = self.stored(table)
         if stored.exists:
-            return f"{stored.path}@{stored.version.number}"
+            return stored.stamp
         return self.source.stamp(table) if self._defers(table) else self.folder.stamp(f"{table.name}.parquet")
 
     def join(

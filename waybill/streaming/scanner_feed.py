@@ -34,14 +34,14 @@ HOURLY_SCAN_LOAD = Table(
 
 
 def _ingest(batch: Batch) -> None:
-    parsed = materialize(parse_messages(batch.rows))
+    parsed = materialize(parse_messages(batch.rows.distinct()))
     scans = parsed.where("well_formed").select(*INGESTED_SCANS.columns).distinct()
     # The table is sorted by time, so leading with it confines the search for repeats to the batch's time range.
     identity = ("scanned_at", "tracking_number", "scan_sequence", "facility_code", "scan_type")
     run_together(
         batch.warehouse.spark,
         lambda: batch.append_missing(INGESTED_SCANS, scans, *identity),
-        lambda: batch.append_missing(INGESTED_SCANS.quarantine, malformed_messages(parsed).distinct(), "message_id"),
+        lambda: batch.append_missing(INGESTED_SCANS.quarantine, malformed_messages(parsed), "message_id"),
     )
 
 

@@ -185,11 +185,11 @@ def stream_sla_alerts(
 
     def raise_alerts(batch: Batch) -> None:
         is_scan = F.col("scan_id").isNotNull()
-        shipments = warehouse.join(batch.rows.where(~is_scan), "service_key", "sla_hours", how="left")
-        new_promises = reusable(shipments.withColumn("due_at", due_at()).select(*PARCEL_PROMISES.columns))
-        batch.merge(PARCEL_PROMISES, adding=new_promises)
+        shipments = batch.rows.where(~is_scan)
+        promised = warehouse.join(shipments, "service_key", "sla_hours", how="left").withColumn("due_at", due_at())
+        batch.merge(PARCEL_PROMISES, adding=promised.select(*PARCEL_PROMISES.columns))
 
-        shipped_now = new_promises.select("shipment_id")
+        shipped_now = shipments.select("shipment_id")
         released = join_lookup(warehouse.stored(WAITING_SCANS).read(), shipped_now, "shipment_id", "left_semi")
         scans = batch.rows.where(is_scan).select(*SCANS.columns).unionByName(released)
         promises = prefilter(warehouse.read(PARCEL_PROMISES), batch.rows, "shipment_id")
