@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def sql_beside(job: Callable, name: str | None = None) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def duckdb_query(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL with the folder's plain tables as views."""
     with duckdb.connect() as connection:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import values
@@ -22,6 +25,11 @@ def test_the_result_of_a_trial_run_can_be_saved(spark, tables, target):
     assert values(spark.read.parquet(target), "shipment_id") == [(1,)]
 
 
+def test_a_plan_can_be_printed_in_place_of_the_rows(spark, tables, capsys):
+    assert main(["customer_totals", tables(), "--explain"], spark) == 0
+    assert "EqualTo(customer_key,17)" in capsys.readouterr().out
+
+
 def test_a_failed_gate_gives_exit_status_one(spark, tables, capsys):
     assert main(["quality_gate", tables(fact_shipment=[shipment(1, carrier_key=99)])], spark) == 1
     assert "1 of the quality checks failed" in capsys.readouterr().err
@@ -33,3 +41,8 @@ def test_every_job_explains_itself(name, capsys):
         main([name, "--help"])
     assert leaving.value.code == 0
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(JOBS)

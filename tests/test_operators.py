@@ -10,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, listed, values
+from waybill.operators.bloom import split_by_bloom_filter
 from waybill.operators.history import as_of_join, versions
-from waybill.operators.joins import join_lookup, prefilter
-from waybill.operators.numbering import assign_keys, running_totals
+from waybill.operators.joins import join_lookup, join_sparse, prefilter
+from waybill.operators.numbering import assign_keys, running_totals, with_position
 from waybill.operators.ordered import SLICE, LastKnown, Next, Previous, RunningSum, along, along_in_parts
 from waybill.operators.percentiles import exact_percentiles
 from waybill.operators.picking import latest
@@ -81,11 +82,33 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, as_if_large, configure):
     assert largest_partition(join_lookup(skewed, lookup, "key")) < 700
 
 
+def test_salted_join_spreads_exact_copies_of_one_row(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    copies = spark.range(3200, numPartitions=32).select(F.least("id", F.lit(HOT)).alias("key"))
+    assert largest_partition(join_lookup(copies, spark.range(500).toDF("key"), "key")) < 1600
+
+
+@pytest.mark.parametrize("keys", [["key"], ["key", "step"]], ids=["one key", "two keys"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join_equals_plain_join_even_if_the_key_types_differ(spark, skewed, as_if_large, how, keys):
+    lookup = spark.createDataFrame([(HOT, 1, "a"), (20, 0, "b"), (None, 1, "c")], "key short, step long, note string")
+    joined = join_sparse(skewed, lookup.select(*keys, "note"), keys, how)
+    assert values(joined) == values(skewed.join(lookup.select(*keys, "note"), keys, how))
+
+
+def test_a_bloom_filter_passes_every_wanted_key_and_few_others(spark):
+    possible, excluded = split_by_bloom_filter(spark.range(-500_000, 500_000), spark.range(0, 500_000, 2), ["id"])
+    is_wanted = (F.col("id") >= 0) & (F.col("id") % 2 == 0)
+    [(found, others)] = listed(possible.agg(F.count_if(is_wanted), F.count_if(~is_wanted)))
+    assert found == 250_000 and others < 100
+    assert excluded.count() == 750_000 - others
+
+
 def test_prefilter_keeps_every_row_that_can_match(spark, skewed, configure):
     wanted = materialize(spark.range(20, 40, 5, numPartitions=1).toDF("key"))
-    for limit, kept_keys in ((0, range(20, 36)), (source_bytes(wanted), range(20, 40, 5))):
+    for limit in (0, source_bytes(wanted)):
         configure({SMALL_INPUT_SETTING: limit})
-        assert values(prefilter(skewed, wanted, "key")) == values(skewed.where(F.col("key").isin(*kept_keys)))
+        assert values(prefilter(skewed, wanted, "key")) == values(skewed.where(F.col("key").isin(20, 25, 30, 35)))
 
 
 def test_latest_keeps_the_winning_row_whole(spark):
@@ -100,6 +123,13 @@ def test_keys_have_no_gaps_and_do_not_depend_on_partitioning(skewed):
     assert [key for key, _ in first] == list(range(2**40 + 1, 2**40 + 3001))
 
 
+def test_positions_equal_those_of_one_window(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    order = [F.desc("key"), "id"]
+    expected = skewed.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    assert values(with_position(skewed, order, "place")) == values(expected)
+
+
 def test_running_totals_cross_bands(spark):
     totals = running_totals(spark.range(1, 101), F.floor(F.col("id") / 7), ["id"], total=F.col("id"))
     assert values(totals) == [(number, number * (number + 1) // 2) for number in range(1, 101)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import values
-from tests.rows import customer, facility, journey, scan, shipment
+from tests.rows import DAY, at, customer, facility, journey, message, payload, scan, shipment
+from waybill.jobs import JOBS
+from waybill.quality.arrivals import feed_lag, volume_anomalies
 from waybill.quality.audit import quality_gate, quality_report
 from waybill.quality.checks import sequence_gaps
 from waybill.quality.constraints import rule_scorecard
@@ -50,6 +53,11 @@ def test_a_fault_fails_just_its_own_check(spark, with_faults, name):
     assert values(quality_report(spark, with_faults(name)).where("NOT passed")) == [(name, 1, False)]
 
 
+@pytest.mark.parametrize("name", [name for name in FAULTS if name != "rollup_staleness"])
+def test_the_job_of_a_checks_name_lists_its_offender(spark, with_faults, name):
+    assert JOBS[name](spark, with_faults(name)).count() == 1
+
+
 def test_the_gate_runs_every_check_before_it_fails(spark, with_faults):
     with pytest.raises(DataQualityError, match=r"^2 of .* orphan_carriers \(1\), sequence_gaps \(1\)"):
         quality_gate(spark, with_faults("orphan_carriers", "sequence_gaps"))
@@ -83,6 +91,24 @@ def test_the_scorecard_counts_nulls_and_broken_rules_in_every_table(spark, table
     ]
 
 
+def test_lag_counts_a_message_once_and_sets_wrong_clocks_apart(spark, tables):
+    scan_times = [at(DAY, hours=13 - lag).isoformat() for lag in (-1, 2, 24, 25)]
+    messages = [message(number, payload(scanned_at=time)) for number, time in enumerate(scan_times)]
+    lag = feed_lag(spark, tables(landed_scans=[*messages, messages[3], message(9, None)]))
+    assert values(lag, "arrivals", "repeats", "untimed", "early", "late", "median_hours") == [(5, 1, 1, 1, 1, 13.0)]
+
+
+def test_a_lost_and_a_doubled_day_stand_out_but_weekends_and_the_peak_do_not(spark, tables):
+    lost, doubled, last = date(2023, 10, 25), date(2023, 11, 7), date(2023, 11, 10)
+    days = [last - timedelta(back) for back in range(60)]
+    volumes = {day: (21 if day.weekday() > 4 else 60) * (2 if day.month == 11 else 1) for day in days}
+    volumes |= {lost: 0, doubled: 240}
+    shipped = [str(day) for day, volume in volumes.items() for _ in range(volume)]
+    found = volume_anomalies(spark, tables(fact_shipment=[shipment(*parcel) for parcel in enumerate(shipped)]))
+    settled_in = found.where(found.full_date.between(days[-1] + timedelta(28), last))
+    assert values(settled_in, "full_date", "anomaly") == [(lost, "drop"), (doubled, "surge")]
+
+
 def test_sizes_count_the_current_data_files_once(spark, tables, target):
     source = tables(fact_shipment=[shipment(1, "2025-01-01"), shipment(2), shipment(3)])
     Warehouse.arranged(spark, source, target, SHIPMENTS, SCANS).stored(SHIPMENTS).publish(dropping=[202501])

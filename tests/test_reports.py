@@ -7,14 +7,14 @@ from decimal import Decimal
 
 from tests.compare import listed, values
 from tests.faults import published_versions
-from tests.rows import DAY, at, facility, journey, scan, shipment
+from tests.rows import DAY, at, facility, journey, request, scan, shipment
 from waybill.journeys.facilities import facility_peak_occupancy
 from waybill.journeys.parcels import bouncing_parcels, parcel_journeys
 from waybill.journeys.steps import journey_dwell
 from waybill.lookups.exceptions import carrier_exceptions
 from waybill.lookups.extracts import SAMPLED_SHIPMENTS, whole_parcel_sample
 from waybill.lookups.facts import customer_recent_shipments, scan_history
-from waybill.lookups.tracking import track_parcel
+from waybill.lookups.tracking import track_parcel, tracking_demand
 from waybill.planning.timetable import planned_journeys
 from waybill.reports.carriers import (
     carrier_monthly_trend,
@@ -24,6 +24,7 @@ from waybill.reports.carriers import (
     sla_breach_counts,
 )
 from waybill.reports.facilities import facility_utilisation, peak_season_effect
+from waybill.reports.lanes import carrier_choice
 from waybill.reports.merchants import customer_totals, top_customers_by_region
 from waybill.sources.warehouse import Warehouse
 
@@ -147,3 +148,18 @@ def test_a_sample_stores_whole_parcels_of_both_facts(spark, tables, target):
     source = tables(fact_shipment=[shipment(n) for n in range(1, 7)], fact_scan_event=scans)
     assert values(whole_parcel_sample(spark, source, target, divisor=3), "tracking_number") == [("T3",), ("T3",)]
     assert values(Warehouse(spark, target).read(SAMPLED_SHIPMENTS), "shipment_id") == [(3,), (6,)]
+
+
+def test_a_long_good_record_beats_a_short_perfect_one(spark, tables):
+    proven = [shipment(number) for number in range(97)] + [shipment(97, hours=25), shipment(98, status="lost")]
+    lucky = [shipment(number, carrier_key=2) for number in range(100, 103)] + [shipment(103, hours=None, carrier_key=2)]
+    ranking = carrier_choice(spark, tables(fact_shipment=proven + lucky))
+    assert values(ranking, "choice", "carrier_code", "parcels", "on_time") == [(1, "C1", 99, 97), (2, "C2", 3, 3)]
+
+
+def test_requests_count_once_for_a_parcel_that_was_loaded_twice(spark, tables):
+    source = tables(
+        fact_shipment=[shipment(1, hours=30), shipment(2, hours=30, tracking_number="T1"), shipment(3)],
+        tracking_requests=[request(1, "T1"), request(1, "T1"), request(2, " t1"), request(3, None)],
+    )
+    assert values(tracking_demand(spark, source)) == [("C1", "late", 2, 1, 2, 1.0), ("C1", "on_time", 1, 0, 0, 0.0)]

@@ -59,6 +59,12 @@ def test_the_slower_of_two_writers_fails(warehouse):
     assert warehouse.stored(SCANS).months[0] == 202502
 
 
+def test_the_newest_of_many_versions_is_found(warehouse):
+    for number in range(2, 19):
+        warehouse.stored(SCANS).publish(step=number)
+        assert warehouse.stored(SCANS).version.number == number
+
+
 def test_a_merge_rewrites_only_the_months_that_lose_rows(warehouse):
     before = set(warehouse.stored(SCANS).version.folders)
     moved = warehouse.read(SCANS).where("scan_id = 2").withColumn("scanned_at", F.lit(at("2025-05-20")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -11,8 +12,10 @@ from tests.compare import assert_matches_sql, sql_beside, values
 from tests.faults import published_versions, stopped_before_publishing
 from tests.messy import MessyData
 from tests.rows import DAY, at, message, payload, record, scan, shipment, write_rows, write_tables
+from waybill.reports.ad_hoc import run_sql
 from waybill.sources.tables import LANDED_SCANS, LANDED_SHIPMENTS, SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
+from waybill.streaming import tracking
 from waybill.streaming.runner import Batch, arriving, run_stream
 from waybill.streaming.scanner_feed import INGESTED_SCANS, stream_hourly_scan_load, stream_ingest_scans
 from waybill.streaming.shipments import CURRENT_SHIPMENTS, stream_facility_throughput, stream_upsert_shipments
@@ -74,6 +77,27 @@ def test_a_batch_that_was_stored_but_not_confirmed_is_not_stored_again(spark, ta
     assert run_stream(arriving(spark, source, SCANS, 1), Warehouse(spark, target), copies, copy).count() == 1
 
 
+def test_small_changes_wait_beside_the_table_until_they_are_worth_a_rewrite(spark, tables, target, monkeypatch):
+    scans = MessyData(seed=8).tables()[SCANS.name]
+    source, live = tables(fact_scan_event=scans[::6]), tracking.LIVE_POSITIONS
+    stream_parcel_position(spark, source, target)
+
+    def rewrites_after(part: int, settle_share: float, stop_at: Table) -> int:
+        monkeypatch.setattr(tracking, "LIVE_POSITIONS", replace(live, settle_share=settle_share))
+        deliver(source, SCANS, scans[part::6])
+        with stopped_before_publishing(stop_at.name):
+            stream_parcel_position(spark, source, target)
+        assert_matches_sql(stream_parcel_position(spark, source, target), source, sql_beside(stream_parcel_position))
+        return published_versions(target)[live.settled.name] - 1
+
+    assert rewrites_after(1, settle_share=100, stop_at=live.pending) == 0
+    assert rewrites_after(2, settle_share=100, stop_at=live.pending) == 0
+    assert rewrites_after(3, settle_share=0, stop_at=live.settled) == 1
+    assert rewrites_after(4, settle_share=0, stop_at=live.settled) == 2
+    assert rewrites_after(5, settle_share=100, stop_at=live.pending) == 2
+    assert values(run_sql(spark, target, query="SELECT sum(scans) FROM parcel_positions")) == [(len(scans),)]
+
+
 def test_late_scans_shorten_and_withdraw_silences(spark, tables, target):
     source = tables(fact_scan_event=[scan(1, 1, 1, DAY), scan(2, 1, 4, at(DAY, hours=100))])
 

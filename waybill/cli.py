@@ -43,8 +43,10 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     _session, *parameters = inspect.signature(job, eval_str=True).parameters.values()
     for parameter in parameters:
         _add_parameter(parser, parameter)
-    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print (default: 50)")
-    parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+    output = parser.add_mutually_exclusive_group()
+    output.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print (default: 50)")
+    output.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+    output.add_argument("--explain", action="store_true", help="print the result's plan instead; the job still writes")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and print or save its result. The exit status is 1 if data failed a check that was to be enforced."""
     arguments = vars(build_parser().parse_args(argv))
-    name, rows, folder = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
-    logging.basicConfig(format="%(message)s")
+    name, rows, folder, explain = (arguments.pop(option) for option in ("job", "show", "save", "explain"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("waybill").setLevel(logging.INFO)
     spark = spark or build_session(f"waybill {name}")
     try:
@@ -77,6 +79,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = JOBS[name](spark, **arguments)
             if folder:
                 result.write.parquet(folder)
+            elif explain:
+                result.explain("formatted")
             else:
                 result.show(rows, truncate=False)
     except DataQualityError as error:

@@ -16,6 +16,7 @@ from waybill.learning.delivery import (
 from waybill.learning.merchants import assign_merchant_clusters, cluster_merchants
 from waybill.learning.volume import forecast_facility_volume
 from waybill.loading.bulk import load_scans_monthly, load_shipments_monthly
+from waybill.loading.corrections import close_delivered_parcels, repair_date_keys
 from waybill.loading.customers import overwrite_customers, validate_landed_customers
 from waybill.loading.dimensions import overwrite_dimension
 from waybill.loading.repair import remove_double_loads
@@ -23,10 +24,11 @@ from waybill.loading.scans import append_landed_scans, parse_scan_messages, retr
 from waybill.loading.shipments import refresh_throughput_incremental, upsert_shipments, validate_landed_shipments
 from waybill.loading.staging import stage_shipment_files
 from waybill.loading.versioned import customer_history, service_level_history
+from waybill.lookups.changes import shipment_changes
 from waybill.lookups.exceptions import carrier_exceptions
 from waybill.lookups.extracts import export_shipments_wide, whole_parcel_sample
 from waybill.lookups.facts import customer_recent_shipments, read_scan_range, scan_history
-from waybill.lookups.tracking import parcel_position_at_request, track_parcel, track_parcels
+from waybill.lookups.tracking import parcel_position_at_request, track_parcel, track_parcels, tracking_demand
 from waybill.network.moves import facility_rank, fastest_routes, network_components
 from waybill.network.odds import delivery_odds_by_state
 from waybill.planning.calendar import extend_calendar, weighted_day_plan
@@ -36,10 +38,13 @@ from waybill.plans.build import build_warehouse, generate_warehouse
 from waybill.plans.housekeeping import compact_facts, expire_months, partition_health, retired_folders
 from waybill.plans.nightly import nightly_load
 from waybill.plans.report_library import run_report_library
+from waybill.quality.arrivals import feed_lag, volume_anomalies
 from waybill.quality.audit import quality_gate, quality_report
 from waybill.quality.checks import (
     date_key_mismatch,
     duplicate_tracking,
+    negative_transit,
+    orphan_carriers,
     orphan_scans,
     sequence_gaps,
     shipment_scan_agreement,
@@ -69,7 +74,7 @@ from waybill.reports.facilities import (
     weekly_volume,
 )
 from waybill.reports.hindsight import spend_by_historic_segment, versioned_sla_breaches
-from waybill.reports.lanes import approx_heavy_flows, lane_performance
+from waybill.reports.lanes import approx_heavy_flows, carrier_choice, lane_performance
 from waybill.reports.merchants import (
     customer_cohorts,
     customer_spend_concentration,
@@ -115,6 +120,8 @@ TOPICS = {
         customer_history,
         service_level_history,
         remove_double_loads,
+        repair_date_keys,
+        close_delivered_parcels,
     ),
     "Rollup": (
         daily_facility_throughput,
@@ -128,7 +135,9 @@ TOPICS = {
     "Quality": (
         quality_report,
         quality_gate,
+        orphan_carriers,
         orphan_scans,
+        negative_transit,
         status_mismatch,
         duplicate_tracking,
         sequence_gaps,
@@ -139,6 +148,8 @@ TOPICS = {
         key_violations,
         rule_scorecard,
         unroutable_rows,
+        feed_lag,
+        volume_anomalies,
         profile_facts,
         table_sizes,
     ),
@@ -161,6 +172,7 @@ TOPICS = {
         capacity_overload_streaks,
         weekly_volume,
         lane_performance,
+        carrier_choice,
         approx_heavy_flows,
         run_sql,
     ),
@@ -168,12 +180,14 @@ TOPICS = {
         track_parcel,
         track_parcels,
         parcel_position_at_request,
+        tracking_demand,
         scan_history,
         read_scan_range,
         customer_recent_shipments,
         carrier_exceptions,
         export_shipments_wide,
         whole_parcel_sample,
+        shipment_changes,
     ),
     "Journeys": (
         journey_dwell,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.exact import floor_div, money_sum
 from waybill.functions.times import MICROS_PER_HOUR, utc_month
 from waybill.journeys.steps import SCAN_ORDER, dwell_micros, with_next_scan
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.picking import latest
 from waybill.operators.sizing import NO_HOT_KEYS, reusable
 from waybill.sources.tables import FACILITIES, SCANS, SHIPMENTS, Table
@@ -79,7 +79,7 @@ def loss_hotspots(spark: SparkSession, source: str) -> DataFrame:
     )
     lost_parcels = reusable(shipments.where(F.col("status") == "lost").select("shipment_id", "declared_value"))
     lost = (
-        latest(join_lookup(scans, lost_parcels, "shipment_id"), ["shipment_id"], SCAN_ORDER)
+        latest(join_sparse(scans, lost_parcels, "shipment_id"), ["shipment_id"], SCAN_ORDER)
         .groupBy("facility_key")
         .agg(F.count("*").alias("lost_here"), money_sum("declared_value", 22).alias("value_lost"))
     )

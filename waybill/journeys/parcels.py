@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.parcels import still_open
 from waybill.functions.times import MICROS_PER_HOUR, Period, instant, micros_between
 from waybill.journeys.steps import SCAN_ORDER, with_previous_scan
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_sparse
 from waybill.operators.ordered import SLICE, RunningSum
 from waybill.operators.picking import latest
 from waybill.operators.sizing import reusable
@@ -96,7 +96,7 @@ def stuck_parcels(spark: SparkSession, source: str, *, as_of: str = "2026-01-01"
     until_then = Period(end=as_of)
     listed = ("shipment_id", "tracking_number", "carrier_key", "declared_value")
     open_parcels = reusable(warehouse.read(SHIPMENTS, until_then).where(still_open()).select(*listed, "shipped_at"))
-    scans = join_lookup(warehouse.read(SCANS, until_then), open_parcels.select("shipment_id"), "shipment_id")
+    scans = join_sparse(warehouse.read(SCANS, until_then), open_parcels.select("shipment_id"), "shipment_id")
     last_seen = F.coalesce("scanned_at", "shipped_at")
     idle = micros_between(last_seen, instant(as_of))
     return (

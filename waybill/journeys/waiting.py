@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.parcels import breached, promised_micros, transit_micros
 from waybill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from waybill.journeys.steps import SCAN_ORDER, dwell_micros, with_next_scan
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.percentiles import exact_percentiles
 from waybill.operators.sizing import hot_keys, reusable
 from waybill.sources.tables import SCANS, SHIPMENTS
@@ -60,7 +60,7 @@ def breach_attribution(spark: SparkSession, source: str) -> DataFrame:
     hot = hot_keys(scans, "shipment_id")
     longest_first = F.struct(-F.col("wait"), *SCAN_ORDER)
     return (
-        with_next_scan(join_lookup(scans, breaches, "shipment_id", hot=hot), "scanned_at", hot=hot)
+        with_next_scan(join_sparse(scans, breaches, "shipment_id", hot=hot), "scanned_at", hot=hot)
         .withColumn("wait", dwell_micros())
         .where(F.col("wait").isNotNull())
         .groupBy("shipment_id")

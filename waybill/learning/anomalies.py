@@ -14,7 +14,7 @@ from waybill.functions.exact import or_zero
 from waybill.functions.times import MICROS_PER_HOUR, hours_between
 from waybill.journeys.steps import with_previous_scan
 from waybill.operators.joins import join_lookup
-from waybill.operators.ordered import RunningSum, along
+from waybill.operators.numbering import with_position
 from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.operators.stacking import stack
 from waybill.session import materialize
@@ -71,15 +71,17 @@ def _with_detour(journeys: DataFrame) -> DataFrame:
     corridor_passes = F.sum("count").over(Window.partitionBy(*_CORRIDOR, "waypoint"))
     corridor_share = corridor_passes / all_journeys.over(Window.partitionBy(*_CORRIDOR))
     share = _pulled(F.col("count"), all_journeys.over(Window.partitionBy(*_CORRIDOR, *_LANE)), corridor_share)
+    # One entry per facility, so the network bounds the list.
+    rarest_first = F.sort_array(F.collect_list(F.struct("share", "waypoint")))
     lanes = materialize(
         passes.withColumn("share", share)
         .where(F.col("waypoint").isNotNull())
         .groupBy(*_LANE)
-        # One entry per facility, so the network bounds the map.
-        .agg(F.map_from_entries(F.collect_list(F.struct("waypoint", "share"))).alias("shares"))
+        .agg(rarest_first["waypoint"].alias("lane_waypoints"), rarest_first["share"].alias("shares"))
     )
-    rarest = F.array_min(F.transform("waypoints", lambda facility: F.col("shares")[facility]))
-    detour = or_zero(-F.log(rarest)).alias("detour")
+    rarest = F.get(F.array_intersect("lane_waypoints", "waypoints"), 0)
+    its_share = F.try_element_at("shares", F.array_position("lane_waypoints", rarest).cast("int"))
+    detour = or_zero(-F.log(its_share)).alias("detour")
     return join_lookup(journeys, lanes, _LANE, "left").select(*journeys.columns, detour)
 
 
@@ -143,6 +145,5 @@ def unusual_journeys(spark: SparkSession, source: str, target: str | None = None
         F.hypot(route_score, timing_score).alias("score"),
         F.greatest(*causes)["trait"].alias("main_cause"),
     )
-    one_ranking = scored.withColumns({"ranking": F.lit(0), "usualness": -F.col("score")})
-    ranked = along(one_ranking, "ranking", ["usualness", "shipment_id"], hot=[0], unusual_rank=RunningSum(F.lit(1)))
+    ranked = with_position(scored, [F.desc("score"), "shipment_id"], "unusual_rank")
     return ranked.select("unusual_rank", *scored.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum, or_zero
 from waybill.functions.times import month_key, utc_day
-from waybill.operators.joins import join_lookup, mark_matched
+from waybill.operators.joins import join_lookup, join_sparse, mark_matched
 from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.quality.constraints import with_reference_rules
 from waybill.quality.rules import DataQualityError, Rules, is_complete, reasons, scan_rules, shipment_rules
@@ -43,7 +43,7 @@ def _load(
     # The few refused rows tell the valid ones apart, so the joins that validation needs run only once.
     identity = {"_id": or_zero(fact.row_id), "_content": F.xxhash64(*fact.columns)}
     refused_rows = refused.withColumns(identity).select(*identity)
-    valid = join_lookup(rows.withColumns(identity), refused_rows, list(identity), "left_anti", NO_HOT_KEYS)
+    valid = join_sparse(rows.withColumns(identity), refused_rows, list(identity), "left_anti", NO_HOT_KEYS)
     return warehouse.build(fact, stamp, lambda: valid)
 
 
@@ -63,7 +63,7 @@ def load_scans(warehouse: Warehouse, months: DeclaredMonths, strict: bool = Fals
     source = warehouse.source
 
     def find_invalid(scans: DataFrame) -> DataFrame:
-        marked = mark_matched(scans, warehouse.read(SHIPMENTS), "shipment_id", "_shipped")
+        marked = mark_matched(scans, warehouse.read(SHIPMENTS), "shipment_id", "_shipped", join_sparse)
         return _invalid_rows(marked, months, {**scan_rules(), "shipment_exists": F.col("_shipped")}, source)
 
     stamp = f"{source.stamp(SCANS, FACILITIES)} {warehouse.stamp(SHIPMENTS)} {months.first}+{months.count}"

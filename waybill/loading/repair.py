@@ -1,67 +1,71 @@
-"""Undoing a double load."""
+"""Undoing a double load.
+
+Few parcels need repair. Narrow passes over the facts single those out, and only their scans are compared in full.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.exact import money_sum, or_zero
-from waybill.operators.joins import join_lookup, prefilter
-from waybill.operators.sizing import NO_HOT_KEYS, hot_keys, reusable
+from waybill.functions.bits import distinct_remainders
+from waybill.functions.exact import money_sum
+from waybill.operators.joins import join_sparse
+from waybill.operators.sizing import NO_HOT_KEYS, reusable
 from waybill.quality.checks import repeated_numbers
-from waybill.rollup.incremental import merge_shipments
-from waybill.session import materialize
+from waybill.rollup.incremental import merge_shipments, refresh_if_stored
+from waybill.session import materialize, run_together
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
 _EVENT = ["kept_shipment_id", "scanned_at", "facility_key", "scan_type", "scan_sequence"]
 
 
-def _surplus_shipments(shipments: DataFrame) -> DataFrame:
-    """Every shipment that repeats the tracking number of a lower id, which is its ``kept_shipment_id``."""
-    keeper = F.col("first_shipment_id").alias("kept_shipment_id")
-    keepers = repeated_numbers(shipments).select("tracking_number", keeper)
+def _may_repeat_a_scan(scans: DataFrame) -> DataFrame:
+    """The ids of all parcels that have a sequence number twice, and of a few with very long journeys."""
+    surplus = F.count("*") - distinct_remainders(F.col("scan_sequence"))
+    return scans.groupBy("shipment_id").agg(surplus.alias("surplus")).where(F.col("surplus") > 0).drop("surplus")
+
+
+def _suspect_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
+    """The shipments that share their number or may repeat a scan. ``kept_shipment_id`` is the number's lowest id."""
+    numbers, repeating = run_together(
+        shipments.sparkSession,
+        lambda: reusable(repeated_numbers(shipments).select("tracking_number", "first_shipment_id")),
+        lambda: reusable(_may_repeat_a_scan(scans)),
+    )
     narrow = shipments.select("shipment_id", "tracking_number", "date_key", "shipping_cost")
-    copies = join_lookup(narrow, reusable(keepers), "tracking_number")
-    return copies.where(F.col("shipment_id") != F.col("kept_shipment_id"))
-
-
-def _scan_changes(scans: DataFrame, shipments: DataFrame, hot: list) -> DataFrame:
-    """The scans that move to another shipment or are ``dropped`` because an equal scan has a lower id."""
-    events = scans.groupBy(*_EVENT).agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("copies"))
-    shipped = shipments.select(F.col("shipment_id").alias("kept_shipment_id"))
-    repeated = join_lookup(events.where(F.col("copies") > 1), shipped, "kept_shipment_id", "left_semi", NO_HOT_KEYS)
-    dropped = F.coalesce(F.col("scan_id") != F.col("first_scan_id"), F.lit(False))
-    judged = join_lookup(scans, reusable(repeated), _EVENT, "left", hot).withColumn("dropped", dropped)
-    return judged.where(F.col("dropped") | (F.col("shipment_id") != F.col("kept_shipment_id")))
-
-
-def _describe_repair(shipments: DataFrame, scans: DataFrame, surplus: DataFrame, changes: DataFrame) -> DataFrame:
-    lost_shipments = surplus.select("kept_shipment_id", "shipment_id", "shipping_cost")
-    lost_scans = changes.where("dropped").select("kept_shipment_id", "scan_id")
-    losses = reusable(
-        lost_shipments.unionByName(lost_scans, allowMissingColumns=True)
-        .groupBy("kept_shipment_id")
-        .agg(
-            F.count("shipment_id").alias("shipments_removed"),
-            money_sum(or_zero("shipping_cost")).alias("revenue_removed"),
-            F.count("scan_id").alias("scans_removed"),
-        )
+    return (
+        join_sparse(narrow, numbers, "tracking_number")
+        .unionByName(join_sparse(narrow, repeating, "shipment_id", hot=NO_HOT_KEYS), allowMissingColumns=True)
+        .groupBy(*narrow.columns)
+        .agg(F.coalesce(F.min("first_shipment_id"), "shipment_id").alias("kept_shipment_id"))
+    )
+
+
+def _surviving_scans(scans: DataFrame) -> DataFrame:
+    """Of each set of equal scans, the one with the lowest id, the ``shipment_id`` it had, and the set's ``copies``."""
+    return scans.groupBy(*_EVENT).agg(
+        F.min("scan_id").alias("scan_id"),
+        F.min_by("shipment_id", "scan_id").alias("shipment_id"),
+        F.count("*").alias("copies"),
+    )
+
+
+def _describe_repair(suspects: DataFrame, survivors: DataFrame) -> DataFrame:
+    is_surplus = F.col("shipment_id") != F.col("kept_shipment_id")
+    of_shipments = suspects.groupBy("tracking_number", "kept_shipment_id").agg(
+        F.count_if(is_surplus).alias("shipments_removed"),
+        money_sum(F.when(is_surplus, F.col("shipping_cost")).otherwise(0)).alias("revenue_removed"),
+    )
+    of_scans = survivors.groupBy("kept_shipment_id").agg(
+        F.count("*").alias("scans_kept"), F.sum(F.col("copies") - 1).alias("scans_removed")
     )
-    numbers = shipments.select("tracking_number", F.col("shipment_id").alias("kept_shipment_id"))
-    affected_scans = prefilter(scans, losses, "kept_shipment_id")
-    scan_counts = affected_scans.groupBy("kept_shipment_id").agg(F.count("*").alias("scans"))
     return (
-        join_lookup(numbers, losses, "kept_shipment_id", hot=NO_HOT_KEYS)
-        .join(scan_counts, "kept_shipment_id", "left")
-        .select(
-            "tracking_number",
-            "kept_shipment_id",
-            "shipments_removed",
-            "revenue_removed",
-            (or_zero("scans") - F.col("scans_removed")).alias("scans_kept"),
-            "scans_removed",
-        )
+        of_shipments.join(of_scans, "kept_shipment_id", "left")
+        .fillna(0, ["scans_kept", "scans_removed"])
+        .where((F.col("shipments_removed") > 0) | (F.col("scans_removed") > 0))
+        .select(*of_shipments.columns, "scans_kept", "scans_removed")
     )
 
 
@@ -71,15 +75,16 @@ def remove_double_loads(spark: SparkSession, source: str, target: str | None = N
     Scans without a shipment are left alone. Returns what each affected parcel lost.
     """
     warehouse = Warehouse.for_job(spark, source, target)
-    shipments, scans = warehouse.read(SHIPMENTS), warehouse.read(SCANS)
-    surplus = materialize(_surplus_shipments(shipments))
-    owned = join_lookup(scans, surplus.select("shipment_id", "kept_shipment_id"), "shipment_id", "left").withColumn(
-        "kept_shipment_id", F.coalesce("kept_shipment_id", "shipment_id")
-    )
-    changes = materialize(_scan_changes(owned, shipments, hot_keys(owned, "kept_shipment_id")))
+    scans = warehouse.read(SCANS)
+    suspects = materialize(_suspect_shipments(warehouse.read(SHIPMENTS), scans))
+    examined = materialize(join_sparse(scans, suspects.select("shipment_id", "kept_shipment_id"), "shipment_id"))
+    survivors = reusable(_surviving_scans(examined))
 
+    stays = F.col("shipment_id") == F.col("kept_shipment_id")
+    leaving = examined.join(survivors.where(stays), "scan_id", "left_anti").select("scan_id")
+    moved = survivors.where(~stays).withColumn("shipment_id", F.col("kept_shipment_id"))
     # Scans go first: after a stop in between, the surplus shipments still say where their scans belong.
-    moved = changes.where(~F.col("dropped")).withColumn("shipment_id", F.col("kept_shipment_id"))
-    warehouse.merge(SCANS, removing=changes.select("scan_id"), adding=moved.select(*SCANS.columns))
-    merge_shipments(warehouse, surplus)
-    return _describe_repair(shipments, owned, surplus, changes)
+    warehouse.merge(SCANS, removing=reusable(leaving), adding=moved.select(*SCANS.columns))
+    merge_shipments(warehouse, suspects.where(~stays))
+    refresh_if_stored(warehouse)
+    return _describe_repair(suspects, survivors)

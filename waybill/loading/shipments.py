@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.logic import all_of
 from waybill.functions.times import ALL_TIME, Period
-from waybill.operators.joins import join_lookup
+from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.numbering import assign_keys, highest_key
 from waybill.operators.picking import latest
 from waybill.quality.checks import expected_date_key
@@ -68,7 +68,7 @@ def _stored_matches(winners: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each stored shipment that has a winner's number: its id and day, the ``new`` content, and if that ``differs``."""
     content = F.struct(*_CONTENT)
     stored = warehouse.read_near(SHIPMENTS, winners.select("tracking_number"))
-    matched = join_lookup(stored, winners.select("tracking_number", content.alias("new")), "tracking_number")
+    matched = join_sparse(stored, winners.select("tracking_number", content.alias("new")), "tracking_number")
     return matched.select("shipment_id", "date_key", "new", (content != F.col("new")).alias("differs"))
 
 
@@ -148,7 +148,7 @@ def upsert_shipments(
     landed = load.winners.select("tracking_number", F.lit(True).alias("landed"))
     is_new = F.col("shipment_id") > load.previous_highest_id
     action = F.when(is_new, "inserted").when(F.col("landed"), "updated").otherwise("kept")
-    merged = join_lookup(warehouse.read(SHIPMENTS), landed, "tracking_number", "left")
+    merged = join_sparse(warehouse.read(SHIPMENTS), landed, "tracking_number", "left")
     return merged.select(*SHIPMENTS.columns, action.alias("action"))
 
 
@@ -170,7 +170,7 @@ def refresh_throughput_incremental(
     winners = apply_landed_shipments(warehouse, shipment_months(first_month, month_count)).winners
     rollup = refresh_touched_days(warehouse).read()
 
-    overwritten = join_lookup(before, winners.select("tracking_number"), "tracking_number", "left_semi")
+    overwritten = join_sparse(before, winners.select("tracking_number"), "tracking_number", "left_semi")
     days = winners.select("date_key").union(overwritten.select("date_key")).distinct()
     touched = warehouse.join(days, "date_key", "full_date")
     marked = rollup.join(touched, "full_date", "left")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import Period
 from waybill.journeys.steps import SCAN_ORDER
-from waybill.operators.ordered import RunningSum, along
+from waybill.operators.numbering import with_position
+from waybill.operators.sizing import hot_keys
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -17,8 +18,12 @@ def scan_history(
 ) -> DataFrame:
     """List where one parcel has been, in order. No date is needed, as each month is sorted by parcel."""
     scans = Warehouse.arranged(spark, source, target, SCANS).read(SCANS).where(F.col("shipment_id") == shipment_id)
-    numbered = along(scans, "shipment_id", SCAN_ORDER, position=RunningSum(F.lit(1)))
-    return numbered.select(F.col("position").cast("int"), "scan_type", "scanned_at").orderBy("position")
+    if hot_keys(scans, "shipment_id"):
+        numbered = with_position(scans, SCAN_ORDER, "position").orderBy("position")
+    else:
+        journey = Window.partitionBy("shipment_id").orderBy(*SCAN_ORDER)
+        numbered = scans.withColumn("position", F.row_number().over(journey)).sortWithinPartitions("position")
+    return numbered.select(F.col("position").cast("int"), "scan_type", "scanned_at")
 
 
 def read_scan_range(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import or_zero
-from waybill.functions.parcels import cleaned_number
+from waybill.functions.parcels import breached, cleaned_number
 from waybill.operators.history import as_of_join
 from waybill.operators.joins import join_lookup, prefilter
-from waybill.operators.sizing import reusable
+from waybill.operators.sizing import NO_HOT_KEYS, reusable
 from waybill.sources.tables import CARRIERS, SCANS, SHIPMENTS, TRACKING_REQUESTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -75,3 +75,34 @@ def parcel_position_at_request(spark: SparkSession, source: str) -> DataFrame:
     )
     last_scan = ("event.scan_type", "event.facility_key", "event.scanned_at")
     return answered.select("request_id", "shipment_id", F.col("events_so_far").alias("scans_so_far"), *last_scan)
+
+
+def tracking_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many tracking requests a parcel draws, by carrier and outcome, which is what lateness costs in support.
+
+    A request counts for the lowest shipment id with its number.
+    """
+    warehouse = Warehouse(spark, source)
+    shipments = warehouse.read(SHIPMENTS)
+    per_number = _requests(warehouse).groupBy("tracking_number").agg(F.count("*").alias("requests"))
+    asked_about = reusable(with_shipment_id(per_number, shipments).select("shipment_id", "requests").dropna())
+    outcome = (
+        F.when(F.col("status").isin("lost", "returned"), "failed")
+        .when(F.col("delivered_at").isNull(), "undelivered")
+        .when(breached(), "late")
+        .otherwise("on_time")
+    )
+    parcels, requests = F.count("*"), or_zero(F.sum("requests"))
+    return (
+        warehouse.join(shipments, "service_key", "sla_hours")
+        .select("shipment_id", "carrier_key", outcome.alias("outcome"))
+        .transform(join_lookup, asked_about, "shipment_id", "left", NO_HOT_KEYS)
+        .transform(warehouse.join, "carrier_key", "carrier_code")
+        .groupBy("carrier_code", "outcome")
+        .agg(
+            parcels.alias("parcels"),
+            F.count("requests").alias("parcels_asked_about"),
+            requests.alias("requests"),
+            (requests / parcels).alias("requests_per_parcel"),
+        )
+    )

@@ -13,7 +13,7 @@ from waybill.functions.exact import money_sum
 from waybill.functions.times import Period
 from waybill.loading.customers import apply_landed_customers, refused_changes
 from waybill.loading.scans import REFUSALS, apply_landed_scans
-from waybill.loading.shipments import apply_landed_shipments
+from waybill.loading.shipments import ShipmentLoad, apply_landed_shipments
 from waybill.operators.stacking import stack
 from waybill.quality.audit import store_report
 from waybill.rollup.incremental import refresh_touched_days
@@ -74,13 +74,14 @@ def nightly_load(
     before = {table: warehouse.read(table) for table in (CUSTOMERS, SHIPMENTS, SCANS)}
     before[THROUGHPUT] = read_throughput(warehouse)
 
-    run_together(
-        spark,
+    def apply_merchants_and_shipments() -> ShipmentLoad:
         # A new merchant must not inherit the shipments of one that the dimension lacks.
-        lambda: apply_landed_customers(warehouse, before[SHIPMENTS]),
-        lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES),
+        apply_landed_customers(warehouse, before[SHIPMENTS])
+        return apply_landed_shipments(warehouse, shipment_months(first_month, month_count), Period(landed_since))
+
+    records, _ = run_together(
+        spark, apply_merchants_and_shipments, lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES, SCANS)
     )
-    records = apply_landed_shipments(warehouse, shipment_months(first_month, month_count), Period(landed_since))
     messages, _ = run_together(
         spark,
         lambda: apply_landed_scans(warehouse, warehouse.read(LANDED_SCANS), scan_months(first_month, month_count)),

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.bits import distinct_remainders
 from waybill.functions.exact import money_sum, or_zero, truncated_div
+from waybill.functions.parcels import transit_micros
 from waybill.functions.times import date_key, utc_day
-from waybill.operators.joins import join_lookup, mark_matched
+from waybill.operators.joins import join_lookup, join_sparse, mark_matched
 from waybill.operators.sizing import reusable
+from waybill.quality.rules import shipment_rules
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -40,13 +43,31 @@ def sequence_is_off() -> Column:
     return (F.col("lowest") != 1) | (F.col("highest") != F.col("scans"))
 
 
+def orphan_carriers(spark: SparkSession, source: str) -> DataFrame:
+    """List the shipments whose carrier is missing, which every carrier report leaves out."""
+    warehouse = Warehouse(spark, source)
+    orphans = warehouse.join(warehouse.read(SHIPMENTS), "carrier_key", how="left_anti")
+    return orphans.select("shipment_id", "tracking_number", "shipped_at", "carrier_key")
+
+
 def orphan_scans(spark: SparkSession, source: str) -> DataFrame:
     """List the scans whose shipment is missing."""
     warehouse = Warehouse(spark, source)
-    marked = mark_matched(warehouse.read(SCANS), warehouse.read(SHIPMENTS), "shipment_id", "shipped")
+    marked = mark_matched(warehouse.read(SCANS), warehouse.read(SHIPMENTS), "shipment_id", "shipped", join_sparse)
     return marked.where(~F.col("shipped")).select(*SCANS.columns)
 
 
+def negative_transit(spark: SparkSession, source: str) -> DataFrame:
+    """List the shipments that were delivered before they were shipped, which lower every mean transit time."""
+    return (
+        Warehouse(spark, source)
+        .read(SHIPMENTS)
+        .where(~shipment_rules()["delivered_after_shipped"])
+        .select("shipment_id", "tracking_number", "shipped_at", "delivered_at")
+        .withColumn("transit_micros", transit_micros())
+    )
+
+
 def status_mismatch(spark: SparkSession, source: str) -> DataFrame:
     """List shipments that are delivered without a delivery time, or in transit with one."""
     return (
@@ -90,7 +111,7 @@ def duplicate_tracking(spark: SparkSession, source: str) -> DataFrame:
     content = F.struct(*(name for name in SHIPMENTS.columns if name != "shipment_id"))
     surplus_cost = F.when(F.col("shipment_id") != F.col("first_shipment_id"), F.col("shipping_cost"))
     return (
-        join_lookup(shipments, repeated, "tracking_number")
+        join_sparse(shipments, repeated, "tracking_number")
         .groupBy(*repeated.columns)
         .agg(money_sum(surplus_cost).alias("surplus_revenue"), (F.min(content) == F.max(content)).alias("identical"))
     )
@@ -103,12 +124,11 @@ def sequence_gaps(spark: SparkSession, source: str) -> DataFrame:
     """
     # Each block of 64 numbers is a bitmap, so a parcel is shuffled as one row and not as one row per distinct number.
     block = F.shiftright("scan_sequence", 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), "scan_sequence")
     return (
         Warehouse(spark, source)
         .read(SCANS)
         .groupBy("shipment_id", block)
-        .agg(*sequence_extent(), F.bit_count(F.bit_or(bit)).alias("distinct_numbers"))
+        .agg(*sequence_extent(), distinct_remainders(F.col("scan_sequence")).alias("distinct_numbers"))
         .groupBy("shipment_id")
         .agg(
             F.sum("scans").alias("scans"),

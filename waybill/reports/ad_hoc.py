@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.sources.tables import DIMENSIONS, FACTS, FEEDS
 from waybill.sources.warehouse import Warehouse
+from waybill.streaming.shipments import LIVE_SHIPMENTS
+from waybill.streaming.tracking import LIVE_POSITIONS
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the current version of every table in the folder a temporary view of its name.
 
     A table that is stored by month has the extra column ``month_key``. Only a filter on that skips whole months.
+    The views of the live tables have none, as they include the changes that are not settled yet.
     """
     for table in (*DIMENSIONS, *FACTS, *FEEDS):
         if warehouse.folder.has(f"{table.name}.parquet"):
@@ -19,6 +22,9 @@ def register_views(warehouse: Warehouse) -> None:
     for stored in warehouse.stored_tables():
         rows = stored.read_with_month() if any(stored.months) else stored.read()
         rows.createOrReplaceTempView(stored.table.name)
+    for live in (LIVE_SHIPMENTS, LIVE_POSITIONS):
+        if warehouse.has(live.settled):
+            live.read(warehouse).createOrReplaceTempView(live.settled.name)
 
 
 def run_sql(spark: SparkSession, source: str, *, query: str) -> DataFrame:

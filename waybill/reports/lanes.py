@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum
 from waybill.functions.parcels import breached, transit_micros
-from waybill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
+from waybill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, Period
 from waybill.operators.percentiles import exact_percentiles
 from waybill.sources.tables import SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
 LANE = ["origin_facility_key", "dest_facility_key"]
 
+# The true rate lies above a bound of this many standard errors about 39 times in 40.
+_STANDARD_ERRORS = 2
+
 
 def lane_performance(spark: SparkSession, source: str) -> DataFrame:
     """A scorecard for every origin and destination: volume, price per kilogram, breaches and exact median transit."""
@@ -41,6 +44,42 @@ def lane_performance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
+    squared = _STANDARD_ERRORS**2
+    margin = _STANDARD_ERRORS * F.sqrt(successes * (1 - successes / trials) + squared / 4)
+    return (successes + squared / 2 - margin) / (trials + squared)
+
+
+def carrier_choice(
+    spark: SparkSession, source: str, *, start: str = "2025-01-01", end: str = "2026-01-01"
+) -> DataFrame:
+    """Rank the active carriers for each pair of regions and product, as a guide to whom to give the next parcel.
+
+    Delivered and lost parcels count. The rank follows ``assured_rate``, the lowest on-time rate that fits a carrier's
+    record, so three punctual parcels out of three do not beat 970 out of 1,000.
+    """
+    warehouse = Warehouse(spark, source)
+    lost = F.col("status") == "lost"
+    market = ["origin_region", "dest_region", "service_code"]
+    return (
+        warehouse.read(SHIPMENTS, Period(start, end))
+        .where(lost | (transit_micros() >= 0))
+        .transform(warehouse.join, "carrier_key", "carrier_code", "is_active")
+        .where("is_active")
+        .transform(warehouse.join, "origin_facility_key", origin_region="region")
+        .transform(warehouse.join, "dest_facility_key", dest_region="region")
+        .transform(warehouse.join, "service_key", "service_code", "sla_hours")
+        .groupBy(*market, "carrier_code")
+        .agg(
+            F.count("*").alias("parcels"),
+            F.count_if(~lost & ~breached()).alias("on_time"),
+            (F.sum("shipping_cost").cast("double") / F.count("*")).alias("mean_cost"),
+        )
+        .withColumn("assured_rate", _wilson_lower_bound(F.col("on_time"), F.col("parcels")))
+        .withColumn("choice", F.rank().over(Window.partitionBy(*market).orderBy(F.desc("assured_rate"))))
+    )
+
+
 def approx_heavy_flows(spark: SparkSession, source: str, *, min_share: float = 0.001) -> DataFrame:
     """Find the merchant-and-lane flows that carry at least ``min_share`` of all parcels, which is 0.0002 or more.
 

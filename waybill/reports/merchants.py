@@ -14,8 +14,8 @@ from waybill.sources.tables import CUSTOMERS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
 TOTAL_LABEL = "(all)"
-# A band of spend this wide holds at most a million distinct amounts, and few merchants spend more than one band.
-_SPEND_BAND = 10_000
+# Spend is spread over many orders of magnitude, so merchants are ranked in bands that are each 1% wide.
+_SPEND_BAND = 0.01
 
 
 def _volume_and_spend(spend: str) -> list[Column]:
@@ -63,7 +63,7 @@ def customer_spend_concentration(spark: SparkSession, source: str) -> DataFrame:
     )
     spend, merchants = F.col("total_spend"), F.col("merchants")
     levels = totals.groupBy("total_spend").agg(F.count("*").alias("merchants"), money_sum(spend).alias("level_spend"))
-    band = -F.floor(spend / _SPEND_BAND)
+    band = -F.floor(F.signum(spend) * F.log1p(F.abs(spend)) / _SPEND_BAND)
     cumulated = running_totals(levels, band, [spend.desc()], place=merchants, spend_so_far=F.col("level_spend"))
     ranks = cumulated.select("total_spend", (F.col("place") - merchants + 1).alias("spend_rank"), "spend_so_far")
     revenue = totals.agg(F.sum(spend).cast("double")).scalar()

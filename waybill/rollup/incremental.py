@@ -78,3 +78,9 @@ def refresh_touched_days(warehouse: Warehouse) -> StoredTable:
     carried_over = rollup.read(months).where(~F.col("full_date").isin([day.full_date for day in days]))
     rows = carried_over.unionByName(describe_totals(daily_totals(shipments), warehouse))
     return rollup.publish(rows, dropping=months, audit=check_grain, **markers)
+
+
+def refresh_if_stored(warehouse: Warehouse) -> None:
+    """After a correction of the fact, bring the rollup up to date if the warehouse keeps one."""
+    if warehouse.has(THROUGHPUT):
+        refresh_touched_days(warehouse)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,10 +26,16 @@ RECOMMENDED_SETTINGS = {
     # The default encoding of timestamps has no Parquet statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Journeys leave their window sorted by parcel, and are then summarised without being sorted or hashed again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Keeps streaming state on the executors' disks instead of their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Recording the Python line behind every column expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole run generates more classes than the default of 100, and would compile the recurring ones again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.ui.enabled": "false",
 }
 
@@ -55,7 +63,9 @@ def _scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
+    own_folder = tempfile.mkdtemp(prefix="waybill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

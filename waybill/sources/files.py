@@ -18,21 +18,13 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._locate(pattern)) or []
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._locate(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob pattern, in order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return [match.getPath().getName() for match in self._system.globStatus(self._locate(pattern)) or []]
 
     def stamp(self, name: str) -> str:
         """Text that changes when the file, or the set of files in the folder, is changed."""

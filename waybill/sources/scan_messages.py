@@ -31,22 +31,24 @@ def parse_messages(landed: DataFrame) -> DataFrame:
     # On its own, the parser accepts text after an object and salvages the start of a cut-off one. As the first of
     # two array elements, a payload parses only if it is exactly one complete value.
     enclosed = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
-    elements = F.from_json(enclosed, f"array<{_MESSAGE_SCHEMA}>", _STRICT_JSON)
-    # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.
-    read = landed.withColumn("_elements", F.explode(F.array(elements)))
+    read = landed.withColumn("_elements", F.from_json(enclosed, f"array<{_MESSAGE_SCHEMA}>", _STRICT_JSON))
 
     message = F.get("_elements", 0)
-    of_right_type = {
-        **{name: _if_typed(message[name], "STRING") for name in _TEXT_MEMBERS},
-        "scan_sequence": _if_typed(message["scan_sequence"], "BIGINT"),
-        "device_unit": _if_typed(F.try_variant_get(message["device"], "$.unit", "variant"), "STRING"),
-    }
+    of_right_type = F.struct(
+        *(_if_typed(message[name], "STRING").alias(name) for name in _TEXT_MEMBERS),
+        _if_typed(message["scan_sequence"], "BIGINT").alias("scan_sequence"),
+        _if_typed(F.try_variant_get(message["device"], "$.unit", "variant"), "STRING").alias("device_unit"),
+        (F.size("_elements") == 2).alias("_is_one_value"),
+    )
+    # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.
+    typed = read.select(*landed.columns, F.inline(F.array(of_right_type)))
+
     time, sequence = F.col("scanned_at"), F.col("scan_sequence")
     in_range = {
         "scanned_at": F.when(time.rlike(_INSTANT_PATTERN), time.try_cast("timestamp")),
         "scan_sequence": F.when(sequence > 0, sequence.try_cast("smallint")),
     }
-    well_formed = all_of([*(F.col(name).isNotNull() for name in _REQUIRED), F.size("_elements") == 2])
+    well_formed = all_of([*(F.col(name).isNotNull() for name in _REQUIRED), F.col("_is_one_value")])
     members = (F.when(F.col("well_formed"), F.col(name)).alias(name) for name in (*_REQUIRED, "device_unit", "remark"))
-    judged = read.withColumns(of_right_type).withColumns(in_range).withColumn("well_formed", well_formed)
+    judged = typed.withColumns(in_range).withColumn("well_formed", well_formed)
     return judged.select(*landed.columns, "well_formed", *members)

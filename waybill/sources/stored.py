@@ -13,10 +13,13 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,8 @@ from waybill.operators.sizing import is_small
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 MONTH_KEY = "month_key"
 # Rows without a time are stored under this month.
 _NO_MONTH = 0
@@ -63,6 +68,17 @@ def month_of_row(table: Table, rows: DataFrame) -> Column:
     return F.coalesce(month_key(F.trunc(day, "year") if table.by_year else day), F.lit(_NO_MONTH))
 
 
+@lru_cache(maxsize=32)
+def _open_folders(spark: SparkSession, path: str, schema: str, folders: tuple[str, ...]) -> DataFrame:
+    """The rows in some folders of a table. Written folders never change, so a session lists their files only once."""
+    columns = StructType.fromJson(json.loads(schema)).add(MONTH_KEY, "integer")
+    reader = spark.read.schema(columns)
+    if folders:
+        reader.option("basePath", path)
+    rows = reader.parquet(*(f"{path}/{name}" for name in folders)).select(*columns.names)
+    return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(_NO_MONTH))
+
+
 class StoredTable:
     """One table of a warehouse folder, as of the version that was current when it was opened or last written."""
 
@@ -72,13 +88,23 @@ class StoredTable:
         self.path = f"{warehouse.path}/{table.name}"
         self._warehouse = warehouse
         if number is None:
-            newest = warehouse.last_name(f"{table.name}/_versions/*.json")
-            number = int(newest.removesuffix(".json")) if newest else 0
+            number = self._newest_number()
         self.version = Version(**json.loads(warehouse.read_text(self._version_file(number)))) if number else Version()
 
     def _version_file(self, number: int) -> str:
         return f"{self.table.name}/_versions/{number:010d}.json"
 
+    def _newest_number(self) -> int:
+        """Versions count up from 1. A stream publishes too many to list, so the first gap is found by bisection."""
+
+        def is_unused(number: int) -> bool:
+            return not self._warehouse.has(self._version_file(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+
     @property
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -116,15 +142,16 @@ class StoredTable:
         if not self.exists and not self.table.fields:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
         folders = [name for name in self.version.folders if months is None or month_of_folder(name) in months]
-        return self._read_folders(self.version.schema or StructType.fromDDL(self.table.schema).jsonValue(), folders)
+        return self._read_folders(self.version.schema, folders)
+
+    def read_unshared(self, other: StoredTable) -> DataFrame:
+        """The rows in the folders that another version of the table does not list. All other rows are in both."""
+        folders = sorted(set(self.version.folders) - set(other.version.folders))
+        return self._read_folders(self.version.schema, folders).drop(MONTH_KEY)
 
     def _read_folders(self, schema: dict, folders: list[str]) -> DataFrame:
-        columns = StructType.fromJson(schema).add(MONTH_KEY, "integer")
-        reader = self.spark.read.schema(columns)
-        if folders:
-            reader.option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*columns.names)
-        return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(_NO_MONTH))
+        schema = schema or StructType.fromDDL(self.table.schema).jsonValue()
+        return _open_folders(self.spark, self.path, json.dumps(schema), tuple(folders))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
@@ -155,6 +182,8 @@ class StoredTable:
         if self.exists and (version.folders, version.notes) == (self.version.folders, self.version.notes):
             return self
         self._warehouse.create_text(self._version_file(version.number), json.dumps(asdict(version), indent=1))
+        added, retired = set(folders) - set(self.version.folders), set(self.version.folders) - set(folders)
+        log.info("%s: version %d adds %d folders and retires %d", self.path, version.number, len(added), len(retired))
         self.version = version
         return self
 

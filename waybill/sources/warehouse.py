@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import ALL_TIME, Period
-from waybill.operators.joins import join_lookup, prefilter
+from waybill.operators.joins import join_lookup, join_sparse, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS, is_small
 from waybill.session import run_together, scratch_folder
 from waybill.sources.files import Folder
-from waybill.sources.stored import MONTH_KEY, StoredTable, time_of_row
+from waybill.sources.stored import MONTH_KEY, StoredTable, month_of_row, time_of_row
 from waybill.sources.tables import DIMENSION_OF, Table
 
 BUILT_FROM = "built_from"
@@ -31,7 +31,6 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.source = source
-        self._listed: dict[tuple[str, Period], DataFrame] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: str, target: str | None) -> Warehouse:
@@ -68,10 +67,7 @@ class Warehouse:
         """The rows of ``table`` whose time lies in ``period``. Of a stored table, only those months are opened."""
         stored = self.stored(table)
         if stored.exists:
-            # Published files never change, so a job lists them once however often it reads them.
-            if (stored.stamp, period) not in self._listed:
-                self._listed[stored.stamp, period] = stored.read(stored.months_in(period))
-            rows = self._listed[stored.stamp, period]
+            rows = stored.read(stored.months_in(period))
         elif self._defers(table):
             return self.source.read(table, period)
         else:
@@ -139,24 +135,29 @@ class Warehouse:
         if kept is None:
             return stored.publish(adding, **notes) if adding is not None or notes else stored
         if removing is not None:
-            kept = join_lookup(kept, removing, removing.columns, "left_anti").select(*kept.columns)
+            kept = join_sparse(kept, removing, removing.columns, "left_anti").select(*kept.columns)
         return stored.publish(kept if adding is None else kept.unionByName(adding), dropping=months, **notes)
 
     def append_missing(self, table: Table, rows: DataFrame, *keys: str, **notes: Any) -> StoredTable:
         """Add those ``rows`` whose ``keys`` the stored table lacks, so that repeating the call adds nothing.
 
-        The keys must be unique among ``rows``. The first of them narrows the search in the stored table.
+        The keys must be unique among ``rows``. The first of them narrows the search in the stored table. If they
+        include the time by which the table is filed, only the months of ``rows`` are opened.
         """
         stored = self.stored(table)
         if stored.exists:
-            candidates = prefilter(stored.read().select(*keys), rows, keys[0])
+            months = _distinct_months(rows, month_of_row(table, rows)) if table.month_of in keys else None
+            candidates = prefilter(stored.read(months).select(*keys), rows, keys[0])
             rows = rows.join(candidates, list(keys), "left_anti").select(*rows.columns)
         return stored.publish(rows, **notes)
 
 
+def _distinct_months(rows: DataFrame, month: Column) -> list[int]:
+    return [value for (value,) in rows.select(month).distinct().collect()]
+
+
 def _months_holding(stored: StoredTable, keys: DataFrame) -> list[int]:
     filed = prefilter(stored.read_with_month().select(*keys.columns, MONTH_KEY), keys, keys.columns[0])
     # A semi join with few keys needs no shuffle. With many, each key is first cut down to one row per month.
     candidates = filed if is_small(keys) else filed.distinct()
-    months = join_lookup(candidates, keys, keys.columns, "left_semi", NO_HOT_KEYS).select(MONTH_KEY).distinct()
-    return [row[MONTH_KEY] for row in months.collect()]
+    return _distinct_months(join_lookup(candidates, keys, keys.columns, "left_semi", NO_HOT_KEYS), F.col(MONTH_KEY))

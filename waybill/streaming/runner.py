@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS
-from waybill.session import materialize, scratch_scope
+from waybill.session import scratch_scope
 from waybill.sources.tables import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -43,18 +44,26 @@ class Batch:
     def _marker(self) -> str:
         return f"last_batch_of_{self.stream}"
 
-    def _is_in(self, table: Table) -> bool:
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has taken this batch already."""
         return self.warehouse.stored(table).note(self._marker, -1) >= self.number
 
-    def merge(self, table: Table, removing: DataFrame | None = None, adding: DataFrame | None = None) -> None:
+    def merge(
+        self, table: Table, removing: DataFrame | None = None, adding: DataFrame | None = None, **notes: Any
+    ) -> None:
         """Remove the rows with the keys ``removing``, and add the rows ``adding``."""
-        if not self._is_in(table):
-            stored = self.warehouse.merge(table, removing, adding, **{self._marker: self.number})
+        if not self.is_in(table):
+            stored = self.warehouse.merge(table, removing, adding, **notes, **{self._marker: self.number})
             stored.compact(_MOST_FOLDERS_PER_MONTH)
 
+    def replace(self, table: Table, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
+        if not self.is_in(table):
+            self.warehouse.stored(table).replace(rows, **notes, **{self._marker: self.number})
+
     def append_missing(self, table: Table, rows: DataFrame, *keys: str) -> None:
         """Add the rows whose keys the table lacks."""
-        if not self._is_in(table):
+        if not self.is_in(table):
             stored = self.warehouse.append_missing(table, rows, *keys, **{self._marker: self.number})
             stored.compact(_MOST_FOLDERS_PER_MONTH)
 
@@ -64,17 +73,6 @@ class Batch:
         candidates = prefilter(self.warehouse.stored(table).read(), keys, key)
         return join_lookup(candidates, keys, key, "left_semi", NO_HOT_KEYS)
 
-    def fold(self, table: Table, key: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Update a table with one row per ``key``. ``combine`` reduces any rows of its shape to one per key."""
-        if self._is_in(table):
-            return
-        if not self.warehouse.stored(table).exists:
-            self.merge(table, adding=combine(rows))
-            return
-        news = materialize(combine(rows))
-        keys = news.select(key)
-        self.merge(table, removing=keys, adding=combine(news.unionByName(self.lookup(table, keys))))
-
 
 def run_stream(
     stream: DataFrame,

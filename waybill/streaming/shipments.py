@@ -12,6 +12,7 @@ from waybill.session import materialize, run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, shipment_months
 from waybill.sources.tables import LANDED_SHIPMENTS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
+from waybill.streaming.live import LiveTable
 from waybill.streaming.runner import FILES_PER_BATCH, Batch, arriving, run_stream
 
 CURRENT_SHIPMENTS = Table(
@@ -60,6 +61,9 @@ def _newest(records: DataFrame) -> DataFrame:
     return latest(records, ["tracking_number"], ["changed_at", "record_id"])
 
 
+LIVE_SHIPMENTS = LiveTable(CURRENT_SHIPMENTS, "tracking_number", _newest)
+
+
 def stream_upsert_shipments(
     spark: SparkSession,
     source: str,
@@ -79,9 +83,10 @@ def stream_upsert_shipments(
         valid = judged.where(F.col("reasons") == "").select(*CURRENT_SHIPMENTS.columns)
         run_together(
             spark,
-            lambda: batch.fold(CURRENT_SHIPMENTS, "tracking_number", valid, _newest),
+            lambda: LIVE_SHIPMENTS.update(batch, valid),
             lambda: batch.append_missing(CURRENT_SHIPMENTS.quarantine, refused_records(judged), "record_id"),
         )
 
     records = arriving(spark, source, LANDED_SHIPMENTS, files_per_batch)
-    return run_stream(records, warehouse, CURRENT_SHIPMENTS, upsert, interval)
+    run_stream(records, warehouse, CURRENT_SHIPMENTS, upsert, interval)
+    return LIVE_SHIPMENTS.read(warehouse)

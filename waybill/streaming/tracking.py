@@ -18,6 +18,7 @@ from waybill.operators.sizing import reusable
 from waybill.session import materialize
 from waybill.sources.tables import SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
+from waybill.streaming.live import LiveTable
 from waybill.streaming.runner import FILES_PER_BATCH, Batch, arriving, run_stream
 
 PARCEL_POSITIONS = Table(
@@ -86,13 +87,16 @@ def _furthest(positions: DataFrame) -> DataFrame:
     return combined.select("shipment_id", "furthest.*", "scans", "exceptions", "ever_delivered")
 
 
+LIVE_POSITIONS = LiveTable(PARCEL_POSITIONS, "shipment_id", _furthest)
+
+
 def _advance_positions(batch: Batch) -> None:
     tallies = {
         "scans": F.lit(1),
         "exceptions": (F.col("scan_type") == "exception").cast("int"),
         "ever_delivered": F.col("scan_type") == "delivered",
     }
-    batch.fold(PARCEL_POSITIONS, "shipment_id", batch.rows.withColumns(tallies), _furthest)
+    LIVE_POSITIONS.update(batch, batch.rows.withColumns(tallies))
 
 
 def stream_parcel_position(
@@ -105,7 +109,8 @@ def stream_parcel_position(
 ) -> DataFrame:
     """Maintain the live tracking table: each parcel's furthest scan, whatever the order in which scans arrive."""
     scans, warehouse = arriving(spark, source, SCANS, files_per_batch), Warehouse.for_job(spark, source, target)
-    return run_stream(scans, warehouse, PARCEL_POSITIONS, _advance_positions, interval).drop("scan_id")
+    run_stream(scans, warehouse, PARCEL_POSITIONS, _advance_positions, interval)
+    return LIVE_POSITIONS.read(warehouse).drop("scan_id")
 
 
 def _merge_spells(spells: DataFrame) -> DataFrame:
