@@ -18,7 +18,12 @@ from waybill.loading.customers import overwrite_customers
 from waybill.loading.dimensions import overwrite_dimension
 from waybill.loading.repair import remove_double_loads
 from waybill.loading.scans import STAGED_SCANS, append_landed_scans, parse_scan_messages, retry_quarantined_scans
-from waybill.loading.shipments import LOADABLE_SHIPMENTS, upsert_shipments, validate_landed_shipments
+from waybill.loading.shipments import (
+    LOADABLE_SHIPMENTS,
+    retry_quarantined_shipments,
+    upsert_shipments,
+    validate_landed_shipments,
+)
 from waybill.loading.staging import STAGED_FILES, UNFIT_LINES, stage_shipment_files
 from waybill.loading.versioned import CUSTOMER_HISTORY, customer_history
 from waybill.quality.rules import DataQualityError
@@ -26,6 +31,7 @@ from waybill.sources.csv_drops import CSV_FORMAT
 from waybill.sources.tables import (
     CARRIERS,
     CUSTOMERS,
+    DIMENSIONS,
     FACILITIES,
     LANDED_CUSTOMERS,
     LANDED_SCANS,
@@ -168,6 +174,35 @@ MALFORMED = [
 ]
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "table"),
+    [(upsert_shipments, LANDED_SHIPMENTS, SHIPMENTS), (overwrite_customers, LANDED_CUSTOMERS, CUSTOMERS)],
+    ids=["shipments", "merchants"],
+)
+def test_a_feed_split_over_nights_in_any_order_ends_like_one_load(spark, tables, target, warehouse, job, feed, table):
+    rows = MessyData(seed=6).tables()
+    for night in (1, 0):
+        job(spark, tables(**{**rows, feed.name: rows[feed.name][night::2]}), target)
+    content = table.columns[1:]
+    assert values(warehouse.read(table), *content) == values(job(spark, tables(**rows)), *content)
+
+
+def test_a_record_leaves_the_quarantine_once_its_merchant_is_known(spark, tables, target, warehouse):
+    landed = [
+        record(1, "WAITS", customer_code="M99"),
+        record(2, "OVERTAKEN", customer_code="M99"),
+        record(3, "OVERTAKEN"),
+        record(4, "BROKEN", weight_grams=0),
+    ]
+    upsert_shipments(spark, tables(landed_shipments=landed), target)
+    source = tables(landed_customers=[change(1, 99)])
+    Warehouse.for_job(spark, source, target).adopt(*DIMENSIONS)
+    overwrite_customers(spark, source, target)
+    assert values(retry_quarantined_shipments(spark, target), "record_id") == [(1,), (2,)]
+    assert values(warehouse.read(SHIPMENTS), "tracking_number", "customer_key") == [("OVERTAKEN", 1), ("WAITS", 21)]
+    assert values(warehouse.read(LANDED_SHIPMENTS.quarantine), "record_id") == [(4,)]
+
+
 def test_malformed_messages_are_quarantined_with_their_payload(spark, tables, target, warehouse):
     good = f' {payload(scanned_at=f"{DAY}T17:45:00.5+05:45", remark="ä", device={"unit": 7}, extra=[1])}\n'
     landed = [message(number, text) for number, text in enumerate([*MALFORMED, good])]

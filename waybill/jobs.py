@@ -21,7 +21,12 @@ from waybill.loading.customers import overwrite_customers, validate_landed_custo
 from waybill.loading.dimensions import overwrite_dimension
 from waybill.loading.repair import remove_double_loads
 from waybill.loading.scans import append_landed_scans, parse_scan_messages, retry_quarantined_scans
-from waybill.loading.shipments import refresh_throughput_incremental, upsert_shipments, validate_landed_shipments
+from waybill.loading.shipments import (
+    refresh_throughput_incremental,
+    retry_quarantined_shipments,
+    upsert_shipments,
+    validate_landed_shipments,
+)
 from waybill.loading.staging import stage_shipment_files
 from waybill.loading.versioned import customer_history, service_level_history
 from waybill.lookups.changes import shipment_changes
@@ -111,6 +116,7 @@ TOPICS = {
         stage_shipment_files,
         validate_landed_shipments,
         upsert_shipments,
+        retry_quarantined_shipments,
         parse_scan_messages,
         append_landed_scans,
         retry_quarantined_scans,

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.loading.dimensions import overwrite
-from waybill.operators.picking import latest
+from waybill.loading.ledger import Ledger
+from waybill.operators.sizing import reusable
 from waybill.quality.rules import SEGMENTS, is_country_code
 from waybill.session import run_together
 from waybill.sources.tables import CUSTOMERS, LANDED_CUSTOMERS
 from waybill.sources.warehouse import Warehouse
 
+APPLIED_CHANGES = Ledger(LANDED_CUSTOMERS, "customer_code")
+
 _DAY_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -50,10 +53,11 @@ def apply_landed_customers(warehouse: Warehouse, *other_key_holders: DataFrame)
     Returns the dimension with each row's ``action``.
     """
     landed = warehouse.read(LANDED_CUSTOMERS)
-    newest = latest(valid_changes(landed), ["customer_code"], ["changed_at", "change_id"])
-    merged, _ = run_together(
+    newest = reusable(APPLIED_CHANGES.winners(valid_changes(landed), warehouse))
+    merged, *_ = run_together(
         warehouse.spark,
         lambda: overwrite(warehouse, CUSTOMERS, newest, *other_key_holders),
+        lambda: APPLIED_CHANGES.record(newest, warehouse),
         lambda: warehouse.append_missing(LANDED_CUSTOMERS.quarantine, refused_changes(landed), "change_id"),
     )
     return merged

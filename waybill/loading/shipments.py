@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.logic import all_of
-from waybill.functions.times import ALL_TIME, Period
+from waybill.loading.ledger import Ledger
 from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.numbering import assign_keys, highest_key
-from waybill.operators.picking import latest
 from waybill.quality.checks import expected_date_key
 from waybill.quality.rules import is_complete, reasons, shipment_rules
-from waybill.rollup.incremental import merge_shipments, refresh_touched_days
+from waybill.rollup.incremental import merge_shipments, refresh_if_stored, refresh_touched_days
 from waybill.rollup.throughput import GRAIN, OUTCOMES
 from waybill.session import materialize, run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, shipment_months
@@ -22,6 +21,7 @@ from waybill.sources.tables import DIMENSION_OF, LANDED_SHIPMENTS, SCANS, SHIPME
 from waybill.sources.warehouse import Warehouse
 
 LOADABLE_SHIPMENTS = Table("loadable_shipments")
+APPLIED_RECORDS = Ledger(LANDED_SHIPMENTS, "tracking_number")
 
 # Each code of a landed record, the dimension column that it must match, and the key that it then stands for.
 _CODES = (
@@ -58,12 +58,6 @@ def refused_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reasons") != "").select(*LANDED_SHIPMENTS.columns, "reasons").distinct()
 
 
-def newest_versions(judged: DataFrame) -> DataFrame:
-    """For each tracking number, the valid record that the source changed last, with the fact's columns."""
-    valid = judged.where(F.col("reasons") == "").select("changed_at", "record_id", *_CONTENT)
-    return latest(valid, ["tracking_number"], ["changed_at", "record_id"])
-
-
 def _stored_matches(winners: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each stored shipment that has a winner's number: its id and day, the ``new`` content, and if that ``differs``."""
     content = F.struct(*_CONTENT)
@@ -81,30 +75,36 @@ class ShipmentLoad:
     previous_highest_id: int
 
 
-def apply_landed_shipments(warehouse: Warehouse, months: DeclaredMonths, landed: Period = ALL_TIME) -> ShipmentLoad:
+def apply_landed_shipments(warehouse: Warehouse, records: DataFrame, months: DeclaredMonths) -> ShipmentLoad:
     """Overwrite or insert the newest valid version of every landed parcel, and quarantine invalid records.
 
-    A version that equals the stored row changes nothing, so a second run rewrites no month.
+    A version that equals the stored row changes nothing, so a second run rewrites no month. A version that is older
+    than one from an earlier load is ignored.
     """
     stored = warehouse.read(SHIPMENTS)
     # A new parcel must not inherit the scans of one whose shipment is missing.
     id_holders = [stored, warehouse.read(SCANS)] if warehouse.has(SCANS) else [stored]
     judged, highest_id = run_together(
         warehouse.spark,
-        lambda: materialize(judge_records(warehouse.read(LANDED_SHIPMENTS, landed), warehouse, months)),
+        lambda: materialize(judge_records(records, warehouse, months)),
         lambda: highest_key("shipment_id", *id_holders),
     )
+    valid = judged.where(F.col("reasons") == "").select("changed_at", "record_id", *_CONTENT)
     refused = refused_records(judged)
     winners, _ = run_together(
         warehouse.spark,
-        lambda: materialize(newest_versions(judged).select(*_CONTENT)),
+        lambda: materialize(APPLIED_RECORDS.winners(valid, warehouse)),
         lambda: warehouse.append_missing(LANDED_SHIPMENTS.quarantine, refused, "record_id"),
     )
 
-    matches = materialize(_stored_matches(winners, warehouse))
+    matches, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(_stored_matches(winners, warehouse)),
+        lambda: APPLIED_RECORDS.record(winners, warehouse),
+    )
     changed = matches.where("differs")
     unmatched = winners.join(matches.select("new.tracking_number").distinct(), "tracking_number", "left_anti")
-    inserted = assign_keys(unmatched, "shipment_id", ["tracking_number"], highest_id)
+    inserted = assign_keys(unmatched.select(*_CONTENT), "shipment_id", ["tracking_number"], highest_id)
     merge_shipments(warehouse, changed, changed.select("shipment_id", "new.*").unionByName(inserted))
     return ShipmentLoad(winners, refused, highest_id)
 
@@ -144,7 +144,8 @@ def upsert_shipments(
     Returns the fact afterwards. ``action`` says whether each row was inserted, updated or kept.
     """
     warehouse = Warehouse.for_job(spark, source, target)
-    load = apply_landed_shipments(warehouse, shipment_months(first_month, month_count))
+    months = shipment_months(first_month, month_count)
+    load = apply_landed_shipments(warehouse, warehouse.read(LANDED_SHIPMENTS), months)
     landed = load.winners.select("tracking_number", F.lit(True).alias("landed"))
     is_new = F.col("shipment_id") > load.previous_highest_id
     action = F.when(is_new, "inserted").when(F.col("landed"), "updated").otherwise("kept")
@@ -152,6 +153,22 @@ def upsert_shipments(
     return merged.select(*SHIPMENTS.columns, action.alias("action"))
 
 
+def retry_quarantined_shipments(
+    spark: SparkSession, target: str, *, first_month: str = FIRST_MONTH, month_count: int = SHIPMENT_MONTH_COUNT
+) -> DataFrame:
+    """Load the quarantined records whose merchant, facility or month has been added since, and release them.
+
+    A released record still yields to a newer version of its parcel. Returns the records that were released.
+    """
+    warehouse = Warehouse(spark, target)
+    waiting = warehouse.read(LANDED_SHIPMENTS.quarantine)
+    load = apply_landed_shipments(warehouse, waiting.drop("reasons"), shipment_months(first_month, month_count))
+    refresh_if_stored(warehouse)
+    released = waiting.join(load.refused, "record_id", "left_anti")
+    warehouse.merge(LANDED_SHIPMENTS.quarantine, removing=released.select("record_id"))
+    return released.select("record_id", "tracking_number", F.col("reasons").alias("former_reasons"))
+
+
 def refresh_throughput_incremental(
     spark: SparkSession,
     source: str,
@@ -167,7 +184,8 @@ def refresh_throughput_incremental(
     warehouse = Warehouse.for_job(spark, source, target)
     refresh_touched_days(warehouse)
     before = warehouse.read(SHIPMENTS).select("shipment_id", "tracking_number", "date_key")
-    winners = apply_landed_shipments(warehouse, shipment_months(first_month, month_count)).winners
+    months = shipment_months(first_month, month_count)
+    winners = apply_landed_shipments(warehouse, warehouse.read(LANDED_SHIPMENTS), months).winners
     rollup = refresh_touched_days(warehouse).read()
 
     overwritten = join_sparse(before, winners.select("tracking_number"), "tracking_number", "left_semi")

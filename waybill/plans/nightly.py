@@ -27,6 +27,7 @@ from waybill.sources.tables import (
     FACILITIES,
     LANDED_CUSTOMERS,
     LANDED_SCANS,
+    LANDED_SHIPMENTS,
     SCANS,
     SERVICES,
     SHIPMENTS,
@@ -67,8 +68,7 @@ def nightly_load(
     Tables that the warehouse lacks start from those in ``source``. The audit's report is stored, and does not stop
     the load. Returns how each table changed.
 
-    ``landed_since`` leaves out the older shipment records of a staging table that is never emptied. It must reach
-    further back than an outdated version can land late, or that version would win.
+    ``landed_since`` leaves out the older shipment records of a staging table that is never emptied.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     before = {table: warehouse.read(table) for table in (CUSTOMERS, SHIPMENTS, SCANS)}
@@ -77,7 +77,8 @@ def nightly_load(
     def apply_merchants_and_shipments() -> ShipmentLoad:
         # A new merchant must not inherit the shipments of one that the dimension lacks.
         apply_landed_customers(warehouse, before[SHIPMENTS])
-        return apply_landed_shipments(warehouse, shipment_months(first_month, month_count), Period(landed_since))
+        landed = warehouse.read(LANDED_SHIPMENTS, Period(landed_since))
+        return apply_landed_shipments(warehouse, landed, shipment_months(first_month, month_count))
 
     records, _ = run_together(
         spark, apply_merchants_and_shipments, lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES, SCANS)
