@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from waybill.quality.arrivals import feed_lag, volume_anomalies
 from waybill.quality.audit import quality_gate, quality_report
 from waybill.quality.checks import sequence_gaps
 from waybill.quality.constraints import rule_scorecard
-from waybill.quality.profile import table_sizes
+from waybill.quality.profile import profile, table_sizes
 from waybill.quality.rules import DataQualityError
 from waybill.rollup.throughput import daily_facility_throughput
 from waybill.sources.tables import SCANS, SHIPMENTS
@@ -109,6 +110,15 @@ def test_a_lost_and_a_doubled_day_stand_out_but_weekends_and_the_peak_do_not(spa
     assert values(settled_in, "full_date", "anomaly") == [(lost, "drop"), (doubled, "surge")]
 
 
+def test_a_profile_counts_nulls_and_neighbouring_negative_and_extreme_values(spark):
+    rows = [(-1, Decimal("-0.05"), None), (63, Decimal(0), None), (-(2**63), None, None), (0, Decimal(0), None)]
+    assert values(profile(spark.createDataFrame(rows, "id bigint, cost decimal(10,2), note string"))) == [
+        ("cost", 4, 1, 2, "-0.05", "0.00"),
+        ("id", 4, 0, 4, str(-(2**63)), "63"),
+        ("note", 4, 4, 0, None, None),
+    ]
+
+
 def test_sizes_count_the_current_data_files_once(spark, tables, target):
     source = tables(fact_shipment=[shipment(1, "2025-01-01"), shipment(2), shipment(3)])
     Warehouse.arranged(spark, source, target, SHIPMENTS, SCANS).stored(SHIPMENTS).publish(dropping=[202501])

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from waybill.functions.bits import distinct_remainders
 from waybill.functions.exact import money_sum, or_zero, truncated_div
+from waybill.functions.logic import any_of
 from waybill.functions.parcels import transit_micros
 from waybill.functions.times import date_key, utc_day
-from waybill.operators.joins import join_lookup, join_sparse, mark_matched
+from waybill.operators.joins import join_sparse, mark_matched
 from waybill.operators.sizing import reusable
 from waybill.quality.rules import shipment_rules
 from waybill.sources.tables import SCANS, SHIPMENTS
@@ -141,12 +142,45 @@ def sequence_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _disagreeing_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
+    """The shipments that disagree with their scans. The extremes of each journey show that, in one row per parcel."""
+
+    def places(scan_type: str) -> Column:
+        place = F.when(F.col("scan_type") == scan_type, F.col("facility_key"))
+        return F.array(F.min(place), F.max(place))
+
+    def elsewhere(extremes: str, key: str) -> Column:
+        return (F.col(extremes)[0] != F.col(key)) | (F.col(extremes)[1] != F.col(key))
+
+    journeys = scans.groupBy("shipment_id").agg(
+        F.min("scanned_at").alias("first_at"),
+        F.max("scanned_at").alias("last_at"),
+        places("accepted").alias("origins"),
+        places("delivered").alias("destinations"),
+    )
+    signs = (
+        F.col("first_at").isNull(),
+        (F.col("status") == "delivered") & F.col("destinations")[0].isNull(),
+        elsewhere("origins", "origin_facility_key"),
+        elsewhere("destinations", "dest_facility_key"),
+        F.col("first_at") < F.col("shipped_at"),
+        F.col("last_at") > F.col("delivered_at"),
+    )
+    return shipments.join(journeys, "shipment_id", "left").where(any_of(signs)).select(*shipments.columns)
+
+
 def shipment_scan_agreement(spark: SparkSession, source: str) -> DataFrame:
-    """Check that both facts tell the same story about each parcel's origin, destination and transit window."""
+    """Check that both facts tell the same story about each parcel's origin, destination and transit window.
+
+    Offending scans are counted only for the few parcels that disagree, so single scans are not shuffled.
+    """
     warehouse = Warehouse(spark, source)
     shipments = warehouse.read(SHIPMENTS).select(
         "shipment_id", "status", "origin_facility_key", "dest_facility_key", "shipped_at", "delivered_at"
     )
+    scans = warehouse.read(SCANS).select("shipment_id", "scan_type", "facility_key", "scanned_at")
+    disagreeing = reusable(_disagreeing_shipments(shipments, scans))
+
     kind, place, time = F.col("scan_type"), F.col("facility_key"), F.col("scanned_at")
     offences = {
         "wrong_origin": (kind == "accepted") & (place != F.col("origin_facility_key")),
@@ -154,9 +188,8 @@ def shipment_scan_agreement(spark: SparkSession, source: str) -> DataFrame:
         "before_shipping": time < F.col("shipped_at"),
         "after_delivery": time > F.col("delivered_at"),
     }
-    scans = warehouse.read(SCANS).select("shipment_id", "scan_type", "facility_key", "scanned_at")
     tallies = (
-        join_lookup(scans, shipments, "shipment_id")
+        join_sparse(scans, disagreeing, "shipment_id")
         .groupBy("shipment_id")
         .agg(
             F.count_if(kind == "delivered").alias("delivery_scans"),
@@ -173,5 +206,5 @@ def shipment_scan_agreement(spark: SparkSession, source: str) -> DataFrame:
         finding("no_delivery_scan", (F.col("status") == "delivered") & (delivery_scans == 0), none),
         *(finding(name, or_zero(name) > 0, F.col(name)) for name in offences),
     )
-    judged = shipments.join(tallies, "shipment_id", "left")
+    judged = disagreeing.join(tallies, "shipment_id", "left")
     return judged.select("shipment_id", F.inline(findings)).where(F.col("problem").isNotNull())

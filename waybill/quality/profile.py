@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampType
 
+from waybill.functions.bits import distinct_remainders
 from waybill.functions.exact import or_zero
 from waybill.functions.text import size_text
 from waybill.functions.times import utc_text
@@ -17,29 +21,88 @@ from waybill.sources.warehouse import Warehouse
 COLUMN_STATISTICS = Table("column_statistics")
 
 
-def _as_text(value: Column, data_type: DataType) -> Column:
-    return utc_text(value) if isinstance(data_type, TimestampType) else value.cast("string")
+def _as_number(column: StructField) -> Column:
+    """A column as a bigint with the same order and the same distinct values."""
+    value = F.col(column.name)
+    match column.dataType:
+        case IntegralType():
+            return value.cast("bigint")
+        case TimestampType():
+            return F.unix_micros(value)
+        case DecimalType(scale=scale):
+            return (value * 10**scale).cast("bigint")
+    raise TypeError(f"The column {column.name} of type {column.dataType.simpleString()} cannot be profiled.")
+
+
+def _as_text(number: Column, column: StructField) -> Column:
+    """The value behind a number from :func:`_as_number`, written out."""
+    match column.dataType:
+        case TimestampType():
+            return utc_text(F.timestamp_micros(number))
+        case DecimalType(scale=scale):
+            return (number * F.lit(Decimal(1).scaleb(-scale))).cast("string")
+    return number.cast("string")
+
+
+def _cells(rows: DataFrame, values: Mapping[int, Column]) -> DataFrame:
+    """One row per cell, with its column's ``position``. An extra null of no ``copies`` keeps an empty column listed."""
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_copies"))
+    counted = rows.withColumn("_copies", F.lit(1)).unionByName(placeholder, allowMissingColumns=True)
+    cells = (F.struct(F.lit(position).alias("position"), value.alias("value")) for position, value in values.items())
+    return counted.select(F.inline(F.array(*cells)), F.col("_copies").alias("copies"))
+
+
+def _per_column(groups: DataFrame) -> DataFrame:
+    """Add up groups of cells that share no value, each with its ``copies``, ``distinct`` values and extremes."""
+    return groups.groupBy("position").agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(F.col("lowest").isNull(), F.col("copies"))).alias("null_count"),
+        or_zero(F.sum("distinct")).alias("distinct_count"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+    )
+
+
+def _profile_numbers(rows: DataFrame, columns: Mapping[int, StructField]) -> DataFrame:
+    value = F.col("value")
+    # Ids and keys lie close together, so as bitmaps of 64 neighbours far fewer rows are shuffled.
+    groups = (
+        _cells(rows, {position: _as_number(column) for position, column in columns.items()})
+        .groupBy("position", F.shiftright(value, 6))
+        .agg(
+            F.sum("copies").alias("copies"),
+            distinct_remainders(value).alias("distinct"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+        )
+    )
+
+    def written(extreme: str) -> Column:
+        texts = {position: _as_text(F.col(extreme), column) for position, column in columns.items()}
+        return F.coalesce(*(F.when(F.col("position") == position, text) for position, text in texts.items()))
+
+    return _per_column(groups).withColumns({extreme: written(extreme) for extreme in ("min_value", "max_value")})
+
+
+def _profile_texts(rows: DataFrame, columns: Mapping[int, StructField]) -> DataFrame:
+    value = F.col("value")
+    cells = _cells(rows, {position: F.col(column.name) for position, column in columns.items()})
+    groups = cells.groupBy("position", "value").agg(F.sum("copies").alias("copies"))
+    alone = {"distinct": value.isNotNull().cast("int"), "lowest": value, "highest": value}
+    return _per_column(groups.withColumns(alone))
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column of ``rows``, with its rows, nulls, exact distinct values and extremes as text.
 
-    Each column is counted on its own. Parquet reads just that column, so together they read the table once, and
-    only a column's distinct values are shuffled.
+    One pass reads the text columns, and another the whole numbers, amounts and times. Each task counts its own
+    values first, so a frequent value is shuffled once per task.
     """
-
-    def of_column(name: str, data_type: DataType) -> DataFrame:
-        values = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("copies"))
-        return values.agg(
-            F.lit(name).alias("column_name"),
-            or_zero(F.sum("copies")).alias("row_count"),
-            or_zero(F.sum(F.when(F.col("value").isNull(), F.col("copies")))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            _as_text(F.min("value"), data_type).alias("min_value"),
-            _as_text(F.max("value"), data_type).alias("max_value"),
-        )
-
-    return stack(of_column(column.name, column.dataType) for column in rows.schema)
+    texts = {position: column for position, column in enumerate(rows.schema) if column.dataType == StringType()}
+    numbers = {position: column for position, column in enumerate(rows.schema) if position not in texts}
+    passes = ((_profile_numbers, numbers), (_profile_texts, texts))
+    profiles = stack(describe(rows, columns) for describe, columns in passes if columns)
+    return profiles.select(F.lit(rows.columns)[F.col("position")].alias("column_name"), "*").drop("position")
 
 
 def profile_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from waybill.functions.exact import floor_div
 from waybill.functions.parcels import due_at
 from waybill.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, instant, micros_between
 from waybill.journeys.steps import SCAN_ORDER
-from waybill.operators.joins import join_lookup, prefilter
+from waybill.operators.joins import join_lookup, join_sparse, prefilter
 from waybill.operators.sizing import reusable
 from waybill.session import materialize
 from waybill.sources.tables import SCANS, SHIPMENTS, Table
@@ -170,6 +170,17 @@ def stream_parcel_silences(
     return run_stream(scans, warehouse, PARCEL_SILENCES, revise_silences, interval)
 
 
+def _overdue_or_unmatched(scans: DataFrame, promises: DataFrame) -> DataFrame:
+    """The scans of parcels that were scanned after they were due or have no promise yet, with the promise's columns."""
+    parcels = reusable(scans.groupBy("shipment_id").agg(F.max("scanned_at").alias("last_scanned_at")))
+    notable = (
+        parcels.join(prefilter(promises, parcels, "shipment_id"), "shipment_id", "left")
+        .where(F.col("shipped_at").isNull() | (F.col("last_scanned_at") > F.col("due_at")))
+        .drop("last_scanned_at")
+    )
+    return join_sparse(scans, materialize(notable), "shipment_id")
+
+
 def stream_sla_alerts(
     spark: SparkSession,
     source: str,
@@ -197,9 +208,8 @@ def stream_sla_alerts(
         shipped_now = shipments.select("shipment_id")
         released = join_lookup(warehouse.stored(WAITING_SCANS).read(), shipped_now, "shipment_id", "left_semi")
         scans = batch.rows.where(is_scan).select(*SCANS.columns).unionByName(released)
-        promises = prefilter(warehouse.read(PARCEL_PROMISES), batch.rows, "shipment_id")
         unmatched = F.col("shipped_at").isNull()
-        notable = materialize(join_lookup(scans, promises, "shipment_id", "left").where(alarming | unmatched))
+        notable = materialize(_overdue_or_unmatched(scans, warehouse.read(PARCEL_PROMISES)).where(alarming | unmatched))
         # Alerts go first: if the batch is repeated, the scans that it released must still be waiting.
         batch.merge(SLA_ALERTS, adding=notable.where(alarming).select(*SLA_ALERTS.columns))
         batch.merge(WAITING_SCANS, removing=shipped_now, adding=notable.where(unmatched).select(*SCANS.columns))
