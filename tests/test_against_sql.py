@@ -27,7 +27,7 @@ STATED_IN_SQL = [name for name, job in JOBS.items() if sql_beside(job).exists()]
 
 @pytest.fixture(scope="module")
 def cases(spark: SparkSession, data_dir: Path, tmp_path_factory) -> dict[str, tuple[SparkSession, str]]:
-    """The session and the folder of each case."""
+    """The session and the folder of each case. The session of the large case also lacks the recommended settings."""
     as_if_large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         as_if_large.conf.set(name, value)

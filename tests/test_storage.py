@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from waybill.lookups.facts import read_scan_range
 from waybill.plans.housekeeping import compact_facts, partition_health, retired_folders
 from waybill.reports.ad_hoc import run_sql
 from waybill.reports.carriers import sla_breach_counts
-from waybill.session import materialize, run_together, scratch_folder, scratch_scope
+from waybill.session import materialize, run_together, scratch_folder, scratch_scope, tune
 from waybill.sources.tables import DIMENSIONS, SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -134,6 +135,17 @@ def test_compaction_gathers_scattered_months_and_keeps_every_row(spark, warehous
     assert values(warehouse.read(SCANS)) == before
 
 
+def test_compaction_gives_each_file_its_own_parcels_and_splits_a_hot_one(spark, tables, target, configure):
+    scans = [scan(number, number * 7 % 500 if number % 3 else 250, 1) for number in range(1200)]
+    warehouse = Warehouse.arranged(spark, tables(fact_scan_event=scans), target, SHIPMENTS, SCANS)
+    configure({"spark.sql.adaptive.enabled": False})
+    compact_facts(spark, target, max_folders=0)
+    per_file = warehouse.read(SCANS).withColumn("file", F.input_file_name()).groupBy("file")
+    files = values(per_file.agg(F.min("shipment_id"), F.max("shipment_id"), F.count("*")).drop("file"))
+    assert all(highest <= lowest for (_, highest, _), (lowest, _, _) in pairwise(files))
+    assert sum(rows for *_, rows in files) == 1200 and max(rows for *_, rows in files) < 300
+
+
 def test_retired_folders_are_those_that_no_kept_version_lists(spark, warehouse, target):
     stored = warehouse.stored(SCANS)
     january = f"{stored.path}/{stored.version.folders[0]}"
@@ -143,6 +155,12 @@ def test_retired_folders_are_those_that_no_kept_version_lists(spark, warehouse,
     assert Path(january).exists()
 
 
+def test_tuning_leaves_chosen_settings_alone(spark):
+    session = tune(spark.newSession())
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert session.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+
+
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

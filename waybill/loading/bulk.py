@@ -38,7 +38,8 @@ def _load(
     rows = warehouse.source.read(fact)
     if strict and (offender := find_invalid(rows).first()):
         raise DataQualityError(f"{fact.name} was not loaded: row {offender[fact.row_id]} breaks {offender.reasons}.")
-    refused = warehouse.build(fact.quarantine, stamp, lambda: find_invalid(rows)).read()
+    # Without rebalancing, every task that reads the fact would write a tiny file.
+    refused = warehouse.build(fact.quarantine, stamp, lambda: find_invalid(rows).hint("rebalance")).read()
 
     # The few refused rows tell the valid ones apart, so the joins that validation needs run only once.
     identity = {"_id": or_zero(fact.row_id), "_content": F.xxhash64(*fact.columns)}

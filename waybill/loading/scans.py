@@ -25,6 +25,11 @@ _SLOT = ["shipment_id", "scan_sequence"]
 _CONTENT = [name for name in SCANS.columns if name != SCANS.row_id]
 
 
+def parse_once(messages: DataFrame) -> DataFrame:
+    """Each distinct message with its members, stored so that later steps do not parse it again."""
+    return materialize(parse_messages(messages.distinct()))
+
+
 def malformed_messages(parsed: DataFrame) -> DataFrame:
     """The messages that did not parse, with their raw payload, as rows for the quarantine."""
     return parsed.where(~F.col("well_formed")).select(*LANDED_SCANS.columns, F.lit("malformed").alias("reasons"))
@@ -58,15 +63,14 @@ def _decide(resolved: DataFrame, stored_scans: DataFrame) -> DataFrame:
     return decided.select("message_id", F.coalesce("refusal", outcome).alias("outcome"), *_CONTENT)
 
 
-def apply_landed_scans(warehouse: Warehouse, messages: DataFrame, months: DeclaredMonths) -> DataFrame:
-    """Append the new scans among the landed messages and quarantine the refused ones. Returns each one's outcome."""
+def apply_landed_scans(warehouse: Warehouse, parsed: DataFrame, months: DeclaredMonths) -> DataFrame:
+    """Append the new scans among the parsed messages and quarantine the refused ones. Returns each one's outcome."""
     stored = warehouse.read(SCANS)
-    parsed, highest_id = run_together(
+    resolved, highest_id = run_together(
         warehouse.spark,
-        lambda: materialize(parse_messages(messages.distinct())),
+        lambda: materialize(_resolve(parsed, warehouse, months)),
         lambda: highest_key("scan_id", stored),
     )
-    resolved = materialize(_resolve(parsed, warehouse, months))
     refused = resolved.select(*LANDED_SCANS.columns, F.col("refusal").alias("reasons")).dropna(subset="reasons")
     outcomes, _ = run_together(
         warehouse.spark,
@@ -81,7 +85,7 @@ def apply_landed_scans(warehouse: Warehouse, messages: DataFrame, months: Declar
 def parse_scan_messages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn raw scanner messages into a typed staging table, and quarantine those that are not well-formed."""
     warehouse = Warehouse.for_job(spark, source, target)
-    parsed = materialize(parse_messages(warehouse.read(LANDED_SCANS).distinct()))
+    parsed = parse_once(warehouse.read(LANDED_SCANS))
     run_together(
         spark,
         lambda: warehouse.stored(STAGED_SCANS).replace(parsed.where("well_formed").drop("payload", "well_formed")),
@@ -103,7 +107,8 @@ def append_landed_scans(
     Returns each message's outcome, and the stored scan of those that were appended.
     """
     warehouse = Warehouse.for_job(spark, source, target)
-    outcomes = apply_landed_scans(warehouse, warehouse.read(LANDED_SCANS), scan_months(first_month, month_count))
+    parsed = parse_once(warehouse.read(LANDED_SCANS))
+    outcomes = apply_landed_scans(warehouse, parsed, scan_months(first_month, month_count))
     appended = F.col("outcome") == "appended"
     return outcomes.select("message_id", "outcome", *(F.when(appended, F.col(name)).alias(name) for name in _CONTENT))
 
@@ -117,7 +122,7 @@ def retry_quarantined_scans(
     """
     warehouse = Warehouse(spark, target)
     waiting = warehouse.read(LANDED_SCANS.quarantine).where(F.col("reasons") == "unknown_parcel").drop("reasons")
-    outcomes = apply_landed_scans(warehouse, waiting, scan_months(first_month, month_count))
+    outcomes = apply_landed_scans(warehouse, parse_once(waiting), scan_months(first_month, month_count))
     released = outcomes.where(~F.col("outcome").isin(*REFUSALS))
     warehouse.merge(LANDED_SCANS.quarantine, removing=released.select("message_id"))
     return outcomes.select("message_id", "outcome")

@@ -77,7 +77,11 @@ def partition_health(spark: SparkSession, source: str, target: str | None = None
 
 
 def compact_facts(spark: SparkSession, target: str, *, max_folders: int = 8) -> DataFrame:
-    """Rewrite, in lookup order, the fact months that nightly appends have scattered. Returns the months afterwards."""
+    """Rewrite, in lookup order, the fact months that nightly appends have scattered.
+
+    Each file then holds its own range of merchants or parcels, so a lookup reads one file of a month however many
+    there are. A ``max_folders`` of 0 rewrites all months, which pays after a bulk load. Returns the months afterwards.
+    """
     warehouse = Warehouse(spark, target)
     for fact in FACTS:
         warehouse.stored(fact).compact(max_folders)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.functions.exact import money_sum
 from waybill.functions.times import Period
 from waybill.loading.customers import apply_landed_customers, refused_changes
-from waybill.loading.scans import REFUSALS, apply_landed_scans
+from waybill.loading.scans import REFUSALS, apply_landed_scans, parse_once
 from waybill.loading.shipments import ShipmentLoad, apply_landed_shipments
 from waybill.operators.stacking import stack
 from waybill.quality.audit import store_report
@@ -80,12 +80,15 @@ def nightly_load(
         landed = warehouse.read(LANDED_SHIPMENTS, Period(landed_since))
         return apply_landed_shipments(warehouse, landed, shipment_months(first_month, month_count))
 
-    records, _ = run_together(
-        spark, apply_merchants_and_shipments, lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES, SCANS)
+    records, parsed, _ = run_together(
+        spark,
+        apply_merchants_and_shipments,
+        lambda: parse_once(warehouse.read(LANDED_SCANS)),
+        lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES, SCANS),
     )
     messages, _ = run_together(
         spark,
-        lambda: apply_landed_scans(warehouse, warehouse.read(LANDED_SCANS), scan_months(first_month, month_count)),
+        lambda: apply_landed_scans(warehouse, parsed, scan_months(first_month, month_count)),
         lambda: refresh_touched_days(warehouse),
     )
     store_report(warehouse)

@@ -32,7 +32,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python line behind every column expression takes several calls into the JVM each.
+}
+# These can only be set as a session starts.
+_START_SETTINGS = {
+    # Recording the Python line behind a column expression takes several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole run generates more classes than the default of 100, and would compile the recurring ones again.
     "spark.sql.codegen.cache.maxEntries": "3000",
@@ -43,12 +46,21 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 
 
 def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
+    """Start a session with ``settings``, and with the recommended value for whatever is left unset."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session the recommended settings, except where its owner has chosen a value."""
+    recommended = dict(RECOMMENDED_SETTINGS)
     if _is_local(spark):
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # One machine lists the folders of a table faster than it starts a job to list them.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
+        recommended["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+    for name, value in recommended.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -68,6 +68,22 @@ def month_of_row(table: Table, rows: DataFrame) -> Column:
     return F.coalesce(month_key(F.trunc(day, "year") if table.by_year else day), F.lit(_NO_MONTH))
 
 
+def _arranged(rows: DataFrame, table: Table, clustered: bool) -> DataFrame:
+    """``rows`` shared out so that a task writes a few large, sorted files, and not one for every month."""
+    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.sort_by]
+    if table.month_of:
+        rows, order = rows.withColumn(MONTH_KEY, month_of_row(table, rows)), [MONTH_KEY, *order]
+    if clustered:
+        # The hash lets a range end inside a hot key.
+        rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+    elif table.month_of and is_small(rows):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, MONTH_KEY)
+    elif table.month_of:
+        # Unlike repartitioning, rebalancing splits a large month over as many tasks as its size needs.
+        rows = rows.hint("rebalance", MONTH_KEY)
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
 @lru_cache(maxsize=32)
 def _open_folders(spark: SparkSession, path: str, schema: str, folders: tuple[str, ...]) -> DataFrame:
     """The rows in some folders of a table. Written folders never change, so a session lists their files only once."""
@@ -158,11 +174,17 @@ class StoredTable:
         return self.publish(rows, dropping=self.months, audit=audit, **notes)
 
     def publish(
-        self, rows: DataFrame | None = None, dropping: Collection[int] = (), audit: Audit | None = None, **notes: Any
+        self,
+        rows: DataFrame | None = None,
+        dropping: Collection[int] = (),
+        audit: Audit | None = None,
+        clustered: bool = False,
+        **notes: Any,
     ) -> StoredTable:
         """In one step, take the months ``dropping`` out of the table, add ``rows`` and set ``notes``.
 
         ``audit`` sees the rows as they were written. If it raises, or if nothing changes, nothing is published.
+        ``clustered`` gives each file its own range of the sort order, at the price of reading ``rows`` twice.
         """
         folders = [name for name in self.version.folders if month_of_folder(name) not in dropping]
         schema = self.version.schema
@@ -172,7 +194,7 @@ class StoredTable:
             elif folders:
                 rows = rows.to(StructType.fromJson(schema))
             schema = rows.schema.toNullable().jsonValue()
-            written = self._write(rows)
+            written = self._write(rows, clustered)
             if audit:
                 audit(self._read_folders(schema, written))
             # Without months, even a write of no rows leaves a folder.
@@ -192,7 +214,7 @@ class StoredTable:
         spread = Counter(month_of_folder(folder) for folder in self.version.folders)
         months = sorted(month for month, folders in spread.items() if folders > max_folders)
         if months:
-            self.publish(self.read(months), dropping=months)
+            self.publish(self.read(months), dropping=months, clustered=True)
         return months
 
     def retired_folders(self, keep_versions: int) -> list[str]:
@@ -209,24 +231,14 @@ class StoredTable:
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{month}" for month in self._warehouse.names(f"{self.table.name}/{write}/{MONTH_KEY}=*")]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
         """Write ``rows`` to a new folder, and return the folders that a version must list for them."""
         table, folder = self.table, f"write={uuid.uuid4().hex}"
-        order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.sort_by]
+        writer = _arranged(rows, table, clustered).write
         if table.month_of:
-            rows = self._gather_months(rows.withColumn(MONTH_KEY, month_of_row(table, rows)))
-            writer = rows.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY)
-        else:
-            writer = (rows.sortWithinPartitions(*order) if order else rows).write
+            writer.partitionBy(MONTH_KEY)
         if table.bloom_on:
             writer.option(f"parquet.bloom.filter.enabled#{table.bloom_on}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
         writer.parquet(f"{self.path}/{folder}")
         return self._month_folders(folder) if table.month_of else [folder]
-
-    def _gather_months(self, rows: DataFrame) -> DataFrame:
-        """Bring each month's rows together, so that a task writes a few large files and not one for every month."""
-        if is_small(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, MONTH_KEY)
-        # Unlike repartitioning, rebalancing splits a large month over as many tasks as its size needs.
-        return rows.hint("rebalance", MONTH_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import MICROS_PER_HOUR, micros_between
-from waybill.loading.scans import malformed_messages
+from waybill.loading.scans import malformed_messages, parse_once
 from waybill.session import materialize, run_together
 from waybill.sources.scan_messages import parse_messages
 from waybill.sources.tables import LANDED_SCANS, Table
@@ -34,7 +34,7 @@ HOURLY_SCAN_LOAD = Table(
 
 
 def _ingest(batch: Batch) -> None:
-    parsed = materialize(parse_messages(batch.rows.distinct()))
+    parsed = parse_once(batch.rows)
     scans = parsed.where("well_formed").select(*INGESTED_SCANS.columns).distinct()
     # The table is sorted by time, so leading with it confines the search for repeats to the batch's time range.
     identity = ("scanned_at", "tracking_number", "scan_sequence", "facility_code", "scan_type")
