@@ -1,12 +1,15 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping a job at a chosen point, or taking its intermediate data away, as a lost machine would."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from waybill.sources.files import Folder
 
@@ -29,6 +32,28 @@ def stopped_before_publishing(table_name: str, after_versions: int = 0) -> Itera
         yield
 
 
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output whenever it starts a job in the block, so that earlier stages run again."""
+    tracker, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    executor, done = spark.conf.get("spark.executor.id"), Event()
+
+    def lose_files() -> None:
+        seen: set[int] = set()
+        while not done.wait(0.002):
+            if started := set(status.getActiveJobsIds()) - seen:
+                seen |= started
+                tracker.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        saboteur = pool.submit(lose_files)
+        try:
+            yield
+        finally:
+            done.set()
+        saboteur.result()
+
+
 def published_versions(folder: str) -> dict[str, int]:
     """How many versions each table of a warehouse has."""
     return {path.parent.name: len(list(path.glob("*.json"))) for path in Path(folder).glob("*/_versions")}

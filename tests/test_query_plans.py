@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import assert_matches_sql, plan_of, sql_beside
 from tests.messy import MessyData
 from tests.rows import write_tables
 from waybill.jobs import JOBS
+from waybill.journeys.steps import JOURNEY_STEPS, store_journey_steps
 from waybill.operators.joins import join_lookup
 from waybill.operators.sizing import SMALL_INPUT_SETTING, source_bytes
 from waybill.sources.tables import FACILITIES, SCANS, SHIPMENTS
@@ -72,3 +73,15 @@ def test_only_a_lookup_within_the_size_limit_is_broadcast(spark, source, configu
 def test_each_fact_is_read_once_for_all_its_references_even_if_the_dimensions_are_large(spark, source, as_if_large):
     readers = plan_of(JOBS["reference_violations"](spark, source), "formatted")
     assert [readers.count(f"{fact.name}.parquet") for fact in (SHIPMENTS, SCANS)] == [1, 1]
+
+
+@pytest.mark.parametrize("name", ["scan_transitions", "facility_peak_occupancy", "facility_dwell_percentiles"])
+def test_stored_steps_replace_the_scans_until_those_change(spark, tables, name):
+    folder, job = tables(**MessyData(seed=1).tables()), JOBS[name]
+    store_journey_steps(spark, folder)
+    assert SCANS.name not in plan_of(job(spark, folder), "formatted")
+    assert_matches_sql(job(spark, folder), folder, sql_beside(job))
+
+    warehouse = Warehouse(spark, folder)
+    warehouse.stored(SCANS).replace(warehouse.read(SCANS).where("scan_sequence > 1"))
+    assert JOURNEY_STEPS.name not in plan_of(job(spark, folder), "formatted")

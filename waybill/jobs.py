@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from waybill.journeys.facilities import approx_parcels_handled, facility_peak_occupancy, loss_hotspots
 from waybill.journeys.parcels import bouncing_parcels, parcel_journeys, stuck_parcels
-from waybill.journeys.steps import journey_dwell
+from waybill.journeys.steps import journey_dwell, store_journey_steps
 from waybill.journeys.waiting import breach_attribution, facility_dwell_percentiles, scan_transitions
 from waybill.learning.anomalies import unusual_journeys
 from waybill.learning.delivery import (
@@ -197,6 +197,7 @@ TOPICS = {
     ),
     "Journeys": (
         journey_dwell,
+        store_journey_steps,
         parcel_journeys,
         bouncing_parcels,
         stuck_parcels,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exact import floor_div, money_sum
 from waybill.functions.times import MICROS_PER_HOUR, utc_month
-from waybill.journeys.steps import SCAN_ORDER, dwell_micros, with_next_scan
+from waybill.journeys.steps import SCAN_ORDER, dwell_micros, read_steps
 from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.picking import latest
 from waybill.operators.sizing import NO_HOT_KEYS, reusable
@@ -20,14 +20,14 @@ PARCEL_SKETCHES = Table("facility_month_sketches")
 _SKETCH_BITS = 14
 
 
-def _occupancy_changes(scans: DataFrame) -> DataFrame:
+def _occupancy_changes(warehouse: Warehouse) -> DataFrame:
     """Per facility and instant ``at``: the stays that begin, and the net ``change`` in parcels inside."""
 
     def event(time: str, change: int) -> Column:
         return F.struct(F.col(time).alias("at"), F.lit(change).alias("change"))
 
     return (
-        with_next_scan(scans, "scanned_at")
+        read_steps(warehouse, "facility_key", "scan_type", "scanned_at")
         .where(F.col("scan_type").isin("accepted", "arrived") & (dwell_micros() > 0))
         .select("facility_key", F.inline(F.array(event("scanned_at", 1), event("next_scanned_at", -1))))
         .groupBy("facility_key", "at")
@@ -45,7 +45,7 @@ def facility_peak_occupancy(spark: SparkSession, source: str) -> DataFrame:
     within_hour = Window.partitionBy("facility_key", "hour").orderBy("at")
     first_at_highest = F.min_by("at", F.struct(-F.col("level"), "at"))
     hours = (
-        _occupancy_changes(warehouse.read(SCANS))
+        _occupancy_changes(warehouse)
         .withColumn("hour", floor_div(F.unix_micros("at"), MICROS_PER_HOUR))
         .withColumn("level", F.sum("change").over(within_hour))
         .groupBy("facility_key", "hour")

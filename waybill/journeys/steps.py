@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 
 from waybill.functions.times import Period, micros_between
 from waybill.operators.ordered import Measure, Next, Previous, along, along_in_parts
-from waybill.sources.tables import SCANS
+from waybill.sources.tables import SCANS, Table
 from waybill.sources.warehouse import Warehouse
 
 # Scanner clocks cannot be trusted, so a journey follows the sequence numbers, and the order of loading among repeats.
 SCAN_ORDER = ("scan_sequence", "scan_id")
 
+JOURNEY_STEPS = Table("journey_steps")
+
 
 def with_next_scan(scans: DataFrame, *columns: str, hot: Sequence | None = None) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``, from the parcel's following scan; null on its last scan."""
     return along(scans, "shipment_id", SCAN_ORDER, hot, **{f"next_{name}": Next(name) for name in columns})
 
 
+def read_steps(warehouse: Warehouse, *columns: str, hot: Sequence | None = None) -> DataFrame:
+    """Every scan's ``shipment_id`` and ``columns``, with those of the next scan. Stored steps are used if current."""
+    if warehouse.is_built_from(JOURNEY_STEPS, SCANS):
+        steps = warehouse.read(JOURNEY_STEPS)
+    else:
+        steps = with_next_scan(warehouse.read(SCANS).select("shipment_id", *SCAN_ORDER, *columns), *columns, hot=hot)
+    return steps.select("shipment_id", *columns, *(f"next_{name}" for name in columns))
+
+
 def with_previous_scan(scans: DataFrame, **more: Measure) -> list[DataFrame]:
     """Add ``gap_micros`` since the parcel's previous scan, and whether the scan ``starts_visit`` to a facility.
 
@@ -63,3 +74,16 @@ def journey_dwell(spark: SparkSession, source: str, *, start: str | None = None,
             "next_scan_type",
         )
     )
+
+
+def store_journey_steps(spark: SparkSession, target: str) -> DataFrame:
+    """Store every scan beside the next one, so that a series of journey analyses shuffles the scan fact only once.
+
+    The reports on dwell, occupancy, transitions and the network then read this table, until the scans change.
+    """
+    warehouse = Warehouse(spark, target)
+
+    def pair_scans() -> DataFrame:
+        return with_next_scan(warehouse.read(SCANS), "scanned_at", "facility_key", "scan_type")
+
+    return warehouse.build(JOURNEY_STEPS, warehouse.stamp(SCANS), pair_scans).read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.parcels import breached, promised_micros, transit_micros
 from waybill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
-from waybill.journeys.steps import SCAN_ORDER, dwell_micros, with_next_scan
+from waybill.journeys.steps import SCAN_ORDER, dwell_micros, read_steps, with_next_scan
 from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.percentiles import exact_percentiles
 from waybill.operators.sizing import hot_keys, reusable
@@ -19,7 +19,7 @@ def facility_dwell_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Find bottlenecks: how long parcels wait after each kind of scan at each facility, with exact percentiles."""
     warehouse = Warehouse(spark, source)
     step = ["facility_key", "scan_type"]
-    steps = with_next_scan(warehouse.read(SCANS), "scanned_at")
+    steps = read_steps(warehouse, *step, "scanned_at")
     dwells = reusable(steps.select(*step, dwell_micros().alias("dwell")).where(F.col("dwell") >= 0))
     described = exact_percentiles(dwells, step, "dwell", MICROS_PER_MINUTE, median=0.5, p95=0.95)
     in_hours = {"avg_hours": "mean", "median_hours": "median", "p95_hours": "p95", "max_hours": "maximum"}
@@ -34,9 +34,8 @@ def facility_dwell_percentiles(spark: SparkSession, source: str) -> DataFrame:
 def scan_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Show each carrier's real process: which scan type follows which, how often and how fast."""
     warehouse = Warehouse(spark, source)
-    scans = warehouse.read(SCANS).drop("facility_key")
-    hot = hot_keys(scans, "shipment_id")
-    steps = with_next_scan(scans, "scan_type", "scanned_at", hot=hot).where(F.col("next_scan_type").isNotNull())
+    hot = hot_keys(warehouse.read(SCANS), "shipment_id")
+    steps = read_steps(warehouse, "scan_type", "scanned_at", hot=hot).where(F.col("next_scan_type").isNotNull())
     transitions = (
         join_lookup(steps, warehouse.read(SHIPMENTS).select("shipment_id", "carrier_key"), "shipment_id", hot=hot)
         .groupBy("carrier_key", F.col("scan_type").alias("from_type"), F.col("next_scan_type").alias("to_type"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.times import MICROS_PER_HOUR
-from waybill.journeys.steps import dwell_micros, with_next_scan
+from waybill.journeys.steps import dwell_micros, read_steps
 from waybill.operators.graphs import connected_components, shortest_paths, solve_flow
 from waybill.operators.joins import join_lookup
 from waybill.operators.sizing import hot_keys
@@ -19,10 +19,10 @@ from waybill.sources.warehouse import Warehouse
 _ENDS = ("origin_facility_key", "dest_facility_key")
 
 
-def _moves(scans: DataFrame, hot: Sequence | None = None) -> DataFrame:
+def _moves(warehouse: Warehouse, hot: Sequence | None = None) -> DataFrame:
     """Each pair of consecutive scans at two different facilities, with the ``micros`` between them."""
     return (
-        with_next_scan(scans.drop("scan_type"), "facility_key", "scanned_at", hot=hot)
+        read_steps(warehouse, "facility_key", "scanned_at", hot=hot)
         .where(F.col("facility_key") != F.col("next_facility_key"))
         .select("shipment_id", "facility_key", "next_facility_key", dwell_micros())
         .toDF("shipment_id", *_ENDS, "micros")
@@ -41,7 +41,7 @@ def _as_edges(legs: DataFrame, warehouse: Warehouse) -> DataFrame:
 def facility_rank(spark: SparkSession, source: str, *, damping: float = 0.85) -> DataFrame:
     """Rank facilities by PageRank over the moves between them, which shows how central each is to the flow."""
     warehouse = Warehouse(spark, source)
-    edges = _as_edges(_moves(warehouse.read(SCANS)).groupBy(*_ENDS).agg(F.count("*").alias("moves")), warehouse)
+    edges = _as_edges(_moves(warehouse).groupBy(*_ENDS).agg(F.count("*").alias("moves")), warehouse)
     weight = damping * F.col("moves") / F.sum("moves").over(Window.partitionBy("source"))
     # Restarts and dead ends both feed all facilities evenly, so they only scale the solution for an inflow of one.
     inflows = warehouse.read(FACILITIES).select(F.col("facility_code").alias("node"), F.lit(1.0).alias("flow"))
@@ -62,7 +62,7 @@ def facility_rank(spark: SparkSession, source: str, *, damping: float = 0.85) ->
 def fastest_routes(spark: SparkSession, source: str) -> DataFrame:
     """Find the quickest chain of observed legs between any two facilities, beside the direct leg's mean duration."""
     warehouse = Warehouse(spark, source)
-    timed = _moves(warehouse.read(SCANS)).where(F.col("micros") > 0)
+    timed = _moves(warehouse).where(F.col("micros") > 0)
     edges = _as_edges(timed.groupBy(*_ENDS).agg((F.avg("micros") / MICROS_PER_HOUR).alias("cost")), warehouse)
     best = shortest_paths(edges).select("origin", "node", "total", "hops")
     direct = edges.select("source", "target", "cost").toDF("from_code", "to_code", "direct_hours")
@@ -72,10 +72,10 @@ def fastest_routes(spark: SparkSession, source: str) -> DataFrame:
 def network_components(spark: SparkSession, source: str) -> DataFrame:
     """Split each carrier's network into the groups of facilities that its parcels connect, named by the least code."""
     warehouse = Warehouse(spark, source)
-    scans = warehouse.read(SCANS)
-    hot = hot_keys(scans, "shipment_id")
+    hot = hot_keys(warehouse.read(SCANS), "shipment_id")
     carriers = warehouse.read(SHIPMENTS).select("shipment_id", "carrier_key")
-    legs = join_lookup(_moves(scans, hot), carriers, "shipment_id", hot=hot).select("carrier_key", *_ENDS).distinct()
+    moves = join_lookup(_moves(warehouse, hot), carriers, "shipment_id", hot=hot)
+    legs = moves.select("carrier_key", *_ENDS).distinct()
     edges = _as_edges(warehouse.join(legs, "carrier_key", "carrier_code"), warehouse)
     size = F.count("*").over(Window.partitionBy("carrier_code", "component")).cast("int")
     return connected_components(edges, within=["carrier_code"]).select(

@@ -57,7 +57,7 @@ def volume_anomalies(spark: SparkSession, source: str, *, history_days: int = 28
     warehouse = Warehouse(spark, source)
     shipped = warehouse.read(SHIPMENTS).groupBy("carrier_key", "date_key").agg(F.count("*").alias("shipments"))
     day = F.struct("date_key", "full_date", day_weight().alias("weight"))
-    history = Window.partitionBy("carrier_key").orderBy("full_date").rowsBetween(-history_days, -1)
+    history = Window.partitionBy("carrier_key").orderBy(F.unix_date("full_date")).rangeBetween(-history_days, -1)
     at_usual_rate = F.sum("shipments").over(history) * F.col("weight") / F.sum("weight").over(history)
     actual, expected = F.col("shipments"), F.col("expected_shipments")
     anomaly = F.when(actual * factor < expected, "drop").when(actual > expected * factor, "surge")

@@ -109,6 +109,11 @@ class Warehouse:
         stored = self.stored(table)
         return stored if stored.note(BUILT_FROM) == stamp else stored.replace(compute(), **{BUILT_FROM: stamp})
 
+    def is_built_from(self, table: Table, *inputs: Table) -> bool:
+        """Whether :meth:`build` has stored ``table`` from ``inputs`` as they are now."""
+        stored = self.stored(table)
+        return stored.exists and stored.note(BUILT_FROM) == self.stamp(*inputs)
+
     def adopt(self, *tables: Table) -> list[StoredTable]:
         """Store each table as it stands, in its declared layout, unless it is stored here already."""
         return run_together(self.spark, *(partial(self._adopt, table) for table in tables))
