@@ -212,6 +212,13 @@ def test_malformed_messages_are_quarantined_with_their_payload(spark, tables, ta
     assert staged == [(at(DAY, hours=12, seconds=0.5), "ä", None)]
 
 
+def test_nothing_but_white_space_may_follow_a_payloads_object(spark, tables):
+    # These endings are made up to corrupt the payload.
+    endings = [" \n", "]", ",", ",null]", ',{"_checksum":0}]', payload(), "// note"]
+    source = tables(landed_scans=[message(number, payload() + ending) for number, ending in enumerate(endings)])
+    assert values(parse_scan_messages(spark, source).where("well_formed"), "message_id") == [(0,)]
+
+
 def test_scans_are_appended_once_even_after_a_stop(spark, tables, target, warehouse):
     landed = [
         message(1, payload(scan_sequence=1)),

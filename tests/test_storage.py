@@ -146,6 +146,18 @@ def test_compaction_gives_each_file_its_own_parcels_and_splits_a_hot_one(spark,
     assert sum(rows for *_, rows in files) == 1200 and max(rows for *_, rows in files) < 300
 
 
+@pytest.mark.parametrize("table", [SCANS, Table("unfiled")], ids=["monthly", "whole"])
+def test_appends_are_compacted_only_once(warehouse, table):
+    stored, march = warehouse.stored(table), warehouse.read(SCANS).where("scan_id = 3")
+    stored.replace(march, marker="kept")
+    folder_counts = []
+    for _ in range(3):
+        stored.publish(march).compact_appends(max_folders=1)
+        folder_counts.append(len(stored.version.folders))
+    assert folder_counts == [1, 2, 2]
+    assert stored.read().count() == 4 and stored.note("marker") == "kept"
+
+
 def test_retired_folders_are_those_that_no_kept_version_lists(spark, warehouse, target):
     stored = warehouse.stored(SCANS)
     january = f"{stored.path}/{stored.version.folders[0]}"

@@ -84,7 +84,7 @@ def compact_facts(spark: SparkSession, target: str, *, max_folders: int = 8) ->
     """
     warehouse = Warehouse(spark, target)
     for fact in FACTS:
-        warehouse.stored(fact).compact(max_folders)
+        warehouse.stored(fact).compact_months(max_folders)
     return partition_health(spark, target)
 
 

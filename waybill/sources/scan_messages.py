@@ -10,7 +10,7 @@ from waybill.functions.logic import all_of
 # Members are read as variants, because a declared string would silently accept a number, an array or an object.
 _MESSAGE_SCHEMA = (
     "struct<tracking_number variant, scanned_at variant, facility_code variant, scan_type variant,"
-    " scan_sequence variant, device variant, remark variant>"
+    " scan_sequence variant, device variant, remark variant, _checksum bigint>"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
@@ -28,9 +28,10 @@ def parse_messages(landed: DataFrame) -> DataFrame:
     The members are ``tracking_number``, ``scanned_at``, ``facility_code``, ``scan_type`` and ``scan_sequence``, which
     are required, and ``device_unit`` and ``remark``. No payload makes the job fail.
     """
-    # On its own, the parser accepts text after an object and salvages the start of a cut-off one. As the first of
-    # two array elements, a payload parses only if it is exactly one complete value.
-    enclosed = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
+    # On its own, the parser accepts text after an object and salvages the start of a cut-off one. So a payload is put
+    # in an array ahead of its own checksum, which is found there only if the payload is exactly one complete value.
+    checksum = F.xxhash64("payload")
+    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
     read = landed.withColumn("_elements", F.from_json(enclosed, f"array<{_MESSAGE_SCHEMA}>", _STRICT_JSON))
 
     message = F.get("_elements", 0)
@@ -38,7 +39,7 @@ def parse_messages(landed: DataFrame) -> DataFrame:
         *(_if_typed(message[name], "STRING").alias(name) for name in _TEXT_MEMBERS),
         _if_typed(message["scan_sequence"], "BIGINT").alias("scan_sequence"),
         _if_typed(F.try_variant_get(message["device"], "$.unit", "variant"), "STRING").alias("device_unit"),
-        (F.size("_elements") == 2).alias("_is_one_value"),
+        F.get("_elements", 1)["_checksum"].eqNullSafe(checksum).alias("_is_one_value"),
     )
     # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.
     typed = read.select(*landed.columns, F.inline(F.array(of_right_type)))

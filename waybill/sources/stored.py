@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 MONTH_KEY = "month_key"
 # Rows without a time are stored under this month.
 _NO_MONTH = 0
+# Ends the name of a write that a compaction made.
+_COMPACTED = "-compacted"
 
 Audit = Callable[[DataFrame], None]
 
@@ -69,7 +71,10 @@ def month_of_row(table: Table, rows: DataFrame) -> Column:
 
 
 def _arranged(rows: DataFrame, table: Table, clustered: bool) -> DataFrame:
-    """``rows`` shared out so that a task writes a few large, sorted files, and not one for every month."""
+    """``rows`` shared out so that a task writes a few large, sorted files, and not one for every month.
+
+    ``clustered`` gives each file its own range of the sort order, at the price of reading ``rows`` twice.
+    """
     order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.sort_by]
     if table.month_of:
         rows, order = rows.withColumn(MONTH_KEY, month_of_row(table, rows)), [MONTH_KEY, *order]
@@ -174,32 +179,30 @@ class StoredTable:
         return self.publish(rows, dropping=self.months, audit=audit, **notes)
 
     def publish(
-        self,
-        rows: DataFrame | None = None,
-        dropping: Collection[int] = (),
-        audit: Audit | None = None,
-        clustered: bool = False,
-        **notes: Any,
+        self, rows: DataFrame | None = None, dropping: Collection[int] = (), audit: Audit | None = None, **notes: Any
     ) -> StoredTable:
         """In one step, take the months ``dropping`` out of the table, add ``rows`` and set ``notes``.
 
         ``audit`` sees the rows as they were written. If it raises, or if nothing changes, nothing is published.
-        ``clustered`` gives each file its own range of the sort order, at the price of reading ``rows`` twice.
         """
         folders = [name for name in self.version.folders if month_of_folder(name) not in dropping]
-        schema = self.version.schema
-        if rows is not None:
-            if self.table.fields:
-                rows = rows.to(StructType.fromDDL(self.table.schema))
-            elif folders:
-                rows = rows.to(StructType.fromJson(schema))
-            schema = rows.schema.toNullable().jsonValue()
-            written = self._write(rows, clustered)
-            if audit:
-                audit(self._read_folders(schema, written))
-            # Without months, even a write of no rows leaves a folder.
-            if self.table.month_of or not folders or not self._read_folders(schema, written).isEmpty():
-                folders += written
+        if rows is None:
+            return self._switch_to(self.version.schema, folders, notes)
+
+        if self.table.fields:
+            rows = rows.to(StructType.fromDDL(self.table.schema))
+        elif folders:
+            rows = rows.to(StructType.fromJson(self.version.schema))
+        schema = rows.schema.toNullable().jsonValue()
+        written = self._write(rows)
+        if audit:
+            audit(self._read_folders(schema, written))
+        # Without months, even a write of no rows leaves a folder.
+        if self.table.month_of or not folders or not self._read_folders(schema, written).isEmpty():
+            folders += written
+        return self._switch_to(schema, folders, notes)
+
+    def _switch_to(self, schema: dict, folders: list[str], notes: dict[str, Any]) -> StoredTable:
         version = Version(self.version.number + 1, schema, folders, {**self.version.notes, **notes})
         if self.exists and (version.folders, version.notes) == (self.version.folders, self.version.notes):
             return self
@@ -209,13 +212,19 @@ class StoredTable:
         self.version = version
         return self
 
-    def compact(self, max_folders: int = 1) -> list[int]:
-        """Rewrite the months that appends have spread over more than ``max_folders`` folders, and return them."""
-        spread = Counter(month_of_folder(folder) for folder in self.version.folders)
-        months = sorted(month for month, folders in spread.items() if folders > max_folders)
-        if months:
-            self.publish(self.read(months), dropping=months, clustered=True)
-        return months
+    def compact_months(self, max_folders: int) -> None:
+        """Rewrite whole the months that are spread over more than ``max_folders`` folders."""
+        self._compact(self.version.folders, max_folders)
+
+    def compact_appends(self, max_folders: int) -> None:
+        """Like :meth:`compact_months`, but leave alone what has been compacted, so that a row is rewritten once."""
+        self._compact([name for name in self.version.folders if _COMPACTED not in name], max_folders)
+
+    def _compact(self, candidates: list[str], max_folders: int) -> None:
+        spread = Counter(map(month_of_folder, candidates))
+        if scattered := [name for name in candidates if spread[month_of_folder(name)] > max_folders]:
+            written = self._write(self._read_folders(self.version.schema, scattered), clustered=True)
+            self._switch_to(self.version.schema, sorted(set(self.version.folders) - set(scattered)) + written, {})
 
     def retired_folders(self, keep_versions: int) -> list[str]:
         """The paths of the data folders that none of the newest ``keep_versions`` versions lists."""
@@ -231,9 +240,9 @@ class StoredTable:
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{month}" for month in self._warehouse.names(f"{self.table.name}/{write}/{MONTH_KEY}=*")]
 
-    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Write ``rows`` to a new folder, and return the folders that a version must list for them."""
-        table, folder = self.table, f"write={uuid.uuid4().hex}"
+        table, folder = self.table, f"write={uuid.uuid4().hex}{_COMPACTED if clustered else ''}"
         writer = _arranged(rows, table, clustered).write
         if table.month_of:
             writer.partitionBy(MONTH_KEY)

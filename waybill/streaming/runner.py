@@ -20,8 +20,8 @@ from waybill.sources.warehouse import Warehouse
 
 # Bounds the work of one batch when a stream starts on a backlog.
 FILES_PER_BATCH = 1000
-# A month that appends have spread over more folders than this is rewritten as one.
-_MOST_FOLDERS_PER_MONTH = 64
+# A month's small appends are rewritten as one when there are more than this many.
+_MOST_APPENDS_PER_MONTH = 64
 
 
 def arriving(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -54,7 +54,7 @@ class Batch:
         """Remove the rows with the keys ``removing``, and add the rows ``adding``."""
         if not self.is_in(table):
             stored = self.warehouse.merge(table, removing, adding, **notes, **{self._marker: self.number})
-            stored.compact(_MOST_FOLDERS_PER_MONTH)
+            stored.compact_appends(_MOST_APPENDS_PER_MONTH)
 
     def replace(self, table: Table, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -65,7 +65,7 @@ class Batch:
         """Add the rows whose keys the table lacks."""
         if not self.is_in(table):
             stored = self.warehouse.append_missing(table, rows, *keys, **{self._marker: self.number})
-            stored.compact(_MOST_FOLDERS_PER_MONTH)
+            stored.compact_appends(_MOST_APPENDS_PER_MONTH)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in the single column of ``keys``. The table must have few rows per key."""
