@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import values
+from tests.compare import duckdb_query, sql_beside, values
 from tests.rows import shipment
 from waybill.cli import main
 from waybill.jobs import JOBS
@@ -43,6 +43,11 @@ def test_every_job_explains_itself(name, capsys):
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_the_documentation_lists_every_job():
+def test_the_documentation_lists_every_job_with_the_columns_of_its_sql(tables):
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(JOBS)
+    documented = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", listing, re.MULTILINE))
+    assert list(documented) == list(JOBS)
+    source = tables()
+    for name, job in JOBS.items():
+        if sql_beside(job).exists():
+            assert documented[name].split(", ") == duckdb_query(source, sql_beside(job).read_text()).column_names

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.bits import distinct_remainders
 from waybill.functions.exact import money_sum
 from waybill.operators.joins import join_sparse
+from waybill.operators.repeats import groups_that_may_repeat
 from waybill.operators.sizing import NO_HOT_KEYS, reusable
 from waybill.quality.checks import repeated_numbers
 from waybill.rollup.incremental import merge_shipments, refresh_if_stored
@@ -21,18 +21,12 @@ from waybill.sources.warehouse import Warehouse
 _EVENT = ["kept_shipment_id", "scanned_at", "facility_key", "scan_type", "scan_sequence"]
 
 
-def _may_repeat_a_scan(scans: DataFrame) -> DataFrame:
-    """The ids of all parcels that have a sequence number twice, and of a few with very long journeys."""
-    surplus = F.count("*") - distinct_remainders(F.col("scan_sequence"))
-    return scans.groupBy("shipment_id").agg(surplus.alias("surplus")).where(F.col("surplus") > 0).drop("surplus")
-
-
 def _suspect_shipments(shipments: DataFrame, scans: DataFrame) -> DataFrame:
     """The shipments that share their number or may repeat a scan. ``kept_shipment_id`` is the number's lowest id."""
     numbers, repeating = run_together(
         shipments.sparkSession,
         lambda: reusable(repeated_numbers(shipments).select("tracking_number", "first_shipment_id")),
-        lambda: reusable(_may_repeat_a_scan(scans)),
+        lambda: reusable(groups_that_may_repeat(scans, "shipment_id", "scan_sequence")),
     )
     narrow = shipments.select("shipment_id", "tracking_number", "date_key", "shipping_cost")
     return (

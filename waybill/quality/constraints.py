@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from waybill.functions.exact import or_zero
 from waybill.functions.logic import all_of
 from waybill.functions.times import utc_day
-from waybill.operators.joins import mark_matched
+from waybill.operators.joins import join_sparse, mark_matched
+from waybill.operators.repeats import groups_that_may_repeat
+from waybill.operators.sizing import is_small
 from waybill.operators.stacking import stack
 from waybill.quality.rules import (
     UNIQUE_KEYS,
@@ -22,6 +25,7 @@ from waybill.quality.rules import (
     scan_rules,
     shipment_rules,
 )
+from waybill.session import materialize, run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months, shipment_months
 from waybill.sources.tables import DIMENSION_OF, FACTS, LANDED_SHIPMENTS, SCANS, SHIPMENTS, Table, foreign_keys
 from waybill.sources.warehouse import Warehouse
@@ -83,21 +87,36 @@ def reference_violations(spark: SparkSession, source: str) -> DataFrame:
     return stack(of_fact(fact) for fact in FACTS)
 
 
+def _rows_that_may_repeat(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``rows`` that holds every repeat of ``keys``. Bitmaps rule out most rows of a fact's numbered keys."""
+    match keys:
+        case ["shipment_id", "scan_sequence" as number]:
+            neighbours = F.col("shipment_id")
+        case ["shipment_id" | "scan_id" as number, _]:
+            neighbours = F.shiftright(number, 6)
+        case _:
+            return rows
+    grouped = rows.select(*keys, or_zero(neighbours).alias("neighbours"))
+    suspects = materialize(groups_that_may_repeat(grouped, "neighbours", number))
+    return join_sparse(grouped, suspects, "neighbours", "left_semi")
+
+
 def key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Check the grain of every table: for each primary and business key, the repeated values and surplus rows."""
     warehouse = Warehouse(spark, source)
 
     def of_key(table: Table, keys: list[str]) -> DataFrame:
-        copies = warehouse.read(table).groupBy(*keys).agg(F.count("*").alias("copies"))
-        return copies.agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(",".join(keys)).alias("key_columns"),
-            or_zero(F.sum("copies")).alias("row_count"),
-            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
-            or_zero(F.sum(F.col("copies") - 1)).alias("surplus_rows"),
+        rows = warehouse.read(table)
+        copies = (rows if is_small(rows) else _rows_that_may_repeat(rows, keys)).groupBy(*keys).count()
+        repeats = copies.agg(
+            F.count_if(F.col("count") > 1).alias("repeated_keys"),
+            or_zero(F.sum(F.col("count") - 1)).alias("surplus_rows"),
         )
+        labels = (F.lit(table.name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"))
+        return repeats.select(*labels, rows.agg(F.count("*")).scalar().alias("row_count"), "*")
 
-    return stack(of_key(table, keys) for table, unique_keys in UNIQUE_KEYS.items() for keys in unique_keys)
+    checks = (partial(of_key, table, keys) for table, unique_keys in UNIQUE_KEYS.items() for keys in unique_keys)
+    return stack(run_together(spark, *checks))
 
 
 def rule_scorecard(spark: SparkSession, source: str) -> DataFrame:
