@@ -15,6 +15,7 @@ from tests.faults import stopped_before_publishing
 from tests.rows import at, scan, shipment, write_rows
 from waybill.functions.times import Period
 from waybill.lookups.facts import read_scan_range
+from waybill.operators.sizing import SMALL_INPUT_SETTING
 from waybill.plans.housekeeping import compact_facts, partition_health, retired_folders
 from waybill.reports.ad_hoc import run_sql
 from waybill.reports.carriers import sla_breach_counts
@@ -75,6 +76,21 @@ def test_a_merge_rewrites_only_the_months_that_lose_rows(warehouse):
     assert 202502 not in after.months and after.read().count() == 12
 
 
+@pytest.mark.parametrize(("in_time_order", "files"), [(True, 24), (False, 12)])
+def test_an_import_is_shuffled_only_if_its_tasks_would_scatter_the_months(
+    spark, tables, target, configure, in_time_order, files
+):
+    source = tables()
+    for part in range(24):
+        months = [part // 2 + 1] * 12 if in_time_order else range(1, 13)
+        scans = [scan(part * 12 + row, 1, 1, f"2025-{month:02d}-15") for row, month in enumerate(months)]
+        write_rows(Path(source, f"{SCANS.name}.parquet", f"part-{part}.parquet"), SCANS, scans)
+    configure({SMALL_INPUT_SETTING: 0, "spark.sql.files.minPartitionNum": 48})
+    stored = Warehouse.arranged(spark, source, target, SCANS).read(SCANS)
+    assert len(stored.inputFiles()) == files
+    assert values(stored) == values(Warehouse(spark, source).read(SCANS))
+
+
 def test_appending_missing_rows_twice_adds_them_once(spark, target):
     warehouse, numbers = Warehouse(spark, target), Table("numbers")
     for start, end in ((0, 5), (3, 8), (3, 8)):

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from waybill.functions.exact import money_sum, or_zero
 from waybill.functions.times import month_key, utc_day
 from waybill.operators.joins import join_lookup, join_sparse, mark_matched
-from waybill.operators.sizing import NO_HOT_KEYS
+from waybill.operators.sizing import NO_HOT_KEYS, is_small
 from waybill.quality.constraints import with_reference_rules
 from waybill.quality.rules import DataQualityError, Rules, is_complete, reasons, scan_rules, shipment_rules
+from waybill.sources.layout import MONTH_KEY, is_gathered, month_of_row
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months, shipment_months
-from waybill.sources.stored import MONTH_KEY, StoredTable, month_of_row
+from waybill.sources.stored import StoredTable
 from waybill.sources.tables import DIMENSIONS, FACILITIES, SCANS, SHIPMENTS, Table
-from waybill.sources.warehouse import Warehouse
+from waybill.sources.warehouse import BUILT_FROM, Warehouse
 
 
 def _invalid_rows(rows: DataFrame, months: DeclaredMonths, own_rules: Rules, dimensions: Warehouse) -> DataFrame:
@@ -38,6 +39,9 @@ def _load(
     rows = warehouse.source.read(fact)
     if strict and (offender := find_invalid(rows).first()):
         raise DataQualityError(f"{fact.name} was not loaded: row {offender[fact.row_id]} breaks {offender.reasons}.")
+    stored = warehouse.stored(fact)
+    if stored.note(BUILT_FROM) == stamp:
+        return stored
     # Without rebalancing, every task that reads the fact would write a tiny file.
     refused = warehouse.build(fact.quarantine, stamp, lambda: find_invalid(rows).hint("rebalance")).read()
 
@@ -45,7 +49,7 @@ def _load(
     identity = {"_id": or_zero(fact.row_id), "_content": F.xxhash64(*fact.columns)}
     refused_rows = refused.withColumns(identity).select(*identity)
     valid = join_sparse(rows.withColumns(identity), refused_rows, list(identity), "left_anti", NO_HOT_KEYS)
-    return warehouse.build(fact, stamp, lambda: valid)
+    return stored.replace(valid, gathered=is_small(refused) and is_gathered(fact, rows), **{BUILT_FROM: stamp})
 
 
 def load_shipments(warehouse: Warehouse, months: DeclaredMonths, strict: bool = False) -> StoredTable:

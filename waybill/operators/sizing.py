@@ -50,6 +50,12 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _limit(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+def fills_the_cluster(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` give every core more than a small input to read."""
+    spark = rows.sparkSession
+    return source_bytes(rows) > spark.sparkContext.defaultParallelism * _limit(spark, SMALL_INPUT_SETTING)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read several times: stored if the inputs are large, else recomputed."""
     return rows if is_small(rows) else materialize(rows)

@@ -9,7 +9,7 @@ from waybill.functions.times import Period, month_start, parse_instant
 from waybill.operators.stacking import stack
 from waybill.rollup.incremental import refresh_touched_days
 from waybill.session import small_table
-from waybill.sources.stored import MONTH_KEY, month_of_row
+from waybill.sources.layout import MONTH_KEY, month_of_row
 from waybill.sources.tables import FACTS, SCANS, Table
 from waybill.sources.warehouse import Warehouse
 

@@ -21,7 +21,8 @@ from waybill.rollup.throughput import (
     describe_totals,
     refresh,
 )
-from waybill.sources.stored import StoredTable, month_of_row
+from waybill.sources.layout import month_of_row
+from waybill.sources.stored import StoredTable
 from waybill.sources.tables import SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Period, month_key, parse_instant
-from waybill.sources.stored import MONTH_KEY
+from waybill.sources.layout import MONTH_KEY
 from waybill.sources.tables import SCANS, SHIPMENTS, Table
 
 FIRST_MONTH = "2023-01-01"

@@ -22,20 +22,17 @@ from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from waybill.functions.times import Period, month_key, utc_day, utc_midnight
-from waybill.operators.sizing import is_small
+from waybill.functions.times import Period
 from waybill.sources.files import Folder
+from waybill.sources.layout import MONTH_KEY, NO_MONTH, cluster, gather, month_of_row, sort_order
 from waybill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-MONTH_KEY = "month_key"
-# Rows without a time are stored under this month.
-_NO_MONTH = 0
 # Ends the name of a write that a compaction made.
 _COMPACTED = "-compacted"
 
@@ -55,38 +52,7 @@ class Version:
 def month_of_folder(folder: str) -> int:
     """The month, as YYYYMM, of one of a version's folders."""
     _, _, month = folder.partition(f"/{MONTH_KEY}=")
-    return int(month) if month else _NO_MONTH
-
-
-def time_of_row(table: Table, rows: DataFrame) -> Column:
-    """The instant by which a monthly table files each of ``rows``. A day counts as its UTC midnight."""
-    is_day = isinstance(rows.schema[table.month_of].dataType, DateType)
-    return utc_midnight(table.month_of) if is_day else F.col(table.month_of)
-
-
-def month_of_row(table: Table, rows: DataFrame) -> Column:
-    """The month, as YYYYMM, in which a monthly table files each of ``rows``."""
-    day = utc_day(time_of_row(table, rows))
-    return F.coalesce(month_key(F.trunc(day, "year") if table.by_year else day), F.lit(_NO_MONTH))
-
-
-def _arranged(rows: DataFrame, table: Table, clustered: bool) -> DataFrame:
-    """``rows`` shared out so that a task writes a few large, sorted files, and not one for every month.
-
-    ``clustered`` gives each file its own range of the sort order, at the price of reading ``rows`` twice.
-    """
-    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.sort_by]
-    if table.month_of:
-        rows, order = rows.withColumn(MONTH_KEY, month_of_row(table, rows)), [MONTH_KEY, *order]
-    if clustered:
-        # The hash lets a range end inside a hot key.
-        rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
-    elif table.month_of and is_small(rows):
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, MONTH_KEY)
-    elif table.month_of:
-        # Unlike repartitioning, rebalancing splits a large month over as many tasks as its size needs.
-        rows = rows.hint("rebalance", MONTH_KEY)
-    return rows.sortWithinPartitions(*order) if order else rows
+    return int(month) if month else NO_MONTH
 
 
 @lru_cache(maxsize=32)
@@ -97,7 +63,7 @@ def _open_folders(spark: SparkSession, path: str, schema: str, folders: tuple[st
     if folders:
         reader.option("basePath", path)
     rows = reader.parquet(*(f"{path}/{name}" for name in folders)).select(*columns.names)
-    return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(_NO_MONTH))
+    return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(NO_MONTH))
 
 
 class StoredTable:
@@ -174,16 +140,22 @@ class StoredTable:
         schema = schema or StructType.fromDDL(self.table.schema).jsonValue()
         return _open_folders(self.spark, self.path, json.dumps(schema), tuple(folders))
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> StoredTable:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, gathered: bool = False, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
-        return self.publish(rows, dropping=self.months, audit=audit, **notes)
+        return self.publish(rows, dropping=self.months, audit=audit, gathered=gathered, **notes)
 
     def publish(
-        self, rows: DataFrame | None = None, dropping: Collection[int] = (), audit: Audit | None = None, **notes: Any
+        self,
+        rows: DataFrame | None = None,
+        dropping: Collection[int] = (),
+        audit: Audit | None = None,
+        gathered: bool = False,
+        **notes: Any,
     ) -> StoredTable:
         """In one step, take the months ``dropping`` out of the table, add ``rows`` and set ``notes``.
 
         ``audit`` sees the rows as they were written. If it raises, or if nothing changes, nothing is published.
+        Rows that are ``gathered`` by month already are written without a shuffle.
         """
         folders = [name for name in self.version.folders if month_of_folder(name) not in dropping]
         if rows is None:
@@ -194,7 +166,7 @@ class StoredTable:
         elif folders:
             rows = rows.to(StructType.fromJson(self.version.schema))
         schema = rows.schema.toNullable().jsonValue()
-        written = self._write(rows)
+        written = self._write(rows if gathered else gather(self.table, rows))
         if audit:
             audit(self._read_folders(schema, written))
         # Without months, even a write of no rows leaves a folder.
@@ -223,7 +195,7 @@ class StoredTable:
     def _compact(self, candidates: list[str], max_folders: int) -> None:
         spread = Counter(map(month_of_folder, candidates))
         if scattered := [name for name in candidates if spread[month_of_folder(name)] > max_folders]:
-            written = self._write(self._read_folders(self.version.schema, scattered), clustered=True)
+            written = self._write(cluster(self.table, self._read_folders(self.version.schema, scattered)), _COMPACTED)
             self._switch_to(self.version.schema, sorted(set(self.version.folders) - set(scattered)) + written, {})
 
     def retired_folders(self, keep_versions: int) -> list[str]:
@@ -240,12 +212,15 @@ class StoredTable:
     def _month_folders(self, write: str) -> list[str]:
         return [f"{write}/{month}" for month in self._warehouse.names(f"{self.table.name}/{write}/{MONTH_KEY}=*")]
 
-    def _write(self, rows: DataFrame, clustered: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, suffix: str = "") -> list[str]:
         """Write ``rows`` to a new folder, and return the folders that a version must list for them."""
-        table, folder = self.table, f"write={uuid.uuid4().hex}{_COMPACTED if clustered else ''}"
-        writer = _arranged(rows, table, clustered).write
+        table, folder = self.table, f"write={uuid.uuid4().hex}{suffix}"
+        order = sort_order(table)
         if table.month_of:
-            writer.partitionBy(MONTH_KEY)
+            filed = rows.withColumn(MONTH_KEY, month_of_row(table, rows))
+            writer = filed.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY)
+        else:
+            writer = (rows.sortWithinPartitions(*order) if order else rows).write
         if table.bloom_on:
             writer.option(f"parquet.bloom.filter.enabled#{table.bloom_on}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)

@@ -14,7 +14,8 @@ from waybill.operators.joins import join_lookup, join_sparse, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS, is_small
 from waybill.session import run_together, scratch_folder
 from waybill.sources.files import Folder
-from waybill.sources.stored import MONTH_KEY, StoredTable, month_of_row, time_of_row
+from waybill.sources.layout import MONTH_KEY, gather, is_gathered, month_of_row, time_of_row
+from waybill.sources.stored import StoredTable
 from waybill.sources.tables import DIMENSION_OF, Table
 
 BUILT_FROM = "built_from"
@@ -120,7 +121,18 @@ class Warehouse:
 
     def _adopt(self, table: Table) -> StoredTable:
         stored = self.stored(table)
-        return stored if stored.exists else stored.replace(self.read(table))
+        return stored if stored.exists else self._import(stored)
+
+    def _import(
+        self, stored: StoredTable, removing: DataFrame | None = None, adding: DataFrame | None = None, **notes: Any
+    ) -> StoredTable:
+        """Store a table for the first time: the rows that :meth:`read` finds, with a merge applied on the way."""
+        table = stored.table
+        rows = self.read(table)
+        gathered = (removing is None or is_small(removing)) and is_gathered(table, rows)
+        if gathered and adding is not None:
+            adding = gather(table, adding)
+        return stored.publish(_merged(rows, removing, adding), gathered=gathered, **notes)
 
     def merge(
         self, table: Table, removing: DataFrame | None = None, adding: DataFrame | None = None, **notes: Any
@@ -131,17 +143,11 @@ class Warehouse:
         that is not stored here yet starts from what :meth:`read` finds, or else from nothing.
         """
         stored = self.stored(table)
-        months, kept = [], None
-        if not stored.exists:
-            kept = self.read(table) if self.has(table) else None
-        elif removing is not None:
-            months = _months_holding(stored, removing)
-            kept = stored.read(months) if months else None
-        if kept is None:
-            return stored.publish(adding, **notes) if adding is not None or notes else stored
-        if removing is not None:
-            kept = join_sparse(kept, removing, removing.columns, "left_anti").select(*kept.columns)
-        return stored.publish(kept if adding is None else kept.unionByName(adding), dropping=months, **notes)
+        if not stored.exists and self.has(table):
+            return self._import(stored, removing, adding, **notes)
+        if stored.exists and removing is not None and (months := _months_holding(stored, removing)):
+            return stored.publish(_merged(stored.read(months), removing, adding), dropping=months, **notes)
+        return stored.publish(adding, **notes) if adding is not None or notes else stored
 
     def append_missing(self, table: Table, rows: DataFrame, *keys: str, **notes: Any) -> StoredTable:
         """Add those ``rows`` whose ``keys`` the stored table lacks, so that repeating the call adds nothing.
@@ -157,6 +163,12 @@ class Warehouse:
         return stored.publish(rows, **notes)
 
 
+def _merged(rows: DataFrame, removing: DataFrame | None, adding: DataFrame | None) -> DataFrame:
+    if removing is not None:
+        rows = join_sparse(rows, removing, removing.columns, "left_anti").select(*rows.columns)
+    return rows if adding is None else rows.unionByName(adding)
+
+
 def _distinct_months(rows: DataFrame, month: Column) -> list[int]:
     return [value for (value,) in rows.select(month).distinct().collect()]
 
