@@ -65,7 +65,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the application's own process, and so see its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -81,9 +82,14 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the cluster's shared checkpoint folder."""
+    return f"{_scratch_root(spark)}/waybill-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing has used yet, in this application's part of the cluster's shared checkpoint folder."""
-    folder = f"{_scratch_root(spark)}/waybill-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A path in the application's folder that nothing has used yet."""
+    folder = f"{application_folder(spark)}/{uuid.uuid4().hex}"
     if (in_scope := _scoped_folders.get()) is not None:
         in_scope.append(folder)
     return folder

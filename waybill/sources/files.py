@@ -18,6 +18,11 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme, as a task on any machine needs it."""
+        return self._system.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._locate(name))
@@ -33,20 +38,28 @@ class Folder:
         modified = self._system.getFileStatus(location).getModificationTime()
         return f"{self.path}/{name}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def create_text(self, name: str, text: str) -> None:
+        """Like :meth:`create_bytes`, for UTF-8 text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft, final = self._locate(f"{name}.{uuid.uuid4().hex}.draft"), self._locate(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
