@@ -60,14 +60,28 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
     Findings grow with the corpus, so they are shuffled. They are the hashed side, so that no text is sorted.
     """
-    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return docs.join(packed, [value == F.col(name)[field] for field, value in zip(KEY, document_key())], "left")
+    return _join_by_key(docs, findings.hint("shuffle_hash"), name, "left")
+
+
+def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``KEY`` is among ``keys``."""
+    return _join_by_key(docs, keys.select(*KEY), unused_name(docs), "left_semi")
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``KEY`` is not among ``keys``."""
+    return _join_by_key(docs, keys.select(*KEY), unused_name(docs), "left_anti")
+
+
+def _join_by_key(docs: DataFrame, other: DataFrame, name: str, how: str) -> DataFrame:
+    same_key = [value == F.col(name)[field] for field, value in zip(KEY, document_key())]
+    return docs.join(other.select(F.struct("*").alias(name)), same_key, how)
 
 
 def part_count(rows: DataFrame, bytes_per_part: int) -> int:
-    """Into how many parts to cut ``rows``, by the size of their files. If that is unknown, the shuffle width."""
+    """Into how many parts to cut ``rows``, by the size of their files if known. At least the shuffle width."""
     size = source_bytes(rows)
-    return shuffle_width(rows.sparkSession) if size >= _UNKNOWN_SIZE else max(1, math.ceil(size / bytes_per_part))
+    return max(shuffle_width(rows.sparkSession), math.ceil(size / bytes_per_part) if size < _UNKNOWN_SIZE else 1)
 
 
 def finish_step(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Removing what a corpus repeats: passages, runs of lines, similar documents and benchmark questions."""
+"""Removing what a corpus repeats: passages, runs of lines and benchmark questions."""

@@ -11,15 +11,20 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.archives.warc import read_warc, write_warc
 from waybill.llm.arrays import from_lists, offsets_of
-from waybill.llm.corpus import read_table, with_fields
+from waybill.llm.corpus import read_table, text_or_empty, with_fields
+from waybill.llm.dedup.decontamination import flag_contaminated
 from waybill.llm.dedup.lines import remove_repeated_lines
+from waybill.llm.dedup.substrings import remove_repeated_passages
+from waybill.llm.pii.redaction import redact_personal_data
+from waybill.llm.pii.spans import BASE_KINDS
 from waybill.llm.quality.classifier import fit_quality_model, is_held_out, score_quality
 from waybill.llm.search.top_k import top_k_inner_products
+from waybill.llm.similarity.jaccard import JaccardJoin
 from waybill.llm.tasks import map_column
 from waybill.llm.tokens.byte_bpe import batch_decoder, encode
 from waybill.llm.tokens.token_files import read_token_files, write_token_files
@@ -43,6 +48,32 @@ def _ids_crc32(token_ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids) for ids in _as_uint32(token_ids)])
 
 
+def _listing(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's words, how many lie in a repeated passage of 35, and the SHA-256 of the rest, singly spaced."""
+    spaced = F.trim(F.regexp_replace(text_or_empty(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cut = remove_repeated_passages(_texts(spark, source))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the well-formed ones."""
+    base = F.filter("spans", lambda span: span.probability.isNull())
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return redact_personal_data(_texts(spark, source)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_listing(base), 256).alias("base_sha256"),
+        _listing(F.col("spans")).alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier, and how many lines it lost."""
     return remove_repeated_lines(_texts(spark, source)).select("doc_id", "n_lines", "n_removed", "text")
@@ -85,6 +116,17 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return top_k_inner_products(embeddings.where(F.col("vec_id") % 100 == 0), embeddings)
 
 
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, as they stand or with new parameters, and which."""
+    return flag_contaminated(_texts(spark, source), read_table(spark, source, "benchmark")).drop("text")
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component under a Jaccard similarity of 0.8 or more."""
+    components = JaccardJoin(_texts(spark, source)).components()
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality score and verdict, from a model that has not seen the labels of the held-out third."""
     docs = _texts(spark, source)

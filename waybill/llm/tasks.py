@@ -49,7 +49,9 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def _pieces(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or lists into stretches whose lengths add up to about ``_PIECE_LENGTH``."""
+    """Cut texts, lists or structs with a ``text`` into stretches whose lengths add up to about ``_PIECE_LENGTH``."""
+    if pa.types.is_struct(values.type):
+        values = values.field("text")
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     piece = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // _PIECE_LENGTH
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
@@ -62,7 +64,7 @@ def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def map_column(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
-    """A column of the type ``result``, computed from pieces of a column of texts or lists."""
+    """A column of the type ``result``, computed from pieces of a column of texts, lists or structs."""
     prepare_workers(spark)
 
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

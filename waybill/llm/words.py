@@ -56,7 +56,14 @@ class Words:
         return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spelled], np.uint64)[indices]
 
 
-def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def word_starts(text: bytes) -> np.ndarray:
+    """The offset of each word's first byte."""
+    values = np.frombuffer(text, np.uint8)
+    in_word = (values != 0x20) & ((values < 0x09) | (values > 0x0D))
+    return np.flatnonzero(in_word & np.diff(in_word, prepend=False))
+
+
+def _combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of hashes."""
     mixed = first * _MULTIPLIERS[0] + second
     mixed ^= mixed >> np.uint64(31)
@@ -73,6 +80,6 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = combine(hashes, np.roll(hashes, -step))
+        hashes = _combine(hashes, np.roll(hashes, -step))
         covered += step
     return hashes
