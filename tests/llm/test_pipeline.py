@@ -33,7 +33,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_p
         (tmp_path / name).symlink_to(data_dir / "sf0.01" / name)
 
     result = run(spark, str(tmp_path))
-    assert result.where("NOT decoded").count() == 0
+    assert result.where("NOT lossless").count() == 0
     rows = decode(result).drop("token_ids").collect()
     assert {row.doc_id: row.decoded.decode() for row in rows if row.doc_id < 0} == kept
     assert all(row.n_chars == len(row.decoded.decode()) for row in rows)

@@ -5,9 +5,7 @@ These reports are small enough to compare between runs, clusters and versions of
 
 from __future__ import annotations
 
-import hashlib
 import zlib
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.archives.warc import read_warc, write_warc
 from waybill.llm.arrays import from_lists, offsets_of
-from waybill.llm.corpus import read_table, text_or_empty, with_fields
+from waybill.llm.corpus import read_table, text_or_empty
 from waybill.llm.dedup.decontamination import flag_contaminated
 from waybill.llm.dedup.lines import remove_repeated_lines
 from waybill.llm.dedup.substrings import remove_repeated_passages
@@ -26,7 +24,7 @@ from waybill.llm.quality.classifier import fit_quality_model, is_held_out, score
 from waybill.llm.search.top_k import top_k_inner_products
 from waybill.llm.similarity.jaccard import JaccardJoin
 from waybill.llm.tasks import map_column
-from waybill.llm.tokens.byte_bpe import batch_decoder, encode
+from waybill.llm.tokens.byte_bpe import round_trip
 from waybill.llm.tokens.token_files import read_token_files, write_token_files
 from waybill.session import scratch_folder
 
@@ -40,10 +38,6 @@ def _as_uint32(token_ids: pa.Array) -> list[np.ndarray]:
     return np.split(ids.astype("<u4"), offsets_of(lengths)[1:-1])
 
 
-def _sha256(contents: Iterable) -> pa.Array:
-    return pa.array([hashlib.sha256(content).hexdigest() for content in contents])
-
-
 def _ids_crc32(token_ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids) for ids in _as_uint32(token_ids)])
 
@@ -81,14 +75,8 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode each document: its number of tokens, and the SHA-256 of its ids and of the decoded bytes."""
-    decode_ids = batch_decoder(spark)
-
-    def decode_and_digest(token_ids: pa.Array) -> pa.Array:
-        digests = _sha256(_as_uint32(token_ids)), _sha256(decode_ids(token_ids).to_pylist())
-        return pa.StructArray.from_arrays(digests, ["ids_sha256", "decoded_sha256"])
-
-    digests = map_column(spark, decode_and_digest, F.col("token_ids"), "ids_sha256 string, decoded_sha256 string")
-    return with_fields(encode(_texts(spark, source)), digests).drop("text", "token_ids")
+    decoded_sha256 = F.sha2("decoded", 256).alias("decoded_sha256")
+    return round_trip(_texts(spark, source)).select("doc_id", "n_tokens", "ids_sha256", decoded_sha256)
 
 
 def warc_round_trip(spark: SparkSession, source: str) -> DataFrame:

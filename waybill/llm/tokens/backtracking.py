@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import math
-import struct
+from array import array
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,7 +21,7 @@ from waybill.llm.arrays import offsets_of, to_lists, to_strings
 from waybill.llm.tokens.memo import Memo
 
 _REMEMBERED_CHARACTERS = 2_500_000
-_REMEMBERED_PAIRS = 200_000
+_REMEMBERED_PAIRS = 300_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -36,11 +37,13 @@ class BacktrackingEncoder:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._most_letters = max(map(len, self._ranks))
+        # Each state of the automaton holds the longest token on the way to it.
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
+        for state in sorted({token[:end] for token in self._ranks for end in range(1, len(token) + 1)}):
+            self._automaton.add_word(state, state if state in self._ranks else self._automaton.get(state[:-1]))
         self._split = regex.compile(pattern).findall
+        self._merges = Memo(self._merges_of, sum(map(len, self._ranks)))
         self._compatible = Memo(self._stay_apart, 2 * _REMEMBERED_PAIRS)
         self._packed_ids = Memo(self._encode_piece, _REMEMBERED_CHARACTERS)
 
@@ -48,35 +51,57 @@ class BacktrackingEncoder:
         """The ids of each text."""
         ids_of = self._packed_ids.__getitem__
         packed = [b"".join(map(ids_of, self._split(text, concurrent=False))) for text in to_strings(texts)]
-        return to_lists(np.frombuffer(b"".join(packed), "<i4"), offsets_of([len(ids) // 4 for ids in packed]))
+        return to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         tokens = [letters] if letters in self._ranks else self._backtrack(letters)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
+        return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
     def _backtrack(self, letters: str) -> list[str]:
-        # Matches arrive in the order of their ends, so the longest at each offset is the last in its list.
-        untried: list[list[str]] = [[] for _ in letters]
-        for last, token in self._automaton.iter(letters):
-            untried[last + 1 - len(token)].append(token)
-
+        depth_reached, longest_token, compatible = self._automaton.longest_prefix, self._automaton.get, self._compatible
         tokens, offset = [""], 0
-        while offset < len(letters):
-            if not untried[offset]:
-                offset -= len(tokens.pop())
-            elif self._compatible[tokens[-1], token := untried[offset].pop()]:
-                tokens.append(token)
-                offset += len(token)
+        while ahead := letters[offset : offset + self._most_letters]:
+            token = longest_token(ahead[: depth_reached(ahead)])
+            while not compatible[tokens[-1], token]:
+                while len(token) == 1:
+                    token = tokens.pop()
+                    offset -= len(token)
+                token = longest_token(token[:-1])
+            tokens.append(token)
+            offset += len(token)
         return tokens[1:]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank gives just these two. The first is empty at the start."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
-            if (lowest := min(ranks)) == math.inf:
-                break
+    def _merges_of(self, token: str) -> list[tuple[float, str, str]]:
+        """How a token's bytes merge on their own: each merge's rank, with the first and the last part before it.
+
+        The final state follows with an infinite rank.
+        """
+        parts, merges = list(token), []
+        while True:
+            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            merges.append((lowest := min(ranks, default=math.inf), parts[0], parts[-1]))
+            if lowest == math.inf:
+                return merges
             place = ranks.index(lowest)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == [token for token in pair if token]
+
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the bytes of two tokens by rank gives just these two. The first is empty at the start."""
+        left, right = pair
+        right_merges = self._merges[right]
+        if right_merges[-1][1] != right or not left:
+            return right_merges[-1][1] == right
+        # Both tokens' merges are replayed in the order of rank, leftmost first, until one across the border comes first.
+        left_merges, done_left, done_right = self._merges[left], 0, 0
+        while True:
+            (left_rank, _, before), (right_rank, after, _) = left_merges[done_left], right_merges[done_right]
+            across = self._ranks.get(before + after, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == math.inf:
+                return True
+            if left_rank <= right_rank:
+                done_left += 1
+            else:
+                done_right += 1

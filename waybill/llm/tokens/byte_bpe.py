@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import offsets_of, to_lists
-from waybill.llm.corpus import text_or_empty
+from waybill.llm.corpus import text_or_empty, with_fields
 from waybill.llm.tasks import map_column
 from waybill.llm.tokens.backtracking import BacktrackingEncoder, parse_ranks
 from waybill.llm.tokens.vocabularies import share_vocabulary, vocabulary_path
@@ -54,19 +55,36 @@ def decode(rows: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     It is null where the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    spark, token_ids = rows.sparkSession, F.col("token_ids").cast("array<int>")
-    return rows.withColumn("decoded", map_column(spark, batch_decoder(spark, ranks_path), token_ids, "binary"))
+    ranks = share_vocabulary(rows.sparkSession, ranks_path or vocabulary_path(DEFAULT_RANKS))
 
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return _decode(ranks.value, lists)
 
-def batch_decoder(spark: SparkSession, ranks_path: str | None = None) -> Callable[[pa.Array], pa.Array]:
-    """What :func:`decode` applies to each batch, for tasks that go on to work with the bytes in Python."""
-    ranks = share_vocabulary(spark, ranks_path or vocabulary_path(DEFAULT_RANKS))
+    token_ids = F.col("token_ids").cast("array<int>")
+    return rows.withColumn("decoded", map_column(rows.sparkSession, decode_ids, token_ids, "binary"))
+
+
+def round_trip(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python process per task, for checking what is encoded.
+
+    Also adds ``ids_sha256``, the digest of the ids as little-endian 32-bit integers.
+    """
+    ranks = share_vocabulary(docs.sparkSession, ranks_path or vocabulary_path(DEFAULT_RANKS))
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        lists = _encoder(ranks.value, pattern).encode(texts)
+        each = np.split(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:-1])
+        digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in each])
+        columns = [lists, lists.value_lengths().cast(pa.int64()), digests, _decode(ranks.value, lists)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "ids_sha256", "decoded"])
+
+    result = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded binary"
+    return with_fields(docs, map_column(docs.sparkSession, encode_and_decode, text_or_empty(), result))
 
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        spellings, ids = _spellings(ranks.value), lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        spelled = to_lists(spellings.take(pc.if_else(known, ids, None)), offsets_of(lengths))
-        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
 
-    return decode_ids
+def _decode(rank_file: bytes, lists: pa.Array) -> pa.Array:
+    spellings, ids = _spellings(rank_file), lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    spelled = to_lists(spellings.take(pc.if_else(known, ids, None)), offsets_of(lengths))
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)

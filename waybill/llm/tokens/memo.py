@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Sized
+
+_TURNOVER = 16
 
 
 class Memo(dict):
-    """A dictionary that computes what it lacks, and starts afresh once its keys are ``capacity`` long in total.
+    """A dictionary that computes what it lacks, and keeps results until its keys are ``capacity`` long in total.
 
-    A hit is a plain lookup, which is several times faster than a call through ``functools.lru_cache``.
+    Common keys are met early, so a full memo takes no more. It starts afresh only after many times its capacity has
+    missed, in case the texts have changed. A hit is a plain lookup, several times faster than ``functools.lru_cache``.
     """
 
     def __init__(self, compute: Callable, capacity: int) -> None:
         super().__init__()
-        self._compute, self._capacity, self._held = compute, capacity, 0
+        self._compute, self._capacity, self._offered = compute, capacity, 0
 
-    def __missing__(self, key: Hashable):
-        if self._held > self._capacity:
+    def __missing__(self, key: Sized):
+        value = self._compute(key)
+        self._offered += len(key)
+        if self._offered <= self._capacity:
+            self[key] = value
+        elif self._offered > _TURNOVER * self._capacity:
             self.clear()
-            self._held = 0
-        self._held += len(key)
-        value = self[key] = self._compute(key)
+            self._offered = 0
         return value
