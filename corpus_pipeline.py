@@ -19,7 +19,7 @@ from waybill.llm.dedup.decontamination import drop_contaminated
 from waybill.llm.dedup.lines import remove_repeated_lines
 from waybill.llm.quality.classifier import drop_low_quality, fit_quality_model, is_held_out
 from waybill.llm.similarity.jaccard import drop_near_duplicates
-from waybill.llm.tokens.byte_bpe import decode, encode
+from waybill.llm.tokens.byte_bpe import round_trip
 from waybill.session import build_session, scratch_scope
 
 
@@ -54,12 +54,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``decoded``, which tells whether the ids give the text back.
+    """Replace ``text`` by ``token_ids``, their number and digest, and whether decoding them is ``lossless``.
 
     Every row stays. A null or empty text has no tokens.
     """
     restored = F.col("decoded") == text_or_empty().cast("binary")
-    return decode(encode(docs)).withColumn("decoded", restored).drop("text")
+    return round_trip(docs).withColumn("lossless", restored).drop("text", "decoded")
 
 
 STAGES = [
