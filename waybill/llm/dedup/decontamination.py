@@ -43,7 +43,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words
     pair = (*KEY, "item_id", "item_hash", "item_length")
     bindings = F.transform("slots", lambda slot: slot.withField("ours", _slot_value(slot.kind, slot.offset)))
     alignments = hits.groupBy(*pair, "is_template", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.collect_set("item_start").alias("starts"),
+        F.collect_set(F.when(F.col("is_evidence"), F.col("item_start"))).alias("starts"),
         F.flatten(F.collect_set(bindings)).alias("bindings"),
     )
 
@@ -105,7 +105,10 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The benchmark's windows with their ``slots``. One that is mostly placeholders would match any list of names."""
+    """The benchmark's windows with their ``slots``.
+
+    A window that is mostly placeholders would match any list of names. It is no evidence, but its slots are checked.
+    """
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     placeholders = F.size(F.filter("tokens", lambda token: token.isin(*PLACEHOLDERS)))
 
@@ -115,9 +118,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     return (
         _windows(items.withColumn("item_hash", F.xxhash64("text")), window)
-        .where(2 * placeholders <= F.size("tokens"))
+        .where(placeholders < F.size("tokens"))
+        .withColumn("is_evidence", 2 * placeholders <= F.size("tokens"))
         .withColumn("slots", F.array_compact(F.transform("tokens", slot)))
-        .select("fingerprint", "item_id", "item_hash", "length", "start", "slots")
+        .select("fingerprint", "item_id", "item_hash", "length", "start", "slots", "is_evidence")
         .withColumnsRenamed({"length": "item_length", "start": "item_start"})
     )
 
