@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point, or taking its intermediate data away, as a lost machine would."""
+"""Watching what a job does, stopping it at a chosen point, or taking its intermediate data away."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from threading import Event
 
@@ -54,6 +55,25 @@ def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
         saboteur.result()
 
 
+@dataclass
+class Work:
+    """What Spark did during a block."""
+
+    rows_read: int = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """Count the rows that the block's stages read from files. The count is there once the block has ended."""
+    context, work = spark._jsc.sc(), Work()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            work.rows_read += context.statusStore().lastStageAttempt(stage).inputRecords()
+
+
 def published_versions(folder: str) -> dict[str, int]:
     """How many versions each table of a warehouse has."""
     return {path.parent.name: len(list(path.glob("*.json"))) for path in Path(folder).glob("*/_versions")}

@@ -219,6 +219,14 @@ def test_nothing_but_white_space_may_follow_a_payloads_object(spark, tables):
     assert values(parse_scan_messages(spark, source).where("well_formed"), "message_id") == [(0,)]
 
 
+def test_other_members_of_a_device_and_a_device_of_another_type_do_no_harm(spark, tables):
+    # These devices are made up for the test.
+    devices = ['{"firmware": 1, "unit": "U", "firmware": 2}', '"U"', '[{"unit": "U"}]', "7", '""', '{"unit": ["U"]}']
+    landed = [message(number, f'{{"device": {device}, {payload()[1:]}') for number, device in enumerate(devices)]
+    parsed = values(parse_scan_messages(spark, tables(landed_scans=landed)), "message_id", "well_formed", "device_unit")
+    assert parsed == [(number, True, None if number else "U") for number in range(len(devices))]
+
+
 def test_scans_are_appended_once_even_after_a_stop(spark, tables, target, warehouse):
     landed = [
         message(1, payload(scan_sequence=1)),

@@ -10,12 +10,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_query, listed
+from tests.compare import assert_same_rows, duckdb_query, listed, values
 from tests.messy import MessyData
 from tests.rows import facility, journey, shipment, write_tables
 from waybill.network.moves import facility_rank, fastest_routes, network_components
 from waybill.network.odds import delivery_odds_by_state
-from waybill.operators.graphs import solve_flow
+from waybill.operators.flows import solve_flow
+from waybill.session import small_table
 
 
 def _long_chain() -> dict[str, list[dict]]:
@@ -125,9 +126,14 @@ def test_delivery_odds_equal_value_iteration(spark, source):
     assert_same_rows(listed(delivery_odds_by_state(spark, source)), expected)
 
 
-def test_a_system_too_large_to_solve_directly_converges_to_the_same_flows(spark):
-    nodes = [("a", 1, 0), ("b", 1, 2), ("c", 1, 0), ("alone", 5, 0)]
-    inflows = spark.createDataFrame(nodes, "node string, x int, y int")
-    links = [("a", "b", 0.2), ("b", "a", 0.1), ("b", "c", 0.9), ("c", "c", 0.1)]
-    edges = spark.createDataFrame(links, "source string, target string, weight double")
-    assert_same_rows(listed(solve_flow(inflows, edges, direct_limit=3)), listed(solve_flow(inflows, edges)))
+def test_flows_equal_a_direct_solution_even_if_a_cycle_is_almost_never_left(spark):
+    ring = [(node, (node + 1) % 7, 1 - 1e-6) for node in range(7)]
+    links = [*ring, (7, 8, 0.2), (8, 7, 0.1), (8, 0, 0.9), (9, 9, 0.1), (3, 9, 1e-6)]
+    inflows, system = np.array([[1.0, node % 3] for node in range(11)]), np.identity(11)
+    for source, target, weight in links:
+        system[target, source] -= weight
+    solved = solve_flow(
+        small_table(spark, [(node, *row) for node, row in enumerate(inflows)], "node int, x double, y double"),
+        small_table(spark, links, "source int, target int, weight double"),
+    )
+    assert np.array(values(solved))[:, 1:] == pytest.approx(np.linalg.solve(system, inflows), rel=1e-7, abs=1e-7)

@@ -18,7 +18,7 @@ from waybill.operators.ordered import SLICE, LastKnown, Next, Previous, RunningS
 from waybill.operators.percentiles import exact_percentiles
 from waybill.operators.picking import latest
 from waybill.operators.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING, hot_keys, is_small, source_bytes
-from waybill.session import materialize
+from waybill.session import materialize, small_table
 
 HOT = 7
 
@@ -31,12 +31,17 @@ def skewed(spark):
     return materialize(spark.range(3000).withColumns({"key": key, "step": F.hash("id") % 4, "sparse": sparse}))
 
 
+def split_keys(rows) -> list[tuple]:
+    marked = hot_keys(rows, "key").with_parts(rows.select("key").distinct(), "key", "parts")
+    return values(marked.where("parts > 1"), "key")
+
+
 def largest_partition(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 def test_small_input_needs_no_search_for_hot_keys(skewed):
-    assert is_small(skewed) and hot_keys(skewed, "key") == []
+    assert is_small(skewed) and not hot_keys(skewed, "key")
 
 
 def test_input_of_unknown_size_is_not_small(spark):
@@ -46,7 +51,12 @@ def test_input_of_unknown_size_is_not_small(spark):
 def test_hot_keys_are_found_from_a_sample(spark, configure):
     configure({SMALL_INPUT_SETTING: 0, HOT_KEY_SETTING: 20_000})
     key = F.when(F.col("id") % 3 == 0, HOT).when(F.col("id") % 4 != 0, F.col("id") % 100)
-    assert hot_keys(spark.range(300_000).withColumn("key", key), "key") == [HOT, None]
+    assert split_keys(spark.range(300_000).withColumn("key", key)) == [(None,), (HOT,)]
+
+
+def test_every_one_of_thousands_of_hot_keys_is_split(spark, as_if_large):
+    key = F.when(F.col("id") < 90_000, F.col("id") % 3000).otherwise(F.col("id"))
+    assert split_keys(spark.range(90_020).withColumn("key", key)) == [(key,) for key in range(3000)]
 
 
 def test_sliced_windows_equal_plain_windows(skewed, as_if_large):
@@ -91,7 +101,7 @@ def test_salted_join_spreads_exact_copies_of_one_row(spark, as_if_large, configu
 @pytest.mark.parametrize("keys", [["key"], ["key", "step"]], ids=["one key", "two keys"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_sparse_join_equals_plain_join_even_if_the_key_types_differ(spark, skewed, as_if_large, how, keys):
-    lookup = spark.createDataFrame([(HOT, 1, "a"), (20, 0, "b"), (None, 1, "c")], "key short, step long, note string")
+    lookup = small_table(spark, [(HOT, 1, "a"), (20, 0, "b"), (None, 1, "c")], "key short, step long, note string")
     joined = join_sparse(skewed, lookup.select(*keys, "note"), keys, how)
     assert values(joined) == values(skewed.join(lookup.select(*keys, "note"), keys, how))
 

@@ -119,7 +119,8 @@ def test_a_profile_counts_nulls_and_neighbouring_negative_and_extreme_values(spa
     ]
 
 
-def test_sizes_count_the_current_data_files_once(spark, tables, target):
+def test_sizes_count_the_current_data_files_once(spark, tables, target, configure):
+    configure({"spark.sql.sources.fileCompressionFactor": 3})
     source = tables(fact_shipment=[shipment(1, "2025-01-01"), shipment(2), shipment(3)])
     Warehouse.arranged(spark, source, target, SHIPMENTS, SCANS).stored(SHIPMENTS).publish(dropping=[202501])
     march = sum(file.stat().st_size for file in Path(target).glob("*/*/month_key=202503/*.parquet"))

@@ -6,13 +6,15 @@ import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of, sql_beside
+from tests.compare import assert_matches_sql, plan_of, sql_beside, values
+from tests.faults import counting_work
 from tests.messy import MessyData
 from tests.rows import write_tables
 from waybill.jobs import JOBS
 from waybill.journeys.steps import JOURNEY_STEPS, store_journey_steps
 from waybill.operators.joins import join_lookup
 from waybill.operators.sizing import SMALL_INPUT_SETTING, source_bytes
+from waybill.quality.audit import run_checks
 from waybill.sources.tables import FACILITIES, SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -44,6 +46,11 @@ def test_a_job_shuffles_no_more_than_it_must(spark, source, name):
     [
         ("customer_totals", "EqualTo(customer_key,17)", ["customer_key", "shipping_cost"]),
         ("sla_breach_counts", "LessThan(shipped_at,", ["shipped_at", "delivered_at", "carrier_key", "service_key"]),
+        (
+            "regional_revenue_from_rollup",
+            "GreaterThanOrEqual(date_key,20250101)",
+            ["date_key", "origin_facility_key", "shipping_cost"],
+        ),
         (
             "regional_revenue_from_fact",
             "LessThanOrEqual(date_key,20251231)",
@@ -85,3 +92,26 @@ def test_stored_steps_replace_the_scans_until_those_change(spark, tables, name):
     warehouse = Warehouse(spark, folder)
     warehouse.stored(SCANS).replace(warehouse.read(SCANS).where("scan_sequence > 1"))
     assert JOURNEY_STEPS.name not in plan_of(job(spark, folder), "formatted")
+
+
+def test_a_long_list_of_recent_shipments_is_trimmed_in_parts_first(spark, source, configure):
+    expected = values(JOBS["customer_recent_shipments"](spark, source, limit=5))
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 4})
+    recent = JOBS["customer_recent_shipments"](spark, source, limit=5)
+    assert re.search(r"hashpartitioning\(customer_key#\w+, _part", plan_of(recent))
+    assert values(recent) == expected
+
+
+def test_large_facts_are_built_audited_and_looked_up_in_few_passes(spark, data_dir, target, configure):
+    sample = Warehouse(spark, str(data_dir / "sf0.01"))
+    below_the_facts = source_bytes(sample.read(SHIPMENTS)) - 1
+    configure({SMALL_INPUT_SETTING: below_the_facts, "spark.sql.autoBroadcastJoinThreshold": -1})
+    with counting_work(spark) as build:
+        JOBS["build_warehouse"](spark, sample.folder.path, target).collect()
+    assert build.rows_read < 4 * (sample.read(SHIPMENTS).count() + sample.read(SCANS).count())
+
+    with counting_work(spark) as planning:
+        JOBS["scan_history"](spark, target), JOBS["journey_dwell"](spark, target)
+    assert planning.rows_read == 0
+    readers = plan_of(run_checks(Warehouse(spark, target)), "formatted").split("\n\n")
+    assert sum(f"/{SHIPMENTS.name}/" in reader for reader in readers) == 3

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import values
 from tests.faults import stopped_before_publishing
 from tests.rows import DAY, facility, record, shipment
-from waybill.loading.shipments import refresh_throughput_incremental, upsert_shipments
+from waybill.loading.shipments import apply_landed_shipments, refresh_throughput_incremental, upsert_shipments
+from waybill.plans.report_library import run_report_library
 from waybill.quality.rules import STATUSES, DataQualityError
 from waybill.reports.facilities import facility_utilisation, peak_season_effect
 from waybill.rollup.incremental import refresh_touched_days
@@ -24,7 +25,8 @@ from waybill.rollup.throughput import (
     refresh,
     refresh_throughput,
 )
-from waybill.sources.tables import DIMENSIONS, FACILITIES, SHIPMENTS
+from waybill.sources.months import shipment_months
+from waybill.sources.tables import DIMENSIONS, FACILITIES, LANDED_SHIPMENTS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
 
@@ -38,6 +40,10 @@ def warehouse(spark, tables, target) -> Warehouse:
     return warehouse
 
 
+def merge_without_refresh(warehouse: Warehouse, source: str) -> None:
+    apply_landed_shipments(warehouse, Warehouse(warehouse.spark, source).read(LANDED_SHIPMENTS), shipment_months())
+
+
 def assert_fresh(warehouse: Warehouse) -> None:
     assert values(warehouse.read(THROUGHPUT)) == values(compute_throughput(warehouse))
 
@@ -67,10 +73,10 @@ def test_a_snapshot_with_a_broken_grain_is_not_published(spark, tables, target):
     assert not Warehouse(spark, target).has(THROUGHPUT)
 
 
-def test_incremental_refresh_covers_several_loads_and_leaves_other_years_alone(spark, tables, target, warehouse):
+def test_incremental_refresh_covers_several_loads_and_leaves_other_years_alone(tables, warehouse):
     before = set(warehouse.stored(THROUGHPUT).version.folders)
-    upsert_shipments(spark, tables(landed_shipments=[record(1, "T2", "2025-06-10")]), target)
-    upsert_shipments(spark, tables(landed_shipments=[record(2, "NEW", "2024-03-11")]), target)
+    merge_without_refresh(warehouse, tables(landed_shipments=[record(1, "T2", "2025-06-10")]))
+    merge_without_refresh(warehouse, tables(landed_shipments=[record(2, "NEW", "2024-03-11")]))
     rollup = refresh_touched_days(warehouse)
     assert_fresh(warehouse)
     assert sorted(folder[-6:] for folder in before & set(rollup.version.folders)) == ["202301"]
@@ -85,9 +91,9 @@ def test_a_stopped_incremental_refresh_can_be_repeated(spark, tables, target, wa
     assert_fresh(warehouse)
 
 
-def test_changes_that_no_load_recorded_force_a_full_refresh(spark, tables, target, warehouse):
+def test_changes_that_no_load_recorded_force_a_full_refresh(tables, warehouse):
     warehouse.stored(SHIPMENTS).publish(dropping=[202501])
-    upsert_shipments(spark, tables(landed_shipments=[record(1, "NEW")]), target)
+    merge_without_refresh(warehouse, tables(landed_shipments=[record(1, "NEW")]))
     refresh_touched_days(warehouse)
     assert_fresh(warehouse)
     warehouse.stored(FACILITIES).replace(warehouse.read(FACILITIES).withColumn("region", F.lit("Merged")))
@@ -97,7 +103,7 @@ def test_changes_that_no_load_recorded_force_a_full_refresh(spark, tables, targe
 
 def test_staleness_sees_what_equal_row_counts_hide(spark, tables, target, warehouse):
     assert rollup_staleness(spark, target).isEmpty()
-    upsert_shipments(spark, tables(landed_shipments=[record(1, "NEW", DAY), record(2, "T1", "2025-01-11")]), target)
+    merge_without_refresh(warehouse, tables(landed_shipments=[record(1, "NEW", DAY), record(2, "T1", "2025-01-11")]))
     assert values(rollup_staleness(spark, target), "full_date", "problem", "stored_shipments", "source_shipments") == [
         (date(2025, 1, 10), "extra", 1, None),
         (date(2025, 1, 11), "missing", None, 1),
@@ -109,3 +115,17 @@ def test_staleness_sees_what_equal_row_counts_hide(spark, tables, target, wareho
 def test_dashboard_reports_read_only_the_stored_rollup(spark, target, warehouse, report):
     files = report(spark, target).inputFiles()
     assert files and all(f"/{THROUGHPUT.name}/" in file for file in files)
+
+
+def test_an_upsert_refreshes_the_stored_rollup(spark, tables, target, warehouse, caplog):
+    upsert_shipments(spark, tables(landed_shipments=[record(1, "T1", "2025-01-10", shipping_cost=20)]), target)
+    assert_fresh(warehouse)
+    facility_utilisation(spark, target)
+    assert "is behind" not in caplog.text
+
+
+def test_a_report_warns_of_an_outdated_rollup_and_the_library_does_without_it(spark, tables, target, warehouse, caplog):
+    merge_without_refresh(warehouse, tables(landed_shipments=[record(1, "NEW", origin_code="F5")]))
+    assert facility_utilisation(spark, target).count() == 1
+    assert "is behind" in caplog.text
+    assert values(run_report_library(spark, target, report="facility_utilisation"), "row_count") == [(2,)]

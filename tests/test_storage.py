@@ -7,6 +7,7 @@ from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +15,13 @@ from tests.compare import values
 from tests.faults import stopped_before_publishing
 from tests.rows import at, scan, shipment, write_rows
 from waybill.functions.times import Period
-from waybill.lookups.facts import read_scan_range
+from waybill.loading.bulk import load_scans_monthly
+from waybill.lookups.facts import read_scan_range, scan_history
 from waybill.operators.sizing import SMALL_INPUT_SETTING
 from waybill.plans.housekeeping import compact_facts, partition_health, retired_folders
 from waybill.reports.ad_hoc import run_sql
 from waybill.reports.carriers import sla_breach_counts
-from waybill.session import materialize, run_together, scratch_folder, scratch_scope, tune
+from waybill.session import TIMESTAMP_ENCODING, materialize, run_together, scratch_folder, scratch_scope, tune
 from waybill.sources.tables import DIMENSIONS, SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -76,19 +78,42 @@ def test_a_merge_rewrites_only_the_months_that_lose_rows(warehouse):
     assert 202502 not in after.months and after.read().count() == 12
 
 
-@pytest.mark.parametrize(("in_time_order", "files"), [(True, 24), (False, 12)])
-def test_an_import_is_shuffled_only_if_its_tasks_would_scatter_the_months(
-    spark, tables, target, configure, in_time_order, files
-):
-    source = tables()
-    for part in range(24):
-        months = [part // 2 + 1] * 12 if in_time_order else range(1, 13)
-        scans = [scan(part * 12 + row, 1, 1, f"2025-{month:02d}-15") for row, month in enumerate(months)]
+@pytest.mark.parametrize("load", [read_scan_range, load_scans_monthly])
+def test_straight_after_a_load_the_files_of_a_month_hold_separate_parcels(spark, tables, target, configure, load):
+    source = tables(fact_shipment=[shipment(number) for number in range(500)])
+    for part in range(6):
+        scans = [scan(number, number * 7 % 500, 1, f"2025-0{3 + part // 3}-15") for number in range(part, 1200, 6)]
         write_rows(Path(source, f"{SCANS.name}.parquet", f"part-{part}.parquet"), SCANS, scans)
-    configure({SMALL_INPUT_SETTING: 0, "spark.sql.files.minPartitionNum": 48})
-    stored = Warehouse.arranged(spark, source, target, SCANS).read(SCANS)
-    assert len(stored.inputFiles()) == files
-    assert values(stored) == values(Warehouse(spark, source).read(SCANS))
+    configure({SMALL_INPUT_SETTING: 0, "spark.sql.adaptive.enabled": False})
+    load(spark, source, target)
+
+    stored = Warehouse(spark, target).stored(SCANS)
+    assert values(stored.read()) == values(Warehouse(spark, source).read(SCANS))
+    per_file = stored.read([202503]).withColumn("file", F.input_file_name()).groupBy("file")
+    files = values(per_file.agg(F.min("shipment_id"), F.max("shipment_id")).drop("file"))
+    assert len(files) >= 4 and all(highest <= lowest for (_, highest), (lowest, _) in pairwise(files))
+
+
+def test_timestamps_get_statistics_in_a_session_that_is_not_tuned(spark, tables, target):
+    plain = spark.newSession()
+    [file] = Warehouse.arranged(plain, tables(fact_scan_event=[scan(1, 1, 1)]), target, SCANS).read(SCANS).inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(SCANS.columns.index("scanned_at")).statistics.has_min_max
+    assert plain.conf.get(TIMESTAMP_ENCODING, None) is None
+
+
+def test_a_lookup_copy_follows_its_source_until_a_load_changes_it(spark, tables, target):
+    source = tables(fact_scan_event=[scan(1, 7, 1)])
+
+    def history_after(*scans: dict) -> int:
+        for row in scans:
+            write_rows(Path(source, f"{SCANS.name}.parquet", f"part-{row['scan_id']}.parquet"), SCANS, [row])
+        return scan_history(spark, source, target, shipment_id=7).count()
+
+    assert [history_after(), history_after(scan(2, 7, 2)), history_after()] == [1, 2, 2]
+    copy = Warehouse(spark, target)
+    assert copy.stored(SCANS).version.number == 2
+    copy.merge(SCANS, adding=copy.read(SCANS).withColumn("scan_id", F.col("scan_id") + 100))
+    assert history_after(scan(3, 7, 3)) == 4
 
 
 def test_appending_missing_rows_twice_adds_them_once(spark, target):

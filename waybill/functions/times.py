@@ -98,6 +98,15 @@ class Period:
             inside &= timestamp < instant(self.end)
         return inside
 
+    def touches_day(self, date_key: Column) -> Column:
+        """Whether a UTC day, as YYYYMMDD, lies between those of the two bounds. Parquet readers can push it down."""
+        inside = F.lit(True)
+        if self.start:
+            inside &= date_key >= int(f"{parse_instant(self.start):%Y%m%d}")
+        if self.end:
+            inside &= date_key <= int(f"{parse_instant(self.end):%Y%m%d}")
+        return inside
+
     def touches(self, month: int) -> bool:
         """Whether the period overlaps the UTC month numbered YYYYMM."""
         first = parse_instant(self.start) if self.start else None

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import Period, micros_between
 from waybill.operators.ordered import Measure, Next, Previous, along, along_in_parts
+from waybill.operators.sizing import HotKeys
 from waybill.sources.tables import SCANS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -18,17 +17,18 @@ SCAN_ORDER = ("scan_sequence", "scan_id")
 JOURNEY_STEPS = Table("journey_steps")
 
 
-def with_next_scan(scans: DataFrame, *columns: str, hot: Sequence | None = None) -> DataFrame:
+def with_next_scan(scans: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``, from the parcel's following scan; null on its last scan."""
     return along(scans, "shipment_id", SCAN_ORDER, hot, **{f"next_{name}": Next(name) for name in columns})
 
 
-def read_steps(warehouse: Warehouse, *columns: str, hot: Sequence | None = None) -> DataFrame:
+def read_steps(warehouse: Warehouse, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """Every scan's ``shipment_id`` and ``columns``, with those of the next scan. Stored steps are used if current."""
     if warehouse.is_built_from(JOURNEY_STEPS, SCANS):
         steps = warehouse.read(JOURNEY_STEPS)
     else:
-        steps = with_next_scan(warehouse.read(SCANS).select("shipment_id", *SCAN_ORDER, *columns), *columns, hot=hot)
+        scans = warehouse.read(SCANS).select("shipment_id", *SCAN_ORDER, *columns)
+        steps = with_next_scan(scans, *columns, hot=warehouse.hot_parcels(scans) if hot is None else hot)
     return steps.select("shipment_id", *columns, *(f"next_{name}" for name in columns))
 
 
@@ -56,10 +56,10 @@ def journey_dwell(spark: SparkSession, source: str, *, start: str | None = None,
     A time range applies before next scans are found, so it cuts the journeys that cross its end.
     """
     warehouse = Warehouse(spark, source)
+    scans = warehouse.read(SCANS, Period(start, end))
     return (
-        warehouse.read(SCANS, Period(start, end))
-        .transform(warehouse.join, "facility_key")
-        .transform(with_next_scan, "scanned_at", "scan_type")
+        warehouse.join(scans, "facility_key")
+        .transform(with_next_scan, "scanned_at", "scan_type", hot=warehouse.hot_parcels(scans))
         # Names are added after the shuffle, which then carries only the key.
         .transform(warehouse.join, "facility_key", "facility_name", how="left")
         .select(

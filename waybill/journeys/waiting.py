@@ -10,7 +10,7 @@ from waybill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from waybill.journeys.steps import SCAN_ORDER, dwell_micros, read_steps, with_next_scan
 from waybill.operators.joins import join_lookup, join_sparse
 from waybill.operators.percentiles import exact_percentiles
-from waybill.operators.sizing import hot_keys, reusable
+from waybill.operators.sizing import reusable
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def facility_dwell_percentiles(spark: SparkSession, source: str) -> DataFrame:
 def scan_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Show each carrier's real process: which scan type follows which, how often and how fast."""
     warehouse = Warehouse(spark, source)
-    hot = hot_keys(warehouse.read(SCANS), "shipment_id")
+    hot = warehouse.hot_parcels(warehouse.read(SCANS))
     steps = read_steps(warehouse, "scan_type", "scanned_at", hot=hot).where(F.col("next_scan_type").isNotNull())
     transitions = (
         join_lookup(steps, warehouse.read(SHIPMENTS).select("shipment_id", "carrier_key"), "shipment_id", hot=hot)
@@ -56,7 +56,7 @@ def breach_attribution(spark: SparkSession, source: str) -> DataFrame:
         .select("shipment_id", (transit_micros() - promised_micros()).alias("excess"))
     )
     scans = warehouse.read(SCANS)
-    hot = hot_keys(scans, "shipment_id")
+    hot = warehouse.hot_parcels(scans)
     longest_first = F.struct(-F.col("wait"), *SCAN_ORDER)
     return (
         with_next_scan(join_sparse(scans, breaches, "shipment_id", hot=hot), "scanned_at", hot=hot)

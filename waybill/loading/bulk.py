@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from waybill.functions.exact import money_sum, or_zero
 from waybill.functions.times import month_key, utc_day
-from waybill.operators.joins import join_lookup, join_sparse, mark_matched
-from waybill.operators.sizing import NO_HOT_KEYS, is_small
+from waybill.operators.joins import join_lookup
+from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.quality.constraints import with_reference_rules
 from waybill.quality.rules import DataQualityError, Rules, is_complete, reasons, scan_rules, shipment_rules
-from waybill.sources.layout import MONTH_KEY, is_gathered, month_of_row
+from waybill.sources.layout import MONTH_KEY, month_of_row
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months, shipment_months
-from waybill.sources.stored import StoredTable
+from waybill.sources.stored import BUILT_FROM, StoredTable
 from waybill.sources.tables import DIMENSIONS, FACILITIES, SCANS, SHIPMENTS, Table
-from waybill.sources.warehouse import BUILT_FROM, Warehouse
+from waybill.sources.warehouse import Warehouse
 
 
-def _invalid_rows(rows: DataFrame, months: DeclaredMonths, own_rules: Rules, dimensions: Warehouse) -> DataFrame:
+def _judge(rows: DataFrame, months: DeclaredMonths, own_rules: Rules, dimensions: Warehouse) -> DataFrame:
+    """A fact's rows with the ``reasons`` against each."""
     fact = months.table
     joined, found = with_reference_rules(rows, fact, dimensions)
     rules = {
@@ -29,50 +30,46 @@ def _invalid_rows(rows: DataFrame, months: DeclaredMonths, own_rules: Rules, dim
         **{f"{key}_exists": exists for key, exists in found.items()},
         **own_rules,
     }
-    return joined.select(*fact.columns, reasons(rules).alias("reasons")).where(F.col("reasons") != "")
+    return joined.select(*fact.columns, reasons(rules).alias("reasons"))
 
 
-def _load(
-    warehouse: Warehouse, fact: Table, stamp: str, find_invalid: Callable[[DataFrame], DataFrame], strict: bool
-) -> StoredTable:
-    """Quarantine the invalid rows, then store the rest. A step that is done for this ``stamp`` is skipped."""
-    rows = warehouse.source.read(fact)
-    if strict and (offender := find_invalid(rows).first()):
+def _load(warehouse: Warehouse, fact: Table, stamp: str, judge: Callable[[], DataFrame], strict: bool) -> StoredTable:
+    """Quarantine the invalid rows and store the rest, unless the fact is just as a load of this ``stamp`` left it."""
+    if strict and (offender := judge().where(F.col("reasons") != "").first()):
         raise DataQualityError(f"{fact.name} was not loaded: row {offender[fact.row_id]} breaks {offender.reasons}.")
     stored = warehouse.stored(fact)
     if stored.note(BUILT_FROM) == stamp:
         return stored
-    # Without rebalancing, every task that reads the fact would write a tiny file.
-    refused = warehouse.build(fact.quarantine, stamp, lambda: find_invalid(rows).hint("rebalance")).read()
+    warehouse.require_rebuildable(fact)
 
-    # The few refused rows tell the valid ones apart, so the joins that validation needs run only once.
-    identity = {"_id": or_zero(fact.row_id), "_content": F.xxhash64(*fact.columns)}
-    refused_rows = refused.withColumns(identity).select(*identity)
-    valid = join_sparse(rows.withColumns(identity), refused_rows, list(identity), "left_anti", NO_HOT_KEYS)
-    return stored.replace(valid, gathered=is_small(refused) and is_gathered(fact, rows), **{BUILT_FROM: stamp})
+    def quarantine(refused: DataFrame) -> None:
+        warehouse.build(fact.quarantine, stamp, lambda: refused)
+
+    return stored.replace_with_valid(judge(), quarantine, **{BUILT_FROM: stamp})
 
 
 def load_shipments(warehouse: Warehouse, months: DeclaredMonths, strict: bool = False) -> StoredTable:
     """Store the valid shipments of the warehouse's source. If ``strict``, an invalid row raises before any write."""
     source = warehouse.source
 
-    def find_invalid(shipments: DataFrame) -> DataFrame:
-        return _invalid_rows(shipments, months, shipment_rules(), source)
+    def judge() -> DataFrame:
+        return _judge(source.read(SHIPMENTS), months, shipment_rules(), source)
 
     stamp = f"{source.stamp(SHIPMENTS, *DIMENSIONS)} {months.first}+{months.count}"
-    return _load(warehouse, SHIPMENTS, stamp, find_invalid, strict)
+    return _load(warehouse, SHIPMENTS, stamp, judge, strict)
 
 
 def load_scans(warehouse: Warehouse, months: DeclaredMonths, strict: bool = False) -> StoredTable:
     """Store the valid scans of the warehouse's source. A scan is valid only if the warehouse has its shipment."""
     source = warehouse.source
 
-    def find_invalid(scans: DataFrame) -> DataFrame:
-        marked = mark_matched(scans, warehouse.read(SHIPMENTS), "shipment_id", "_shipped", join_sparse)
-        return _invalid_rows(marked, months, {**scan_rules(), "shipment_exists": F.col("_shipped")}, source)
+    def judge() -> DataFrame:
+        shipped = warehouse.read(SHIPMENTS).select("shipment_id", F.lit(True).alias("_shipped")).distinct()
+        marked = join_lookup(source.read(SCANS), shipped, "shipment_id", "left")
+        return _judge(marked, months, {**scan_rules(), "shipment_exists": F.col("_shipped").isNotNull()}, source)
 
     stamp = f"{source.stamp(SCANS, FACILITIES)} {warehouse.stamp(SHIPMENTS)} {months.first}+{months.count}"
-    return _load(warehouse, SCANS, stamp, find_invalid, strict)
+    return _load(warehouse, SCANS, stamp, judge, strict)
 
 
 def _per_declared_month(warehouse: Warehouse, months: DeclaredMonths, stored: DataFrame, *counts: str) -> DataFrame:

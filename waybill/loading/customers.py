@@ -46,20 +46,19 @@ def refused_changes(landed: DataFrame) -> DataFrame:
     return landed.withColumn("reasons", listed).where(F.col("reasons") != "").distinct()
 
 
-def apply_landed_customers(warehouse: Warehouse, *other_key_holders: DataFrame) -> DataFrame:
+def apply_landed_customers(warehouse: Warehouse, landed: DataFrame, above: int = 0) -> DataFrame:
     """Overwrite or insert the newest valid state of every changed merchant, and quarantine invalid changes.
 
-    New merchants get the keys after the highest ``customer_key`` in the dimension and in ``other_key_holders``.
-    Returns the dimension with each row's ``action``.
+    New merchants get the keys after the highest in the dimension, and after ``above``. Returns the dimension with each
+    row's ``action``.
     """
-    landed = warehouse.read(LANDED_CUSTOMERS)
     newest = reusable(APPLIED_CHANGES.winners(valid_changes(landed), warehouse))
-    merged, *_ = run_together(
+    merged, _ = run_together(
         warehouse.spark,
-        lambda: overwrite(warehouse, CUSTOMERS, newest, *other_key_holders),
-        lambda: APPLIED_CHANGES.record(newest, warehouse),
+        lambda: overwrite(warehouse, CUSTOMERS, newest, above),
         lambda: warehouse.append_missing(LANDED_CUSTOMERS.quarantine, refused_changes(landed), "change_id"),
     )
+    APPLIED_CHANGES.record(newest, warehouse)
     return merged
 
 
@@ -80,4 +79,5 @@ def overwrite_customers(spark: SparkSession, source: str, target: str | None = N
 
     Returns the dimension afterwards. ``action`` says whether each merchant was inserted, updated or kept.
     """
-    return apply_landed_customers(Warehouse.for_job(spark, source, target))
+    warehouse = Warehouse.for_job(spark, source, target)
+    return apply_landed_customers(warehouse, warehouse.read(LANDED_CUSTOMERS))

@@ -13,11 +13,11 @@ from waybill.sources.tables import DATES, DIMENSIONS, Table
 from waybill.sources.warehouse import Warehouse
 
 
-def overwrite(warehouse: Warehouse, dimension: Table, states: DataFrame, *other_key_holders: DataFrame) -> DataFrame:
+def overwrite(warehouse: Warehouse, dimension: Table, states: DataFrame, above: int = 0) -> DataFrame:
     """Merge ``states``, one per business key, into a dimension. Returns it with each row's ``action``.
 
-    New rows get the keys after the highest in the dimension and in ``other_key_holders``. A row is 'inserted',
-    'updated' if a value differs, or else 'kept'.
+    New rows get the keys after the highest in the dimension, and after ``above``. A row is 'inserted', 'updated' if
+    a value differs, or else 'kept'.
     """
     (key,), (code,) = UNIQUE_KEYS[dimension]
     attributes = [name for name in dimension.columns if name not in (key, code)]
@@ -28,7 +28,7 @@ def overwrite(warehouse: Warehouse, dimension: Table, states: DataFrame, *other_
     compared = states.select(code, *attributes).join(before, code, "left").withColumn("action", action)
     changes = materialize(compared.where(F.col("action").isNotNull()).drop("before"))
 
-    highest = highest_key(key, stored, *other_key_holders)
+    highest = max(highest_key(key, stored), above)
     inserted = assign_keys(changes.where(F.col("action") == "inserted"), key, [code], highest)
     updated = changes.where(F.col("action") == "updated")
     merged = warehouse.merge(dimension, updated.select(key), updated.unionByName(inserted).drop("action"))

@@ -34,9 +34,9 @@ class Ledger:
         return ["changed_at", self.feed.row_id]
 
     def winners(self, versions: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """The newest of ``versions`` for each key, unless a newer one has been recorded.
+        """The newest of ``versions`` for each key, unless it or a newer one has been recorded.
 
-        The recorded version itself still wins, so a load that stopped after recording it can be repeated.
+        A version is thus applied once. Reading it again does not undo a correction, or bring back an expired parcel.
         """
         newest, recorded = latest(versions, [self.key], self._order), warehouse.stored(self.table)
         if not recorded.exists:
@@ -45,9 +45,9 @@ class Ledger:
         recent = recorded.read().where(F.col("changed_at") >= versions.agg(F.min("changed_at")).scalar())
         version = F.struct(*self._order)
         rivals = prefilter(recent, versions, self.key).select(F.col(self.key).alias("_key"), version.alias("_version"))
-        return newest.join(rivals, (F.col(self.key) == F.col("_key")) & (version < F.col("_version")), "left_anti")
+        return newest.join(rivals, (F.col(self.key) == F.col("_key")) & (version <= F.col("_version")), "left_anti")
 
     def record(self, winners: DataFrame, warehouse: Warehouse) -> None:
-        """Enter the versions that a load applies."""
+        """Enter the versions that a load has applied. After a stop before this, applying them again changes nothing."""
         entries = winners.select(self.key, *self._order)
         warehouse.append_missing(self.table, entries, self.feed.row_id)

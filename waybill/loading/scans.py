@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.functions.logic import all_of
 from waybill.lookups.tracking import with_shipment_id
 from waybill.operators.joins import join_lookup, prefilter
-from waybill.operators.numbering import assign_keys, highest_key
+from waybill.operators.numbering import assign_keys
 from waybill.quality.rules import scan_rules
 from waybill.session import materialize, run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months
@@ -69,7 +69,7 @@ def apply_landed_scans(warehouse: Warehouse, parsed: DataFrame, months: Declared
     resolved, highest_id = run_together(
         warehouse.spark,
         lambda: materialize(_resolve(parsed, warehouse, months)),
-        lambda: highest_key("scan_id", stored),
+        lambda: warehouse.highest_id("scan_id", SCANS),
     )
     refused = resolved.select(*LANDED_SCANS.columns, F.col("refusal").alias("reasons")).dropna(subset="reasons")
     outcomes, _ = run_together(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.logic import all_of
 from waybill.loading.ledger import Ledger
 from waybill.operators.joins import join_lookup, join_sparse
-from waybill.operators.numbering import assign_keys, highest_key
+from waybill.operators.numbering import assign_keys
 from waybill.quality.checks import expected_date_key
 from waybill.quality.rules import is_complete, reasons, shipment_rules
 from waybill.rollup.incremental import merge_shipments, refresh_if_stored, refresh_touched_days
@@ -78,16 +78,14 @@ class ShipmentLoad:
 def apply_landed_shipments(warehouse: Warehouse, records: DataFrame, months: DeclaredMonths) -> ShipmentLoad:
     """Overwrite or insert the newest valid version of every landed parcel, and quarantine invalid records.
 
-    A version that equals the stored row changes nothing, so a second run rewrites no month. A version that is older
-    than one from an earlier load is ignored.
+    A version that equals the stored row rewrites no month. One that an earlier load has applied, or that is older than
+    such a one, is ignored.
     """
-    stored = warehouse.read(SHIPMENTS)
-    # A new parcel must not inherit the scans of one whose shipment is missing.
-    id_holders = [stored, warehouse.read(SCANS)] if warehouse.has(SCANS) else [stored]
     judged, highest_id = run_together(
         warehouse.spark,
         lambda: materialize(judge_records(records, warehouse, months)),
-        lambda: highest_key("shipment_id", *id_holders),
+        # A new parcel must not inherit the scans of one whose shipment is missing.
+        lambda: warehouse.highest_id("shipment_id", SHIPMENTS, SCANS),
     )
     valid = judged.where(F.col("reasons") == "").select("changed_at", "record_id", *_CONTENT)
     refused = refused_records(judged)
@@ -97,15 +95,12 @@ def apply_landed_shipments(warehouse: Warehouse, records: DataFrame, months: Dec
         lambda: warehouse.append_missing(LANDED_SHIPMENTS.quarantine, refused, "record_id"),
     )
 
-    matches, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(_stored_matches(winners, warehouse)),
-        lambda: APPLIED_RECORDS.record(winners, warehouse),
-    )
+    matches = materialize(_stored_matches(winners, warehouse))
     changed = matches.where("differs")
     unmatched = winners.join(matches.select("new.tracking_number").distinct(), "tracking_number", "left_anti")
     inserted = assign_keys(unmatched.select(*_CONTENT), "shipment_id", ["tracking_number"], highest_id)
     merge_shipments(warehouse, changed, changed.select("shipment_id", "new.*").unionByName(inserted))
+    APPLIED_RECORDS.record(winners, warehouse)
     return ShipmentLoad(winners, refused, highest_id)
 
 
@@ -141,11 +136,13 @@ def upsert_shipments(
 ) -> DataFrame:
     """Merge landed records into the monthly shipment fact by tracking number, so that a rerun never counts twice.
 
-    Returns the fact afterwards. ``action`` says whether each row was inserted, updated or kept.
+    A stored rollup is brought up to date. Returns the fact afterwards. ``action`` says whether this run inserted,
+    updated or kept each row.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     months = shipment_months(first_month, month_count)
     load = apply_landed_shipments(warehouse, warehouse.read(LANDED_SHIPMENTS), months)
+    refresh_if_stored(warehouse)
     landed = load.winners.select("tracking_number", F.lit(True).alias("landed"))
     is_new = F.col("shipment_id") > load.previous_highest_id
     action = F.when(is_new, "inserted").when(F.col("landed"), "updated").otherwise("kept")

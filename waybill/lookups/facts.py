@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from waybill.functions.times import Period
 from waybill.journeys.steps import SCAN_ORDER
 from waybill.operators.numbering import with_position
-from waybill.operators.sizing import hot_keys
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
+_PARTS_PER_MERCHANT = 4096
+
 
 def scan_history(
     spark: SparkSession, source: str, target: str | None = None, *, shipment_id: int = 1234567
 ) -> DataFrame:
     """List where one parcel has been, in order. No date is needed, as each month is sorted by parcel."""
-    scans = Warehouse.arranged(spark, source, target, SCANS).read(SCANS).where(F.col("shipment_id") == shipment_id)
-    if hot_keys(scans, "shipment_id"):
+    warehouse = Warehouse.arranged(spark, source, target, SCANS)
+    scans = warehouse.read(SCANS).where(F.col("shipment_id") == shipment_id)
+    if warehouse.hot_parcels(scans):
         numbered = with_position(scans, SCAN_ORDER, "position").orderBy("position")
     else:
         journey = Window.partitionBy("shipment_id").orderBy(*SCAN_ORDER)
@@ -47,7 +49,12 @@ def customer_recent_shipments(
     shipments = Warehouse.arranged(spark, source, target, SHIPMENTS).read(SHIPMENTS, Period(start, end))
     if customer_key is not None:
         shipments = shipments.where(F.col("customer_key") == customer_key)
-    # Spark applies the limit in every task before the shuffle, so a large merchant sends few rows through it.
-    position = F.row_number().over(Window.partitionBy("customer_key").orderBy(F.desc("shipped_at"), "shipment_id"))
+    newest_first = Window.orderBy(F.desc("shipped_at"), "shipment_id")
+    # Spark applies a small limit in every task before the shuffle, so a large merchant sends few rows through it.
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_part = F.row_number().over(newest_first.partitionBy("customer_key", "_part"))
+        parted = shipments.withColumn("_part", F.spark_partition_id() % _PARTS_PER_MERCHANT)
+        shipments = parted.withColumn("_position", in_part).where(F.col("_position") <= limit)
+    position = F.row_number().over(newest_first.partitionBy("customer_key"))
     listed = ("shipment_id", "tracking_number", "shipped_at", "status", "shipping_cost")
     return shipments.select("customer_key", position.alias("position"), *listed).where(F.col("position") <= limit)

@@ -57,8 +57,10 @@ def track_parcels(spark: SparkSession, source: str, target: str | None = None) -
         warehouse.stamp(SHIPMENTS, CARRIERS),
         lambda: _one_parcel_per_number(warehouse.read(SHIPMENTS), warehouse),
     )
-    answers = parcels.read().select("tracking_number", "matches", F.struct(*_ANSWER).alias("answer"))
-    answered = join_lookup(_requests(warehouse), answers, "tracking_number", "left")
+    requests = _requests(warehouse)
+    asked_for = prefilter(parcels.read(), requests, "tracking_number")
+    answers = asked_for.select("tracking_number", "matches", F.struct(*_ANSWER).alias("answer"))
+    answered = join_lookup(requests, answers, "tracking_number", "left")
     return answered.select("request_id", or_zero("matches").alias("matches"), "answer.*")
 
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.times import MICROS_PER_HOUR
 from waybill.journeys.steps import dwell_micros, read_steps
-from waybill.operators.graphs import connected_components, shortest_paths, solve_flow
+from waybill.operators.flows import solve_flow
+from waybill.operators.graphs import connected_components, shortest_paths
 from waybill.operators.joins import join_lookup
-from waybill.operators.sizing import hot_keys
+from waybill.operators.sizing import HotKeys
 from waybill.session import materialize
 from waybill.sources.tables import FACILITIES, SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
@@ -19,7 +18,7 @@ from waybill.sources.warehouse import Warehouse
 _ENDS = ("origin_facility_key", "dest_facility_key")
 
 
-def _moves(warehouse: Warehouse, hot: Sequence | None = None) -> DataFrame:
+def _moves(warehouse: Warehouse, hot: HotKeys | None = None) -> DataFrame:
     """Each pair of consecutive scans at two different facilities, with the ``micros`` between them."""
     return (
         read_steps(warehouse, "facility_key", "scanned_at", hot=hot)
@@ -72,7 +71,7 @@ def fastest_routes(spark: SparkSession, source: str) -> DataFrame:
 def network_components(spark: SparkSession, source: str) -> DataFrame:
     """Split each carrier's network into the groups of facilities that its parcels connect, named by the least code."""
     warehouse = Warehouse(spark, source)
-    hot = hot_keys(warehouse.read(SCANS), "shipment_id")
+    hot = warehouse.hot_parcels(warehouse.read(SCANS))
     carriers = warehouse.read(SHIPMENTS).select("shipment_id", "carrier_key")
     moves = join_lookup(_moves(warehouse, hot), carriers, "shipment_id", hot=hot)
     legs = moves.select("carrier_key", *_ENDS).distinct()

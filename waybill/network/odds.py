@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.journeys.steps import SCAN_ORDER
-from waybill.operators.graphs import solve_flow
+from waybill.operators.flows import solve_flow
 from waybill.operators.ordered import Next, RunningSum, along
 from waybill.session import materialize
 from waybill.sources.tables import SCANS
@@ -49,4 +49,9 @@ def delivery_odds_by_state(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("source").isNotNull())
     )
     odds = solve_flow(states.select("node", delivered.alias("p_delivered"), F.lit(1).alias("expected_scans")), edges)
-    return states.join(odds, "node").drop("node")
+    # Rounding may leave a value a hair outside its range.
+    in_range = {
+        "p_delivered": F.greatest(F.least("p_delivered", F.lit(1.0)), delivered),
+        "expected_scans": F.when(delivered == 0, F.greatest("expected_scans", F.lit(1.0))).otherwise(1.0),
+    }
+    return states.join(odds, "node").drop("node").withColumns(in_range)

@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.bits import single_bit
+from waybill.operators.sizing import source_bytes
 
 # The filter has at most 2^22 rows of one 64-bit word each, however many keys there are. With 30 million keys it lets
 # 3% of the other rows through, and with 100 million a third.
 _WORD_INDEX_BITS = 22
 _BITS_PER_KEY = 3
+# Files of this size hold some hundred million keys.
+_LARGEST_INPUT_BYTES = 2 * 1024**3
+
+
+def fits_bloom_filter(wanted: DataFrame) -> bool:
+    """Whether the filter would rule out enough rows to be worth reading them a second time."""
+    return source_bytes(wanted) <= _LARGEST_INPUT_BYTES
 
 
 def split_by_bloom_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

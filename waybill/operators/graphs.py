@@ -8,33 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.session import materialize
 
-# A system of this many unknowns has a matrix of 32 MB, and is solved directly in a fraction of a second.
-DIRECT_SOLVE_LIMIT = 2000
-
 _STEPS_PER_PLAN = 4
-_MOST_PLANS = 2500
 
 
 def _until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until no row is marked ``changed``, cutting the lineage every few steps."""
-    for _ in range(_MOST_PLANS):
+    while True:
         for _ in range(_STEPS_PER_PLAN):
             state = step(state)
         state = materialize(state)
         if state.where("changed").isEmpty():
             return state.drop("changed")
-    raise RuntimeError(f"No convergence after {_MOST_PLANS * _STEPS_PER_PLAN} steps.")
 
 
-def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``edges`` and an edge from each ``node`` to itself, told apart by the column ``own``."""
     own = nodes.withColumns({"source": F.col("node"), "target": F.col("node"), "own": F.lit(True)}).drop("node")
     return materialize(edges.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True))
@@ -45,7 +37,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Costs must be positive. Only the paths that improved in one step are extended in the next.
     """
-    links = _with_own_edges(edges, edges.select(F.col("target").alias("node")).distinct())
+    links = with_own_edges(edges, edges.select(F.col("target").alias("node")).distinct())
     own = F.col("own")
 
     def extend(paths: DataFrame) -> DataFrame:
@@ -72,7 +64,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     """
     forwards = edges.select(*within, "source", "target")
     both_ways = forwards.union(edges.select(*within, "target", "source")).distinct()
-    links = _with_own_edges(both_ways, both_ways.select(*within, F.col("source").alias("node")).distinct())
+    links = with_own_edges(both_ways, both_ways.select(*within, F.col("source").alias("node")).distinct())
 
     def spread(labels: DataFrame) -> DataFrame:
         least = F.min("component")
@@ -84,46 +76,3 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
 
     alone = links.where("own").select(*within, F.col("source").alias("node"), F.col("source").alias("component"))
     return _until_stable(alone, spread)
-
-
-def solve_flow(
-    inflows: DataFrame, edges: DataFrame, tolerance: float = 1e-13, direct_limit: int = DIRECT_SOLVE_LIMIT
-) -> DataFrame:
-    """Solve ``x[target] = inflow[target] + sum(weight * x[source])`` for each column of ``inflows`` beside ``node``.
-
-    Flow must die out as it is passed on, and each edge must join two of the nodes and appear once. Up to
-    ``direct_limit`` nodes are solved exactly in one go. A larger system passes the flow along its edges on the
-    cluster, until no node receives more than ``tolerance``.
-    """
-    measures = [name for name in inflows.columns if name != "node"]
-    inflows = inflows.select("node", *(F.col(name).cast("double") for name in measures))
-    few = inflows.limit(direct_limit + 1).toArrow()
-    if few.num_rows <= direct_limit:
-        solution = _solve_directly(few, edges.select("source", "target", "weight").toArrow(), measures)
-        return inflows.sparkSession.createDataFrame(solution, inflows.schema)
-
-    links = _with_own_edges(edges, inflows.select("node"))
-    arriving = {name: F.coalesce(F.sum(F.col("weight") * F.col(f"new_{name}")), F.lit(0.0)) for name in measures}
-
-    def pass_on(flows: DataFrame) -> DataFrame:
-        return (
-            flows.join(links, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *((F.max(F.when(F.col("own"), F.col(name))) + new).alias(name) for name, new in arriving.items()),
-                *(new.alias(f"new_{name}") for name, new in arriving.items()),
-                (sum(F.abs(new) for new in arriving.values()) > tolerance).alias("changed"),
-            )
-        )
-
-    first_flows = inflows.withColumns({f"new_{name}": F.col(name) for name in measures})
-    return _until_stable(first_flows, pass_on).select(*inflows.columns)
-
-
-def _solve_directly(inflows: pa.Table, edges: pa.Table, measures: Sequence[str]) -> pa.Table:
-    nodes = inflows["node"].combine_chunks()
-    targets, sources = (pc.index_in(edges[end], nodes).to_numpy() for end in ("target", "source"))
-    system = np.identity(len(nodes))
-    system[targets, sources] -= edges["weight"].to_numpy()
-    solved = np.linalg.solve(system, np.column_stack([inflows[name].to_numpy() for name in measures]))
-    return pa.table({"node": nodes, **dict(zip(measures, solved.T))})

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.bloom import split_by_bloom_filter
-from waybill.operators.sizing import hot_keys, is_among, is_small, shuffle_width
+from waybill.operators.bloom import fits_bloom_filter, split_by_bloom_filter
+from waybill.operators.sizing import HotKeys, hot_keys, is_small
 from waybill.session import materialize
 
 _SALT = "_salt"
@@ -19,7 +19,7 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key: inner, left, left_semi or left_anti.
 
@@ -35,43 +35,41 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    salts = shuffle_width(rows.sparkSession)
-    is_hot = is_among(keys[0], hot)
+    salts = F.coalesce(_SALT, F.lit(1))
     # The partition's number parts exact copies of a row. Unlike a random salt, it is the same in a retried task.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salt = F.when(salts > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)).otherwise(0)
+    spread = hot.with_parts(rows, keys[0], _SALT).withColumn(_SALT, salt)
+    repeated = hot.with_parts(lookup, keys[0], _SALT).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_sparse(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Like :func:`join_lookup`, where only a small share of ``rows`` has a match, such as one night's in a whole fact.
 
     If the lookup is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled. Both
-    sides are then read more than once, so neither should be costly to compute, as another sparse join is.
+    sides are then read more than once, so neither should be costly to compute, as another sparse join is. A lookup
+    that would fill the filter is joined plainly.
     """
     keys = _as_list(on)
-    if is_small(lookup):
-        return join_lookup(rows, lookup, keys, how)
+    if is_small(lookup) or not fits_bloom_filter(lookup):
+        return join_lookup(rows, lookup, keys, how, hot)
     possible, unmatched = split_by_bloom_filter(rows, lookup, keys)
     joined = join_lookup(possible, lookup, keys, how, hot_keys(rows, keys[0]) if hot is None else hot)
     return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def mark_matched(
-    rows: DataFrame, lookup: DataFrame, key: str, flag: str, join: Callable[..., DataFrame] = join_lookup
-) -> DataFrame:
+def mark_matched(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column ``flag``: whether ``lookup`` has the row's key. Meant for references that nearly all hold.
 
-    Against a large lookup only the distinct keys are shuffled. The few that are missing then ``join`` the rows.
+    Against a large lookup only the distinct keys are shuffled. The few that are missing then join the rows.
     """
     if is_small(lookup):
         marked = join_lookup(rows, lookup.select(key, F.lit(True).alias(flag)), key, "left")
         return marked.withColumn(flag, F.col(flag).isNotNull())
     missing = materialize(rows.select(key).distinct().join(lookup, key, "left_anti"))
-    marked = join(rows, missing.withColumn(flag, F.lit(False)), key, "left")
+    marked = join_lookup(rows, missing.withColumn(flag, F.lit(False)), key, "left")
     return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
 
 
@@ -79,7 +77,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a shuffle for a join with ``wanted``, drop rows that cannot match. ``wanted`` may repeat its keys.
 
     The range of the wanted keys is pushed into the scan, where it skips row groups. The keys themselves are broadcast
-    if they are few, and a Bloom filter of them otherwise.
+    if they are few, and otherwise a Bloom filter of them, unless they would fill it.
     """
     if is_small(rows):
         return rows
@@ -87,5 +85,4 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     in_range = rows.where(F.col(key).between(lowest, highest))
     if is_small(wanted):
         return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi").select(*rows.columns)
-    possible, _ = split_by_bloom_filter(in_range, wanted, [key])
-    return possible
+    return split_by_bloom_filter(in_range, wanted, [key])[0] if fits_bloom_filter(wanted) else in_range

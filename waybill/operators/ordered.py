@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waybill.operators.sizing import hot_keys, is_among, shuffle_width
+from waybill.operators.sizing import HotKeys, hot_keys, shuffle_width
 from waybill.operators.stacking import stack
 from waybill.session import materialize
 
@@ -98,7 +98,7 @@ class RunningSum(Measure):
 
 
 def along(
-    rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None, **measures: Measure
+    rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys | None = None, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed over the rows of each ``key`` in ascending ``order``, nulls first.
 
@@ -108,7 +108,7 @@ def along(
 
 
 def along_in_parts(
-    rows: DataFrame, key: str, order: Sequence[str], hot: Sequence | None = None, **measures: Measure
+    rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys | None = None, **measures: Measure
 ) -> list[DataFrame]:
     """The rows of :func:`along` for the ordinary keys and then, if there are any, for the hot ones.
 
@@ -121,8 +121,9 @@ def along_in_parts(
     results = {name: measure.within(whole_group) for name, measure in measures.items()}
     if not hot:
         return [rows.withColumns(results)]
-    is_hot = is_among(key, hot)
-    return [rows.where(~is_hot).withColumns(results), _slice_by_slice(rows.where(is_hot), key, order, measures)]
+    marked, is_hot = hot.with_parts(rows, key, "_parts"), F.col("_parts").isNotNull()
+    ordinary, crowded = (marked.where(chosen).drop("_parts") for chosen in (~is_hot, is_hot))
+    return [ordinary.withColumns(results), _slice_by_slice(crowded, key, order, measures)]
 
 
 def _slice_by_slice(rows: DataFrame, key: str, order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
@@ -137,8 +138,7 @@ def _slice_by_slice(rows: DataFrame, key: str, order: Sequence[str], measures: M
     carried = [measure.carry(F.col(name), slices_in_order).alias(name) for name, measure in measures.items()]
     carries = summaries.select(F.struct(key, SLICE).alias("_receiver"), F.struct(*carried).alias("_carry"))
 
-    # A range holds consecutive keys, so there are at most as many carries as ranges and hot keys together.
-    joined = sliced.join(F.broadcast(carries), F.struct(key, SLICE) == F.col("_receiver"))
+    joined = sliced.join(carries, F.struct(key, SLICE) == F.col("_receiver"))
     one_slice = Window.partitionBy(key, SLICE).orderBy(*order)
     results = {
         name: measure.combine(measure.within(one_slice), F.col("_carry")[name]) for name, measure in measures.items()

@@ -10,10 +10,11 @@ The choice never changes a result. Two session settings move the limits:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from waybill.session import materialize
 
@@ -21,13 +22,39 @@ SMALL_INPUT_SETTING = "spark.waybill.smallInputBytes"
 HOT_KEY_SETTING = "spark.waybill.hotKeyRows"
 _DEFAULT_LIMITS = {SMALL_INPUT_SETTING: 10 * 1024**2, HOT_KEY_SETTING: 250_000}
 
-# Passed as the hot keys of rows that are already aggregated by their key, which saves looking for any.
-NO_HOT_KEYS = ()
-
 # The sample is sized to catch this many rows of a key that is just hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# A key that is not among this many largest holds under a thousandth of the rows, and takes the direct plan.
-_MOST_HOT_KEYS = 1000
+# A key that is just hot is cut into this many parts, and a larger one into more.
+_PARTS_PER_HOT_KEY = 4
+# Hot keys are known by a hash with this many values, which bounds their table however many they are.
+_HOT_SLOTS = 1 << 22
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold too many rows for one task, as a table of ``slot, parts``. False if there are none.
+
+    An ordinary key that shares a hot one's slot is split as well, which does no harm.
+    """
+
+    slots: DataFrame | None = None
+    key_type: DataType | None = None
+
+    def __bool__(self) -> bool:
+        return self.slots is not None
+
+    def with_parts(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the column ``name``: over how many tasks to spread the row's key. It is null for an ordinary key."""
+        same_slot = _slot(F.col(key).try_cast(self.key_type)) == F.col("_slot")
+        return rows.join(F.broadcast(self.slots.toDF("_slot", name)), same_slot, "left").drop("_slot")
+
+
+# Passed as the hot keys of rows that are already aggregated by their key, which saves looking for any.
+NO_HOT_KEYS = HotKeys()
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_HOT_SLOTS))
 
 
 def _limit(spark: SparkSession, setting: str) -> int:
@@ -50,30 +77,27 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _limit(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
-def fills_the_cluster(rows: DataFrame) -> bool:
-    """Whether the inputs of ``rows`` give every core more than a small input to read."""
-    spark = rows.sparkSession
-    return source_bytes(rows) > spark.sparkContext.defaultParallelism * _limit(spark, SMALL_INPUT_SETTING)
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that is cheap to read several times: stored if the inputs are large, else recomputed."""
     return rows if is_small(rows) else materialize(rows)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold too many rows for one task, judged from a sample."""
+def is_sampled(spark: SparkSession) -> Column:
+    """Whether a row is in the sample from which the sizes of keys are judged."""
+    return F.rand(seed=1) < _SAMPLED_ROWS_PER_HOT_KEY / _limit(spark, HOT_KEY_SETTING)
+
+
+def heat(spark: SparkSession, sampled_rows: Column) -> Column:
+    """A key's size, judged from its rows in the sample, as a multiple of the size at which keys are hot."""
+    return sampled_rows / min(_SAMPLED_ROWS_PER_HOT_KEY, _limit(spark, HOT_KEY_SETTING))
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """All values of ``key``, null included, that hold too many rows for one task, judged from a sample."""
     if is_small(rows):
-        return []
-    hot_rows = _limit(rows.sparkSession, HOT_KEY_SETTING)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
-    largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row[key] for row in largest.collect()]
-
-
-def is_among(key: str, values: Sequence) -> Column:
-    """Whether ``key`` is one of ``values``, which may include null. The answer itself is never null."""
-    present = [value for value in values if value is not None]
-    among = F.col(key).isNotNull() & F.col(key).isin(present)
-    return among | F.col(key).isNull() if None in values else among
+        return NO_HOT_KEYS
+    spark = rows.sparkSession
+    sizes = rows.select(key).where(is_sampled(spark)).groupBy(key).agg(heat(spark, F.count("*")).alias("heat"))
+    parts = F.least(F.ceil(F.max("heat") * _PARTS_PER_HOT_KEY), F.lit(shuffle_width(spark))).cast("int").alias("parts")
+    slots = materialize(sizes.where(F.col("heat") >= 1).groupBy(_slot(F.col(key)).alias("slot")).agg(parts))
+    return NO_HOT_KEYS if slots.isEmpty() else HotKeys(slots, rows.schema[key].dataType)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.logic import all_of
 from waybill.loading.bulk import load_scans, load_shipments
 from waybill.operators.stacking import stack
-from waybill.quality.constraints import require_unique
-from waybill.quality.rules import with_defaults
+from waybill.quality.constraints import require_unique, require_valid
+from waybill.quality.rules import UNIQUE_KEYS, dimension_rules, with_defaults
 from waybill.rollup.incremental import refresh_touched_days
 from waybill.rollup.throughput import THROUGHPUT, refresh
 from waybill.session import run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, scan_months, shipment_months
+from waybill.sources.stored import ROW_COUNT, StoredTable
 from waybill.sources.tables import (
     CARRIERS,
     CUSTOMERS,
@@ -31,26 +33,38 @@ from waybill.sources.warehouse import Warehouse
 from waybill.synthetic import dimensions, facts
 
 
+def _check_dimension(rows: DataFrame, dimension: Table) -> None:
+    """Raise unless the rows keep the dimension's rules and keys. A repeated key or code would multiply joined rows."""
+    rules, keys = dimension_rules()[dimension], UNIQUE_KEYS[dimension]
+    repeats = (F.count("*") - F.count_distinct(F.struct(*key)) for key in keys)
+    if any(rows.agg(F.count_if(~all_of(rules.values())), *repeats).first()):
+        require_valid(rows, rules)
+        for key in keys:
+            require_unique(rows, key)
+
+
 def _store_dimension(warehouse: Warehouse, dimension: Table) -> None:
     def checked_rows() -> DataFrame:
         rows = with_defaults(warehouse.source.read(dimension))
-        # A repeated key would multiply fact rows in every join.
-        require_unique(rows, [dimension.row_id])
+        _check_dimension(rows, dimension)
         return rows
 
     warehouse.build(dimension, warehouse.source.stamp(dimension), checked_rows)
 
 
+def _row_count(stored: StoredTable) -> Column:
+    """A table's number of rows, which is not counted again if it was when the rows were written."""
+    known = stored.note(ROW_COUNT) if stored.exists else 0
+    return stored.read().agg(F.count("*")).scalar() if known is None else F.lit(known).cast("bigint")
+
+
 def _inventory(warehouse: Warehouse) -> DataFrame:
     def describe(table: Table) -> DataFrame:
         stored = warehouse.stored(table)
-        rows = stored.read().select(F.lit(True).alias("stored"))
-        if warehouse.stored(table.quarantine).exists:
-            rows = rows.union(warehouse.read(table.quarantine).select(F.lit(False)))
-        return rows.agg(
+        return warehouse.spark.range(1, numPartitions=1).select(
             F.lit(table.name).alias("table_name"),
-            F.count_if("stored").alias("rows_stored"),
-            F.count_if(~F.col("stored")).alias("rows_rejected"),
+            _row_count(stored).alias("rows_stored"),
+            _row_count(warehouse.stored(table.quarantine)).alias("rows_rejected"),
             F.lit(len(stored.months) if table in FACTS else None).cast("int").alias("months"),
         )
 
@@ -67,10 +81,12 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the whole star schema: store the dimensions, load the valid facts by month, and refresh the rollup.
 
-    Invalid rows go to quarantine tables. Each table remembers the input it was built from, so a run after a stop
-    does only the steps that are left. Returns each table's stored and rejected rows.
+    Invalid fact rows go to quarantine tables, and an invalid dimension fails the build. Each table remembers the input
+    it was built from, so a run after a stop does only the steps that are left. A warehouse that has taken loads or
+    corrections since is refused before any write. Returns each table's stored and rejected rows.
     """
     warehouse = Warehouse.for_job(spark, source, target)
+    warehouse.require_rebuildable(*DIMENSIONS, *FACTS)
     run_together(spark, *(partial(_store_dimension, warehouse, dimension) for dimension in DIMENSIONS))
     load_shipments(warehouse, shipment_months(first_month, month_count))
     load_scans(warehouse, scan_months(first_month, month_count))

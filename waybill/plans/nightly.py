@@ -2,6 +2,7 @@
 
 Every step compares its feed with what is stored and publishes only the difference, in one step per table. So there is
 no separate way to resume: after a stop, run the night again, and the steps that had finished find nothing to do.
+Once all feeds are applied their files count as consumed, and later nights do not open them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from waybill.functions.exact import money_sum
 from waybill.functions.times import Period
 from waybill.loading.customers import apply_landed_customers, refused_changes
+from waybill.loading.deliveries import Delivery
 from waybill.loading.scans import REFUSALS, apply_landed_scans, parse_once
 from waybill.loading.shipments import ShipmentLoad, apply_landed_shipments
 from waybill.operators.stacking import stack
@@ -66,24 +68,26 @@ def nightly_load(
     """Apply the landed merchants, shipments and scans in ``source`` to the warehouse, refresh its rollup and audit it.
 
     Tables that the warehouse lacks start from those in ``source``. The audit's report is stored, and does not stop
-    the load. Returns how each table changed.
+    the load. Only files that no earlier night has consumed are read. Returns how each table changed.
 
-    ``landed_since`` leaves out the older shipment records of a staging table that is never emptied.
+    ``landed_since`` passes over older shipment records for good, such as those that the starting state includes.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     before = {table: warehouse.read(table) for table in (CUSTOMERS, SHIPMENTS, SCANS)}
     before[THROUGHPUT] = read_throughput(warehouse)
+    delivery = Delivery(warehouse, LANDED_CUSTOMERS, LANDED_SHIPMENTS, LANDED_SCANS)
+    changes = delivery.read(LANDED_CUSTOMERS)
 
     def apply_merchants_and_shipments() -> ShipmentLoad:
         # A new merchant must not inherit the shipments of one that the dimension lacks.
-        apply_landed_customers(warehouse, before[SHIPMENTS])
-        landed = warehouse.read(LANDED_SHIPMENTS, Period(landed_since))
+        apply_landed_customers(warehouse, changes, above=warehouse.highest_id("customer_key", SHIPMENTS))
+        landed = delivery.read(LANDED_SHIPMENTS).where(Period(landed_since).contains(F.col("landed_at")))
         return apply_landed_shipments(warehouse, landed, shipment_months(first_month, month_count))
 
     records, parsed, _ = run_together(
         spark,
         apply_merchants_and_shipments,
-        lambda: parse_once(warehouse.read(LANDED_SCANS)),
+        lambda: parse_once(delivery.read(LANDED_SCANS)),
         lambda: warehouse.adopt(DATES, CARRIERS, FACILITIES, SERVICES, SCANS),
     )
     messages, _ = run_together(
@@ -91,10 +95,11 @@ def nightly_load(
         lambda: apply_landed_scans(warehouse, parsed, scan_months(first_month, month_count)),
         lambda: refresh_touched_days(warehouse),
     )
+    delivery.acknowledge()
     store_report(warehouse)
 
     refused = {
-        CUSTOMERS: refused_changes(warehouse.read(LANDED_CUSTOMERS)),
+        CUSTOMERS: refused_changes(changes),
         SHIPMENTS: records.refused,
         SCANS: messages.where(F.col("outcome").isin(*REFUSALS)),
     }

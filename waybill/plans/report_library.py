@@ -11,7 +11,7 @@ from waybill.reports.carriers import carrier_monthly_trend, published_carrier_sl
 from waybill.reports.facilities import facility_utilisation, peak_season_effect
 from waybill.reports.merchants import top_customers_by_region
 from waybill.rollup.incremental import refresh_touched_days
-from waybill.rollup.throughput import THROUGHPUT
+from waybill.rollup.throughput import THROUGHPUT, is_outdated
 from waybill.sources.tables import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -26,8 +26,8 @@ REPORTS = {**FACT_REPORTS, **ROLLUP_REPORTS}
 
 
 def _folder_with_rollup(output: Warehouse) -> str:
-    """The warehouse if it has a stored rollup. If not, the output folder gets one."""
-    if output.source.has(THROUGHPUT):
+    """The warehouse if it has a rollup that is up to date. If not, the output folder gets one."""
+    if output.source.has(THROUGHPUT) and not is_outdated(output.source):
         return output.source.folder.path
     refresh_touched_days(output)
     return output.folder.path

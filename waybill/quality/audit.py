@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.exact import or_zero
+from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.operators.stacking import stack
 from waybill.quality.checks import expected_date_key, repeated_numbers, sequence_extent, sequence_is_off, status_problem
 from waybill.quality.rules import DataQualityError, shipment_rules
@@ -22,16 +23,28 @@ def _tally(rows: DataFrame, **violations: Column) -> DataFrame:
     return counted.unpivot([], list(violations), "check_name", "violations")
 
 
+def _check_rows_and_rollup(shipments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The checks of single shipments are counted per facility and day, which also gives the rollup's due size."""
+    of_single_rows = {
+        "orphan_carriers": F.count_if(F.col("carrier_code").isNull()),
+        "negative_transit": F.count_if(~shipment_rules()["delivered_after_shipped"]),
+        "status_mismatch": F.count(status_problem()),
+        "date_key_mismatch": F.count_if(F.col("date_key") != expected_date_key()),
+    }
+    facility_days = (
+        warehouse.join(shipments, "carrier_key", "carrier_code", how="left")
+        .groupBy("origin_facility_key", "date_key")
+        .agg(*(count.alias(name) for name, count in of_single_rows.items()))
+        .transform(warehouse.join, "date_key", how="left", hot=NO_HOT_KEYS, sign=F.lit(1))
+    )
+    rolled_up = warehouse.read(THROUGHPUT).select(F.lit(-1).alias("sign"))
+    balance = facility_days.unionByName(rolled_up, allowMissingColumns=True)
+    return _tally(balance, **{name: F.sum(name) for name in of_single_rows}, rollup_staleness=F.abs(F.sum("sign")))
+
+
 def run_checks(warehouse: Warehouse) -> DataFrame:
     """``check_name``, ``violations`` and ``passed`` for each check, on the tables and the rollup as they stand."""
     shipments = warehouse.read(SHIPMENTS)
-    of_single_rows = _tally(
-        warehouse.join(shipments, "carrier_key", "carrier_code", how="left"),
-        orphan_carriers=F.count_if(F.col("carrier_code").isNull()),
-        negative_transit=F.count_if(~shipment_rules()["delivered_after_shipped"]),
-        status_mismatch=F.count(status_problem()),
-        date_key_mismatch=F.count_if(F.col("date_key") != expected_date_key()),
-    )
     of_numbers = _tally(repeated_numbers(shipments), duplicate_tracking=F.count("*"))
 
     journeys = warehouse.read(SCANS).groupBy("shipment_id").agg(*sequence_extent())
@@ -40,12 +53,8 @@ def run_checks(warehouse: Warehouse) -> DataFrame:
         orphan_scans=F.sum(F.when(F.col("shipped").isNull(), F.col("scans"))),
         sequence_gaps=F.count_if(sequence_is_off()),
     )
-
-    facility_days = warehouse.join(shipments.select("origin_facility_key", "date_key").distinct(), "date_key")
-    balance = facility_days.select(F.lit(1).alias("sign")).union(warehouse.read(THROUGHPUT).select(F.lit(-1)))
-    of_rollup = _tally(balance, rollup_staleness=F.abs(F.sum("sign")))
-
-    return stack([of_single_rows, of_numbers, of_journeys, of_rollup]).withColumn("passed", F.col("violations") == 0)
+    checks = stack([_check_rows_and_rollup(shipments, warehouse), of_numbers, of_journeys])
+    return checks.withColumn("passed", F.col("violations") == 0)
 
 
 def store_report(warehouse: Warehouse) -> DataFrame:

@@ -13,8 +13,8 @@ from waybill.functions.bits import distinct_remainders
 from waybill.functions.exact import or_zero
 from waybill.functions.text import size_text
 from waybill.functions.times import utc_text
-from waybill.operators.sizing import source_bytes
 from waybill.operators.stacking import stack
+from waybill.sources.files import files_of
 from waybill.sources.tables import FACTS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -118,7 +118,7 @@ def table_sizes(spark: SparkSession, source: str) -> DataFrame:
 
     def of_fact(fact: Table) -> DataFrame:
         rows = warehouse.read(fact)
-        size = F.lit(source_bytes(rows)).cast("bigint")
+        size = or_zero(files_of(rows).agg(F.sum("length")).scalar())
         return rows.agg(F.lit(fact.name).alias("table_name"), F.count("*").alias("row_count"), size.alias("size_bytes"))
 
     return stack(of_fact(fact) for fact in FACTS).withColumn("size_text", size_text(F.col("size_bytes")))

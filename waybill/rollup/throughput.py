@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from waybill.sources.stored import StoredTable
 from waybill.sources.tables import DATES, FACILITIES, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 THROUGHPUT = Table(
     "daily_facility_throughput",
     (
@@ -71,16 +75,27 @@ def describe_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     return placed.withColumns(derived).select(*THROUGHPUT.columns)
 
 
-def compute_throughput(warehouse: Warehouse) -> DataFrame:
-    """The rollup as the shipment fact has it now."""
-    return describe_totals(daily_totals(warehouse.read(SHIPMENTS)), warehouse)
+def compute_throughput(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+    """The rollup's days that begin in ``period``, as the shipment fact has them now."""
+    shipments = warehouse.read(SHIPMENTS).where(period.touches_day(F.col("date_key")))
+    return describe_totals(daily_totals(shipments), warehouse).where(period.contains(utc_midnight("full_date")))
 
 
 def read_throughput(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """The stored rollup's days that begin in ``period``. Without a stored rollup they are computed from the fact."""
-    if warehouse.has(THROUGHPUT):
-        return warehouse.read(THROUGHPUT, period)
-    return compute_throughput(warehouse).where(period.contains(utc_midnight("full_date")))
+    if not warehouse.has(THROUGHPUT):
+        return compute_throughput(warehouse, period)
+    if is_outdated(warehouse):
+        log.warning("The rollup in %s is behind its tables. Run refresh_throughput.", warehouse.folder.path)
+    return warehouse.read(THROUGHPUT, period)
+
+
+def is_outdated(warehouse: Warehouse) -> bool:
+    """Whether the tables that the stored rollup was computed from are at hand, and have changed since."""
+    rollup = warehouse.stored(THROUGHPUT)
+    if rollup.note(LOAD_MARKER) is None or not all(map(warehouse.has, (SHIPMENTS, DATES, FACILITIES))):
+        return False
+    return any(rollup.note(name) != marker for name, marker in current_markers(warehouse).items())
 
 
 def check_grain(rollup: DataFrame) -> None:

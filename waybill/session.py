@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql.types import StructType
 
 from waybill.sources.files import Folder
 
+# The default encoding of timestamps has no Parquet statistics, so time filters could skip no row group.
+TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 # Results never depend on these settings; speed and memory use do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # The default encoding of timestamps has no Parquet statistics, so time filters could skip no row group.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIMESTAMP_ENCODING: "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Journeys leave their window sorted by parcel, and are then summarised without being sorted or hashed again.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
@@ -43,6 +45,9 @@ _START_SETTINGS = {
 }
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+# For each setting that is overridden for the moment: how many threads need that, and the value to go back to.
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_overrides_lock = Lock()
 
 
 def build_session(app_name: str = "waybill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,6 +69,26 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting during the block. It goes back once the last thread that needs the change is done."""
+    with _overrides_lock:
+        users, before = _overrides.get((spark, setting)) or (0, spark.conf.get(setting, None))
+        _overrides[spark, setting] = users + 1, before
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            users, before = _overrides.pop((spark, setting))
+            if users > 1:
+                _overrides[spark, setting] = users - 1, before
+            elif before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process, and so see its folders."""
     return spark.sparkContext.master.partition("[")[0] == "local"

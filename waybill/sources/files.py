@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def files_of(rows: DataFrame) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_micros`` of each file that ``rows`` are read from. None is opened."""
+    listing = rows.sparkSession.read.format("binaryFile").load([unquote(uri) for uri in rows.inputFiles()])
+    return listing.select("path", "length", F.unix_micros("modificationTime").alias("modified_micros"))
 
 
 class Folder:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from waybill.functions.times import month_key, utc_day, utc_midnight
-from waybill.operators.sizing import fills_the_cluster, is_small, shuffle_width
-from waybill.sources.tables import Table
+from waybill.operators.sizing import is_small
+from waybill.sources.tables import FACTS, Table
 
 MONTH_KEY = "month_key"
 # Rows without a time are stored under this month.
 NO_MONTH = 0
-# Writing without a shuffle may make up to this many times the files that one per task and one per month would.
-_TOLERATED_SCATTER = 3
 
 
 def time_of_row(table: Table, rows: DataFrame) -> Column:
@@ -34,32 +32,26 @@ def sort_order(table: Table) -> list[Column]:
     return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in table.sort_by]
 
 
-def is_gathered(table: Table, rows: DataFrame) -> bool:
-    """Whether a large input is read by many tasks that each see few months, as an export in order of time is.
-
-    Finding out reads one column, and can save shuffling the whole table.
-    """
-    if not table.month_of or not fills_the_cluster(rows):
-        return False
-    pieces = rows.select(F.spark_partition_id().alias("task"), month_of_row(table, rows).alias("month")).distinct()
-    files, tasks, months = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("month")).first()
-    spark = rows.sparkSession
-    shuffled_writers = min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
-    return tasks >= shuffled_writers and files <= _TOLERATED_SCATTER * (tasks + months)
+def filed(table: Table, rows: DataFrame) -> DataFrame:
+    """Add ``MONTH_KEY`` if the table is stored by month."""
+    return rows.withColumn(MONTH_KEY, month_of_row(table, rows)) if table.month_of else rows
 
 
 def gather(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together, so that a task writes a few large files and not one for every month."""
+    """Bring each month's filed rows together, so that a task writes a few large files and not one for every month.
+
+    Where a fact's month takes several files, each gets its own range of merchants or parcels, so lookups skip the rest.
+    """
     if not table.month_of:
         return rows
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, month_of_row(table, rows))
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, MONTH_KEY)
     # Unlike repartitioning, rebalancing splits a large month over as many tasks as its size needs.
-    return rows.withColumn(MONTH_KEY, month_of_row(table, rows)).hint("rebalance", MONTH_KEY).drop(MONTH_KEY)
+    return cluster(table, rows) if table in FACTS else rows.hint("rebalance", MONTH_KEY)
 
 
 def cluster(table: Table, rows: DataFrame) -> DataFrame:
-    """Like :func:`gather`, but give each task its own range of the sort order. That reads ``rows`` twice."""
-    month = [month_of_row(table, rows)] if table.month_of else []
+    """Give each task its own range of months and of the sort order. Finding the ranges repeats the last stage."""
+    month = [MONTH_KEY] if table.month_of else []
     # The hash lets a range end inside a hot key.
     return rows.repartitionByRange(*month, *sort_order(table), F.xxhash64(*rows.columns))

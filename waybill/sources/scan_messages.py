@@ -10,7 +10,7 @@ from waybill.functions.logic import all_of
 # Members are read as variants, because a declared string would silently accept a number, an array or an object.
 _MESSAGE_SCHEMA = (
     "struct<tracking_number variant, scanned_at variant, facility_code variant, scan_type variant,"
-    " scan_sequence variant, device variant, remark variant, _checksum bigint>"
+    " scan_sequence variant, device struct<unit variant>, remark variant, _checksum bigint>"
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
@@ -38,7 +38,7 @@ def parse_messages(landed: DataFrame) -> DataFrame:
     of_right_type = F.struct(
         *(_if_typed(message[name], "STRING").alias(name) for name in _TEXT_MEMBERS),
         _if_typed(message["scan_sequence"], "BIGINT").alias("scan_sequence"),
-        _if_typed(F.try_variant_get(message["device"], "$.unit", "variant"), "STRING").alias("device_unit"),
+        _if_typed(message["device"]["unit"], "STRING").alias("device_unit"),
         F.get("_elements", 1)["_checksum"].eqNullSafe(checksum).alias("_is_one_value"),
     )
     # Filters are not pushed through a generator, so a filter on a member does not parse the payload again.

@@ -27,14 +27,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.times import Period
+from waybill.operators.sizing import heat, is_sampled
+from waybill.session import TIMESTAMP_ENCODING, overridden
 from waybill.sources.files import Folder
-from waybill.sources.layout import MONTH_KEY, NO_MONTH, cluster, gather, month_of_row, sort_order
+from waybill.sources.layout import MONTH_KEY, NO_MONTH, cluster, filed, gather, month_of_row, sort_order
 from waybill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # Ends the name of a write that a compaction made.
 _COMPACTED = "-compacted"
+# Stands for the month in the name of a folder of refused rows.
+_REFUSED = 1
+
+# Notes that describe exactly the rows of one version, and go when those change: the stamp of the inputs that the rows
+# were computed or plainly copied from, and their number.
+BUILT_FROM, COPY_OF, ROW_COUNT = _NOTES_ON_ROWS = ("built_from", "copy_of", "row_count")
+# The highest value that each id column has ever held.
+HIGHEST_IDS = "highest_ids"
+# How near the largest value of the lookup key may be to being hot, summed over the writes in which it was notable.
+KEY_HEAT, _NOTABLE_HEAT = "key_heat", 0.05
 
 Audit = Callable[[DataFrame], None]
 
@@ -49,6 +61,11 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def version_file(table: Table, number: int) -> str:
+    """The name of a version's file within the warehouse."""
+    return f"{table.name}/_versions/{number:010d}.json"
+
+
 def month_of_folder(folder: str) -> int:
     """The month, as YYYYMM, of one of a version's folders."""
     _, _, month = folder.partition(f"/{MONTH_KEY}=")
@@ -76,16 +93,13 @@ class StoredTable:
         self._warehouse = warehouse
         if number is None:
             number = self._newest_number()
-        self.version = Version(**json.loads(warehouse.read_text(self._version_file(number)))) if number else Version()
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.table.name}/_versions/{number:010d}.json"
+        self.version = Version(**json.loads(warehouse.read_text(version_file(table, number)))) if number else Version()
 
     def _newest_number(self) -> int:
         """Versions count up from 1. A stream publishes too many to list, so the first gap is found by bisection."""
 
         def is_unused(number: int) -> bool:
-            return not self._warehouse.has(self._version_file(number))
+            return not self._warehouse.has(version_file(self.table, number))
 
         unused = 1
         while not is_unused(unused):
@@ -140,22 +154,28 @@ class StoredTable:
         schema = schema or StructType.fromDDL(self.table.schema).jsonValue()
         return _open_folders(self.spark, self.path, json.dumps(schema), tuple(folders))
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None, gathered: bool = False, **notes: Any) -> StoredTable:
+    def replace(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
-        return self.publish(rows, dropping=self.months, audit=audit, gathered=gathered, **notes)
+        return self.publish(rows, dropping=self.months, audit=audit, **notes)
+
+    def replace_with_valid(self, judged: DataFrame, set_aside: Audit, **notes: Any) -> StoredTable:
+        """Make the rows without ``reasons`` the whole of a monthly table, once ``set_aside`` has taken the others.
+
+        One pass writes both kinds. The refused rows go to a folder of their own, which no version lists.
+        """
+        month = F.when(F.col("reasons") == "", month_of_row(self.table, judged)).otherwise(_REFUSED)
+        written = self._write(gather(self.table, judged.withColumn(MONTH_KEY, month)))
+        refused = [name for name in written if month_of_folder(name) == _REFUSED]
+        set_aside(self._read_folders(judged.schema.toNullable().jsonValue(), refused).drop(MONTH_KEY))
+        schema, valid = judged.drop("reasons").schema.toNullable().jsonValue(), sorted(set(written) - set(refused))
+        return self._switch_to(schema, valid, self._measured(notes, schema, valid, is_whole=True))
 
     def publish(
-        self,
-        rows: DataFrame | None = None,
-        dropping: Collection[int] = (),
-        audit: Audit | None = None,
-        gathered: bool = False,
-        **notes: Any,
+        self, rows: DataFrame | None = None, dropping: Collection[int] = (), audit: Audit | None = None, **notes: Any
     ) -> StoredTable:
         """In one step, take the months ``dropping`` out of the table, add ``rows`` and set ``notes``.
 
         ``audit`` sees the rows as they were written. If it raises, or if nothing changes, nothing is published.
-        Rows that are ``gathered`` by month already are written without a shuffle.
         """
         folders = [name for name in self.version.folders if month_of_folder(name) not in dropping]
         if rows is None:
@@ -166,19 +186,44 @@ class StoredTable:
         elif folders:
             rows = rows.to(StructType.fromJson(self.version.schema))
         schema = rows.schema.toNullable().jsonValue()
-        written = self._write(rows if gathered else gather(self.table, rows))
+        written = self._write(gather(self.table, filed(self.table, rows)))
         if audit:
             audit(self._read_folders(schema, written))
+        notes = self._measured(notes, schema, written, is_whole=not folders)
         # Without months, even a write of no rows leaves a folder.
         if self.table.month_of or not folders or not self._read_folders(schema, written).isEmpty():
             folders += written
         return self._switch_to(schema, folders, notes)
 
+    def _measured(self, notes: dict[str, Any], schema: dict, written: list[str], is_whole: bool) -> dict[str, Any]:
+        """Add the notes that spare later jobs a pass over a table with ids, by reading just the new folders' ids."""
+        ids = self.table.id_columns
+        if not ids:
+            return notes
+        unmeasured = [] if self.note(HIGHEST_IDS) else self.version.folders
+        rows = self._read_folders(schema, unmeasured + written)
+        key = F.when(is_sampled(self.spark), F.col((self.table.sort_by or ids)[0])).alias("key")
+        highest = [F.max(name).alias(name) for name in ids]
+        by_key = rows.select(key, *ids).groupBy("key")
+        groups = by_key.agg(F.count("*").alias("n"), F.count("key").alias("seen"), *highest)
+        count, hottest, *tops = groups.agg(F.sum("n"), F.max(heat(self.spark, F.col("seen"))), *highest).first()
+
+        earlier_ids = notes.get(HIGHEST_IDS) or self.note(HIGHEST_IDS, {})
+        earlier_heat = 0 if is_whole else self.note(KEY_HEAT, 0)
+        return {
+            **notes,
+            HIGHEST_IDS: {name: max(top or 0, earlier_ids.get(name, 0)) for name, top in zip(ids, tops)},
+            KEY_HEAT: earlier_heat + (hottest if (hottest or 0) >= _NOTABLE_HEAT else 0),
+            **({ROW_COUNT: count or 0} if is_whole and not unmeasured else {}),
+        }
+
     def _switch_to(self, schema: dict, folders: list[str], notes: dict[str, Any]) -> StoredTable:
-        version = Version(self.version.number + 1, schema, folders, {**self.version.notes, **notes})
+        outdated = () if folders == self.version.folders else _NOTES_ON_ROWS
+        carried = {name: value for name, value in self.version.notes.items() if name not in outdated}
+        version = Version(self.version.number + 1, schema, folders, {**carried, **notes})
         if self.exists and (version.folders, version.notes) == (self.version.folders, self.version.notes):
             return self
-        self._warehouse.create_text(self._version_file(version.number), json.dumps(asdict(version), indent=1))
+        self._warehouse.create_text(version_file(self.table, version.number), json.dumps(asdict(version), indent=1))
         added, retired = set(folders) - set(self.version.folders), set(self.version.folders) - set(folders)
         log.info("%s: version %d adds %d folders and retires %d", self.path, version.number, len(added), len(retired))
         self.version = version
@@ -195,8 +240,10 @@ class StoredTable:
     def _compact(self, candidates: list[str], max_folders: int) -> None:
         spread = Counter(map(month_of_folder, candidates))
         if scattered := [name for name in candidates if spread[month_of_folder(name)] > max_folders]:
-            written = self._write(cluster(self.table, self._read_folders(self.version.schema, scattered)), _COMPACTED)
-            self._switch_to(self.version.schema, sorted(set(self.version.folders) - set(scattered)) + written, {})
+            rows = filed(self.table, self._read_folders(self.version.schema, scattered).drop(MONTH_KEY))
+            written = self._write(cluster(self.table, rows), _COMPACTED)
+            kept = sorted(set(self.version.folders) - set(scattered))
+            self._switch_to(self.version.schema, kept + written, self.version.notes)
 
     def retired_folders(self, keep_versions: int) -> list[str]:
         """The paths of the data folders that none of the newest ``keep_versions`` versions lists."""
@@ -213,16 +260,16 @@ class StoredTable:
         return [f"{write}/{month}" for month in self._warehouse.names(f"{self.table.name}/{write}/{MONTH_KEY}=*")]
 
     def _write(self, rows: DataFrame, suffix: str = "") -> list[str]:
-        """Write ``rows`` to a new folder, and return the folders that a version must list for them."""
+        """Write filed ``rows`` to a new folder, and return the folders that a version must list for them."""
         table, folder = self.table, f"write={uuid.uuid4().hex}{suffix}"
         order = sort_order(table)
         if table.month_of:
-            filed = rows.withColumn(MONTH_KEY, month_of_row(table, rows))
-            writer = filed.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY)
+            writer = rows.sortWithinPartitions(MONTH_KEY, *order).write.partitionBy(MONTH_KEY)
         else:
             writer = (rows.sortWithinPartitions(*order) if order else rows).write
         if table.bloom_on:
             writer.option(f"parquet.bloom.filter.enabled#{table.bloom_on}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(f"{self.path}/{folder}")
+        with overridden(rows.sparkSession, TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
+            writer.parquet(f"{self.path}/{folder}")
         return self._month_folders(folder) if table.month_of else [folder]

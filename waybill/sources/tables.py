@@ -12,7 +12,8 @@ class Table:
     A table without declared columns takes them from the rows that are written to it. ``month_of`` names the time
     column by whose UTC month it is stored; a small table is ``by_year`` and files all months under their January.
     ``sort_by`` orders the rows in each file, so that lookups skip row groups and pages; a leading minus means
-    descending. ``bloom_on`` names a column for lookups against that order.
+    descending. ``bloom_on`` names a column for lookups against that order. No value that one of the ``id_columns`` has
+    ever held is given out again.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     by_year: bool = False
     sort_by: tuple[str, ...] = ()
     bloom_on: str | None = None
+    id_columns: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,7 +42,7 @@ class Table:
     @property
     def quarantine(self) -> Table:
         """The table that holds this table's refused rows, each with its ``reasons``."""
-        return Table(f"{self.name}_quarantine")
+        return Table(f"{self.name}_quarantine", id_columns=self.id_columns)
 
 
 DATES = Table(
@@ -114,6 +116,7 @@ SHIPMENTS = Table(
     month_of="shipped_at",
     sort_by=("customer_key", "-shipped_at"),
     bloom_on="tracking_number",
+    id_columns=("shipment_id", "customer_key"),
 )
 SCANS = Table(
     "fact_scan_event",
@@ -127,6 +130,7 @@ SCANS = Table(
     ),
     month_of="scanned_at",
     sort_by=("shipment_id", "scan_sequence"),
+    id_columns=("scan_id", "shipment_id"),
 )
 
 LANDED_SHIPMENTS = Table(

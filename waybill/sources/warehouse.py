@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.exact import or_zero
 from waybill.functions.times import ALL_TIME, Period
 from waybill.operators.joins import join_lookup, join_sparse, prefilter
-from waybill.operators.sizing import NO_HOT_KEYS, is_small
+from waybill.operators.sizing import NO_HOT_KEYS, HotKeys, hot_keys, is_small
 from waybill.session import run_together, scratch_folder
 from waybill.sources.files import Folder
-from waybill.sources.layout import MONTH_KEY, gather, is_gathered, month_of_row, time_of_row
-from waybill.sources.stored import StoredTable
-from waybill.sources.tables import DIMENSION_OF, Table
+from waybill.sources.layout import MONTH_KEY, month_of_row, time_of_row
+from waybill.sources.stored import BUILT_FROM, COPY_OF, HIGHEST_IDS, KEY_HEAT, StoredTable, version_file
+from waybill.sources.tables import DIMENSION_OF, SCANS, Table
 
-BUILT_FROM = "built_from"
+# A note on a table that has taken rows which its source does not have.
+_HAS_MERGED_ROWS = "has_merged_rows"
 
 
 class Warehouse:
@@ -40,13 +42,23 @@ class Warehouse:
 
     @classmethod
     def arranged(cls, spark: SparkSession, source: str, target: str | None, *tables: Table) -> Warehouse:
-        """A warehouse with ``tables`` in their stored layout: the source if it is one, else a copy made once."""
+        """A warehouse with ``tables`` in their stored layout: the source if it is one, else a copy in ``target``.
+
+        The copy is made again when the source has changed, unless a load has changed the copy since.
+        """
         warehouse = cls(spark, source)
         if not all(warehouse.stored(table).exists for table in tables):
             warehouse = cls.for_job(spark, source, target)
-            warehouse.adopt(*tables)
+            run_together(spark, *(partial(warehouse._follow_source, table) for table in tables))
         return warehouse
 
+    def _follow_source(self, table: Table) -> None:
+        stored = self.stored(table)
+        if stored.exists and not (stored.note(COPY_OF) and self.source.has(table)):
+            return
+        if stored.note(COPY_OF) != (stamp := self.source.stamp(table)):
+            stored.replace(self.source.read(table), **{COPY_OF: stamp})
+
     def stored(self, table: Table) -> StoredTable:
         """The current version of ``table`` in this folder, which need not exist yet."""
         return StoredTable(self.spark, self.folder, table)
@@ -60,7 +72,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether :meth:`read` would find ``table``."""
-        if self.stored(table).exists:
+        if self.folder.has(version_file(table, 1)):
             return True
         return self.source.has(table) if self._defers(table) else self.folder.has(f"{table.name}.parquet")
 
@@ -90,13 +102,32 @@ class Warehouse:
             return stored.stamp
         return self.source.stamp(table) if self._defers(table) else self.folder.stamp(f"{table.name}.parquet")
 
+    def highest_id(self, column: str, *facts: Table) -> int:
+        """The highest value that an id column of the facts has ever held, also in refused, removed and expired rows.
+
+        A stored table keeps it as a note. Only plain Parquet is read for it.
+        """
+        tables = [table for fact in facts for table in (fact, fact.quarantine) if self.has(table)]
+        return max((self._highest_ids(table)[column] for table in tables), default=0)
+
+    def _highest_ids(self, table: Table) -> dict[str, int]:
+        stored = self.stored(table)
+        if not stored.exists and self._defers(table):
+            return self.source._highest_ids(table)
+        highest = (or_zero(F.max(name)).alias(name) for name in table.id_columns)
+        return stored.note(HIGHEST_IDS) or self.read(table).agg(*highest).first().asDict()
+
+    def hot_parcels(self, scans: DataFrame) -> HotKeys:
+        """The hot parcels among some rows of the scan fact. They are not sampled if the stored fact notes none."""
+        return NO_HOT_KEYS if self.stored(SCANS).note(KEY_HEAT, 1) < 1 else hot_keys(scans, "shipment_id")
+
     def join(
         self,
         rows: DataFrame,
         key: str,
         *columns: str,
         how: str = "inner",
-        hot: Sequence | None = None,
+        hot: HotKeys | None = None,
         **renamed: Column | str,
     ) -> DataFrame:
         """Add columns of the dimension that ``key`` points at. An inner join drops the rows with unknown keys."""
@@ -110,6 +141,12 @@ class Warehouse:
         stored = self.stored(table)
         return stored if stored.note(BUILT_FROM) == stamp else stored.replace(compute(), **{BUILT_FROM: stamp})
 
+    def require_rebuildable(self, *tables: Table) -> None:
+        """Raise if building one of the tables anew would lose what loads or corrections have merged into it."""
+        for stored in map(self.stored, tables):
+            if stored.note(_HAS_MERGED_ROWS) and not stored.note(BUILT_FROM):
+                raise FileExistsError(f"{stored.path} holds rows that a rebuild would lose. Build into a new folder.")
+
     def is_built_from(self, table: Table, *inputs: Table) -> bool:
         """Whether :meth:`build` has stored ``table`` from ``inputs`` as they are now."""
         stored = self.stored(table)
@@ -121,18 +158,13 @@ class Warehouse:
 
     def _adopt(self, table: Table) -> StoredTable:
         stored = self.stored(table)
-        return stored if stored.exists else self._import(stored)
+        return stored if stored.exists else self._import(stored, self.read(table))
 
-    def _import(
-        self, stored: StoredTable, removing: DataFrame | None = None, adding: DataFrame | None = None, **notes: Any
-    ) -> StoredTable:
-        """Store a table for the first time: the rows that :meth:`read` finds, with a merge applied on the way."""
-        table = stored.table
-        rows = self.read(table)
-        gathered = (removing is None or is_small(removing)) and is_gathered(table, rows)
-        if gathered and adding is not None:
-            adding = gather(table, adding)
-        return stored.publish(_merged(rows, removing, adding), gathered=gathered, **notes)
+    def _import(self, stored: StoredTable, rows: DataFrame, **notes: Any) -> StoredTable:
+        """Store a table here for the first time. The ids that it had before stay taken, even if ``rows`` lack them."""
+        if stored.table.id_columns:
+            notes[HIGHEST_IDS] = self._highest_ids(stored.table)
+        return stored.publish(rows, **notes)
 
     def merge(
         self, table: Table, removing: DataFrame | None = None, adding: DataFrame | None = None, **notes: Any
@@ -143,8 +175,10 @@ class Warehouse:
         that is not stored here yet starts from what :meth:`read` finds, or else from nothing.
         """
         stored = self.stored(table)
+        if adding is not None:
+            notes[_HAS_MERGED_ROWS] = True
         if not stored.exists and self.has(table):
-            return self._import(stored, removing, adding, **notes)
+            return self._import(stored, _merged(self.read(table), removing, adding), **notes)
         if stored.exists and removing is not None and (months := _months_holding(stored, removing)):
             return stored.publish(_merged(stored.read(months), removing, adding), dropping=months, **notes)
         return stored.publish(adding, **notes) if adding is not None or notes else stored

@@ -84,7 +84,7 @@ def scans(parcels: DataFrame, facilities: DataFrame, seed: int) -> DataFrame:
         nominal_scans(parcels, troubled.otherwise(dice.rounded("scans", *ORDINARY_SCANS)))
         .withColumn("sites", facilities.agg(F.sort_array(F.collect_list("facility_key"))).scalar())
         .select(
-            F.shiftleft(parcel, MOST_SCANS.bit_length()).bitwiseOR(sequence.cast("bigint")).alias("scan_id"),
+            (parcel * 2 ** MOST_SCANS.bit_length() + sequence).alias("scan_id"),
             parcel,
             F.col("planned_at").alias("scanned_at"),
             F.coalesce("facility_key", waypoint).alias("facility_key"),
