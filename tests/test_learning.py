@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
 
-from tests.compare import duckdb_query, listed, values
+from tests.compare import duckdb_query, listed, plan_of, values
 from tests.messy import MessyData
-from tests.rows import DAY, at, journey, shipment
+from tests.rows import DAY, at, facility, journey, shipment
 from waybill.learning.anomalies import unusual_journeys
 from waybill.learning.delivery import (
+    SLA_BREACH,
+    TRANSIT_HOURS,
     predict_remaining_hours,
     predict_sla_breach,
     predict_transit_hours,
@@ -21,6 +24,7 @@ from waybill.learning.delivery import (
 from waybill.learning.merchants import FEATURES, assign_merchant_clusters, cluster_merchants
 from waybill.learning.models import evaluation_table
 from waybill.learning.volume import forecast_facility_volume
+from waybill.session import small_table
 from waybill.sources.warehouse import Warehouse
 
 SCORED_SHIPMENTS = "fact_shipment JOIN dim_service_level USING (service_key) WHERE year(shipped_at) = 2025"
@@ -78,6 +82,22 @@ def test_breach_risk_ranks_well_and_is_calibrated(spark, sample, target):
     assert stored_figures(spark, target, "sla_breach").area_under_roc == pytest.approx(area, abs=1e-3)
 
 
+@pytest.mark.parametrize(("job", "model"), [(predict_transit_hours, TRANSIT_HOURS), (predict_sla_breach, SLA_BREACH)])
+def test_each_of_thousands_of_facilities_gets_a_weight(spark, tables, target, job, model):
+    sites = range(1, 3001)
+    past = [shipment(n, "2024-03-11", 10 + n % 2 * 40, origin_facility_key=n, dest_facility_key=n) for n in sites]
+    job(spark, tables(dim_facility=list(map(facility, sites)), fact_shipment=past), target)
+    origins = Warehouse(spark, target).read(model.weights).where("input = 'origin_facility_key'")
+    assert {int(site): weight > 0 for _, site, weight in listed(origins)} == {n: n % 2 == 1 for n in sites}
+
+
+def test_a_large_model_is_not_broadcast(spark, target, as_if_large):
+    model, warehouse = replace(TRANSIT_HOURS, inputs=["id"]), Warehouse(spark, target)
+    warehouse.stored(model.weights).replace(small_table(spark, [("id", "1", 0.5)], model.weights.schema))
+    scored = model.score(spark.range(2), warehouse)
+    assert "Broadcast" not in plan_of(scored) and values(scored) == [(0, 0.0), (1, 0.5)]
+
+
 def test_the_forecast_beats_each_facilitys_mean(spark, data_dir, target):
     source = str(data_dir / "sf0.1")
     means = duckdb_query(
