@@ -129,9 +129,15 @@ def test_streams_quarantine_what_they_cannot_use(spark, tables, target):
     assert values(warehouse.read(CURRENT_SHIPMENTS.quarantine), "reasons") == [("missing_value",)]
 
 
-def test_forgetting_old_message_ids_still_counts_an_old_scan_that_is_received_late(spark, tables, target):
-    source = tables(landed_scans=[message(1, payload()), message(2, payload(), received="2025-06-01")])
-    stream_hourly_scan_load(spark, source, target, receipt_delay="3 days")
-    deliver(source, LANDED_SCANS, [message(2, payload(), "2025-06-01"), message(3, payload(), "2025-06-02")])
-    counts = stream_hourly_scan_load(spark, source, target, receipt_delay="3 days")
-    assert values(counts) == [("F1", at(DAY, hours=12), 1, 0, 2)]
+def test_a_file_that_is_months_late_counts_once_and_leaves_no_state(spark, tables, target):
+    source = tables(landed_scans=[message(1, payload()), message(3, payload(), received="2025-09-01")])
+    stream_hourly_scan_load(spark, source, target)
+    deliver(source, LANDED_SCANS, [message(1, payload()), message(2, payload()), message(2, payload())])
+    assert values(stream_hourly_scan_load(spark, source, target)) == [("F1", at(DAY, hours=12), 2, 0, 1)]
+    assert not list(Path(target).glob("*/_checkpoint/state"))
+
+
+def test_a_stream_refuses_a_source_whose_table_it_cannot_follow(spark, tables, target):
+    Warehouse.arranged(spark, tables(fact_scan_event=[scan(1, 1, 1)]), target, SCANS)
+    with pytest.raises(FileNotFoundError, match="not a stored table"):
+        stream_parcel_position(spark, target)

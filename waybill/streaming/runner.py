@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.session import scratch_scope
+from waybill.sources.files import Folder
 from waybill.sources.tables import Table
 from waybill.sources.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ _MOST_APPENDS_PER_MONTH = 64
 
 def arriving(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A stream of the rows of ``<table>.parquet`` in ``folder``, which is one file or a folder that files arrive in."""
+    if not Folder(spark, folder).has(f"{table.name}.parquet"):
+        raise FileNotFoundError(f"{folder} has no {table.name}.parquet. Streams read plain files, not a stored table.")
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot be given a single file by name, but it can be given a pattern that matches just that file.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")

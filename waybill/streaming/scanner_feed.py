@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.exact import floor_div
 from waybill.functions.times import MICROS_PER_HOUR, micros_between
 from waybill.loading.scans import malformed_messages, parse_once
+from waybill.operators.picking import latest
 from waybill.session import materialize, run_together
 from waybill.sources.scan_messages import parse_messages
 from waybill.sources.tables import LANDED_SCANS, Table
@@ -31,6 +35,9 @@ HOURLY_SCAN_LOAD = Table(
     month_of="hour_start",
     sort_by=("hour_start", "facility_code"),
 )
+COUNTED_MESSAGES = Table(
+    "counted_messages", ("message_id bigint", "received_at timestamp"), month_of="received_at", sort_by=("message_id",)
+)
 
 
 def _ingest(batch: Batch) -> None:
@@ -61,9 +68,24 @@ def stream_ingest_scans(
     return run_stream(messages, Warehouse.for_job(spark, source, target), INGESTED_SCANS, _ingest, interval)
 
 
-def _store_counts(batch: Batch) -> None:
-    counts = materialize(batch.rows)
-    batch.merge(HOURLY_SCAN_LOAD, removing=counts.select("hour_start", "facility_code"), adding=counts)
+def _count_messages(batch: Batch, late_hours: int) -> None:
+    if batch.is_in(COUNTED_MESSAGES):
+        return
+    parsed = parse_messages(batch.rows).where("well_formed")
+    needed = parsed.select("message_id", "received_at", "scanned_at", "facility_code", "scan_type")
+    messages = materialize(latest(needed, ["message_id"], ["received_at"]))
+    fresh = messages.join(batch.lookup(COUNTED_MESSAGES, messages.select("message_id")), "message_id", "left_anti")
+
+    late = micros_between("scanned_at", "received_at") > late_hours * MICROS_PER_HOUR
+    kinds = {"scans": ~late, "exceptions": ~late & (F.col("scan_type") == "exception"), "late_messages": late}
+    hour = F.timestamp_micros(floor_div(F.unix_micros("scanned_at"), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    by_hour = fresh.groupBy("facility_code", hour.alias("hour_start"))
+    added = materialize(by_hour.agg(*(F.count_if(counts).alias(name) for name, counts in kinds.items())))
+    hours = added.select("hour_start").distinct()
+    both = added.unionByName(batch.lookup(HOURLY_SCAN_LOAD, hours)).groupBy("facility_code", "hour_start")
+    # Counts go first: if the batch is repeated, its messages must not look counted while they are not.
+    batch.merge(HOURLY_SCAN_LOAD, removing=hours, adding=both.agg(*(F.sum(name).alias(name) for name in kinds)))
+    batch.merge(COUNTED_MESSAGES, adding=fresh.select(*COUNTED_MESSAGES.columns))
 
 
 def stream_hourly_scan_load(
@@ -72,30 +94,14 @@ def stream_hourly_scan_load(
     target: str | None = None,
     *,
     late_hours: int = 24,
-    receipt_delay: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Count scans, exceptions and uploads that are over ``late_hours`` late, per facility and hour of the scan.
 
-    Each message counts once, so every message id is remembered. Where files are known to arrive at most
-    ``receipt_delay`` (such as ``"3 days"``) out of the order of receipt, giving it lets older ids be forgotten.
+    Each message counts once, however late it or its copy comes. The ids are looked up in a stored table that is sorted
+    by them, and the stream keeps no state.
     """
     messages = arriving(spark, source, LANDED_SCANS, files_per_batch)
-    if receipt_delay:
-        messages = messages.withWatermark("received_at", receipt_delay)
-    late = micros_between("scanned_at", "received_at") > late_hours * MICROS_PER_HOUR
-    counts = (
-        parse_messages(messages.dropDuplicates(["message_id", "received_at"]))
-        .where("well_formed")
-        .groupBy("facility_code", F.window("scanned_at", "1 hour"))
-        .agg(
-            F.count_if(~late).alias("scans"),
-            F.count_if(~late & (F.col("scan_type") == "exception")).alias("exceptions"),
-            F.count_if(late).alias("late_messages"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-        .select(*HOURLY_SCAN_LOAD.columns)
-    )
-    warehouse = Warehouse.for_job(spark, source, target)
-    return run_stream(counts, warehouse, HOURLY_SCAN_LOAD, _store_counts, interval, output_mode="update")
+    count = partial(_count_messages, late_hours=late_hours)
+    return run_stream(messages, Warehouse.for_job(spark, source, target), HOURLY_SCAN_LOAD, count, interval)

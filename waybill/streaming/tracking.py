@@ -193,7 +193,7 @@ def stream_sla_alerts(
     """Raise an alert for each scan made after the parcel's promised time, within ``watch_days`` of shipping.
 
     Shipments and scans arrive as two streams. A join of the two without a watermark would keep every scan for ever.
-    Here a scan is kept only while its shipment has not arrived.
+    Here a scan is kept only while its shipment has not arrived, in a table of which a batch reads its own range of ids.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     watched = micros_between("shipped_at", "scanned_at") <= watch_days * MICROS_PER_DAY
@@ -205,8 +205,9 @@ def stream_sla_alerts(
         promised = warehouse.join(shipments, "service_key", "sla_hours", how="left").withColumn("due_at", due_at())
         batch.merge(PARCEL_PROMISES, adding=promised.select(*PARCEL_PROMISES.columns))
 
-        shipped_now = shipments.select("shipment_id")
-        released = join_lookup(warehouse.stored(WAITING_SCANS).read(), shipped_now, "shipment_id", "left_semi")
+        shipped_now = reusable(shipments.select("shipment_id"))
+        waiting = prefilter(warehouse.stored(WAITING_SCANS).read(), shipped_now, "shipment_id")
+        released = join_lookup(waiting, shipped_now, "shipment_id", "left_semi")
         scans = batch.rows.where(is_scan).select(*SCANS.columns).unionByName(released)
         unmatched = F.col("shipped_at").isNull()
         notable = materialize(_overdue_or_unmatched(scans, warehouse.read(PARCEL_PROMISES)).where(alarming | unmatched))
