@@ -9,7 +9,7 @@ WITH records AS (
     JOIN dim_facility dest ON dest.facility_key = dest_facility_key
     JOIN dim_service_level USING (service_key)
     JOIN dim_carrier USING (carrier_key)
-    WHERE is_active AND year(shipped_at AT TIME ZONE 'UTC') = 2025 AND (status = 'lost' OR delivered_at >= shipped_at)
+    WHERE is_active AND (status = 'lost' OR delivered_at >= shipped_at)
     GROUP BY ALL
 ),
 bounded AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ LANE = ["origin_facility_key", "dest_facility_key"]
 
 # The true rate lies above a bound of this many standard errors about 39 times in 40.
 _STANDARD_ERRORS = 2
+# About the square root of the number of splits in a fact of 100 TB.
+_MERGERS = 1000
 
 
 def lane_performance(spark: SparkSession, source: str) -> DataFrame:
@@ -50,9 +54,7 @@ def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + squared / 2 - margin) / (trials + squared)
 
 
-def carrier_choice(
-    spark: SparkSession, source: str, *, start: str = "2025-01-01", end: str = "2026-01-01"
-) -> DataFrame:
+def carrier_choice(spark: SparkSession, source: str, *, start: str | None = None, end: str | None = None) -> DataFrame:
     """Rank the active carriers for each pair of regions and product, as a guide to whom to give the next parcel.
 
     Delivered and lost parcels count. The rank follows ``assured_rate``, the lowest on-time rate that fits a carrier's
@@ -80,6 +82,19 @@ def carrier_choice(
     )
 
 
+def _frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """At most ``2 / min_share`` values of a column, among them all that have ``min_share`` of the rows.
+
+    The tasks' summaries are merged in two levels, so that no task receives one from every split of the input.
+    """
+    # A summary with this many entries counts each value to within a quarter of the share.
+    entries, most = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    by_merger = rows.select(column, (F.spark_partition_id() % _MERGERS).alias("merger")).groupBy("merger")
+    merged = by_merger.agg(F.expr(f"approx_top_k_accumulate({column}, {entries}) AS summary"))
+    whole = merged.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(summary, {entries}) AS summary"))
+    return whole.select(F.explode(F.expr(f"approx_top_k_estimate(summary, {most}).item")).alias(column))
+
+
 def approx_heavy_flows(spark: SparkSession, source: str, *, min_share: float = 0.001) -> DataFrame:
     """Find the merchant-and-lane flows that carry at least ``min_share`` of all parcels, which is 0.0002 or more.
 
@@ -88,9 +103,7 @@ def approx_heavy_flows(spark: SparkSession, source: str, *, min_share: float = 0
     """
     flow = ["customer_key", *LANE]
     shipments = Warehouse(spark, source).read(SHIPMENTS).select(*flow, F.xxhash64(*flow).alias("flow_hash"))
-    # The summary holds 2 / min_share entries and misses no value with more than half of that share.
-    summary = shipments.freqItems(["flow_hash"], support=min_share / 2)
-    candidates = summary.select(F.explode("flow_hash_freqItems").alias("flow_hash"))
+    candidates = _frequent_values(shipments, "flow_hash", min_share)
     all_parcels = shipments.agg(F.count("*")).scalar()
     return (
         shipments.join(F.broadcast(candidates), "flow_hash", "left_semi")
