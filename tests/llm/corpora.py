@@ -14,7 +14,7 @@ from waybill.session import small_table
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use while they work.
-CLASHING = ("_work0", "_WORK1", "key_id", "key_hash", "start", "starts", "words", "tokens", "node", "count", "row", "a.b")
+CLASHING = "_work0 _WORK1 key_id key_hash start starts words tokens node count row a.b".split()
 
 
 def words_in(text: str | None) -> list[str]:

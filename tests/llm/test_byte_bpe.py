@@ -32,8 +32,8 @@ def ranks(tokenizer_dir):
 
 def test_every_character_and_long_runs_encode_as_in_tiktoken(ranks):
     assigned = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
-    texts = ["".join(f"a{letter}1{letter} {letter}" for letter in assigned), "".join(assigned), "It's <|endoftext|> 'LL"]
-    texts += [unit * 3001 for unit in (" ", "\n", "a", "ab", "=", "0", "é", "ха", " \n")]
+    texts = ["".join(f"a{letter}1{letter} {letter}" for letter in assigned), "".join(assigned)]
+    texts += [unit * 3001 for unit in (" ", "\n", "a", "ab", "=", "0", "é", "ха", " \n", "It's <|endoftext|> 'LL")]
     encoded = BacktrackingEncoder(ranks, SPLIT_PATTERN).encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(tiktoken_for(ranks), texts))
 

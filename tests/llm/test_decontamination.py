@@ -26,7 +26,7 @@ CASES = {
     f"{STREET} {QUESTION} {STREET}": [(1, True), (2, True)],
     " ".join(STREET.split()[:13]): [(2, True)],
     " ".join(STREET.split()[:12]): [],
-    TRIP.format("Noor", "3,500.5", "km", "Émile", "Noor", "Émile", "3,500.5", "km").replace("she", "he"): [(1, False)],
+    TRIP.format("Ali", "3,500.5", "km", "Émile", "Ali", "Émile", "3,500.5", "km").replace("she", "he"): [(1, False)],
     TRIP.format("Bob", "two", "hours", "Alice", "Bob", "Alice", "two", "hour"): [(1, False)],
     TRIP.format("Noor", 3, "km", "Ravi", "Ravi", "Noor", 3, "km"): [],
     TRIP.format("Noor", 3, "km", "Noor", "Noor", "Noor", 3, "km"): [],
@@ -52,9 +52,11 @@ def test_copies_and_consistent_rewrites_are_leaks(spark, request, large):
 
 
 def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
-    leaking = [(9007, QUESTION), (None, QUESTION), (1, STREET), (1, STREET), (2, f"{prose(Random(1), 50_000)} {STREET}")]
+    long = f"{prose(Random(1), 50_000)} {STREET}"
+    leaking = [(9007, QUESTION), (None, QUESTION), (1, STREET), (1, STREET), (2, long)]
     docs = with_clashes(documents(spark, odd_rows() + leaking), "contaminated")
-    flagged, kept = flag_contaminated(docs, benchmark(spark)).collect(), drop_contaminated(docs, benchmark(spark)).collect()
+    flagged = flag_contaminated(docs, benchmark(spark)).collect()
+    kept = drop_contaminated(docs, benchmark(spark)).collect()
     assert Counter(row[:2] for row in flagged if row.contaminated) == Counter(leaking)
     assert Counter(tuple(row.item_ids) for row in flagged) == {(): len(odd_rows()), (1,): 2, (2,): 3}
     assert Counter(row[:2] for row in kept) == Counter(odd_rows())

@@ -63,8 +63,8 @@ def test_groups_chains_and_odd_rows_in_small_tasks(spark):
     base, chain, tie = prose(random, 120), [prose(random, 80)], prose(random, 14)
     for _ in range(25):
         chain.append(edited(random, chain[-1], 1))
-    texts = [*(edited(random, base, random.randrange(5)) for _ in range(120)), *chain, base.upper(), "A b", "a\nB", "É", "é"]
-    texts += [tie, tie.rsplit(" ", 2)[0], tie.split(" ", 3)[3]]
+    texts = [*(edited(random, base, random.randrange(5)) for _ in range(120)), *chain, base.upper()]
+    texts += ["A b", "a\nB", "É", "é", tie, tie.rsplit(" ", 2)[0], tie.split(" ", 3)[3]]
     random.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (None, base), (9007, chain[0])]
     components = JaccardJoin(with_clashes(documents(spark, rows)), task_tokens=1500).components()

@@ -53,7 +53,7 @@ def by_definition(text: str) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, rule, valid in rules for match in re.finditer(rule, text) if valid(match[0])]
+    return [(kind, *hit.span()) for kind, rule, valid in rules for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

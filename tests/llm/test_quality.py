@@ -79,4 +79,5 @@ def test_the_report_is_accurate_on_rows_whose_labels_it_never_sees(spark, data_d
     assert report == sorted(quality_scores(spark, str(tmp_path)).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in report)
     truth = dict(labels.select("doc_id", "quality").collect())
-    assert np.mean([row.predicted == truth[row.doc_id] for row in report if row.held_out and row.doc_id in truth]) > 0.97
+    right = [row.predicted == truth[row.doc_id] for row in report if row.held_out and row.doc_id in truth]
+    assert np.mean(right) > 0.97

@@ -39,9 +39,8 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     files = write_warc(with_clashes(small_table(spark, pages, PAGES), "digest", "original").repartition(3), target)
 
     records = read_warc(spark, target).collect()
-    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records) == Counter(
-        [*(expected_row(*page) for page in responses), *(expected_row(*page, 9) for page in revisits)]
-    )
+    found = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in records)
+    assert found == Counter([expected_row(*page) for page in responses] + [expected_row(*page, 9) for page in revisits])
     payloads = Counter(row.payload.decode() for row in records if row.payload is not None)
     assert payloads == Counter(html or "" for _, html in responses)
     escaped = "http://example.com/a%20b%0D%0AWARC-Type:%20revisit"
@@ -72,8 +71,8 @@ def test_damage_is_noticed(member, complaint):
 
 def test_another_writers_file_is_read_and_damage_is_fatal_or_reported(spark, tmp_path):
     digest = hashlib.sha256(b"info").hexdigest().encode()
-    foreign = b"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Block-Digest: sha256:%s\r\ncontent-length: 4\r\n\r\ninfo\r\n\r\n"
-    members = [foreign % digest, RECORD.replace(b"hello", b"jello"), RECORD]
+    header = b"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Block-Digest: sha256:%s\r\ncontent-length: 4" % digest
+    members = [header + b"\r\n\r\ninfo\r\n\r\n", RECORD.replace(b"hello", b"jello"), RECORD]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)) + b"junk")
     records = read_warc(spark, str(tmp_path), strict=False).orderBy("offset").collect()
     assert [(row.record_type, row.payload, bool(row.error)) for row in records] == [

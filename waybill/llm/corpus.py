@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.sizing import shuffle_width, source_bytes
-from waybill.session import materialize
+from waybill.session import materialize, overridden
 
 # A document is known by its id and a hash of its text, so rows that lack an id or share one are still told apart.
 # Unlike a digest of the text alone, this key also spreads a large group of copies over all tasks.
@@ -89,10 +89,5 @@ def finish_step(rows: DataFrame) -> DataFrame:
 
     Later steps then survive lost executors without repeating this one, and the disks hold one step's shuffle at a time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLE_FILES)
-    settings.set(_RELEASE_SHUFFLE_FILES, "true")
-    try:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLE_FILES, before)

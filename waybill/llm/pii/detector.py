@@ -35,8 +35,8 @@ class Detector:
         if not (candidates := propose(texts)):
             return []
         probabilities = sigmoid(self.slope * self.trees.margins(_feature_matrix(candidates)) + self.intercept)
-        judged = ((row, span, probability) for (row, span), probability in zip(candidates, probabilities.tolist()))
-        return [(row, span, probability) for row, span, probability in judged if probability >= self.thresholds[span.kind]]
+        judged = zip(candidates, probabilities.tolist())
+        return [(row, span, chance) for (row, span), chance in judged if chance >= self.thresholds[span.kind]]
 
 
 def fit_detector(
@@ -59,8 +59,8 @@ def fit_detector(
     trees = fit_trees(features[~held_out], labels[~held_out], trees=60, depth=5, rate=0.3)
     margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
     slope, intercept = _platt_scaling(margins, labels)
-    probabilities = sigmoid(slope * margins + intercept)
-    thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
+    chances = sigmoid(slope * margins + intercept)
+    thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
     return Detector(trees, slope, intercept, thresholds)
 
 

@@ -25,7 +25,7 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
 
     Well-formed e-mail and IP addresses, card numbers and international phone numbers are always spans, and have no
     ``probability``. The detector adds the others. Positions count code points, and an end is excluded. Each row is
-    judged by its whole text alone, so ids and repeats play no part. A null or empty text has no spans and stays as it is.
+    judged by its whole text alone, so ids and repeats play no part. A null or empty text has no spans, and is kept.
     """
     detector, result_type = detector or default_detector(), to_arrow_type(StructType.fromDDL(_RESULT))
 
@@ -46,7 +46,8 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
 def _find_spans(texts: pa.Array, detector: Detector) -> dict[int, dict[Span, float | None]]:
     """The spans of each row that has any. Longer candidates go first, and one that covers nothing new is left out."""
     found, covered = defaultdict(dict), defaultdict(set)
-    certain = [(row, span, None) for row, text in matching_rows(texts, BASE_TRIGGER).items() for span in base_spans(text)]
+    suspects = matching_rows(texts, BASE_TRIGGER)
+    certain = [(row, span, None) for row, text in suspects.items() for span in base_spans(text)]
     likely = sorted(detector.select(texts), key=lambda judged: (judged[1].start - judged[1].end, -judged[2]))
     for row, span, probability in certain + likely:
         positions = range(span.start, span.end)

@@ -35,8 +35,8 @@ def top_k_inner_products(
     that its product with itself would overflow. Short vectors are padded with zeros. A repeated row of ``vectors`` is
     found as often as it occurs. A repeated query counts once, and different queries with one id are ranked separately.
 
-    Both sides are cut into blocks of about ``block_values`` components by a hash, which also parts equal vectors. A task
-    searches one block for one block of queries, and passes on only ``k`` rows per query. Nothing is broadcast.
+    Both sides are cut into blocks of about ``block_values`` components by a hash, which also parts equal vectors. A
+    task searches one block for one block of queries, and passes on only ``k`` rows per query. Nothing is broadcast.
     """
     prepare_workers(vectors.sparkSession)
     queries, vectors = _usable(queries).distinct(), _usable(vectors)

@@ -87,7 +87,7 @@ def _cell_entries(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _arrange_visits(pairs: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
-    """``meeting, cell, is_host``. The smaller cell visits the larger, which holds as many meetings as its guests fill."""
+    """``meeting, cell, is_host``. The smaller cell visits the larger, whose guests may fill several meetings."""
     volumes = cells.groupBy("cell").agg(F.sum("volume").alias("volume"))
     for side in ("one", "other"):
         sized = volumes.select(F.col("cell").alias(side), F.struct("volume", "cell").alias(f"{side}_sized"))

@@ -37,8 +37,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def describe_documents(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's ``doc_id``, ``KEY`` and ``n_shingles``. If it may have a link, also its ``shingles`` and ``set_id``.
 
-    A document has no link if more than ``1 - threshold`` of its shingles are in no other, which holds for most. To prove
-    that, it is enough to look up the shingles in a range of hashes twice that wide. What is not proven goes on.
+    A document has no link if more than ``1 - threshold`` of its shingles are in no other, which holds for most. To
+    prove that, it is enough to look up the shingles in a range of hashes twice that wide. What is not proven goes on.
     """
     highest_hash = np.uint64(min(2 * (1 - threshold), 1) * (2**64 - 1) // 1)
 

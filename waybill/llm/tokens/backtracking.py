@@ -92,7 +92,7 @@ class BacktrackingEncoder:
         right_merges = self._merges[right]
         if right_merges[-1][1] != right or not left:
             return right_merges[-1][1] == right
-        # Both tokens' merges are replayed in the order of rank, leftmost first, until one across the border comes first.
+        # Both tokens' merges are replayed by rank, leftmost first, until one across the border comes first.
         left_merges, done_left, done_right = self._merges[left], 0, 0
         while True:
             (left_rank, _, before), (right_rank, after, _) = left_merges[done_left], right_merges[done_right]
