@@ -10,6 +10,7 @@ from waybill.operators.stacking import stack
 from waybill.rollup.incremental import refresh_touched_days
 from waybill.session import small_table
 from waybill.sources.layout import MONTH_KEY, month_of_row
+from waybill.sources.stored import forget_listings
 from waybill.sources.tables import FACTS, SCANS, Table
 from waybill.sources.warehouse import Warehouse
 
@@ -59,6 +60,7 @@ def partition_health(spark: SparkSession, source: str, target: str | None = None
     Time ranges open only the months they touch, so a misfiled row would silently be missing from reports.
     """
     warehouse = Warehouse.arranged(spark, source, target, *FACTS)
+    forget_listings()
 
     def describe(fact: Table) -> DataFrame:
         rows = warehouse.stored(fact).read_with_month()
@@ -80,7 +82,7 @@ def compact_facts(spark: SparkSession, target: str, *, max_folders: int = 8) ->
     """Rewrite, in lookup order, the fact months that nightly appends have scattered.
 
     Each file then holds its own range of merchants or parcels, so a lookup reads one file of a month however many
-    there are. A ``max_folders`` of 0 rewrites all months, which pays after a bulk load. Returns the months afterwards.
+    there are. A ``max_folders`` of 0 rewrites all months. Returns the months afterwards.
     """
     warehouse = Warehouse(spark, target)
     for fact in FACTS:

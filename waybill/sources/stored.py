@@ -83,6 +83,11 @@ def _open_folders(spark: SparkSession, path: str, schema: str, folders: tuple[st
     return rows if any(map(month_of_folder, folders)) else rows.withColumn(MONTH_KEY, F.lit(NO_MONTH))
 
 
+def forget_listings() -> None:
+    """Have folders listed again, for jobs that look for files which something else has put there."""
+    _open_folders.cache_clear()
+
+
 class StoredTable:
     """One table of a warehouse folder, as of the version that was current when it was opened or last written."""
 
