@@ -36,18 +36,20 @@ def test_many_blocks_with_ties_and_odd_vectors(spark):
     rows = [(number, [random.gauss(0, 1 + number % 3) for _ in range(13)]) for number in range(300)]
     rows += [(number, [2.5] * 13) for number in range(300, 450)]
     odd = [(450, []), (451, [0.0] * 13), (452, [-7.0, 9.0]), (453, [1e6, -1e6] + [0.5] * 30), (0, [1.0] * 13)]
-    unusable = [(500, None), (501, [None, 1.0]), (502, [math.nan]), (503, [math.inf]), (504, [1e300]), (None, [9.0])]
-    queries, rows = rows[::25] + odd, rows + odd + [rows[300]]
+    unusable = [(500, None), (501, [None, 1.0]), (502, [math.nan]), (503, [math.inf]), (None, [9.0])]
+    queries, rows = rows[::25] + odd, rows + odd + [rows[300], (454, [0.0, 0.0, 1e12])]
     found = top_k_inner_products(
         vectors(spark, queries + queries[:2] + unusable), vectors(spark, rows + unusable), block_values=250
     )
     assert sorted(map(tuple, found.collect())) == brute_force(queries, rows)
 
 
-def test_few_and_no_vectors(spark):
+def test_few_huge_and_no_vectors(spark):
     rows = [(1, [1.0]), (2, [-0.0001])]
     found = top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, rows), exclude_own=False)
     assert sorted(found.collect()) == [(1, 1, 1, 1024**2), (1, 2, 2, -1024)]
+    huge = top_k_inner_products(vectors(spark, rows), vectors(spark, [(3, [1e300])]))
+    assert sorted(huge.collect()) == [(1, 1, 3, 2**63 - 1), (2, 1, 3, -(2**63))]
     assert top_k_inner_products(vectors(spark, rows), vectors(spark, [])).collect() == []
     assert top_k_inner_products(vectors(spark, []), vectors(spark, rows)).collect() == []
 

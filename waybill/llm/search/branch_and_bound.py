@@ -6,16 +6,17 @@ dimensions not yet read add at most the product of the two vectors' remaining no
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 _DIMENSION_BLOCKS = 4
 
 
 def _remaining_norms(slabs: list[np.ndarray]) -> np.ndarray:
-    """After each slab, an integer that is not below the norm of what is left of each vector."""
-    masses = np.array([(slab * slab).sum(axis=0) for slab in slabs])
-    left = masses.sum(axis=0) - masses.cumsum(axis=0)
-    return np.sqrt(left).astype(np.int64) + (left > 0)
+    """After each slab, the norm of what is left of each vector, raised by more than rounding could have lowered it."""
+    masses = np.array([np.square(slab.astype(np.float64)).sum(axis=0) for slab in slabs])
+    return np.sqrt([masses[step + 1 :].sum(axis=0) for step in range(len(slabs))]) * (1 + 1e-9)
 
 
 class VerticalBlock:
@@ -25,7 +26,7 @@ class VerticalBlock:
         by_id = np.argsort(ids, kind="stable")
         self._ids = ids[by_id]
         # The dimensions with the most mass come first, so that the bounds shrink early.
-        heaviest_first = np.argsort(-np.square(vectors, dtype=np.float64).sum(axis=0))
+        heaviest_first = np.argsort(-np.square(vectors.astype(np.float64)).sum(axis=0))
         self._dimensions = np.array_split(heaviest_first, _DIMENSION_BLOCKS)
         self._slabs = [np.ascontiguousarray(vectors[np.ix_(by_id, block)].T) for block in self._dimensions]
         self._remaining = _remaining_norms(self._slabs)
@@ -35,7 +36,7 @@ class VerticalBlock:
         parts = [query[block] for block in self._dimensions]
         query_remaining = _remaining_norms(parts)
         alive = np.flatnonzero(self._ids != excluded_id)
-        scores, floor = np.zeros(len(alive), np.int64), np.iinfo(np.int64).min
+        scores, floor = np.zeros(len(alive), query.dtype), -math.inf
         for step, part in enumerate(parts):
             scores += self._products(part, step, alive)
             if len(alive) > k:
@@ -43,8 +44,8 @@ class VerticalBlock:
                 leaders = np.argpartition(scores, -k)[-k:]
                 rest = sum(self._products(parts[later], later, alive[leaders]) for later in range(step + 1, len(parts)))
                 floor = max(floor, (scores[leaders] + rest).min())
-                hopeful = scores + query_remaining[step] * self._remaining[step, alive] >= floor
-                alive, scores = alive[hopeful], scores[hopeful]
+                hopeless = floor - scores > query_remaining[step] * self._remaining[step, alive]
+                alive, scores = alive[~hopeless], scores[~hopeless]
         best = np.argsort(-scores, kind="stable")[:k]
         return self._ids[alive[best]], scores[best]
 

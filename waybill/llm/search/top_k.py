@@ -13,9 +13,6 @@ from waybill.llm.arrays import from_lists
 from waybill.llm.search.branch_and_bound import VerticalBlock
 from waybill.llm.tasks import prepare_workers
 
-# Up to this squared norm, scores and their bounds fit in 64 bits.
-_LARGEST_MASS = 9e18
-
 
 def top_k_inner_products(
     queries: DataFrame,
@@ -31,9 +28,9 @@ def top_k_inner_products(
     ``floor(scale * x)``, so scores are exact integers. Ties go to the smaller id. With ``exclude_own``, a query does
     not find rows with its own id.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so long
-    that its product with itself would overflow. Short vectors are padded with zeros. A repeated row of ``vectors`` is
-    found as often as it occurs. A repeated query counts once, and different queries with one id are ranked separately.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Short vectors are padded
+    with zeros, and a score beyond 64 bits is given as the nearest that fits. A repeated row of ``vectors`` is found as
+    often as it occurs. A repeated query counts once, and different queries with one id are ranked separately.
 
     Both sides are cut into blocks of about ``block_values`` components by a hash, which also parts equal vectors. A
     task searches one block for one block of queries, and passes on only ``k`` rows per query. Nothing is broadcast.
@@ -77,23 +74,31 @@ def _each_block(blocks: int) -> Column:
 
 
 def _quantise(rows: pa.Table, scale: int, width: int) -> tuple[pa.Table, np.ndarray]:
-    """The rows that can be scored, and their integer vectors as a matrix."""
+    """The rows whose components are all finite, and their vectors of whole numbers. Null components arrive as NaN."""
     values, lengths = from_lists(rows["embedding"])
     matrix = np.zeros((len(lengths), width))
-    # Null components arrive as NaN, and fail the comparison just as infinite and huge ones do.
-    with np.errstate(over="ignore"):
-        matrix[np.arange(width) < lengths[:, None]] = np.floor(values * scale)
-        sound = np.square(matrix).sum(axis=1) <= _LARGEST_MASS
-    return rows.filter(sound), matrix[sound].astype(np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = np.floor(values * scale)
+    finite = np.isfinite(matrix).all(axis=1)
+    return rows.filter(finite), matrix[finite]
+
+
+def _as_integers(*matrices: np.ndarray) -> list[np.ndarray]:
+    """64-bit integers if no difference of two scores can overflow them, and otherwise Python's slow, unbounded ones."""
+    if math.prod(np.linalg.norm(matrix, axis=1).max(initial=1) for matrix in matrices) < 2**61:
+        return [matrix.astype(np.int64) for matrix in matrices]
+    return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _search(asked: pa.Table, stored: pa.Table, k: int, scale: int, exclude_own: bool) -> pa.Table:
     width = max(from_lists(rows["embedding"])[1].max(initial=0) for rows in (asked, stored))
     asked, queries = _quantise(asked, scale, width)
     stored, vectors = _quantise(stored, scale, width)
+    queries, vectors = _as_integers(queries, vectors)
     block = VerticalBlock(stored["vec_id"].to_numpy(), vectors)
     found = [np.empty((4, 0), np.int64)]
     for query_id, variant, query in zip(asked["vec_id"].to_pylist(), asked["variant"].to_pylist(), queries):
         ids, scores = block.top_k(query, k, query_id if exclude_own else None)
+        scores = scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
         found.append(np.stack(np.broadcast_arrays(query_id, variant, ids, scores)))
     return pa.table(list(np.hstack(found)), names=["query_id", "variant", "vec_id", "score"])
