@@ -36,7 +36,7 @@ def odd_rows() -> Rows:
         (9001, None),
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
-        (9004, "Grüße aus Köln 😀 世界\x00 \x1c\x85 done\n"),
+        (9004, "Grüße aus\u00a0Köln 😀 世界\x00 \x1c\x85 done\n"),
         (9005, prose(random, 30_000)),
         (9006, "x" * 50_000),
         (None, prose(random, 50)),

@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, redaction, tokenising and storage.
 
-Operators take a DataFrame with the columns ``doc_id`` and ``text``, and share these conventions:
+Operators take a DataFrame with an integer ``doc_id`` and a ``text``, and share these conventions:
 
 * Other columns pass through untouched, whatever their names. One that has the name of a result column is replaced.
 * Ids may be null or repeated. Unless an operator drops rows, it returns one row for each row that it was given.
