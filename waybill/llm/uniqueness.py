@@ -43,8 +43,10 @@ def proven_unique(texts: DataFrame, hashes_of: Callable[[pa.Array], Hashes]) ->
     def pack_hashes(piece: pa.RecordBatch) -> pa.RecordBatch:
         return _pack(piece, hashes_of(piece["text"]), buckets)
 
-    packed = map_texts(texts, pack_hashes, "bucket long, entries binary, others binary")
-    return packed.groupBy("bucket").applyInArrow(_lone_entries, f"{KEY_SCHEMA}, tag int")
+    packed = map_texts(texts, pack_hashes, "bucket int, entries binary, others binary")
+    # Hashing the bucket numbers would give some tasks five buckets and others none.
+    one_bucket_each = packed.repartitionById(buckets, "bucket").groupBy("bucket")
+    return one_bucket_each.applyInArrow(_lone_entries, f"{KEY_SCHEMA}, tag int")
 
 
 def _pack(piece: pa.RecordBatch, hashes: Hashes, buckets: int) -> pa.RecordBatch:
@@ -63,7 +65,7 @@ def _pack(piece: pa.RecordBatch, hashes: Hashes, buckets: int) -> pa.RecordBatch
     used = np.unique(distinct >> 32)
     return pa.record_batch(
         {
-            "bucket": used,
+            "bucket": used.astype(np.int32),
             "entries": _by_bucket(entries, slots[lone] >> 32, used),
             "others": _by_bucket(others.astype("<u4"), others >> 32, used),
         }
