@@ -28,7 +28,7 @@ def component_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFram
         jumped = stars.join(upward.select(F.col("node").alias("root"), "above"), "root", "left")
         with_several_roots = upward.where(F.col("above") < F.col("highest")).select("node")
         if jumped.where(F.col("above").isNotNull()).select("node").union(with_several_roots).count() == 0:
-            return upward.select("node", F.col("above").alias("root"))
+            return finish_step(stars.distinct())
         edges = jumped.select("node", F.coalesce("above", "root").alias("root"))
 
 
