@@ -42,9 +42,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), text_or_empty().alias("text"))
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, *reserved: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
-    taken = {name.lower() for name in rows.columns}
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in range(len(taken) + 1) if (name := f"_work{number}") not in taken)
 
 
@@ -74,8 +74,10 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _join_by_key(docs: DataFrame, other: DataFrame, name: str, how: str) -> DataFrame:
-    same_key = [value == F.col(name)[field] for field, value in zip(KEY, document_key())]
-    return docs.join(other.select(F.struct("*").alias(name)), same_key, how)
+    # With the key computed ahead of the join, the texts are shuffled only if they are used after it.
+    key = unused_name(docs, name)
+    keyed, packed = docs.withColumn(key, F.struct(*document_key())), other.select(F.struct("*").alias(name))
+    return keyed.join(packed, [F.col(key)[field] == F.col(name)[field] for field in KEY], how).drop(key)
 
 
 def part_count(rows: DataFrame, bytes_per_part: int) -> int:
