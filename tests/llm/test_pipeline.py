@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_p
     shared, own, single, item = lines(3), lines(4), lines(1, 200), read_table(spark, source, "benchmark").first().text
     kept = {-9: f"{lines(3)}\n{shared}", -8: own, -7: single}
     planted = kept | {-8: f"{shared}\n{own}", -6: kept[-9], -5: f"{single} So it is.", -4: f"{lines(4)} {item}"}
-    planted[-3] = lines(5).upper().replace(" ", "!! ")
+    planted[-3] = "\n".join([lines(1, 20).upper().replace(" ", "!! ")] * 8)
     added = documents(spark, list(planted.items())).withColumn("n_chars", F.length("text").cast("long"))
     sample.unionByName(added, allowMissingColumns=True).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels.parquet", "benchmark.parquet"):

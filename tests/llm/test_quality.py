@@ -81,3 +81,11 @@ def test_the_report_is_accurate_on_rows_whose_labels_it_never_sees(spark, data_d
     truth = dict(labels.select("doc_id", "quality").collect())
     right = [row.predicted == truth[row.doc_id] for row in report if row.held_out and row.doc_id in truth]
     assert np.mean(right) > 0.97
+
+
+def test_a_few_hundred_labels_carry_over_to_a_larger_corpus(spark, data_dir):
+    small, large = (str(data_dir / name) for name in ("sf0.01", "sf0.1"))
+    model = fit_quality_model(read_table(spark, small, "documents"), read_table(spark, small, "labels"))
+    labelled = read_table(spark, large, "documents").join(read_table(spark, large, "labels"), "doc_id")
+    wrong = score_quality(labelled, model).where((F.col("score") >= 0.5) != (F.col("quality") == 1))
+    assert wrong.count() < 0.005 * labelled.count()

@@ -6,6 +6,7 @@ descend all trees together, one level per step, with no Python loop over either.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +49,14 @@ class BoostedTrees:
         return sigmoid(self.margins(rows))
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.2) -> BoostedTrees:
-    """Fit by Newton steps on the logistic loss. Labels lie between 0 and 1. Without rows, all odds are even."""
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.2, feature_share: float = 1.0
+) -> BoostedTrees:
+    """Fit by Newton steps on the logistic loss. Labels lie between 0 and 1. Without rows, all odds are even.
+
+    Each tree sees a random ``feature_share`` of the features. Where many of them fit a few examples equally well, that
+    makes the trees rest on all of them, and not on the one that comes first.
+    """
     features = np.zeros((trees, 2**depth - 1), np.intp)
     thresholds, leaves = np.full(features.shape, np.inf), np.zeros((trees, 2**depth))
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
@@ -59,13 +66,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate
     edges = np.array([_bin_edges(column) for column in rows.T])
     bins = np.array([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)], np.uint8)
     margins, every_row = np.full(len(rows), prior), np.arange(len(rows))
+    random = np.random.default_rng(0)
     for tree in range(trees):
+        offered = random.permutation(len(bins))[: math.ceil(feature_share * len(bins))]
         predicted = sigmoid(margins)
         slopes, curvatures = labels - predicted, predicted * (1 - predicted)
         nodes = np.zeros(len(rows), np.intp)
         for width in (2**level for level in range(depth)):
-            feature, last_left = _best_splits(bins, nodes, width, slopes, curvatures)
-            features[tree, width - 1 : 2 * width - 1] = feature
+            chosen, last_left = _best_splits(bins[offered], nodes, width, slopes, curvatures)
+            features[tree, width - 1 : 2 * width - 1] = feature = offered[chosen]
             thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
             nodes = 2 * nodes + (bins[feature[nodes], every_row] > last_left[nodes])
         leaves[tree] = rate * np.bincount(nodes, slopes, 2**depth) / (np.bincount(nodes, curvatures, 2**depth) + _RIDGE)

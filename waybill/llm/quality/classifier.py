@@ -14,6 +14,8 @@ from waybill.llm.quality.statistics import statistics_matrix
 from waybill.llm.tasks import map_column
 
 _DRAWS = 1 << 40
+# Junk shows in many statistics at once. With few of them per tree, junk that shows in only some is caught too.
+_FEATURE_SHARE = 0.1
 
 
 def is_held_out() -> Column:
@@ -22,7 +24,7 @@ def is_held_out() -> Column:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, trees: int = 60, depth: int = 4
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, trees: int = 200, depth: int = 3
 ) -> BoostedTrees:
     """Learn the ``quality`` (0 or 1) that ``labels`` gives to a ``doc_id`` from the text alone.
 
@@ -41,7 +43,8 @@ def fit_quality_model(
     examples = described.groupBy("doc_id", "quality").agg(F.min("statistics").alias("statistics"))
     table = examples.toArrow().sort_by("doc_id")
     values, widths = from_lists(table["statistics"])
-    return fit_trees(values.reshape(len(widths), widths.max(initial=0)), table["quality"].to_numpy(), trees, depth)
+    matrix = values.reshape(len(widths), widths.max(initial=0))
+    return fit_trees(matrix, table["quality"].to_numpy(), trees, depth, feature_share=_FEATURE_SHARE)
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, name: str = "score") -> DataFrame:
