@@ -40,7 +40,7 @@ def test_the_coder_is_lossless_and_close_to_the_entropy(count, alphabet):
 
 def test_a_block_notices_any_changed_byte_and_a_wrong_table():
     table = FrequencyTable.from_counts(np.array([5, 3, 2]))
-    block = pack_block(table, pa.array([7, None]), pa.array([[0, 2, 1] * 30, [1]]))
+    block = pack_block(table, pa.array([7, None]), np.array([90, 1]), np.array([0, 2, 1] * 30 + [1]))
     assert [column.to_pylist() for column in unpack_block(table, block)] == [[7, None], [[0, 2, 1] * 30, [1]]]
     for place in range(len(block)):
         with pytest.raises(CorruptTokenFile):
@@ -51,10 +51,13 @@ def test_a_block_notices_any_changed_byte_and_a_wrong_table():
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(tokenizer_dir, name):
-    random, parts = Random(1), [*" \n\t\x0b  \x85\x1c'.1eEİΣß世́", "'s", "the", "<|endoftext|>"]
+    random, parts = Random(1), [*" \n\t\x0b\u00a0\u2003\x85\x1c'.1eEİΣß世\u0301", "'s", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(20))) for _ in range(2000)]
-    encoded = WordTokenizer((tokenizer_dir / name).read_bytes(), 1).encode(pa.array(texts))
-    assert list(map(tuple, encoded.to_pylist())) == list(map(library_encoder(tokenizer_dir / name), texts))
+    texts += [f"a{letter}B {letter}1{letter} {letter}" for letter in map(chr, range(0x400))]
+    tokenizer = WordTokenizer((tokenizer_dir / name).read_bytes(), 1)
+    packed = [ids for half in (texts[:1000], texts[1000:]) for ids in tokenizer.encode(pa.array(half)).to_pylist()]
+    encoded = [tuple(np.frombuffer(ids, tokenizer.id_type)) for ids in packed]
+    assert encoded == list(map(library_encoder(tokenizer_dir / name), texts))
 
 
 def test_odd_rows_come_back_in_order_from_many_files_and_blocks(spark, configure, target, tokenizer_dir):

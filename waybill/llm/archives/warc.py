@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +26,7 @@ from waybill.llm.archives.records import (
     parse_number,
     parse_record,
 )
-from waybill.llm.binary_files import create_file, new_folder, open_file, task_file_name
+from waybill.llm.binary_files import create_file, new_folder, open_file
 from waybill.llm.corpus import finish_step, text_or_empty
 from waybill.llm.tasks import prepare_workers
 
@@ -54,7 +55,7 @@ def write_warc(pages: DataFrame, target: str, min_revisit_bytes: int = 1000, dat
     uri, stamp = folder.uri, f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, records, size = task_file_name("warc.gz"), 0, 0
+        name, records, size = f"part-{TaskContext.get().partitionId():07d}.warc.gz", 0, 0
         with create_file(uri, name) as file:
             for page in (page for batch in batches for page in batch.to_pylist()):
                 size += file.write(_page_record(stamp, **page))

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from waybill.sources.files import Folder
@@ -23,11 +22,6 @@ def new_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def task_file_name(extension: str) -> str:
-    """The name of the running task's output file. All attempts at a task use the same one."""
-    return f"part-{TaskContext.get().partitionId():07d}.{extension}"
-
-
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 

@@ -5,15 +5,10 @@ These reports are small enough to compare between runs, clusters and versions of
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.archives.warc import read_warc, write_warc
-from waybill.llm.arrays import from_lists, offsets_of
 from waybill.llm.corpus import read_table, text_or_empty
 from waybill.llm.dedup.decontamination import flag_contaminated
 from waybill.llm.dedup.lines import remove_repeated_lines
@@ -23,7 +18,6 @@ from waybill.llm.pii.spans import BASE_KINDS
 from waybill.llm.quality.classifier import fit_quality_model, is_held_out, score_quality
 from waybill.llm.search.top_k import top_k_inner_products
 from waybill.llm.similarity.jaccard import JaccardJoin
-from waybill.llm.tasks import map_column
 from waybill.llm.tokens.byte_bpe import round_trip
 from waybill.llm.tokens.token_files import read_token_files, write_token_files
 from waybill.session import scratch_folder
@@ -33,15 +27,6 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
-def _as_uint32(token_ids: pa.Array) -> list[np.ndarray]:
-    ids, lengths = from_lists(token_ids)
-    return np.split(ids.astype("<u4"), offsets_of(lengths)[1:-1])
-
-
-def _ids_crc32(token_ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _as_uint32(token_ids)])
-
-
 def _listing(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -54,7 +39,7 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the well-formed ones."""
+    """Each document's spans of personal data as ``kind:start:end``, and counts and a digest of the base ones."""
     base = F.filter("spans", lambda span: span.probability.isNull())
 
     def count(kind: str) -> Column:
@@ -90,12 +75,8 @@ def token_files_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write token files in scratch space and read them back: each document's place, length and CRC-32."""
     folder = scratch_folder(spark)
     write_token_files(_texts(spark, source), folder)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        map_column(spark, _ids_crc32, F.col("token_ids"), "long").alias("ids_crc32"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return read_token_files(spark, folder).select("doc_id", "start", n_tokens, "ids_crc32")
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:

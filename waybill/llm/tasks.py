@@ -58,9 +58,9 @@ def _pieces(values: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that have a column ``text``, cut into pieces of bounded size."""
-    return (batch[piece] for batch in batches for piece in _pieces(batch["text"]))
+def pieces_by(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into pieces in which one column has a bounded size."""
+    return (batch[piece] for batch in batches for piece in _pieces(batch[column]))
 
 
 def map_column(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
@@ -82,7 +82,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatc
     prepare_workers(rows.sparkSession)
 
     def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(compute, text_pieces(batches))
+        yield from map(compute, pieces_by("text", batches))
 
     in_pieces.__name__ = compute.__name__
     return rows.mapInArrow(in_pieces, schema)

@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from waybill.llm.arrays import from_lists, offsets_of, to_lists
+from waybill.llm.arrays import offsets_of, to_lists
 from waybill.llm.tokens.rans import CorruptTokenFile, FrequencyTable
 
 _MAGIC = b"RNS1"
@@ -24,16 +24,16 @@ _HEADER = struct.Struct("<5I")
 _SECTION_TYPES = ("<u8", "<i8", "<u4", "<u4", "?")
 
 
-def _ids_checksum(ids: np.ndarray) -> int:
+def ids_crc32(ids: np.ndarray) -> int:
+    """The CRC-32 of ids as little-endian 32-bit integers."""
     return zlib.crc32(ids.astype("<i4", copy=False))
 
 
-def pack_block(table: FrequencyTable, doc_ids: pa.Array, token_ids: pa.Array) -> bytes:
-    """The block for some documents' ids and their lists of tokens."""
-    ids, lengths = from_lists(token_ids)
+def pack_block(table: FrequencyTable, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
+    """The block for some documents, their numbers of tokens, and all those tokens."""
     states, words = table.encode(ids)
     sections = states, doc_ids.fill_null(0), lengths, words, doc_ids.is_valid()
-    content = _HEADER.pack(table.checksum, len(lengths), len(states), len(words), _ids_checksum(ids))
+    content = _HEADER.pack(table.checksum, len(lengths), len(states), len(words), ids_crc32(ids))
     content += b"".join(np.asarray(values).astype(kind).tobytes() for values, kind in zip(sections, _SECTION_TYPES))
     return _FRAME.pack(_MAGIC, zlib.crc32(content)) + content
 
@@ -54,6 +54,6 @@ def unpack_block(table: FrequencyTable, block: bytes) -> tuple[pa.Array, pa.List
     states, doc_ids, lengths, words, has_id = sections
 
     ids = table.decode(states, words, int(lengths.sum()))
-    if _ids_checksum(ids) != ids_checksum:
+    if ids_crc32(ids) != ids_checksum:
         raise CorruptTokenFile("The decoded ids fail their checksum.")
     return pa.array(doc_ids, mask=~has_id), to_lists(ids, offsets_of(lengths))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.binary_files import create_file, new_folder, open_file, task_file_name
+from waybill.llm.binary_files import create_file, new_folder, open_file
 from waybill.llm.corpus import finish_step, text_or_empty
-from waybill.llm.tasks import prepare_workers, text_pieces
-from waybill.llm.tokens.blocks import pack_block, unpack_block
+from waybill.llm.tasks import map_column, pieces_by, prepare_workers
+from waybill.llm.tokens.blocks import ids_crc32, pack_block, unpack_block
 from waybill.llm.tokens.rans import FrequencyTable
 from waybill.llm.tokens.vocabularies import share_vocabulary, vocabulary_path
 from waybill.llm.tokens.word_tokenizer import WordTokenizer
@@ -47,30 +48,26 @@ def write_token_files(
     again, and a null or empty text as the end id alone. A block is closed once it has ``block_tokens`` tokens, so a
     very long document makes a long block. Other columns are not stored.
 
-    The texts are tokenised twice, to count and to write, since that costs less than keeping the ids in between.
+    The table needs the counts of the whole corpus, so the ids wait in the checkpoint folder until it is known.
     """
     spark = docs.sparkSession
-    prepare_workers(spark)
     folder = new_folder(spark, target)
     definition = share_vocabulary(spark, tokenizer_path or vocabulary_path(DEFAULT_TOKENIZER))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    table, uri = FrequencyTable.from_counts(_count_tokens(texts, definition, end_id)), folder.uri
+    tokenised, id_type = _tokenise_in_order(docs, definition, end_id), _tokenizer(definition.value, end_id).id_type
+    table, uri = FrequencyTable.from_counts(_count_tokens(tokenised, id_type)), folder.uri
     folder.create_bytes(_TABLE_FILE, table.to_bytes())
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _fill_blocks(text_pieces(batches), _tokenizer(definition.value, end_id), block_tokens)
-        if entries := _write_blocks(blocks, table, uri, task_file_name("rans")):
-            yield pa.RecordBatch.from_pylist(entries)
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_serial, documents in _unbroken_runs(batches):
+            blocks = _fill_blocks(documents, id_type, block_tokens)
+            yield pa.RecordBatch.from_pylist(_write_blocks(blocks, table, uri, f"part-{first_serial:016x}.rans"))
 
-    # The input partition's number lets even a large group of identical rows be cut into ranges.
-    tied = texts.withColumn("tie", F.xxhash64("text")).withColumn("origin", F.spark_partition_id())
-    in_order = tied.orderBy(F.asc_nulls_last("doc_id"), "tie", "origin").select("doc_id", "text")
-    _with_corpus_starts(finish_step(in_order.mapInArrow(write_part, _BLOCK_SCHEMA))).write.parquet(f"{target}/index")
+    _with_corpus_starts(finish_step(tokenised.mapInArrow(write_files, _BLOCK_SCHEMA))).write.parquet(f"{target}/index")
     return _read_index(spark, target)
 
 
 def read_token_files(spark: SparkSession, source: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``token_ids``, and ``start``: the number of tokens stored before it.
+    """Each stored document's ``doc_id``, ``start`` (the tokens stored before it), ``token_ids`` and ``ids_crc32``.
 
     Blocks are decoded in parallel. A damaged block fails the job with ``CorruptTokenFile``.
     """
@@ -82,55 +79,75 @@ def read_token_files(spark: SparkSession, source: str) -> DataFrame:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_file(f"{uri}/{entry['file']}") as file:
                 doc_ids, token_ids = unpack_block(table, file.read_at(entry["size"], entry["offset"]))
-            starts = entry["start"] + token_ids.offsets.to_numpy()[:-1].astype(np.int64)
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": token_ids})
+            starts = token_ids.offsets.to_numpy()[:-1].astype(np.int64)
+            checksums = list(map(ids_crc32, np.split(token_ids.values.to_numpy(), starts[1:])))
+            columns = [doc_ids, entry["start"] + starts, token_ids, checksums]
+            yield pa.record_batch(columns, ["doc_id", "start", "token_ids", "ids_crc32"])
 
     blocks = _read_index(spark, source).repartition(shuffle_width(spark), "file", "offset")
-    return blocks.mapInArrow(read_blocks, "doc_id long, start long, token_ids array<int>")
+    return blocks.mapInArrow(read_blocks, "doc_id long, start long, token_ids array<int>, ids_crc32 long")
 
 
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCK_SCHEMA).parquet(f"{folder}/index")
 
 
-def _count_tokens(texts: DataFrame, definition: Broadcast[bytes], end_id: int) -> np.ndarray:
+def _tokenise_in_order(docs: DataFrame, definition: Broadcast[bytes], end_id: int) -> DataFrame:
+    """``serial, doc_id, ids``. Serial numbers follow the order of storage, and jump from one task to the next."""
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return _tokenizer(definition.value, end_id).encode(texts)
+
+    # The input partition's number lets even a large group of identical rows be cut into ranges.
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(), F.spark_partition_id())
+    in_order = texts.toDF("doc_id", "text", "origin").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
+    ids = map_column(docs.sparkSession, encode_texts, F.col("text"), "binary")
+    return finish_step(in_order.select(F.monotonically_increasing_id().alias("serial"), "doc_id", ids.alias("ids")))
+
+
+def _count_tokens(tokenised: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs in the whole corpus. Each task sends, and the result has, at most one row per id."""
 
-    def count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            counts = np.bincount(_tokenizer(definition.value, end_id).encode(piece["text"]).values.to_numpy())
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces_by("ids", batches):
+            counts = np.bincount(np.frombuffer(b"".join(piece["ids"].to_pylist()), id_type))
             yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = texts.mapInArrow(count_part, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), minlength=end_id + 1)
+    counted = tokenised.select("ids").mapInArrow(count_ids, "id long, n long")
+    totals = counted.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), minlength=1)
+
+
+def _unbroken_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    """The first serial number and the rows of each run of consecutive ones. A task may read several, in any order."""
+    rows = enumerate(row for piece in pieces_by("ids", batches) for row in piece.to_pylist())
+    for _, run in groupby(rows, lambda numbered: numbered[1]["serial"] - numbered[0]):
+        _, first = next(run)
+        yield first["serial"], chain([first], (row for _, row in run))
 
 
-def _fill_blocks(pieces: Iterable[pa.RecordBatch], tokenizer: WordTokenizer, block_tokens: int) -> Iterator[pa.Table]:
-    """Tokenise documents, and group them in order into tables that just reach ``block_tokens`` tokens."""
-    held, room = [], block_tokens
-    for piece in pieces:
-        rest = pa.record_batch({"doc_id": piece["doc_id"], "token_ids": tokenizer.encode(piece["text"])})
-        while rest.num_rows:
-            filled = np.cumsum(rest["token_ids"].value_lengths().to_numpy())
-            taken = min(int(np.searchsorted(filled, room)) + 1, rest.num_rows)
-            held.append(rest[:taken])
-            rest, room = rest[taken:], room - filled[taken - 1]
-            if room <= 0:
-                yield pa.Table.from_batches(held)
-                held, room = [], block_tokens
-    if held:
-        yield pa.Table.from_batches(held)
+def _fill_blocks(documents: Iterable[dict], id_type: np.dtype, block_tokens: int) -> Iterator[list[tuple]]:
+    """Documents as their id and tokens, in groups that just reach ``block_tokens`` tokens."""
+    block, tokens = [], 0
+    for document in documents:
+        block.append((document["doc_id"], ids := np.frombuffer(document["ids"], id_type)))
+        if (tokens := tokens + len(ids)) >= block_tokens:
+            yield block
+            block, tokens = [], 0
+    if block:
+        yield block
 
 
-def _write_blocks(blocks: Iterable[pa.Table], table: FrequencyTable, folder_uri: str, name: str) -> list[dict]:
+def _write_blocks(blocks: Iterable[list[tuple]], table: FrequencyTable, folder_uri: str, name: str) -> list[dict]:
     """Write one file, and return its index entries. Their ``start`` counts from the beginning of this file."""
     entries, offset, start = [], 0, 0
     with create_file(folder_uri, name) as file:
         for block in blocks:
-            token_ids = block["token_ids"].combine_chunks()
-            size, n_tokens = file.write(pack_block(table, block["doc_id"], token_ids)), len(token_ids.flatten())
-            entries.append({"file": name, "offset": offset, "size": size, "start": start, "n_tokens": n_tokens})
-            offset, start = offset + size, start + n_tokens
+            doc_ids, token_ids = zip(*block)
+            lengths, ids = np.array(list(map(len, token_ids))), np.concatenate(token_ids)
+            size = file.write(pack_block(table, pa.array(doc_ids, pa.int64()), lengths, ids))
+            entries.append({"file": name, "offset": offset, "size": size, "start": start, "n_tokens": len(ids)})
+            offset, start = offset + size, start + len(ids)
     return entries
 
 

@@ -1,57 +1,92 @@
-"""Encoding texts with the tokenizers library, asking it only once about each distinct word."""
+"""Encoding texts with the tokenizers library, asking it only about words that it has not been asked about before."""
 
 from __future__ import annotations
 
-import struct
+import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-from waybill.llm.arrays import offsets_of, to_lists, to_strings
+from waybill.llm.arrays import to_lists
 from waybill.llm.tokens.memo import Memo
 from waybill.llm.words import Words
 
-_REMEMBERED_BYTES = 5_000_000
-# Every kind of separator, between letters, digits and signs.
-_PROBE = "  It's a  test,\tof 12 345 . ;\n\nwhite\r\nspace\x0bin\x0cé 世 界 "
+_REMEMBERED_BYTES = 3_500_000
+
+# How a word-level BPE prepares text for its model: it folds case, and keeps the pieces that match this pattern.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Its model sees each byte as that Latin-1 character, and the unprintable ones as the characters from U+0100 on.
+_STAND_INS = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_PRINTABLE = [chr(_STAND_INS.get(byte, byte)) for byte in range(256)]
+# Below the combining marks, text is in normal form already, and all versions of Unicode agree on its lower case.
+_FIRST_COMBINING_MARK = "\u0300"
 
 
 class WordTokenizer:
-    """A tokenizer, given as JSON, that ends each text with ``end_id``.
+    """A tokenizer, given as JSON, that ends each text with ``end_id``. Ids are packed as integers of ``id_type``.
 
-    If it drops white space, a text's ids are those of its words in turn, and those are remembered. Any other tokenizer
-    is given whole texts, which is some twenty times slower.
+    With a word-level BPE, a text's ids are those of its words in turn, and those are remembered. Any other tokenizer is
+    given whole texts, which is several times slower.
     """
 
     def __init__(self, definition: bytes, end_id: int) -> None:
-        self._tokenizer, self._end_id = Tokenizer.from_buffer(definition), end_id
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._packed_ids = Memo(self._encode_bytes, _REMEMBERED_BYTES)
-        probe = _PROBE.encode()
-        self._drops_white_space = self._encode_bytes(probe) == b"".join(map(self._encode_bytes, probe.split()))
+        self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._end = self._pack([end_id])
+        self._is_word_level = _is_word_level(json.loads(definition))
+        self._pieces, self._tokenize = regex.compile(_PIECE).findall, self._tokenizer.model.tokenize
+        self._ids_of_word = Memo(self._encode_word, _REMEMBERED_BYTES)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        if self._is_word_level:
+            words = Words(texts)
+            distinct, indices = words.vocabulary
+            by_word = pa.array(list(map(self._ids_of_word.__getitem__, _as_bytes(distinct))), pa.binary())
+            packed = pc.binary_join(to_lists(by_word.take(indices), words.offsets), b"")
+        else:
+            packed = pa.array(list(map(self._encode_text, _as_bytes(texts))), pa.binary())
+        return pc.binary_join_element_wise(packed, self._end, b"")
+
+    def _encode_text(self, text: bytes) -> bytes:
+        return self._pack(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        ids, offsets = self._encode_words(texts) if self._drops_white_space else self._encode_whole(texts)
-        return to_lists(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
+    def _encode_word(self, spelled: bytes) -> bytes:
+        """Plain words go straight to the model. The library spends most of its time on the way there."""
+        word = spelled.decode(errors="replace")
+        if "<" in word or not (word.isascii() or max(word) < _FIRST_COMBINING_MARK):
+            return self._encode_text(spelled)
+        word = word.lower()
+        pieces = [word] if word.isalpha() else self._pieces(word)
+        if not (word.isascii() and word.isprintable()):
+            pieces = [piece.encode().decode("latin-1").translate(_PRINTABLE) for piece in pieces]
+        return self._pack([token.id for piece in pieces for token in self._tokenize(piece)])
 
-    def _encode_bytes(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.id_type).tobytes()
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpack([self._encode_bytes(text.encode()) for text in to_strings(texts)])
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        distinct, indices = words.vocabulary
-        spelled = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        by_word = to_lists(*_unpack(list(map(self._packed_ids.__getitem__, spelled)))).take(indices)
-        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets]
+def _is_word_level(definition: dict) -> bool:
+    return (
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
+        and all(regex.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    )
 
 
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of some packed lists, and the lists' offsets."""
-    return np.frombuffer(b"".join(packed), "<i4"), offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
