@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ _PIECE_LENGTH = 1 << 20
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ready the session to run this package in tasks. A batch size that its owner has chosen is left alone."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
+    with _shipping:
+        _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:
