@@ -80,6 +80,15 @@ def _join_by_key(docs: DataFrame, other: DataFrame, name: str, how: str) -> Data
     return keyed.join(packed, [F.col(key)[field] == F.col(name)[field] for field in KEY], how).drop(key)
 
 
+def group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """One row of ``totals`` for each ``key``, for joining back to rows of which one key may hold a large share.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Taking the key from an aggregate hides
+    that the totals are partitioned by it already, and so gets them that shuffle.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.max(key).alias(key), *totals).drop("_group")
+
+
 def part_count(rows: DataFrame, bytes_per_part: int) -> int:
     """Into how many parts to cut ``rows``, by the size of their files if known. At least the shuffle width."""
     size = source_bytes(rows)

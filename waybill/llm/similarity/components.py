@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import finish_step
+from waybill.llm.corpus import finish_step, group_totals
 from waybill.llm.tasks import prepare_workers
 
 
@@ -24,7 +24,7 @@ def component_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFram
     while True:
         dealt = edges.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))
         stars = finish_step(dealt.groupBy("part").applyInArrow(_contract, "node long, root long"))
-        upward = stars.groupBy("node").agg(F.min("root").alias("above"), F.max("root").alias("highest"))
+        upward = group_totals(stars, "node", F.min("root").alias("above"), F.max("root").alias("highest"))
         jumped = stars.join(upward.select(F.col("node").alias("root"), "above"), "root", "left")
         with_several_roots = upward.where(F.col("above") < F.col("highest")).select("node")
         if jumped.where(F.col("above").isNotNull()).select("node").union(with_several_roots).count() == 0:

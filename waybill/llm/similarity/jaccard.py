@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import from_lists
-from waybill.llm.corpus import KEY, document_key, finish_step, unused_name, with_keys, without_keys
+from waybill.llm.corpus import KEY, document_key, finish_step, group_totals, unused_name, with_keys, without_keys
 from waybill.llm.similarity.components import component_roots
 from waybill.llm.similarity.meetings import family, family_meetings, prefix_meetings, volume, with_cells
 from waybill.llm.similarity.shingles import describe_documents, number_sets, order_sets
@@ -46,7 +46,9 @@ class JaccardJoin:
         placed = self._numbered.join(self._roots(), "node", "left")
         roots = placed.select("set_id", F.coalesce("root", "node").alias("root"))
         members = finish_step(self._documents.drop("shingles").join(roots, "set_id"))
-        totals = members.groupBy("root").agg(
+        totals = group_totals(
+            members,
+            "root",
             F.min("doc_id").alias("component_id"),
             F.count("*").alias("component_size"),
             F.min(F.struct(*KEY)).alias("first"),
@@ -79,7 +81,7 @@ class JaccardJoin:
         return named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")
 
     def _representatives(self) -> DataFrame:
-        return self._documents.groupBy("set_id").agg(F.min("doc_id").alias("representative_id"))
+        return group_totals(self._documents, "set_id", F.min("doc_id").alias("representative_id"))
 
     def _roots(self) -> DataFrame:
         """The components of the sets. Likely links come first, so that the exact search can skip what they connect."""

@@ -6,12 +6,13 @@ Both plans return rows of ``meeting, node, is_host``. In a meeting, all sets pro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.corpus import finish_step, group_totals
+
 # The work for a set apart from its tokens, counted in tokens. It bounds the number of tiny sets in a task.
 _SET_OVERHEAD = 64
 # A component with this share of a meeting's volume gets cells of its own, which then need not meet each other.
@@ -36,7 +37,7 @@ def family_meetings(sets: DataFrame, limit: int) -> DataFrame:
     """
     members = sets.select("node", "centrality", volume(), F.explode(F.array(family(0), family(1))).alias("family"))
     leader = F.max(F.struct("centrality", "node"))["node"]
-    families = members.groupBy("family").agg(_parts(limit), leader.alias("leader"), F.count("*").alias("members"))
+    families = group_totals(members, "family", _parts(limit), leader.alias("leader"), F.count("*").alias("members"))
     families = families.where(F.col("members") > 1)
     hosts = members.join(families, "family").select("family", _part_of("node"), "node", F.lit(True).alias("is_host"))
     guests = families.where(F.col("parts") > 1).select("family", _each_part(), "leader", F.lit(False))
@@ -46,9 +47,9 @@ def family_meetings(sets: DataFrame, limit: int) -> DataFrame:
 def with_cells(sets: DataFrame, limit: int) -> DataFrame:
     """``node, label, label_volume, cell``. A cell is a bounded group of similar sets that travel together."""
     members = sets.select("node", "label", volume(), family())
-    weighed = members.join(members.groupBy("label").agg(F.sum("volume").alias("label_volume")), "label")
+    weighed = members.join(group_totals(members, "label", F.sum("volume").alias("label_volume")), "label")
     settled = F.when(F.col("label_volume") >= limit * _SETTLED_SHARE, F.col("label"))
-    parted = _with_part(weighed.withColumn("group", F.xxhash64("family", settled)), ["group"], "node", limit)
+    parted = _with_part(weighed.withColumn("group", F.xxhash64("family", settled)), "group", "node", limit)
     return parted.select("node", "label", "label_volume", "volume", F.xxhash64("group", "part").alias("cell"))
 
 
@@ -58,15 +59,15 @@ def prefix_meetings(sets: DataFrame, cells: DataFrame, threshold: Fraction, limi
     Linked sets share a token of their prefixes, so the cells that do are paired. In a token's list, the cells of the
     heaviest component wait for the others to come to them. A huge group that is already connected thus yields no pairs.
     """
-    entries = _cell_entries(sets.select("node", "size", "tokens").join(cells, "node"), threshold)
-    heaviest = entries.groupBy("token").agg(F.max(F.struct("label_volume", "label"))["label"].alias("heaviest"))
+    entries = finish_step(_cell_entries(sets.select("node", "size", "tokens").join(cells, "node"), threshold))
+    heaviest = group_totals(entries, "token", F.max(F.struct("label_volume", "label"))["label"].alias("heaviest"))
     probes = entries.join(heaviest, "token").where(F.coalesce(F.col("label") != F.col("heaviest"), F.lit(True)))
     may_link = (
         F.coalesce(F.col("a.label") != F.col("b.label"), F.lit(True))
         & (F.col("a.largest_partner") >= F.col("b.smallest_size"))
         & (F.col("b.largest_partner") >= F.col("a.smallest_size"))
     )
-    pairs = probes.alias("a").join(entries.alias("b"), "token").where(may_link)
+    pairs = finish_step(probes).alias("a").join(entries.alias("b"), "token").where(may_link)
     pairs = pairs.select(F.least("a.cell", "b.cell").alias("one"), F.greatest("a.cell", "b.cell").alias("other"))
     return _arrange_visits(pairs.distinct(), cells, limit).join(cells, "cell").select("meeting", "node", "is_host")
 
@@ -88,20 +89,20 @@ def _cell_entries(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _arrange_visits(pairs: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
     """``meeting, cell, is_host``. The smaller cell visits the larger, whose guests may fill several meetings."""
-    volumes = cells.groupBy("cell").agg(F.sum("volume").alias("volume"))
+    volumes = group_totals(cells, "cell", F.sum("volume").alias("volume"))
     for side in ("one", "other"):
         sized = volumes.select(F.col("cell").alias(side), F.struct("volume", "cell").alias(f"{side}_sized"))
         pairs = pairs.join(sized, side)
     host, guest = F.greatest("one_sized", "other_sized"), F.least("one_sized", "other_sized")
     visits = pairs.select(host["cell"].alias("host"), guest["cell"].alias("guest"), guest["volume"].alias("volume"))
-    attending = _with_part(visits, ["host"], "guest", limit).withColumn("cell", F.explode(F.array("host", "guest")))
+    attending = _with_part(visits, "host", "guest", limit).withColumn("cell", F.explode(F.array("host", "guest")))
     is_host = F.col("cell") == F.col("host")
     return attending.select(F.xxhash64("host", "part").alias("meeting"), "cell", is_host.alias("is_host")).distinct()
 
 
-def _with_part(rows: DataFrame, group: Sequence[str], member: str, limit: int) -> DataFrame:
+def _with_part(rows: DataFrame, group: str, member: str, limit: int) -> DataFrame:
     """Add ``part``, which cuts each group into parts whose volumes add up to about ``limit`` at most."""
-    return rows.join(rows.groupBy(*group).agg(_parts(limit)), list(group)).select("*", _part_of(member))
+    return rows.join(group_totals(rows, group, _parts(limit)), group).select("*", _part_of(member))
 
 
 def _parts(limit: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import offsets_of, to_lists
-from waybill.llm.corpus import KEY, KEY_SCHEMA, document_key, finish_step, keyed_texts, text_or_empty
+from waybill.llm.corpus import KEY, KEY_SCHEMA, document_key, finish_step, group_totals, keyed_texts, text_or_empty
 from waybill.llm.tasks import map_texts
 from waybill.llm.uniqueness import Hashes, proven_unique
 from waybill.llm.words import Words, rolling_hashes
@@ -77,7 +77,7 @@ def order_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     sets, that with the highest ``centrality`` has the most in common with the others.
     """
     entries = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+    shared = group_totals(entries, "token", F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     return finish_step(
         entries.join(shared, "token")
         .repartition("node")

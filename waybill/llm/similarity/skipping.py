@@ -81,29 +81,29 @@ class Answers:
         self._holders = sets.owners[np.argsort(sets.tokens)]
         self._list_lengths = np.bincount(sets.tokens)
         self._list_starts = offsets_of(self._list_lengths)
-        self._in_reference = np.zeros(sets.vocabulary_size, bool)
-        self._reference = np.empty(0, np.intp)
+        self._in_base = np.zeros(sets.vocabulary_size, bool)
+        self._base = np.empty(0, np.intp)
         self._known = np.full(len(sets), -1)
 
     def overlaps(self, probe: int, others: np.ndarray) -> np.ndarray:
         """How many tokens one set shares with each of the ``others``."""
         tokens = self._sets.tokens[self._sets.span(probe)]
-        gained = tokens[~self._in_reference[tokens]]
-        lost_count = len(self._reference) - (len(tokens) - len(gained))
+        gained = tokens[~self._in_base[tokens]]
+        lost_count = len(self._base) - (len(tokens) - len(gained))
         if len(gained) + lost_count > _MOST_DIFFERENCE * len(tokens):
-            self._refer_to(tokens)
-            return self._reference_overlaps(others)
-        lost = np.setdiff1d(self._reference, tokens, assume_unique=True)
-        return self._reference_overlaps(others) + (self._held(gained) - self._held(lost))[others]
+            self._rebase(tokens)
+            return self._base_overlaps(others)
+        lost = np.setdiff1d(self._base, tokens, assume_unique=True)
+        return self._base_overlaps(others) + (self._held(gained) - self._held(lost))[others]
 
-    def _refer_to(self, tokens: np.ndarray) -> None:
-        self._in_reference[self._reference] = False
-        self._in_reference[tokens] = True
-        self._reference, self._known[:] = tokens, -1
+    def _rebase(self, tokens: np.ndarray) -> None:
+        self._in_base[self._base] = False
+        self._in_base[tokens] = True
+        self._base, self._known[:] = tokens, -1
 
-    def _reference_overlaps(self, others: np.ndarray) -> np.ndarray:
+    def _base_overlaps(self, others: np.ndarray) -> np.ndarray:
         sets, unknown = self._sets, others[self._known[others] < 0]
-        shared = self._in_reference[sets.tokens[ranges(sets.offsets[unknown], sets.lengths[unknown])]]
+        shared = self._in_base[sets.tokens[ranges(sets.offsets[unknown], sets.lengths[unknown])]]
         self._known[unknown] = np.diff(offsets_of(shared)[offsets_of(sets.lengths[unknown])])
         return self._known[others]
 
