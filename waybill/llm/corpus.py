@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.sizing import shuffle_width, source_bytes
 from waybill.session import materialize, overridden
 
 # A document is known by its id and a hash of its text, so rows that lack an id or share one are still told apart.
@@ -16,7 +13,6 @@ KEY = ("key_id", "key_hash")
 KEY_SCHEMA = "key_id long, key_hash long"
 
 _LAST_ID = 2**63 - 1
-_UNKNOWN_SIZE = 2**62
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -89,12 +85,6 @@ def group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.groupBy(F.col(key).alias("_group")).agg(F.max(key).alias(key), *totals).drop("_group")
 
 
-def part_count(rows: DataFrame, bytes_per_part: int) -> int:
-    """Into how many parts to cut ``rows``, by the size of their files if known. At least the shuffle width."""
-    size = source_bytes(rows)
-    return max(shuffle_width(rows.sparkSession), math.ceil(size / bytes_per_part) if size < _UNKNOWN_SIZE else 1)
-
-
 def finish_step(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared checkpoint folder, and free the shuffle files that computing them took.
 

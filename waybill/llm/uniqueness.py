@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from waybill.llm.corpus import KEY, KEY_SCHEMA, part_count
+from waybill.llm.corpus import KEY, KEY_SCHEMA
 from waybill.llm.tasks import map_texts
+from waybill.operators.sizing import shuffle_width, source_bytes
 
 _ENTRY = np.dtype([("code", "<u4"), *((name, "<i8") for name in KEY), ("tag", "<i4")])
 _INPUT_BYTES_PER_BUCKET = 8 << 20
+_UNKNOWN_SIZE = 2**62
 
 
 class Hashes(NamedTuple):
@@ -38,15 +40,16 @@ def proven_unique(texts: DataFrame, hashes_of: Callable[[pa.Array], Hashes]) ->
     A hash that repeats within a piece is sent once and without its place, so a common one does not swell its bucket.
     The result does not depend on how the corpus is cut into pieces, and is thus the same after a task is retried.
     """
-    buckets = part_count(texts, _INPUT_BYTES_PER_BUCKET)
+    tasks, size = shuffle_width(texts.sparkSession), source_bytes(texts)
+    buckets = tasks * (max(round(size / _INPUT_BYTES_PER_BUCKET / tasks), 1) if size < _UNKNOWN_SIZE else 1)
 
     def pack_hashes(piece: pa.RecordBatch) -> pa.RecordBatch:
         return _pack(piece, hashes_of(piece["text"]), buckets)
 
     packed = map_texts(texts, pack_hashes, "bucket int, entries binary, others binary")
-    # Hashing the bucket numbers would give some tasks five buckets and others none.
-    one_bucket_each = packed.repartitionById(buckets, "bucket").groupBy("bucket")
-    return one_bucket_each.applyInArrow(_lone_entries, f"{KEY_SCHEMA}, tag int")
+    # The buckets are dealt in turn, since hashing their numbers would give some tasks five and others none.
+    dealt = packed.repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_lone_entries, f"{KEY_SCHEMA}, tag int")
 
 
 def _pack(piece: pa.RecordBatch, hashes: Hashes, buckets: int) -> pa.RecordBatch:
