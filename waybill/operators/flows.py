@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.graphs import with_own_edges
+from waybill.operators.sizing import is_small
 from waybill.session import materialize
 
 # Each pass moves the flow over this many edges in one plan, and so fewer passes are stored.
@@ -26,6 +27,9 @@ def solve_flow(inflows: DataFrame, edges: DataFrame, tolerance: float = 1e-14) -
     """
     measures = [name for name in inflows.columns if name != "node"]
     links = with_own_edges(edges.select("source", "target", "weight"), inflows.select("node").distinct())
+    if is_small(links):
+        # All hops of a pass then share one broadcast.
+        links = F.broadcast(links)
     typed = inflows.select("node", *(F.col(name).cast("double") for name in measures))
     flows = typed.unpivot("node", measures, "measure", "flow").withColumn("kept", F.array("flow"))
 
