@@ -19,6 +19,7 @@ from waybill.plans.housekeeping import expire_months
 from waybill.plans.nightly import nightly_load
 from waybill.quality.rules import DataQualityError
 from waybill.rollup.reconcile import rollup_staleness
+from waybill.rollup.throughput import THROUGHPUT
 from waybill.sources.tables import LANDED_SCANS, LANDED_SHIPMENTS, SCANS, SHIPMENTS, Table
 from waybill.sources.warehouse import Warehouse
 from waybill.synthetic.facts import synthetic_scans
@@ -70,6 +71,7 @@ def test_a_reload_restores_expired_months(spark, tables, target):
     loaded = values(load_shipments_monthly(spark, source, target))
     expire_months(spark, source, target)
     assert values(load_shipments_monthly(spark, source, target)) == loaded
+    assert values(Warehouse(spark, target).read(THROUGHPUT), "year") == [(2023,), (2025,)]
 
 
 @pytest.mark.parametrize("remove", [remove_double_loads, expire_months])

@@ -13,6 +13,7 @@ from waybill.operators.joins import join_lookup
 from waybill.operators.sizing import NO_HOT_KEYS
 from waybill.quality.constraints import with_reference_rules
 from waybill.quality.rules import DataQualityError, Rules, is_complete, reasons, scan_rules, shipment_rules
+from waybill.rollup.incremental import refresh_if_stored
 from waybill.sources.layout import MONTH_KEY, month_of_row
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, DeclaredMonths, scan_months, shipment_months
 from waybill.sources.stored import BUILT_FROM, StoredTable
@@ -92,6 +93,7 @@ def load_shipments_monthly(
     warehouse = Warehouse.for_job(spark, source, target)
     months = shipment_months(first_month, month_count)
     stored = load_shipments(warehouse, months, strict).read_with_month()
+    refresh_if_stored(warehouse)
     per_month = stored.groupBy(MONTH_KEY).agg(
         F.count("*").alias("shipments"),
         money_sum("shipping_cost").alias("revenue"),
