@@ -7,7 +7,9 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import finish_step
+from tests.compare import plan_of
+from tests.llm.corpora import documents
+from waybill.llm.corpus import KEY, attach, finish_step, group_totals, keyed_texts
 from waybill.llm.tasks import pieces_by
 from waybill.llm.tokens.memo import Memo
 
@@ -24,6 +26,27 @@ def test_a_finished_step_leaves_no_shuffle_files(spark):
     assert len(counts.collect()) == 7
 
 
+def test_spark_can_split_a_hot_group_where_it_meets_its_totals(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.least("id", F.lit(1000)))
+    joined = rows.join(group_totals(rows, "key", F.count("*").alias("size")), "key").agg(F.max("size"), F.max("id"))
+    assert joined.collect() == [(99_000, 99_999)]
+    assert "skew=true" in plan_of(joined)
+
+
+def test_findings_are_attached_without_shuffling_texts_that_are_not_used(spark):
+    docs = finish_step(documents(spark, [(1, "text")]))
+    attached = attach(docs, keyed_texts(docs).select(*KEY), "found").drop("text")
+    exchanges = [step for step in plan_of(attached, "formatted").split("\n\n") if ") Exchange\n" in step]
+    assert exchanges and not any("text#" in step for step in exchanges)
+
+
 def test_pieces_are_small_and_keep_every_text_whole():
     texts = ["x" * 300_000] * 9 + ["", "y" * 5_000_000, "z"]
     pieces = list(pieces_by("text", [pa.record_batch({"text": texts})]))
