@@ -14,6 +14,7 @@ from waybill.plans.housekeeping import expire_months
 from waybill.plans.nightly import nightly_load
 from waybill.plans.report_library import run_report_library
 from waybill.quality.audit import QUALITY_REPORT
+from waybill.quality.rules import DataQualityError
 from waybill.rollup.reconcile import rollup_staleness
 from waybill.rollup.throughput import THROUGHPUT
 from waybill.sources.tables import (
@@ -39,8 +40,9 @@ def contents(spark, folder: str, *stored: Table) -> list[list[tuple]]:
     return [values(Warehouse(spark, folder).read(table)) for table in stored]
 
 
-def test_a_resumed_build_skips_finished_steps_and_equals_an_unbroken_one(spark, messy, target, tmp_path):
-    with stopped_before_publishing(SCANS.name):
+@pytest.mark.parametrize("stop", [SCANS.quarantine, SCANS], ids=lambda table: table.name)
+def test_a_resumed_build_skips_finished_steps_and_equals_an_unbroken_one(spark, messy, target, tmp_path, stop):
+    with stopped_before_publishing(stop.name):
         build_warehouse(spark, messy, target)
     unbroken = str(tmp_path / "unbroken")
     assert values(build_warehouse(spark, messy, target)) == values(build_warehouse(spark, messy, unbroken))
@@ -50,6 +52,12 @@ def test_a_resumed_build_skips_finished_steps_and_equals_an_unbroken_one(spark,
     assert contents(spark, target, *stored) == contents(spark, unbroken, *stored)
 
 
+def test_an_invalid_dimension_fails_the_build_before_any_table_is_written(spark, tables, target):
+    with pytest.raises(DataQualityError):
+        build_warehouse(spark, tables(dim_carrier=[carrier(1), carrier(1)], fact_shipment=[shipment(1)]), target)
+    assert published_versions(target) == {}
+
+
 def test_a_build_refuses_scans_of_refused_shipments_and_fills_defaults(spark, tables, target):
     source = tables(
         fact_shipment=[shipment(1), shipment(2, zone_count=0)],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from waybill.rollup.incremental import refresh_touched_days
 from waybill.rollup.throughput import THROUGHPUT, refresh
 from waybill.session import run_together
 from waybill.sources.months import FIRST_MONTH, SHIPMENT_MONTH_COUNT, scan_months, shipment_months
-from waybill.sources.stored import ROW_COUNT, StoredTable
+from waybill.sources.stored import BUILT_FROM, ROW_COUNT, StoredTable
 from waybill.sources.tables import (
     CARRIERS,
     CUSTOMERS,
@@ -43,13 +44,12 @@ def _check_dimension(rows: DataFrame, dimension: Table) -> None:
             require_unique(rows, key)
 
 
-def _store_dimension(warehouse: Warehouse, dimension: Table) -> None:
-    def checked_rows() -> DataFrame:
-        rows = with_defaults(warehouse.source.read(dimension))
+def _prepare_dimension(warehouse: Warehouse, dimension: Table) -> Callable[[], StoredTable]:
+    """Check a dimension of the source unless it is stored already, and return the step that stores it."""
+    stamp, rows = warehouse.source.stamp(dimension), with_defaults(warehouse.source.read(dimension))
+    if warehouse.stored(dimension).note(BUILT_FROM) != stamp:
         _check_dimension(rows, dimension)
-        return rows
-
-    warehouse.build(dimension, warehouse.source.stamp(dimension), checked_rows)
+    return partial(warehouse.build, dimension, stamp, lambda: rows)
 
 
 def _row_count(stored: StoredTable) -> Column:
@@ -81,13 +81,14 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the whole star schema: store the dimensions, load the valid facts by month, and refresh the rollup.
 
-    Invalid fact rows go to quarantine tables, and an invalid dimension fails the build. Each table remembers the input
-    it was built from, so a run after a stop does only the steps that are left. A warehouse that has taken loads or
-    corrections since is refused before any write. Returns each table's stored and rejected rows.
+    Invalid fact rows go to quarantine tables. Each table remembers the input it was built from, so a run after a stop
+    does only the steps that are left. An invalid dimension fails the build before any write, and so does a warehouse
+    that has taken loads or corrections since. Returns each table's stored and rejected rows.
     """
     warehouse = Warehouse.for_job(spark, source, target)
     warehouse.require_rebuildable(*DIMENSIONS, *FACTS)
-    run_together(spark, *(partial(_store_dimension, warehouse, dimension) for dimension in DIMENSIONS))
+    store_dimensions = run_together(spark, *(partial(_prepare_dimension, warehouse, table) for table in DIMENSIONS))
+    run_together(spark, *store_dimensions)
     load_shipments(warehouse, shipment_months(first_month, month_count))
     load_scans(warehouse, scan_months(first_month, month_count))
     refresh_touched_days(warehouse)

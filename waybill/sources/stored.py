@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from waybill.functions.times import Period
 from waybill.operators.sizing import heat, is_sampled
-from waybill.session import TIMESTAMP_ENCODING, overridden
+from waybill.session import TIMESTAMP_ENCODING, overridden, run_together
 from waybill.sources.files import Folder
 from waybill.sources.layout import MONTH_KEY, NO_MONTH, cluster, filed, gather, month_of_row, sort_order
 from waybill.sources.tables import Table
@@ -171,9 +171,13 @@ class StoredTable:
         month = F.when(F.col("reasons") == "", month_of_row(self.table, judged)).otherwise(_REFUSED)
         written = self._write(gather(self.table, judged.withColumn(MONTH_KEY, month)))
         refused = [name for name in written if month_of_folder(name) == _REFUSED]
-        set_aside(self._read_folders(judged.schema.toNullable().jsonValue(), refused).drop(MONTH_KEY))
         schema, valid = judged.drop("reasons").schema.toNullable().jsonValue(), sorted(set(written) - set(refused))
-        return self._switch_to(schema, valid, self._measured(notes, schema, valid, is_whole=True))
+        _, measured = run_together(
+            self.spark,
+            lambda: set_aside(self._read_folders(judged.schema.toNullable().jsonValue(), refused).drop(MONTH_KEY)),
+            lambda: self._measured(notes, schema, valid, is_whole=True),
+        )
+        return self._switch_to(schema, valid, measured)
 
     def publish(
         self, rows: DataFrame | None = None, dropping: Collection[int] = (), audit: Audit | None = None, **notes: Any
