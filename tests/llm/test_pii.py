@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
+import textwrap
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, with_clashes
+from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, with_clashes
 from waybill.llm.corpus import read_table
 from waybill.llm.pii.detector import default_detector
 from waybill.llm.pii.examples import made_up_examples
 from waybill.llm.pii.redaction import redact_personal_data
-from waybill.llm.pii.spans import base_spans
+from waybill.llm.pii.spans import base_spans, passes_luhn
 from waybill.llm.queries import personal_data
 
 REDACTIONS = {
@@ -71,6 +74,29 @@ def test_the_detector_is_accurate_and_calibrated_on_new_sentences():
     assert abs(sum(chosen.values()) - right) <= 0.02 * len(chosen)
 
 
+def test_a_number_that_nothing_announces_is_a_card_only_with_the_right_check_digit():
+    random = Random(2)
+    numbers = [str(random.randrange(2 * 10**15, 10**16)) for _ in range(600)]
+    texts = [f"{prose(random, 6)} {number} {prose(random, 6)}" for number in numbers if not passes_luhn(number)]
+    assert len(default_detector().select(pa.array(texts))) <= 0.01 * len(texts)
+
+
+def test_secrets_of_any_length_go_whole_and_embedded_files_stay(spark):
+    def encoded(size: int) -> str:
+        return base64.b64encode(Random(size).randbytes(size)).decode()
+
+    key_block = f"-----BEGIN RSA PRIVATE KEY-----\n{textwrap.fill(encoded(1190), 64)}\n-----END RSA PRIVATE KEY-----"
+    web_token = f"eyJ{encoded(27)}.eyJ{encoded(300)}.{encoded(33)}".translate(str.maketrans("+/", "-_"))
+    expected = {
+        f"I pasted {web_token} by mistake": "I pasted [SECRET] by mistake",
+        f"It reads\n{key_block}\nand so on": "It reads\n[SECRET]\nand so on",
+        f'api_key = "{encoded(30_000)}"': 'api_key = "[SECRET]"',
+    }
+    harmless = [f'<img src="data:image/png;base64,{encoded(30_000)}">', "-----BEGIN PRIVATE KEY-----\n" * 5000]
+    result = redact_personal_data(documents(spark, list(enumerate([*expected, *harmless])))).collect()
+    assert {row.text: row.redacted for row in result if row.spans} == expected
+
+
 def test_personal_data_goes_and_look_alikes_and_odd_rows_stay(spark):
     long = "1" * 100_000 + " " + "a" * 100_000 + " " + "@" * 50_000 + " " + "a." * 50_000
     expected = REDACTIONS | {f"{long} bo@example.net": f"{long} [EMAIL]"}

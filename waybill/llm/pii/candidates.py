@@ -17,13 +17,14 @@ class _Generator(NamedTuple):
     kind: str
     # Any text with a match also matches this pattern, which Arrow tests for a whole batch at little cost.
     trigger: str
-    # All repeats are bounded, so that a search is linear in the text.
+    # A repeat is bounded, or else possessive and tried from one place only, so that a search is linear in the text.
     pattern: str
 
 
 _MAILBOX = r"(?<![\w.%+-])[\w.%+-]{1,64}"
 _SPELLED_AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _SPELLED_DOT = r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _GENERATORS = (
     _Generator("email", "@", _MAILBOX + r"@[\w-]{1,63}(?:\.[\w-]{1,63}){1,5}"),
     _Generator(
@@ -39,7 +40,9 @@ _GENERATORS = (
     _Generator("phone", r"\d{3}[ .-]\d{4}", r"(?<![\w(])\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)"),
     _Generator("iban", r"[A-Z]{2}\d{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     _Generator("ssn", r"\d{3}[ -]?\d{2}[ -]?\d{4}", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
-    _Generator("secret", r"[\w+/-]{20}", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]{0,199}[0-9])[\w+/-]{20,200}(?![\w+/-])"),
+    _Generator("secret", r"[\w+/-]{20}", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+"),
+    _Generator("secret", "eyJ", r"(?a)(?<![\w-])eyJ[\w-]++(?:\.[\w-]++){2}"),
+    _Generator("secret", "PRIVATE KEY", rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"),
 )
 
 

@@ -15,7 +15,8 @@ from waybill.llm.pii.features import iban_remainder
 from waybill.llm.pii.spans import Span, digits_of, passes_luhn
 
 # Each entry has a kind (none if harmless), forms of the value, and phrases that may lead up to it. In a form, "#" is a
-# digit, "%" a hexadecimal digit, "*" a letter or digit, "~" a word and "^" a number below 256; "{n}" repeats.
+# digit, "%" a hexadecimal digit, "*" a letter or digit, "&" a base64 digit, "~" a word and "^" a number below 256;
+# "{n}" repeats, and a final "?" is a wrong check digit.
 _RECIPES = (
     ("email", "~@~.com|~.~@~.org|~##@~.~.net|é~@~.fr|~ü~@~.de", "|email:|write to|Kontakt:|correo"),
     ("email", "~ [at] ~ [dot] com|~(at)~.org|~ at ~ dot net|~.~[at]~.de|~ @ ~.com", "|email|contact|reach me:"),
@@ -28,6 +29,7 @@ _RECIPES = (
     ("card", "4#{15}|5#{15}|37#{13}|4### #### #### ####|5###-####-####-####|4###.####.####.####", "|card|paid by Visa"),
     ("card", "6#{15}|6### #### #### ####|34## ###### #####", "credit card:|Kreditkarte|carte|tarjeta"),
     (None, "#{13}|#{16}|#{18}|####-####-####-####", "order|tracking number|serial|EAN|invoice"),
+    (None, "#{15}?|4#{14}?|5#{14}?|6#{14}?|37#{12}?|4### #### #### ###?|5###-####-####-###?|#{12}?|#{18}?", ""),
     (None, "1#{12}|1#{15}|1#{18}|19## 19## 20## 20##", "|timestamp"),
     ("phone", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####|+## ## #{7}|0# ## ## ## ##", "|call|tel."),
     ("phone", "0### #{6}|0##/#{7}|###-####|#{10}|6## ### ###", "phone:|Telefon|mobile|fax|teléfono|call me on"),
@@ -40,11 +42,16 @@ _RECIPES = (
     ("ssn", "#{9}|### ## ####", "SSN:|social security|taxpayer"),
     (None, "#{9}", "|order|id|population"),
     ("secret", "%{32}|%{40}|%{64}|#*{23}|*{19}#*{20}", 'token = "|api_key=|password: |Bearer|SECRET = "|auth key'),
+    ("secret", "&{120}|&{344}|*{256}|&{900}", 'token = "|api_key = "|password: |Bearer|secret='),
+    ("secret", "eyJ*{33}.eyJ*{120}.*{20}_*{22}|eyJ*{17}.eyJ*{200}-*{99}_*{99}.*{40}-*{45}", "||Bearer|token"),
+    ("secret", "-----BEGIN PRIVATE KEY-----\n&{64}\n&{64}\n&{55}=\n-----END PRIVATE KEY-----", "||file"),
+    (None, "&{120}|&{344}|*{256}|&{900}", "|data:image/png;base64,|file|checksum"),
     ("secret", "sk_live_#*{23}|pat_#*{35}|key-#*{31}", "|token|use"),
     (None, "%{32}|%{40}|%{64}|%{8}-%{4}-%{4}-%{4}-%{12}|~-~-~-20##-~|~/~/~_##/~", '|commit|sha256:|checksum = "|id='),
 )
 _ENDINGS = (" ", " ", ". ", ", ", '" ', "\n")
-_ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "*": string.ascii_letters + string.digits}
+_ALPHANUMERIC = string.ascii_letters + string.digits
+_ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "*": _ALPHANUMERIC, "&": _ALPHANUMERIC + "+/"}
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -75,7 +82,10 @@ def _fill(form: str, random: Random) -> str:
             return random.choice(_ALPHABETS[mark[0]])
         return _word(random) if mark[0] == "~" else str(random.randrange(256))
 
-    return re.sub(r"[#%*~^]", draw, re.sub(r"(.)\{(\d+)\}", lambda repeat: repeat[1] * int(repeat[2]), form))
+    value = re.sub(r"[#%*&~^]", draw, re.sub(r"(.)\{(\d+)\}", lambda repeat: repeat[1] * int(repeat[2]), form))
+    if not value.endswith("?"):
+        return value
+    return value[:-1] + random.choice([digit for digit in string.digits if not passes_luhn(digits_of(value) + digit)])
 
 
 def _with_check_digits(kind: str | None, value: str) -> str:

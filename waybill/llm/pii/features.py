@@ -26,6 +26,8 @@ _HARMLESS_CUES = """
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in _CUES.items()}
 _HARMLESS_WORDS = frozenset(_HARMLESS_CUES.split())
 
+# 34 characters, in groups of four.
+_LONGEST_IBAN = 42
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_WORDS = 5
 _SHAPES = tuple(
@@ -36,6 +38,7 @@ _SHAPES = tuple(
             r"[+(0]",
             r"(?:\+?1[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}$",
             r"[0-9A-Fa-f]+$",
+            r"eyJ[\w-]++\.|-----BEGIN ",
             r"[a-z]{2,4}[_-](?:[a-z]{4}_)?[A-Za-z0-9]{16}",
             r"(?i).*[\[({ ](?:dot|\.)[\])} ]",
             r"(?i).*[\[({]at[\])}]",
@@ -72,7 +75,7 @@ def _format(value: str) -> list[float]:
         max(map(len, groups)),
         all(map(is_octet, groups)),
         passes_luhn(digits),
-        iban_remainder(value) == 1,
+        len(value) <= _LONGEST_IBAN and iban_remainder(value) == 1,
         *map(value.count, " .-:/@"),
         *(bool(shape.match(value)) for shape in _SHAPES),
     ]

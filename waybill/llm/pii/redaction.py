@@ -45,15 +45,16 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
 
 def _find_spans(texts: pa.Array, detector: Detector) -> dict[int, dict[Span, float | None]]:
     """The spans of each row that has any. Longer candidates go first, and one that covers nothing new is left out."""
-    found, covered = defaultdict(dict), defaultdict(set)
+    found, covered = defaultdict(dict), defaultdict(bytearray)
     suspects = matching_rows(texts, BASE_TRIGGER)
     certain = [(row, span, None) for row, text in suspects.items() for span in base_spans(text)]
     likely = sorted(detector.select(texts), key=lambda judged: (judged[1].start - judged[1].end, -judged[2]))
     for row, span, probability in certain + likely:
-        positions = range(span.start, span.end)
-        if probability is None or not covered[row].issuperset(positions):
+        marks = covered[row]
+        marks += bytes(max(span.end - len(marks), 0))
+        if probability is None or 0 in marks[span.start : span.end]:
             found[row][span] = probability
-            covered[row].update(positions)
+            marks[span.start : span.end] = b"\x01" * (span.end - span.start)
     return found
 
 
