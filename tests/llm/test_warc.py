@@ -69,6 +69,16 @@ def test_damage_is_noticed(member, complaint):
             parse_record(content)
 
 
+@pytest.mark.parametrize("start", [RECORD, b"no archive"], ids=["gzipped as a whole", "another format"])
+def test_a_member_is_held_only_as_far_as_its_record_can_reach(start):
+    oversized = gzip.compress(start + Random(2).randbytes(5_000_000), 1)
+    (size, held), (_, following) = gzip_members(io.BytesIO(oversized + gzip.compress(RECORD)))
+    assert (size, following) == (len(oversized), RECORD)
+    assert len(held) < 100_000
+    with pytest.raises(DamagedArchive):
+        parse_record(held)
+
+
 def test_another_writers_file_is_read_and_damage_is_fatal_or_reported(spark, tmp_path):
     digest = hashlib.sha256(b"info").hexdigest().encode()
     header = b"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Block-Digest: sha256:%s\r\ncontent-length: 4" % digest

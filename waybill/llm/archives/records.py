@@ -54,20 +54,35 @@ def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def gzip_members(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """The compressed size and the content of each member in turn. Only one member is held in memory."""
+    """The compressed size and the content of each member in turn. Only one record is held in memory.
+
+    A member that outruns its record, such as a whole archive gzipped at once, is read to its end but not kept.
+    """
     pending = b""
     while pending := pending or file.read(_CHUNK_BYTES):
-        inflater, parts, size = zlib.decompressobj(_GZIP), [], 0
+        inflater, content, size = zlib.decompressobj(_GZIP), bytearray(), 0
         while not inflater.eof:
             if not (chunk := pending or file.read(_CHUNK_BYTES)):
                 raise DamagedArchive("the file ends inside a gzip member")
             try:
-                parts.append(inflater.decompress(chunk))
+                inflated = inflater.decompress(chunk)
             except zlib.error as error:
                 raise DamagedArchive(f"unreadable gzip member ({error})") from error
+            if not _outruns_record(content):
+                content += inflated
             pending = inflater.unused_data
             size += len(chunk) - len(pending)
-        yield size, b"".join(parts)
+        yield size, bytes(content)
+
+
+def _outruns_record(start: bytearray) -> bool:
+    """Whether the start of a member already shows that it is not one record of the length that it declares."""
+    if not b"WARC/".startswith(start[:5]):
+        return True
+    if (header_length := start.find(_BLANK_LINE)) < 0:
+        return False
+    length = parse_number(_parse_fields(start[:header_length]).get("content-length")) or 0
+    return len(start) > header_length + length + 2 * len(_BLANK_LINE)
 
 
 def parse_record(member: bytes) -> Record:
