@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_matches_sql, plan_of, sql_beside, values
 from tests.faults import counting_work
 from tests.messy import MessyData
-from tests.rows import write_tables
+from tests.rows import scan, shipment, write_tables
 from waybill.jobs import JOBS
 from waybill.journeys.steps import JOURNEY_STEPS, store_journey_steps
 from waybill.operators.joins import join_lookup
@@ -102,6 +102,17 @@ def test_a_long_list_of_recent_shipments_is_trimmed_in_parts_first(spark, source
     assert values(recent) == expected
 
 
+def test_a_repair_knows_its_months_without_a_third_pass_over_the_scans(spark, tables, target):
+    sound = [scan(number, number, 1) for number in range(2, 3002)]
+    doubled = [scan(number, 1, 1, "2023-02-01") for number in (0, 1, 9000)]
+    source = tables(fact_shipment=[shipment(1), shipment(2)], fact_scan_event=sound + doubled)
+    Warehouse.for_job(spark, source, target).adopt(SHIPMENTS, SCANS)
+    with counting_work(spark) as repair:
+        assert values(JOBS["remove_double_loads"](spark, source, target), "scans_removed") == [(2,)]
+    assert repair.rows_read < 2.5 * len(sound)
+    assert Warehouse(spark, target).read(SCANS).count() == len(sound) + 1
+
+
 def test_large_facts_are_built_audited_and_looked_up_in_few_passes(spark, data_dir, target, configure):
     sample = Warehouse(spark, str(data_dir / "sf0.01"))
     below_the_facts = source_bytes(sample.read(SHIPMENTS)) - 1

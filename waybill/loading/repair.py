@@ -15,6 +15,7 @@ from waybill.operators.sizing import NO_HOT_KEYS, reusable
 from waybill.quality.checks import repeated_numbers
 from waybill.rollup.incremental import merge_shipments, refresh_if_stored
 from waybill.session import materialize, run_together
+from waybill.sources.layout import MONTH_KEY, filed
 from waybill.sources.tables import SCANS, SHIPMENTS
 from waybill.sources.warehouse import Warehouse
 
@@ -75,7 +76,7 @@ def remove_double_loads(spark: SparkSession, source: str, target: str | None = N
     survivors = reusable(_surviving_scans(examined))
 
     stays = F.col("shipment_id") == F.col("kept_shipment_id")
-    leaving = examined.join(survivors.where(stays), "scan_id", "left_anti").select("scan_id")
+    leaving = filed(SCANS, examined).join(survivors.where(stays), "scan_id", "left_anti").select("scan_id", MONTH_KEY)
     moved = survivors.where(~stays).withColumn("shipment_id", F.col("kept_shipment_id"))
     # Scans go first: after a stop in between, the surplus shipments still say where their scans belong.
     warehouse.merge(SCANS, removing=reusable(leaving), adding=moved.select(*SCANS.columns))

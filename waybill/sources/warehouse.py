@@ -171,8 +171,9 @@ class Warehouse:
     ) -> StoredTable:
         """In one step, remove the rows whose key is in ``removing`` and add the rows ``adding``.
 
-        ``removing`` has just the key columns, without repeats. Only months that lose a row are rewritten. A table
-        that is not stored here yet starts from what :meth:`read` finds, or else from nothing.
+        ``removing`` has the key columns, without repeats. Only months that lose a row are rewritten. The table is
+        searched for them, unless ``removing`` names them in a further column ``MONTH_KEY``. A table that is not stored
+        here yet starts from what :meth:`read` finds, or else from nothing.
         """
         stored = self.stored(table)
         if adding is not None:
@@ -199,7 +200,8 @@ class Warehouse:
 
 def _merged(rows: DataFrame, removing: DataFrame | None, adding: DataFrame | None) -> DataFrame:
     if removing is not None:
-        rows = join_sparse(rows, removing, removing.columns, "left_anti").select(*rows.columns)
+        keys = removing.drop(MONTH_KEY)
+        rows = join_sparse(rows, keys, keys.columns, "left_anti").select(*rows.columns)
     return rows if adding is None else rows.unionByName(adding)
 
 
@@ -208,6 +210,8 @@ def _distinct_months(rows: DataFrame, month: Column) -> list[int]:
 
 
 def _months_holding(stored: StoredTable, keys: DataFrame) -> list[int]:
+    if MONTH_KEY in keys.columns:
+        return _distinct_months(keys, F.col(MONTH_KEY))
     filed = prefilter(stored.read_with_month().select(*keys.columns, MONTH_KEY), keys, keys.columns[0])
     # A semi join with few keys needs no shuffle. With many, each key is first cut down to one row per month.
     candidates = filed if is_small(keys) else filed.distinct()
