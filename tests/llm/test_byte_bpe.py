@@ -38,6 +38,16 @@ def test_every_character_and_long_runs_encode_as_in_tiktoken(ranks):
     assert encoded.to_pylist() == list(map(tiktoken_for(ranks), texts))
 
 
+def test_every_code_point_is_a_letter_or_a_digit_exactly_if_it_is_one_for_tiktoken():
+    # With these ranks, "a" and "1" merge with the next byte unless the text is split between them.
+    tokens = [first + bytes([value]) for first in (b"", b"a", b"1") for value in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = [chr(point) for point in range(0x110000) if unicodedata.category(chr(point)) != "Cs"]
+    texts = [joint.join(characters[start : start + 500]) for start in range(0, len(characters), 499) for joint in "a1"]
+    encoded, expected = BacktrackingEncoder(ranks, SPLIT_PATTERN).encode(pa.array(texts)), tiktoken_for(ranks)
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids.as_py() != expected(text)] == []
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.lists(st.text("abc", max_size=40), min_size=1))
 def test_any_ranks_give_the_merges_of_tiktoken(tokens, texts):

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from waybill.llm.arrays import offsets_of, to_lists, to_strings
+from waybill.llm.arrays import offsets_of, to_lists
 from waybill.llm.tokens.memo import Memo
+from waybill.llm.tokens.splitting import split_texts
 
 _REMEMBERED_CHARACTERS = 2_500_000
 _REMEMBERED_PAIRS = 300_000
@@ -42,7 +43,7 @@ class BacktrackingEncoder:
         self._automaton = ahocorasick.Automaton()
         for state in sorted({token[:end] for token in self._ranks for end in range(1, len(token) + 1)}):
             self._automaton.add_word(state, state if state in self._ranks else self._automaton.get(state[:-1]))
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._merges = Memo(self._merges_of, sum(map(len, self._ranks)))
         self._compatible = Memo(self._stay_apart, 2 * _REMEMBERED_PAIRS)
         self._packed_ids = Memo(self._encode_piece, _REMEMBERED_CHARACTERS)
@@ -50,7 +51,7 @@ class BacktrackingEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         ids_of = self._packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, self._split(text, concurrent=False))) for text in to_strings(texts)]
+        packed = [b"".join(map(ids_of, pieces)) for pieces in split_texts(texts, self._pattern)]
         return to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))
 
     def _encode_piece(self, piece: str) -> bytes:
