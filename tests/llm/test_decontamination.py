@@ -7,10 +7,12 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashes_survive, documents, odd_rows, prose, with_clashes
 from waybill.llm.corpus import read_table
 from waybill.llm.dedup.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from waybill.llm.dedup.item_windows import matching_windows
 from waybill.llm.queries import benchmark_contamination
 from waybill.session import small_table
 
@@ -63,6 +65,39 @@ def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     assert_clashes_survive(flagged + kept)
 
 
+def test_a_stock_phrase_pairs_nothing_alone_but_counts_towards_a_leak(spark):
+    random, opening = Random(2), "which of the following statements is true of the old harbour at"
+    endings = [" ".join("".join(random.choices("bcdfg", k=9)) for _ in range(5)) for _ in range(200)]
+    items = [(number, f"{opening} {ending}") for number, ending in enumerate(endings)]
+    copies = [(number, items[7][1]) for number in range(200, 300)]
+    texts = [f"{opening} dawn"] * 200 + [f"{opening} {endings[7].split()[0]}"]
+    docs, items = documents(spark, list(enumerate(texts))), benchmark(spark, items + copies)
+    # Only the last document is paired, with one text: in six windows, each in two readings.
+    assert matching_windows(docs, items, 8, F.lit(13)).count() == 12
+    leaks = find_leaks(docs, items).select("key_id", "item_id", "matched_words").collect()
+    assert sorted(leaks) == [(200, number, 13) for number in (7, *range(200, 300))]
+
+
+def test_items_of_shared_phrases_leak_as_by_brute_force(spark):
+    random = Random(3)
+    phrases = [["".join(random.choices("bcdfg", k=9)) for _ in range(length)] for length in range(3, 15)]
+
+    def texts(count: int, most_phrases: int) -> list[list[str]]:
+        return [sum(random.sample(phrases, random.randint(1, most_phrases)), []) for _ in range(count)]
+
+    def matched(item: list[str], doc: list[str]) -> int:
+        held = [doc[start : start + 8] for start in range(max(len(doc) - 7, 1))]
+        starts = [start for start in range(max(len(item) - 7, 1)) if item[start : start + 8] in held]
+        return len({word for start in starts for word in range(start, min(start + 8, len(item)))})
+
+    docs, items = texts(60, 5), texts(60, 3)
+    pairs = [(d, i, matched(item, doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)]
+    rows = [list(enumerate(map(" ".join, side))) for side in (docs, items)]
+    leaks = find_leaks(documents(spark, rows[0]), benchmark(spark, rows[1]))
+    expected = [(d, i, words) for d, i, words in pairs if words >= min(13, len(items[i]))]
+    assert sorted(leaks.select("key_id", "item_id", "matched_words").collect()) == expected
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), benchmark(spark, [])).count() == 1

@@ -9,22 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import (
-    KEY,
-    attach,
-    finish_step,
-    keyed_texts,
-    text_or_empty,
-    unused_name,
-    with_fields,
-    without_keys,
-)
-from waybill.llm.dedup.templates import NAME, NUMBER, PLACEHOLDERS, UNIT, fold_case, template_of, words_of
-from waybill.operators.bloom import split_by_bloom_filter
-from waybill.operators.sizing import is_small
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
+from waybill.llm.corpus import KEY, attach, finish_step, unused_name, with_fields, without_keys
+from waybill.llm.dedup.item_windows import item_hash, matching_windows, slot_value
+from waybill.llm.dedup.templates import NAME
+
+WINDOW, MIN_WORDS = 8, 13
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each document, by its ``KEY``, and each ``item_id, text`` of ``benchmark`` that it holds.
 
     A document holds an item if matching windows cover ``min_words`` of the item's words, or all of a shorter item.
@@ -33,33 +25,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words
     only a document that is nothing else. Null and empty texts match nothing. Repeated rows count once on either side,
     and items with a null or a shared id are told apart by their texts.
     """
-    items = finish_step(_item_windows(benchmark, window))
-    windows = _windows(keyed_texts(docs), window).drop("tokens", "length")
-    if is_small(items):
-        hits = windows.join(F.broadcast(items), "fingerprint")
-    else:
-        hits = split_by_bloom_filter(windows, items, ["fingerprint"])[0].join(items, "fingerprint")
-
-    pair = (*KEY, "item_id", "item_hash", "item_length")
-    bindings = F.transform("slots", lambda slot: slot.withField("ours", _slot_value(slot.kind, slot.offset)))
-    alignments = hits.groupBy(*pair, "is_template", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.collect_set(F.when(F.col("is_evidence"), F.col("item_start"))).alias("starts"),
-        F.flatten(F.collect_set(bindings)).alias("bindings"),
-    )
-
-    def covered(starts: Column) -> Column:
-        words = F.flatten(F.transform(F.collect_set(starts), lambda first: F.sequence(first, first + window - 1)))
-        return F.least(F.size(F.array_distinct(words)), F.col("item_length"))
-
-    start, enough = F.col("item_start"), F.least(F.lit(min_words), F.col("item_length"))
-    return (
-        alignments.where(_is_consistent(F.col("bindings")))
-        .withColumn("item_start", F.explode("starts"))
-        .groupBy(*pair)
-        .agg(covered(start).alias("matched_words"), covered(F.when(~F.col("is_template"), start)).alias("same_words"))
-        .where(F.col("matched_words") >= enough)
-        .select(*KEY, "item_id", "matched_words", (F.col("same_words") >= enough).alias("verbatim"))
-    )
+    ids = benchmark.select("item_id", item_hash()).distinct()
+    leaks = _leaked_texts(docs, benchmark, window, min_words).join(ids, "item_hash")
+    return leaks.select(*KEY, "item_id", "matched_words", "verbatim")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -78,60 +46,36 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing, unchanged."""
     # Stored first, so that Spark knows its size, and shuffles the corpus only if leaks are many.
-    return without_keys(docs, finish_step(find_leaks(docs, benchmark, **settings).select(*KEY)))
-
-
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """One row for each reading of a ``text`` and each ``start`` in it, with the window's ``tokens`` and ``words``."""
-    own = [name for name in texts.columns if name != "text"]
-    readings = (
-        texts.select(*own, words_of(F.col("text")).alias("written"))
-        .withColumn("folded", fold_case(F.col("written")))
-        .select(*own, "folded", template_of(F.col("written"), F.col("folded")).alias("template"))
-        .select(*own, "folded", F.explode(F.create_map(F.lit(False), "folded", F.lit(True), "template")))
-        .withColumnsRenamed({"key": "is_template", "value": "reading"})
-    )
-    length, start = F.size("folded"), F.col("start")
-    starts = F.when(length > 0, F.sequence(F.lit(0), F.greatest(length - window, F.lit(0))))
-    return readings.withColumn("start", F.explode(starts)).select(
-        *own,
-        "is_template",
-        "start",
-        length.alias("length"),
-        F.xxhash64("is_template", *(F.get("reading", start + offset) for offset in range(window))).alias("fingerprint"),
-        F.slice("reading", start + 1, window).alias("tokens"),
-        F.slice("folded", start + 1, window).alias("words"),
-    )
+    return without_keys(docs, finish_step(_leaked_texts(docs, benchmark, **settings).select(*KEY)))
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The benchmark's windows with their ``slots``.
+def _leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
+    """The leaks of each distinct text of the benchmark, which is named by its ``item_hash``."""
+    enough = F.least(F.lit(min_words), F.col("item_length"))
+    hits = matching_windows(docs, benchmark, window, enough)
 
-    A window that is mostly placeholders would match any list of names. It is no evidence, but its slots are checked.
-    """
-    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-    placeholders = F.size(F.filter("tokens", lambda token: token.isin(*PLACEHOLDERS)))
+    pair = (*KEY, "item_hash", "item_length")
+    bindings = F.transform("slots", lambda slot: slot.withField("ours", slot_value(slot.kind, slot.offset)))
+    alignments = hits.groupBy(*pair, "is_template", (F.col("start") - F.col("item_start")).alias("shift")).agg(
+        F.collect_set(F.when(F.col("is_evidence"), F.col("item_start"))).alias("starts"),
+        F.flatten(F.collect_set(bindings)).alias("bindings"),
+    )
 
-    def slot(kind: Column, offset: Column) -> Column:
-        described = F.struct(kind.alias("kind"), offset.alias("offset"), _slot_value(kind, offset).alias("theirs"))
-        return F.when(kind.isin(NUMBER, NAME, UNIT), described)
+    def covered(starts: Column) -> Column:
+        words = F.flatten(F.transform(F.collect_set(starts), lambda first: F.sequence(first, first + window - 1)))
+        return F.least(F.size(F.array_distinct(words)), F.col("item_length"))
 
+    start = F.col("item_start")
     return (
-        _windows(items.withColumn("item_hash", F.xxhash64("text")), window)
-        .where(placeholders < F.size("tokens"))
-        .withColumn("is_evidence", 2 * placeholders <= F.size("tokens"))
-        .withColumn("slots", F.array_compact(F.transform("tokens", slot)))
-        .select("fingerprint", "item_id", "item_hash", "length", "start", "slots", "is_evidence")
-        .withColumnsRenamed({"length": "item_length", "start": "item_start"})
+        alignments.where(_is_consistent(F.col("bindings")))
+        .withColumn("item_start", F.explode("starts"))
+        .groupBy(*pair)
+        .agg(covered(start).alias("matched_words"), covered(F.when(~F.col("is_template"), start)).alias("same_words"))
+        .where(F.col("matched_words") >= enough)
+        .select(*KEY, "item_hash", "matched_words", (F.col("same_words") >= enough).alias("verbatim"))
     )
 
 
-def _slot_value(kind: Column, offset: Column) -> Column:
-    """What fills a slot of the window ``words``. A unit's plural is the same unit."""
-    word = F.get("words", offset)
-    return F.when(kind == UNIT, F.rtrim(word, F.lit("S"))).otherwise(word)
-
-
 def _is_consistent(bindings: Column) -> Column:
     """Whether each of the item's values is always replaced by the same one, and different names stay different."""
 
