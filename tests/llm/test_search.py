@@ -54,6 +54,14 @@ def test_few_huge_and_no_vectors(spark):
     assert top_k_inner_products(vectors(spark, []), vectors(spark, rows)).collect() == []
 
 
+@pytest.mark.parametrize("bits", [50, 54, 62])
+def test_large_scores_that_differ_by_one_are_told_apart(spark, bits):
+    large = 2.0 ** (bits // 2) / 1024
+    rows = [(number, [large, number / 1024]) for number in range(1, 30)]
+    found = top_k_inner_products(vectors(spark, rows[:1]), vectors(spark, rows))
+    assert sorted(map(tuple, found.collect())) == brute_force(rows[:1], rows)
+
+
 @pytest.mark.parametrize("spread", [1, 1000, 10**8])
 def test_pruning_loses_neither_a_winner_nor_a_tie(spread):
     random = np.random.default_rng(spread)

@@ -11,6 +11,8 @@ import math
 import numpy as np
 
 _DIMENSION_BLOCKS = 4
+# Copying a column out of a slab costs about as much as multiplying this many where they lie.
+_GATHER_COST = 6
 
 
 def _remaining_norms(slabs: list[np.ndarray]) -> np.ndarray:
@@ -20,7 +22,7 @@ def _remaining_norms(slabs: list[np.ndarray]) -> np.ndarray:
 
 
 class VerticalBlock:
-    """Integer vectors stored as slabs of a few dimensions each, with one column per vector."""
+    """Vectors of whole numbers, stored as slabs of a few dimensions each, with one column per vector."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         by_id = np.argsort(ids, kind="stable")
@@ -44,10 +46,14 @@ class VerticalBlock:
                 leaders = np.argpartition(scores, -k)[-k:]
                 rest = sum(self._products(parts[later], later, alive[leaders]) for later in range(step + 1, len(parts)))
                 floor = max(floor, (scores[leaders] + rest).min())
-                hopeless = floor - scores > query_remaining[step] * self._remaining[step, alive]
-                alive, scores = alive[~hopeless], scores[~hopeless]
+                hopeless = floor - scores > query_remaining[step] * self._remaining[step].take(alive)
+                survivors = np.flatnonzero(~hopeless)
+                alive, scores = alive.take(survivors), scores.take(survivors)
         best = np.argsort(-scores, kind="stable")[:k]
         return self._ids[alive[best]], scores[best]
 
     def _products(self, part: np.ndarray, step: int, columns: np.ndarray) -> np.ndarray:
-        return np.einsum("d,dc->c", part, self._slabs[step].take(columns, axis=1))
+        slab = self._slabs[step]
+        if _GATHER_COST * len(columns) > slab.shape[1]:
+            return (part @ slab).take(columns)
+        return part @ slab.take(columns, axis=1)

@@ -82,9 +82,12 @@ def _quantise(rows: pa.Table, scale: int, width: int) -> tuple[pa.Table, np.ndar
     return rows.filter(finite), matrix[finite]
 
 
-def _as_integers(*matrices: np.ndarray) -> list[np.ndarray]:
-    """64-bit integers if no difference of two scores can overflow them, and otherwise Python's slow, unbounded ones."""
-    if math.prod(np.linalg.norm(matrix, axis=1).max(initial=1) for matrix in matrices) < 2**61:
+def _in_exact_type(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The fastest type that holds every difference of two partial scores: doubles, 64-bit or unbounded integers."""
+    largest_score = math.prod(np.linalg.norm(matrix, axis=1).max(initial=1) for matrix in matrices)
+    if largest_score < 2**51:
+        return list(matrices)
+    if largest_score < 2**61:
         return [matrix.astype(np.int64) for matrix in matrices]
     return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
 
@@ -94,7 +97,7 @@ def _search(asked: pa.Table, stored: pa.Table, k: int, scale: int, exclude_own:
     width = max(from_lists(rows["embedding"])[1].max(initial=0) for rows in (asked, stored))
     asked, queries = _quantise(asked, scale, width)
     stored, vectors = _quantise(stored, scale, width)
-    queries, vectors = _as_integers(queries, vectors)
+    queries, vectors = _in_exact_type(queries, vectors)
     block = VerticalBlock(stored["vec_id"].to_numpy(), vectors)
     found = [np.empty((4, 0), np.int64)]
     for query_id, variant, query in zip(asked["vec_id"].to_pylist(), asked["variant"].to_pylist(), queries):
