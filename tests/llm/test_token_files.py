@@ -54,6 +54,8 @@ def test_remembering_words_changes_no_id(tokenizer_dir, name):
     random, parts = Random(1), [*" \n\t\x0b\u00a0\u2003\x85\x1c'.1eEİΣß世\u0301", "'s", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(20))) for _ in range(2000)]
     texts += [f"a{letter}B {letter}1{letter} {letter}" for letter in map(chr, range(0x400))]
+    texts += [f"J{letter}, a.{letter} IT'S.'LL{letter}? _.é.1," for letter in map(chr, range(0x400))]
+    texts += ["<|ENDOFTEXT|> End.<|endoftext|>."]
     tokenizer = WordTokenizer((tokenizer_dir / name).read_bytes(), 1)
     packed = [ids for half in (texts[:1000], texts[1000:]) for ids in tokenizer.encode(pa.array(half)).to_pylist()]
     encoded = [tuple(np.frombuffer(ids, tokenizer.id_type)) for ids in packed]

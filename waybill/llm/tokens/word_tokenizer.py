@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._is_word_level:
-            words = Words(texts)
+            words = Words(_with_fewer_spellings(texts))
             distinct, indices = words.vocabulary
             by_word = pa.array(list(map(self._ids_of_word.__getitem__, _as_bytes(distinct))), pa.binary())
             packed = pc.binary_join(to_lists(by_word.take(indices), words.offsets), b"")
@@ -67,6 +68,8 @@ class WordTokenizer:
 
     def _encode_word(self, spelled: bytes) -> bytes:
         """Plain words go straight to the model. The library spends most of its time on the way there."""
+        if spelled.isalpha():
+            return self._pack([token.id for token in self._tokenize(spelled.lower().decode())])
         word = spelled.decode(errors="replace")
         if "<" in word or not (word.isascii() or max(word) < _FIRST_COMBINING_MARK):
             return self._encode_text(spelled)
@@ -77,7 +80,7 @@ class WordTokenizer:
         return self._pack([token.id for piece in pieces for token in self._tokenize(piece)])
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
+        return array(self.id_type.char, ids).tobytes()
 
 
 def _is_word_level(definition: dict) -> bool:
@@ -88,5 +91,14 @@ def _is_word_level(definition: dict) -> bool:
     )
 
 
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids, in which "Word", "word," and "word." hold one and the same word to encode and remember.
+
+    A text stays as it is if this could change a special token, what a combining mark joins, or a run of punctuation.
+    """
+    folded = pc.replace_substring_regex(pc.ascii_lower(texts), r"\b[.,;:!?]", r" \0")
+    return pc.if_else(pc.match_substring_regex(texts, r"<|[\x{300}-\x{36F}]|_[.,;:!?]"), texts, folded)
+
+
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
