@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 _TURNOVER = 16
 
 
@@ -27,3 +31,36 @@ class Memo(dict):
             self.clear()
             self._offered = 0
         return value
+
+
+class BatchMemo:
+    """A :class:`Memo` from bytes to bytes for large batches of keys. It is held in Arrow, so hits need no Python."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
+        self._start_afresh()
+
+    def look_up(self, keys: pa.Array) -> pa.Array:
+        """The value of each of some distinct keys."""
+        # The batch is the hashed side. Its table fits the processor's cache, and the memo is read straight through.
+        places = pc.index_in(self._keys, keys)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(keys)), found)
+        new_keys = keys.take(missing)
+        new_values = self._compute(new_keys)
+        values = pa.concat_arrays([self._values.filter(places.is_valid()), new_values])
+        self._offer(new_keys, new_values)
+        order = np.empty(len(keys), np.intp)
+        order[np.concatenate([found, missing])] = np.arange(len(keys))
+        return values.take(order)
+
+    def _offer(self, keys: pa.Array, values: pa.Array) -> None:
+        self._offered += int(pc.binary_length(keys).to_numpy().sum())
+        if self._offered <= self._capacity:
+            self._keys, self._values = pa.concat_arrays([self._keys, keys]), pa.concat_arrays([self._values, values])
+        elif self._offered > _TURNOVER * self._capacity:
+            self._start_afresh()
+
+    def _start_afresh(self) -> None:
+        self._keys = self._values = pa.array([], pa.binary())
+        self._offered = 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import regex
 from tokenizers import Tokenizer
 
 from waybill.llm.arrays import to_lists
-from waybill.llm.tokens.memo import Memo
+from waybill.llm.tokens.memo import BatchMemo
 from waybill.llm.words import Words
 
 _REMEMBERED_BYTES = 3_500_000
@@ -30,7 +31,9 @@ _PRE_TOKENIZERS = [
 ]
 # Its model sees each byte as that Latin-1 character, and the unprintable ones as the characters from U+0100 on.
 _STAND_INS = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-_PRINTABLE = [chr(_STAND_INS.get(byte, byte)) for byte in range(256)]
+_PRINTABLE = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+# A word of the lower-case letters of Latin-1 is one piece, and needs no preparing.
+_READY_PIECE = "^[a-zß-öø-ÿ]+$"
 # Below the combining marks, text is in normal form already, and all versions of Unicode agree on its lower case.
 _FIRST_COMBINING_MARK = "\u0300"
 
@@ -50,14 +53,14 @@ class WordTokenizer:
         self._end = self._pack([end_id])
         self._is_word_level = _is_word_level(json.loads(definition))
         self._pieces, self._tokenize = regex.compile(_PIECE).findall, self._tokenizer.model.tokenize
-        self._ids_of_word = Memo(self._encode_word, _REMEMBERED_BYTES)
+        self._word_ids = BatchMemo(self._encode_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self._is_word_level:
             words = Words(_with_fewer_spellings(texts))
             distinct, indices = words.vocabulary
-            by_word = pa.array(list(map(self._ids_of_word.__getitem__, _as_bytes(distinct))), pa.binary())
+            by_word = self._word_ids.look_up(distinct.cast(pa.binary()))
             packed = pc.binary_join(to_lists(by_word.take(indices), words.offsets), b"")
         else:
             packed = pa.array(list(map(self._encode_text, _as_bytes(texts))), pa.binary())
@@ -66,10 +69,18 @@ class WordTokenizer:
     def _encode_text(self, text: bytes) -> bytes:
         return self._pack(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ready = pc.match_substring_regex(words.view(pa.string()), _READY_PIECE).to_numpy(zero_copy_only=False).tolist()
+        packed = [
+            self._pack([token.id for token in self._tokenize(charmap_decode(word, "strict", _PRINTABLE)[0])])
+            if is_ready
+            else self._encode_word(word)
+            for word, is_ready in zip(_as_bytes(words), ready)
+        ]
+        return pa.array(packed, pa.binary())
+
     def _encode_word(self, spelled: bytes) -> bytes:
         """Plain words go straight to the model. The library spends most of its time on the way there."""
-        if spelled.isalpha():
-            return self._pack([token.id for token in self._tokenize(spelled.lower().decode())])
         word = spelled.decode(errors="replace")
         if "<" in word or not (word.isascii() or max(word) < _FIRST_COMBINING_MARK):
             return self._encode_text(spelled)
