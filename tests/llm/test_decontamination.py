@@ -53,6 +53,45 @@ def test_copies_and_consistent_rewrites_are_leaks(spark, request, large):
     assert Counter((row.key_id, row.item_id, row.verbatim) for row in leaks) == expected
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_rewritten_questions_dense_in_numbers_are_leaks(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # The questions and the lists of names are made up for the test.
+    money = "{0} has {1} {4} and {2} has {3} {4}. How many {4} do they have?".format
+    runs = "{0} runs {1} {4} on Monday, {2} {4} on Tuesday and {3} {5} on Friday.".format
+    total = "What is {}?".format
+    items = [
+        money("Tom", 5, "Ann", 7, "dollars"),
+        runs("Sam", 3, 5, 4, "miles", "miles"),
+        total(" + ".join(map(str, range(20)))),
+        "Ann, Bob, Cy, Di, Ed, Flo, Gus, Hal, Ida, Jo, Kit, Lu and Max",
+    ]
+    cases = {
+        money("Tom", 5, "Ann", 9, "dollars"): [(0, 15)],
+        f"try this: {money('Ravi', 2, 'Noor', 8, 'euros')} good luck": [(0, 15)],
+        runs("Kim", 6, 2, 9, "km", "km"): [(1, 15)],
+        runs("Kim", 6, 2, 9, "km", "km").removesuffix(" on Friday."): [(1, 13)],
+        runs("Kim", 6, 2, 9, "km", "km").removesuffix(" km on Friday."): [],
+        runs("Kim", 6, 2, 9, "km", "hours"): [],
+        total(" + ".join(map(str, range(50, 70)))): [(2, 22)],
+        " ".join(map(str, range(50, 90))): [],
+        "Ned, Oz, Pat, Quin, Ray, Sue, Ty, Uma, Val, Wes, Xi, Yan and Zed": [],
+    }
+    leaks = find_leaks(documents(spark, list(enumerate(cases))), benchmark(spark, list(enumerate(items))))
+    expected = [(number, *leak, False) for number, wanted in enumerate(cases.values()) for leak in wanted]
+    assert sorted(leaks.select("key_id", "item_id", "matched_words", "verbatim").collect()) == expected
+
+
+def test_a_dense_opening_that_many_items_share_is_a_leak_of_each(spark):
+    # The questions are made up for the test.
+    opening = "{} runs {} miles on Monday, {} miles on Tuesday and {} miles on Friday".format
+    endings = [" ".join([letter * 3] * 14) for letter in "bcdfg"]
+    items = [(number, f"{opening('Sam', 3, 5, 4)} {ending}") for number, ending in enumerate(endings)]
+    leaks = find_leaks(documents(spark, [(1, opening("Kim", 6, 2, 9))]), benchmark(spark, items))
+    assert sorted(leaks.select("item_id", "matched_words").collect()) == [(number, 15) for number in range(5)]
+
+
 def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     long = f"{prose(Random(1), 50_000)} {STREET}"
     leaking = [(9007, QUESTION), (None, QUESTION), (1, STREET), (1, STREET), (2, long)]

@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed. No Python runs in tasks.
 
 Every text is read twice: as it stands, and as a template. Windows of both readings are hashed and joined with those of
-the benchmark. Template windows that line up with an item count only if they fill its slots consistently.
+the benchmark. Template windows that line up with an item count only if they fill its slots consistently, and if
+enough unchanged words anchor them. Then they all count, however many of their words are placeholders.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from waybill.llm.dedup.templates import NAME
 
 WINDOW, MIN_WORDS = 8, 13
 
+# One unchanged word, such as the "and" in a list of names, does not tell a template from ordinary text.
+_WHOLE_TEMPLATE_ANCHORS = 2
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each document, by its ``KEY``, and each ``item_id, text`` of ``benchmark`` that it holds.
@@ -56,9 +60,13 @@ def _leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
     pair = (*KEY, "item_hash", "item_length")
     bindings = F.transform("slots", lambda slot: slot.withField("ours", slot_value(slot.kind, slot.offset)))
+    same_slots = F.filter("slots", lambda slot: slot.theirs == slot_value(slot.kind, slot.offset))
+    unchanged = F.concat("literals", F.transform(same_slots, lambda slot: F.col("item_start") + slot.offset))
     alignments = hits.groupBy(*pair, "is_template", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.collect_set(F.when(F.col("is_evidence"), F.col("item_start"))).alias("starts"),
+        F.collect_set("item_start").alias("starts"),
         F.flatten(F.collect_set(bindings)).alias("bindings"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(unchanged)))).alias("anchors"),
+        F.bool_or(F.size("literals") > 0).alias("has_literal"),
     )
 
     def covered(starts: Column) -> Column:
@@ -67,7 +75,7 @@ def _leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
     start = F.col("item_start")
     return (
-        alignments.where(_is_consistent(F.col("bindings")))
+        alignments.where(_is_consistent(F.col("bindings")) & _is_anchored(window, min_words))
         .withColumn("item_start", F.explode("starts"))
         .groupBy(*pair)
         .agg(covered(start).alias("matched_words"), covered(F.when(~F.col("is_template"), start)).alias("same_words"))
@@ -76,6 +84,18 @@ def _leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     )
 
 
+def _is_anchored(window: int, min_words: int) -> Column:
+    """Whether an alignment keeps enough of the item's words unchanged to be more than a list of names and numbers.
+
+    That takes half a window of words, anywhere in the alignment and one of them literal. Fewer do where the whole
+    template of a long item matches.
+    """
+    length = F.col("item_length")
+    is_whole = (length >= min_words) & (F.size("starts") > length - window)
+    half = F.ceil(F.least(length, F.lit(window)) / 2)
+    return F.col("has_literal") & (F.col("anchors") >= F.least(half, F.when(is_whole, _WHOLE_TEMPLATE_ANCHORS)))
+
+
 def _is_consistent(bindings: Column) -> Column:
     """Whether each of the item's values is always replaced by the same one, and different names stay different."""
 

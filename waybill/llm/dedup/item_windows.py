@@ -15,6 +15,8 @@ from waybill.llm.dedup.templates import NAME, NUMBER, PLACEHOLDERS, UNIT, fold_c
 from waybill.operators.bloom import split_by_bloom_filter
 from waybill.operators.sizing import is_small
 
+_MOST_USES = 2**63 - 1
+
 
 def item_hash() -> Column:
     """What a benchmark row's text is known by. Rows with one text are searched for once, whatever their ids."""
@@ -31,7 +33,7 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, window: int, enough:
     """All equal windows of each document and item whose matches may cover ``enough`` of the item's words.
 
     A row has the document's ``KEY``, ``is_template``, ``start`` and ``words``, and the item's ``item_hash``,
-    ``item_length``, ``item_start``, ``slots`` and ``is_evidence``. The corpus is read once.
+    ``item_length``, ``item_start``, ``slots`` and ``literals``. The corpus is read once.
     """
     items = finish_step(_with_stock_marks(finish_step(_item_windows(benchmark, window)), window, enough))
     stock, telling = items.where("is_stock"), items.where(~F.col("is_stock"))
@@ -74,10 +76,10 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of the benchmark's distinct texts, with their ``slots``.
 
-    A window that is mostly placeholders would match any list of names. It is no evidence, but its slots are checked.
+    ``literals`` are the positions in the item of the window's words that are no placeholders.
     """
     items = benchmark.select(item_hash(), text_or_empty().alias("text")).distinct()
-    placeholders = F.size(F.filter("tokens", lambda token: token.isin(*PLACEHOLDERS)))
+    literals = F.transform("tokens", lambda token, offset: F.when(~token.isin(*PLACEHOLDERS), F.col("start") + offset))
 
     def slot(kind: Column, offset: Column) -> Column:
         described = F.struct(kind.alias("kind"), offset.alias("offset"), slot_value(kind, offset).alias("theirs"))
@@ -85,30 +87,31 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     return (
         _windows(items, window)
-        .where(placeholders < F.size("tokens"))
-        .withColumn("is_evidence", 2 * placeholders <= F.size("tokens"))
+        .withColumn("literals", F.array_compact(literals))
+        # A window of placeholders alone can count only beside other windows of its item.
+        .where((F.size("literals") > 0) | (F.col("length") > window))
         .withColumn("slots", F.array_compact(F.transform("tokens", slot)))
-        .select("fingerprint", "item_hash", "length", "start", "slots", "is_evidence")
+        .select("fingerprint", "item_hash", "length", "start", "slots", "literals")
         .withColumnsRenamed({"length": "item_length", "start": "item_start"})
     )
 
 
 def _with_stock_marks(items: DataFrame, window: int, enough: Column) -> DataFrame:
-    """Add ``is_stock``, and leave out the items whose evidence could never cover ``enough`` words.
+    """Add ``is_stock``, such that every leak of an item has a window that is not stock.
 
     A word is as common as the commonest window over it. Windows that are commoner than an item's ``enough``-th word
-    therefore cover fewer words than that.
+    therefore cover fewer words than that. A window of placeholders alone matches any list of names or numbers, so it
+    counts as the commonest. It is always stock, since a leak needs a literal word.
     """
+    is_blank = F.size("literals") == 0
     counted = items.join(group_totals(items, "fingerprint", F.count("*").alias("uses")), "fingerprint")
     covered = F.sequence("item_start", F.least(F.col("item_start") + window, F.col("item_length")) - 1)
     bars = (
-        counted.where("is_evidence")
-        .withColumn("word", F.explode(covered))
+        counted.withColumn("word", F.explode(covered))
         .groupBy("item_hash", "item_length", "word")
-        .agg(F.max("uses").alias("uses"))
+        .agg(F.max(F.when(is_blank, _MOST_USES).otherwise(F.col("uses"))).alias("uses"))
         .groupBy("item_hash", "item_length")
         .agg(F.get(F.sort_array(F.collect_list("uses"), asc=False), enough - 1).alias("bar"))
-        .dropna()
     )
-    is_stock = ~F.col("is_evidence") | (F.col("uses") > F.col("bar"))
+    is_stock = is_blank | (F.col("uses") > F.col("bar"))
     return counted.join(bars, ["item_hash", "item_length"]).select(*items.columns, is_stock.alias("is_stock"))
