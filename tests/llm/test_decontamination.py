@@ -35,7 +35,7 @@ CASES = {
     TRIP.format("Noor", 3, "km", "Ravi", "Noor", "Ravi", 4, "km"): [],
     TRIP.format("Noor", 3, "km", "Ravi", "Noor", "Ravi", 3, "days"): [],
     "Why is the sky blue?": [(None, True)],
-    "Children ask why is the sky blue and the grass green": [],
+    "Children ask why is the sky blue and the grass green": [(None, True)],
     "9 " * 40: [],
 }
 
@@ -92,6 +92,30 @@ def test_a_dense_opening_that_many_items_share_is_a_leak_of_each(spark):
     assert sorted(leaks.select("item_id", "matched_words").collect()) == [(number, 15) for number in range(5)]
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_short_items_are_found_anywhere_in_a_longer_text(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # The questions and the texts around them are made up for the test.
+    padding = "some other words stand here to make the text longer"
+    runs = {length: " ".join(letter * (length + 1) for letter in "bcdfghj"[:length]) for length in range(1, 8)}
+    items = [*runs.items(), (8, "Who is the author of Emma?"), (9, "Tom has 5 apples"), (10, "Mount Everest")]
+    cases = {
+        **{f"{run} {padding}": [(length, True)] for length, run in runs.items()},
+        **{f"{padding} {run}": [(length, True)] for length, run in runs.items()},
+        **{f"{padding} {run.rpartition(' ')[0]}": [] for run in runs.values()},
+        f"{padding}: who is the author of Emma? {padding}": [(8, True)],
+        f"{padding}. Who is the author of Ulysses? {padding}": [(8, False)],
+        f"{padding}. Joyce is the author of Ulysses. {padding}": [],
+        "Ann has 7 apples": [(9, False)],
+        f"{padding} Mount Everest {padding}": [(10, True)],
+        f"{padding} Lake Geneva {padding}": [],
+    }
+    leaks = find_leaks(documents(spark, list(enumerate(cases))), benchmark(spark, items))
+    expected = [(number, *leak) for number, wanted in enumerate(cases.values()) for leak in wanted]
+    assert sorted(leaks.select("key_id", "item_id", "verbatim").collect()) == expected
+
+
 def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     long = f"{prose(Random(1), 50_000)} {STREET}"
     leaking = [(9007, QUESTION), (None, QUESTION), (1, STREET), (1, STREET), (2, long)]
@@ -125,7 +149,7 @@ def test_items_of_shared_phrases_leak_as_by_brute_force(spark):
         return [sum(random.sample(phrases, random.randint(1, most_phrases)), []) for _ in range(count)]
 
     def matched(item: list[str], doc: list[str]) -> int:
-        held = [doc[start : start + 8] for start in range(max(len(doc) - 7, 1))]
+        held = [doc[start : start + min(8, len(item))] for start in range(len(doc))]
         starts = [start for start in range(max(len(item) - 7, 1)) if item[start : start + 8] in held]
         return len({word for start in starts for word in range(start, min(start + 8, len(item)))})
 

@@ -25,9 +25,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
 
     A document holds an item if matching windows cover ``min_words`` of the item's words, or all of a shorter item.
     ``matched_words`` counts them, and ``verbatim`` tells whether enough match without any change of parameters. Case,
-    punctuation and white space are ignored. A text shorter than a window is one window, and such an item matches
-    only a document that is nothing else. Null and empty texts match nothing. Repeated rows count once on either side,
-    and items with a null or a shared id are told apart by their texts.
+    punctuation and white space are ignored. An item shorter than a window is sought whole, anywhere in a document.
+    Null and empty texts match nothing. Repeated rows count once on either side, and items with a null or a shared id
+    are told apart by their texts.
     """
     ids = benchmark.select("item_id", item_hash()).distinct()
     leaks = _leaked_texts(docs, benchmark, window, min_words).join(ids, "item_hash")
@@ -62,7 +62,8 @@ def _leaked_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     bindings = F.transform("slots", lambda slot: slot.withField("ours", slot_value(slot.kind, slot.offset)))
     same_slots = F.filter("slots", lambda slot: slot.theirs == slot_value(slot.kind, slot.offset))
     unchanged = F.concat("literals", F.transform(same_slots, lambda slot: F.col("item_start") + slot.offset))
-    alignments = hits.groupBy(*pair, "is_template", (F.col("start") - F.col("item_start")).alias("shift")).agg(
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
+    alignments = hits.groupBy(*pair, "length", "is_template", shift).agg(
         F.collect_set("item_start").alias("starts"),
         F.flatten(F.collect_set(bindings)).alias("bindings"),
         F.size(F.array_distinct(F.flatten(F.collect_set(unchanged)))).alias("anchors"),
@@ -88,12 +89,13 @@ def _is_anchored(window: int, min_words: int) -> Column:
     """Whether an alignment keeps enough of the item's words unchanged to be more than a list of names and numbers.
 
     That takes half a window of words, anywhere in the alignment and one of them literal. Fewer do where the whole
-    template of a long item matches.
+    template of a long item matches, or where the document is shorter than a window. A verbatim match needs none.
     """
     length = F.col("item_length")
     is_whole = (length >= min_words) & (F.size("starts") > length - window)
-    half = F.ceil(F.least(length, F.lit(window)) / 2)
-    return F.col("has_literal") & (F.col("anchors") >= F.least(half, F.when(is_whole, _WHOLE_TEMPLATE_ANCHORS)))
+    half = F.ceil(F.least("length", F.lit(window)) / 2)
+    needed = F.least(half, F.when(is_whole, _WHOLE_TEMPLATE_ANCHORS))
+    return ~F.col("is_template") | (F.col("has_literal") & (F.col("anchors") >= needed))
 
 
 def _is_consistent(bindings: Column) -> Column:

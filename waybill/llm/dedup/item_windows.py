@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import KEY, finish_step, group_totals, keyed_texts, text_or_empty
-from waybill.llm.dedup.templates import NAME, NUMBER, PLACEHOLDERS, UNIT, fold_case, template_of, words_of
+from waybill.llm.dedup.templates import (
+    NAME,
+    NUMBER,
+    PLACEHOLDERS,
+    UNIT,
+    fold_case,
+    is_question_word,
+    template_of,
+    words_of,
+)
 from waybill.operators.bloom import split_by_bloom_filter
 from waybill.operators.sizing import is_small
 
@@ -32,14 +41,14 @@ def slot_value(kind: Column, offset: Column) -> Column:
 def matching_windows(docs: DataFrame, benchmark: DataFrame, window: int, enough: Column) -> DataFrame:
     """All equal windows of each document and item whose matches may cover ``enough`` of the item's words.
 
-    A row has the document's ``KEY``, ``is_template``, ``start`` and ``words``, and the item's ``item_hash``,
-    ``item_length``, ``item_start``, ``slots`` and ``literals``. The corpus is read once.
+    A row has the document's ``KEY``, ``length``, ``is_template``, ``start`` and ``words``, and the item's
+    ``item_hash``, ``item_length``, ``item_start``, ``slots`` and ``literals``. The corpus is read once.
     """
     items = finish_step(_with_stock_marks(finish_step(_item_windows(benchmark, window)), window, enough))
     stock, telling = items.where("is_stock"), items.where(~F.col("is_stock"))
     # A stock window is sought once, and without an item.
     sought = telling.unionByName(stock.select("fingerprint", "is_stock").distinct(), allowMissingColumns=True)
-    windows = _windows(keyed_texts(docs), window).drop("tokens", "length")
+    windows = _windows(keyed_texts(docs), window, _each_size(items, window)).drop("tokens")
     if is_small(items):
         found = finish_step(windows.join(F.broadcast(sought), "fingerprint"))
     else:
@@ -50,8 +59,18 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, window: int, enough:
     return hits.unionByName(suspects.join(stock, "item_hash").join(phrases, [*KEY, "fingerprint"]))
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """One row for each reading of a ``text`` and each ``start`` in it, with the window's ``tokens`` and ``words``."""
+def _each_size(items: DataFrame, window: int) -> Column:
+    """The sizes in which documents are hashed: a full window, and the length of each item that is shorter."""
+    sizes = sorted(size for (size,) in items.select(F.least("item_length", F.lit(window))).distinct().collect())
+    return F.explode(F.lit(sizes)) if len(sizes) > 1 else F.lit(max(sizes, default=window))
+
+
+def _windows(texts: DataFrame, window: int, sizes: Column) -> DataFrame:
+    """One row for each reading of a ``text``, each size and each ``start``, with the window's ``tokens`` and ``words``.
+
+    A short window keeps the question word that opens it, or "Who is the author of Emma?" would match every sentence
+    that names an author.
+    """
     own = [name for name in texts.columns if name != "text"]
     readings = (
         texts.select(*own, words_of(F.col("text")).alias("written"))
@@ -59,17 +78,21 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         .select(*own, "folded", template_of(F.col("written"), F.col("folded")).alias("template"))
         .select(*own, "folded", F.explode(F.create_map(F.lit(False), "folded", F.lit(True), "template")))
         .withColumnsRenamed({"key": "is_template", "value": "reading"})
+        .withColumn("size", sizes)
     )
-    length, start = F.size("folded"), F.col("start")
-    starts = F.when(length > 0, F.sequence(F.lit(0), F.greatest(length - window, F.lit(0))))
+    length, size, start = F.size("folded"), F.col("size"), F.col("start")
+    starts = F.when(size.between(1, length), F.sequence(F.lit(0), length - size))
+    opening = F.get("folded", start)
+    first = F.when((size < window) & is_question_word(opening), opening).otherwise(F.get("reading", start))
+    rest = (F.when(size > offset, F.get("reading", start + offset)) for offset in range(1, window))
     return readings.withColumn("start", F.explode(starts)).select(
         *own,
         "is_template",
         "start",
         length.alias("length"),
-        F.xxhash64("is_template", *(F.get("reading", start + offset) for offset in range(window))).alias("fingerprint"),
-        F.slice("reading", start + 1, window).alias("tokens"),
-        F.slice("folded", start + 1, window).alias("words"),
+        F.xxhash64("is_template", first, *rest).alias("fingerprint"),
+        F.slice("reading", start + 1, size).alias("tokens"),
+        F.slice("folded", start + 1, size).alias("words"),
     )
 
 
@@ -86,7 +109,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         return F.when(kind.isin(NUMBER, NAME, UNIT), described)
 
     return (
-        _windows(items, window)
+        _windows(items, window, F.least(F.size("folded"), F.lit(window)))
         .withColumn("literals", F.array_compact(literals))
         # A window of placeholders alone can count only beside other windows of its item.
         .where((F.size("literals") > 0) | (F.col("length") > window))

@@ -22,6 +22,8 @@ _UNIT_NAMES = """
 _UNIT_SIGNS = "$ € £ ¥ % percent yen inch inches foot feet mm cm km ft mph mg kg lb lbs oz ml"
 _PRONOUNS = "he she him her his hers himself herself"
 
+_QUESTION_WORDS = "who whom whose what which when where why how"
+
 
 def words_of(text: Column) -> Column:
     """The words of a text as they are written. Punctuation and white space are dropped."""
@@ -33,6 +35,11 @@ def fold_case(words: Column) -> Column:
     return F.transform(words, lambda word: F.upper(word))
 
 
+def is_question_word(folded: Column) -> Column:
+    """Whether a word in upper case is one that opens an English question."""
+    return folded.isin(_QUESTION_WORDS.upper().split())
+
+
 def template_of(words: Column, folded: Column) -> Column:
     """The ``folded`` words, with a placeholder for each that a new version of a question might change.
 
