@@ -7,6 +7,8 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, sql_beside, values
 from tests.faults import published_versions, stopped_before_publishing
@@ -98,6 +100,64 @@ def test_small_changes_wait_beside_the_table_until_they_are_worth_a_rewrite(spar
     assert values(run_sql(spark, target, query="SELECT sum(scans) FROM parcel_positions")) == [(len(scans),)]
 
 
+@pytest.fixture
+def combined_rows(monkeypatch) -> list[int]:
+    """Gathers the number of rows that each task brings, whenever parcel positions are combined."""
+    live, sizes = tracking.LIVE_POSITIONS, []
+
+    def count_and_combine(rows: DataFrame) -> DataFrame:
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return live.combine(rows)
+
+    monkeypatch.setattr(tracking, "LIVE_POSITIONS", replace(live, combine=count_and_combine))
+    return sizes
+
+
+def test_a_longer_backlog_takes_more_tasks_and_not_larger_ones(spark, tables, configure, combined_rows):
+    configure({"spark.sql.files.minPartitionNum": 1})
+
+    def largest_task(files: int) -> int:
+        source = tables()
+        for parcel in range(files):
+            deliver(source, SCANS, [scan(10 * parcel + step, parcel, step) for step in (1, 2, 3)])
+        combined_rows.clear()
+        assert_matches_sql(stream_parcel_position(spark, source), source, sql_beside(stream_parcel_position))
+        return max(combined_rows)
+
+    assert largest_task(files=30) == largest_task(files=10)
+
+
+@pytest.mark.parametrize(
+    ("own", "in_batch"),
+    [(None, 32 << 20), ("1g", 32 << 20), ("16m", 16 << 20), ("512KB", 512 << 10), ("70000", 70000)],
+)
+def test_a_stream_only_lowers_the_size_of_reads_and_puts_it_back(spark, tables, target, configure, own, in_batch):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    configure({setting: own} if own else {})
+
+    def note_sizes(batch: Batch) -> None:
+        seen.extend(session.conf.get(setting) for session in (batch.rows.sparkSession, batch.warehouse.spark))
+
+    scans = arriving(spark, tables(fact_scan_event=[scan(1, 1, 1)]), SCANS, 1)
+    run_stream(scans, Warehouse(spark, target), WAITING_SCANS, note_sizes)
+    assert seen == [str(in_batch)] * 2
+    assert spark.conf.get(setting, None) == own
+
+
+def test_a_reader_combines_only_the_parcels_with_waiting_changes(spark, tables, target, monkeypatch, combined_rows):
+    live = replace(tracking.LIVE_POSITIONS, settle_share=100)
+    monkeypatch.setattr(tracking, "LIVE_POSITIONS", live)
+    source = tables(fact_scan_event=[scan(parcel, parcel, 2) for parcel in range(1, 51)] + [scan(51, None, 1)])
+    stream_parcel_position(spark, source, target)
+    deliver(source, SCANS, [scan(52, 7, 3), scan(53, 8, 1), scan(54, 99, 1), scan(55, None, 2)])
+    stream_parcel_position(spark, source, target)
+
+    combined_rows.clear()
+    positions = live.read(Warehouse(spark, target)).drop("scan_id")
+    assert_matches_sql(positions, source, sql_beside(stream_parcel_position))
+    assert sum(combined_rows) == 4 + 3
+
+
 def test_late_scans_shorten_and_withdraw_silences(spark, tables, target):
     source = tables(fact_scan_event=[scan(1, 1, 1, DAY), scan(2, 1, 4, at(DAY, hours=100))])
 

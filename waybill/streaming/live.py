@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.operators.sizing import reusable, source_bytes
 from waybill.sources.stored import StoredTable
@@ -49,7 +50,11 @@ class LiveTable:
         pending, settled = warehouse.stored(self.pending), warehouse.stored(self.settled)
         if not _is_outstanding(pending, settled):
             return settled.read()
-        return self.combine(settled.read().unionByName(pending.read())).select(*self.settled.columns)
+        # Combining sorts its rows, so the many settled rows that have no changes go round it.
+        rows, changes = settled.read(), pending.read()
+        keys, same_key = changes.select(F.col(self.key).alias("_key")), F.col(self.key).eqNullSafe(F.col("_key"))
+        revised = self.combine(changes.unionByName(rows.join(keys, same_key, "left_semi")))
+        return rows.join(keys, same_key, "left_anti").unionByName(revised)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         """Combine a batch's ``rows`` into the table. Repeating the batch, also after a stop, changes nothing."""

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.joins import join_lookup, prefilter
 from waybill.operators.sizing import NO_HOT_KEYS
-from waybill.session import scratch_scope
+from waybill.session import reads_of_at_most, scratch_scope
 from waybill.sources.files import Folder
 from waybill.sources.tables import Table
 from waybill.sources.warehouse import Warehouse
 
 # Bounds the work of one batch when a stream starts on a backlog.
 FILES_PER_BATCH = 1000
+# Bounds the memory of one task. To pick a row for each key, a task sorts all that it reads, and rows in memory take
+# over ten times their size in Parquet. A larger batch therefore gets more tasks, and not larger ones.
+_BYTES_PER_TASK = 32 * 1024**2
 # A month's small appends are rewritten as one when there are more than this many.
 _MOST_APPENDS_PER_MONTH = 64
 
@@ -98,12 +101,13 @@ def run_stream(
             apply(Batch(rows, result.name, number, own_tables))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder.path}/{result.name}/_checkpoint")
         .foreachBatch(apply_batch)
         .trigger(**trigger)
-        .start()
-        .awaitTermination()
     )
+    # Each batch's files are shared out by the session's settings of that moment, not by those of the stream's start.
+    with reads_of_at_most(spark, _BYTES_PER_TASK):
+        writer.start().awaitTermination()
     return warehouse.stored(result).read()
